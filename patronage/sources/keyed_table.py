@@ -1,0 +1,125 @@
+"""A Parquet table that takes upserts in named batches, each exactly once.
+
+A batch writes only the rows it changes, into a folder of its own, and then leaves a marker.
+Readers see marked folders only and take each key's newest row. So a writer that stops half-way
+changes nothing, and a batch that is delivered again is recognised by its marker. Every so often
+the current rows are written out whole, which keeps the number of folders to read small.
+
+One writer at a time may work on a table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from patronage.sources.files import Folder
+from patronage.sources.scratch import reused
+
+_CHANGES = "changes"
+_WHOLE = "whole"
+_BOOKKEEPING = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+
+
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    batch: str
+    folder: str
+
+
+class KeyedTable:
+    """A stored table with one row per ``keys``. Null is a key value like any other."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_after: int = 16,
+    ) -> None:
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._markers = self._root / "_commits"
+        self._schema = schema.toNullable()
+        self._stored_schema = StructType([*self._schema, *_BOOKKEEPING])
+        self._compact_after = compact_after
+        self.keys = list(keys)
+
+    def batches(self) -> list[str]:
+        """The names of the batches that are part of the table, in the order they were applied."""
+        return [commit.batch for commit in self._commits() if commit.kind == _CHANGES]
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later batches do not change the returned frame."""
+        live = _since_last_whole(self._commits())
+        if not live:
+            return self._spark.range(0).drop("id").to(self._schema)
+        folders = [f"{self._root.path}/{commit.folder}" for commit in live]
+        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        if len(live) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.where(~F.col("_deleted")).select(*self._schema.names)
+
+    def matching(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that agree with a row of ``wanted`` in the keys, or in some of them."""
+        on = on or self.keys
+        wanted = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in on])
+        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in on]
+        return self.read().join(wanted, same, "left_semi")
+
+    def upsert(self, rows: DataFrame, batch: str | int, replacing: DataFrame | None = None) -> None:
+        """Store ``rows``, one per key, and remove the keys in ``replacing`` that they lack."""
+        if str(batch) in self.batches():
+            return
+        changes = rows.select(*self._schema.names).withColumn("_deleted", F.lit(False))
+        if replacing is not None:
+            removed = replacing.select(*self.keys).withColumn("_deleted", F.lit(True))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        self._commit(changes, _CHANGES, batch)
+        if len(_since_last_whole(self._commits())) > self._compact_after:
+            self._commit(self.read().withColumn("_deleted", F.lit(False)), _WHOLE, batch)
+
+    def accumulate(
+        self, partial: DataFrame, batch: str | int, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold a batch's figures, one row per key, into the stored ones.
+
+        ``combine`` gets the batch's rows together with the stored rows of the same keys, and
+        reduces them to one row per key.
+        """
+        applied = self.batches()
+        if not applied:
+            self.upsert(partial, batch)
+        elif str(batch) not in applied:
+            with reused(partial):
+                self.upsert(combine(self.matching(partial).unionByName(partial)), batch)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no new reader needs, for housekeeping while no writer is at work."""
+        needed = {"_commits", *(commit.folder for commit in _since_last_whole(self._commits()))}
+        return [f"{self._root.path}/{name}" for name in self._root.names() if name not in needed]
+
+    def _commits(self) -> list[_Commit]:
+        parts = (name.split("+") for name in self._markers.names())
+        return [_Commit(int(v), kind, unquote(batch), folder) for v, kind, batch, folder in parts]
+
+    def _commit(self, rows: DataFrame, kind: str, batch: str | int) -> None:
+        version = len(self._commits()) + 1
+        folder = f"v{version}-{uuid.uuid4().hex}"
+        stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
+        stored.write.parquet(f"{self._root.path}/{folder}")
+        self._markers.mark(f"{version:012d}+{kind}+{quote(str(batch), safe='')}+{folder}")
+
+
+def _since_last_whole(commits: list[_Commit]) -> list[_Commit]:
+    wholes = [place for place, commit in enumerate(commits) if commit.kind == _WHOLE]
+    return commits[wholes[-1] :] if wholes else commits

@@ -1,0 +1,54 @@
+"""Parquet tables partitioned by ``ym``, in which a month is always written as a whole."""
+
+from __future__ import annotations
+
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from patronage.sources.files import Folder
+
+_MONTH_PREFIX = "ym="
+
+
+class CatalogMonths:
+    """A table that the catalog knows by ``name``, stored at ``path``.
+
+    It is created if the catalog lacks it, taking over any months that are already stored there.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+        self._spark = spark
+        self.name = name
+        if not spark.catalog.tableExists(name):
+            Folder(spark, path).make()
+            self._run(
+                f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet "
+                "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ym) LOCATION :path",
+                path=path,
+            )
+            spark.catalog.recoverPartitions(name)
+
+    def read(self) -> DataFrame:
+        """The table, read by its name."""
+        return self._spark.table(self.name)
+
+    def replace_months(self, rows: DataFrame, delivery: DataFrame) -> None:
+        """Make ``rows`` the whole content of every month that occurs in ``delivery``.
+
+        ``rows`` is the part of the delivery that belongs in this table. A delivered month without
+        such rows is emptied, so nothing survives from an earlier load of it. Other months stay.
+        """
+        stored = {_month_in(row[0]) for row in self._run("SHOW PARTITIONS IDENTIFIER(:table)")}
+        watched, written = _watching_months(rows.select(self.read().columns))
+        watched.write.insertInto(self.name, overwrite=True)
+        untouched = sorted(stored.difference(written.get["months"]))
+        if untouched:
+            stale = delivery.where(F.col("ym").isin(untouched)).select("ym").distinct()
+            for (month,) in stale.collect():
+                self._run("TRUNCATE TABLE IDENTIFIER(:table) PARTITION (ym = :month)", month=month)
+
+    def _run(self, statement: str, **values: str) -> list:
+        return self._spark.sql(statement, args={"table": self.name, **values}).collect()
