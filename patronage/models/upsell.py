@@ -23,11 +23,13 @@ _ALL_ITEMS = "all"
 _WEIGHT_RANGE = (0.1, 10_000.0)
 
 
-def recommend_items(purchases: DataFrame, items: DataFrame, places: int) -> DataFrame:
+def recommend_items(
+    purchases: DataFrame, items: DataFrame, places: int, chain_weight: float | None = None
+) -> DataFrame:
     """The ``places`` likeliest new items of each customer; ties go to the smaller item code.
 
     ``purchases`` pairs ``cust_id`` with listed ``item_cd`` values and may repeat. ``score`` is the
-    modelled chance that the customer picks the item.
+    modelled chance that the customer picks the item. ``chain_weight`` is learned unless given.
     """
     owned = materialize(purchases.select("cust_id", "item_cd").distinct(), "owned-items")
     shelves = materialize(_shelves(owned, items), "shelves")
@@ -38,7 +40,7 @@ def recommend_items(purchases: DataFrame, items: DataFrame, places: int) -> Data
         .agg(F.collect_list("slot").alias("slots"), F.count("*").alias("owned")),
         "taken-slots",
     )
-    weight = _chain_weight(taken, shelves)
+    weight = chain_weight or _chain_weight(taken, shelves)
 
     free_slots = F.array_except(F.sequence(F.lit(1), F.size("slots") + places), "slots")
     tastes = taken.select(

@@ -49,7 +49,7 @@ def allowance_ledger(
     """One coupon's uses and cancellations, with ``limit_amt`` negative in cancellations.
 
     The other amounts already carry their sign. With ``dedupe``, null amounts become 0 and moves
-    that then look the same count once. The log may be a stream.
+    that then look the same count once.
     """
     moves = log.where(F.col("kind").isin("use", "cancel") & (F.col("coupon_no") == coupon))
     if period is not None:
@@ -238,15 +238,23 @@ def yearly_limits(limits: DataFrame, coupon: str) -> DataFrame:
 
 
 def yearly_use(moves: DataFrame) -> DataFrame:
-    """``moves``, ``last_date`` and ``used_amt`` per customer and year. Moves may be a stream."""
-    return (
-        moves.dropna(subset=["cust_id", "txn_date"])
-        .groupBy("cust_id", F.year("txn_date").alias("limit_year"))
-        .agg(
-            F.count("*").alias("moves"),
-            F.max("txn_date").alias("last_date"),
-            sum_or_zero("limit_amt").alias("used_amt"),
-        )
+    """``moves``, ``last_date`` and ``used_amt`` per customer and year."""
+    pieces = moves.dropna(subset=["cust_id", "txn_date"]).select(
+        "cust_id",
+        F.year("txn_date").alias("limit_year"),
+        F.lit(1).alias("moves"),
+        F.col("txn_date").alias("last_date"),
+        or_zero("limit_amt").alias("used_amt"),
+    )
+    return merge_yearly_use(pieces)
+
+
+def merge_yearly_use(pieces: DataFrame) -> DataFrame:
+    """Combine several :func:`yearly_use` results into the one for all their moves."""
+    return pieces.groupBy(CUSTOMER_YEAR).agg(
+        F.sum("moves").alias("moves"),
+        F.max("last_date").alias("last_date"),
+        F.sum("used_amt").alias("used_amt"),
     )
 
 

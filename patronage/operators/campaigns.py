@@ -23,6 +23,7 @@ from patronage.operators.skew import join_summary
 
 MATCH_KEYS = ["cust_id", "store_cd", "campaign_id", "group_id", "arm"]
 REPORT_KEYS = ["store_cd", "detect_date", "campaign_id", "group_id"]
+REACH_KEYS = ["store_cd", "campaign_id", "hour_start"]
 TREATMENT = "T"
 CONTROL = "C"
 
@@ -76,7 +77,7 @@ def purchases(responses: DataFrame) -> DataFrame:
 
 
 def matching_pairs(targets: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per detection and matching purchase. Either input may be a stream."""
+    """One row per detection and matching purchase."""
     same_day = detections(targets.where(can_match())).join(purchases(responses), _DAY_KEYS)
     return same_day.where(F.col("detected_at") < F.col("sold_at")).drop("detect_date")
 
@@ -249,16 +250,12 @@ def arm_audit(targets: DataFrame) -> DataFrame:
 
 
 def hourly_reach(targets: DataFrame) -> DataFrame:
-    """Distinct detections and sent messages per store, campaign and clock hour.
-
-    The input may be a stream.
-    """
+    """Each arm's detections and the sent messages per store, campaign and clock hour."""
     midnight = F.to_date("detected_at").cast("timestamp_ntz")
     hour_start = midnight + F.make_dt_interval(hours=F.hour("detected_at"))
     return (
         in_experiment(targets)
         .dropna(subset=["detected_at", "campaign_id"])
-        .dropDuplicates()
         .groupBy("store_cd", "campaign_id", hour_start.alias("hour_start"))
         .agg(
             F.count_if(is_treated()).alias("t_detections"),

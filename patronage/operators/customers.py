@@ -18,7 +18,7 @@ from patronage.functions.periods import (
     month_of,
 )
 from patronage.operators.campaigns import is_treated, was_sent
-from patronage.operators.scope import SNAPSHOT_KEYS, by_customer, in_months
+from patronage.operators.scope import SNAPSHOT_KEYS, attach_snapshot, by_customer, in_months
 
 CUSTOMER_STORE = ["cust_id", "store_cd"]
 
@@ -40,13 +40,9 @@ def monthly_flow(lines: DataFrame, snapshots: DataFrame, months: MonthRange) ->
 
     Retained buyers also bought there in the month before; lapsed ones bought only then.
     """
-    active = (
-        in_months(lines, months)
-        .select("store_cd", *SNAPSHOT_KEYS)
-        .distinct()
-        .join(snapshots, SNAPSHOT_KEYS, "left_semi")
-        .select(*CUSTOMER_STORE, month_number("ym").alias("month"))
-        .dropna()
+    bought = in_months(lines, months).select("store_cd", *SNAPSHOT_KEYS).dropna().distinct()
+    active = attach_snapshot(bought, snapshots).select(
+        *CUSTOMER_STORE, month_number("ym").alias("month")
     )
     month = F.col("month")
     in_order = Window.partitionBy(CUSTOMER_STORE).orderBy("month")

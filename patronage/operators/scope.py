@@ -123,7 +123,7 @@ def booked_months(facts: DataFrame) -> MonthRange | None:
     Lines chosen by date may be booked in any month. Finding out which is far cheaper than
     shuffling every month of the snapshot.
     """
-    first, last = facts.agg(F.min("ym"), F.max("ym")).first()
+    first, last = facts.select("ym").distinct().agg(F.min("ym"), F.max("ym")).first()
     return None if first is None else MonthRange(first, last)
 
 
@@ -135,12 +135,13 @@ def in_months(frame: DataFrame, months: MonthRange | None) -> DataFrame:
 def attach_snapshot(
     facts: DataFrame,
     snapshots: DataFrame,
-    attributes: Sequence[Column | str],
+    attributes: Sequence[Column | str] = (),
     month: Column | str = "ym",
 ) -> DataFrame:
     """Add the customer's ``attributes`` as of each fact's own month, which becomes ``ym``.
 
     Facts without a snapshot row for that very month are dropped; nothing is carried forward.
+    ``snapshots`` must have one row per customer and month.
     """
     dated = facts.withColumn("ym", as_column(month))
     return dated.join(snapshots.select(*SNAPSHOT_KEYS, *attributes), SNAPSHOT_KEYS)
@@ -153,8 +154,7 @@ def scoped_sales(
     scope: Scope = EVERYTHING,
 ) -> DataFrame:
     """The lines in scope that have a snapshot row, unchanged."""
-    chosen = select_lines(lines, scope, items)
-    return chosen.join(in_months(snapshots, scope.months), SNAPSHOT_KEYS, "left_semi")
+    return attach_snapshot(select_lines(lines, scope, items), in_months(snapshots, scope.months))
 
 
 def purchase_days(
@@ -177,7 +177,7 @@ def purchase_days(
         .groupBy(*SNAPSHOT_KEYS, "sale_date", *by)
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("lines"))
     )
-    return days.join(in_months(snapshots, scope.months), SNAPSHOT_KEYS, "left_semi")
+    return attach_snapshot(days, in_months(snapshots, scope.months))
 
 
 def by_customer(days: DataFrame) -> DataFrame:

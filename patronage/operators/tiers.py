@@ -123,13 +123,8 @@ def daily_tier_spend(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     days = lines.groupBy(*SNAPSHOT_KEYS, "sale_date", "store_cd").agg(
         F.count("*").alias("lines"), F.sum("amount").alias("spend")
     )
-    graded = attach_snapshot(days, snapshots, ["grade_cd"])
-    return merge_daily_tier_spend(graded.withColumn("tier", tier_label("grade_cd")))
-
-
-def merge_daily_tier_spend(pieces: DataFrame) -> DataFrame:
-    """Combine several :func:`daily_tier_spend` results into the one for all their lines."""
-    return pieces.groupBy(STORE_DAY_TIER).agg(
+    graded = attach_snapshot(days, snapshots, [tier_label("grade_cd").alias("tier")])
+    return graded.groupBy(STORE_DAY_TIER).agg(
         F.sum("lines").alias("lines"), F.sum("spend").alias("spend")
     )
 

@@ -15,8 +15,8 @@ from patronage.operators import customers, tiers
 from patronage.operators.audits import LOADED, with_load_status
 from patronage.operators.scope import IN_STORE, Scope, in_months, purchase_days
 from patronage.plans.benefits import BENEFIT_YEAR, benefit_ledger
+from patronage.sources.batch_tables import KeyedTable
 from patronage.sources.csv_files import export_csv
-from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.monthly_table import MonthlyTable, replace_months_in
 from patronage.sources.scratch import scratch_folder
 from patronage.sources.warehouse import Source, Warehouse
@@ -85,9 +85,10 @@ def first_purchase_upsert(
         StructType.fromDDL(_STORE_HISTORY),
         customers.CUSTOMER_STORE,
     )
-    if merged := history.batches():
-        lines = lines.where(F.col("load_date") > date_literal(date.fromisoformat(merged[-1])))
-    years = lines.groupBy(F.year("load_date")).agg(
+    if merged := history.changes.last_batch():
+        lines = lines.where(F.col("load_date") > date_literal(date.fromisoformat(merged)))
+    loads = lines.select("load_date", "ym").distinct()
+    years = loads.groupBy(F.year("load_date")).agg(
         F.min("load_date"), F.max("load_date"), F.min("ym"), F.max("ym")
     )
     for _, first_day, last_day, first_month, last_month in sorted(years.collect()):
@@ -112,8 +113,8 @@ def tier_history_merge(
         tiers.monthly_tiers(snapshots).schema,
         ["cust_id", "first_month"],
     )
-    if merged := history.batches():
-        snapshots = snapshots.where(F.col("ym") > merged[-1])
+    if merged := history.changes.last_batch():
+        snapshots = snapshots.where(F.col("ym") > merged)
     months = snapshots.select("ym").distinct().where(month_number("ym").isNotNull())
     years = months.groupBy(F.substring("ym", 1, 4)).agg(F.min("ym"), F.max("ym"))
     for _, first, last in sorted(years.collect()):

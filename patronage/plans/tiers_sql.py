@@ -61,7 +61,7 @@ TIER_ROLLING_SCORECARD = f"""
           FROM {_MEMBERS} m
           LEFT JOIN {_SALES} s ON s.cust_id = m.cust_id AND date_diff(
               'month', try_strptime(s.ym, '%Y%m'), try_strptime(m.ym, '%Y%m')) BETWEEN 0 AND 12
-          WHERE m.ym BETWEEN '202106' AND '202304' GROUP BY ALL)
+          WHERE try_strptime(m.ym, '%Y%m') BETWEEN '2021-06-01' AND '2023-04-01' GROUP BY ALL)
     GROUP BY ym, tier"""
 
 OVERDUE_TIER_CUSTOMERS = f"""

@@ -1,0 +1,180 @@
+"""Parquet tables that take their rows in batches, each exactly once.
+
+A batch writes its rows into a folder of its own and then publishes a small manifest that lists
+the table's folders and names the batch. So a writer that stops half-way changes nothing that a
+reader sees, and a batch that is delivered again is recognised and skipped.
+
+Batch names must rise: micro-batch numbers, ISO dates and months all do.
+One writer at a time may work on a table.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+from patronage.sources.files import Folder
+from patronage.sources.scratch import reused
+
+Batch = int | str
+
+_MANIFESTS = "_manifests"
+_BOOKKEEPING = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+
+
+class AppendTable:
+    """A table that only grows.
+
+    Whenever ``fan_in`` folders of like age have piled up, they are rewritten as one, through
+    ``condense``. Reads then stay quick, and each row is rewritten only a few times in its life.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fan_in: int = 16,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self._spark = spark
+        self._root = Folder(spark, path)
+        self._manifests = self._root / _MANIFESTS
+        self._schema = schema.toNullable()
+        self._fan_in = fan_in
+        self._condense = condense
+        published = (int(name) for name in self._manifests.names() if name.isdigit())
+        self._known_version = max(published, default=0)
+
+    def version(self) -> int:
+        """How many manifests have been published."""
+        while self._manifests.has(str(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
+
+    def last_batch(self) -> Batch | None:
+        """The newest batch that is part of the table, if any."""
+        return self._manifest()["batch"]
+
+    def has(self, batch: Batch) -> bool:
+        """Whether the batch is already part of the table."""
+        last = self.last_batch()
+        return last is not None and batch <= last
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later batches do not change the returned frame."""
+        return self._scan(self._folders())
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add ``rows``, unless the batch is already there."""
+        if self.has(batch):
+            return
+        newest_first = [*self._manifest()["generations"], []]
+        newest_first[0].append(self._write(rows))
+        for younger, older in zip(newest_first, newest_first[1:]):
+            if len(younger) >= self._fan_in:
+                older.append(self._write(self._condense(self._scan(younger))))
+                younger.clear()
+        if not newest_first[-1]:
+            newest_first.pop()
+        manifest = json.dumps({"batch": batch, "generations": newest_first})
+        self._manifests.publish(str(self.version() + 1), manifest)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that no new reader needs, for housekeeping while no writer is at work."""
+        needed = {_MANIFESTS, *self._folders()}
+        return [f"{self._root.path}/{name}" for name in self._root.names() if name not in needed]
+
+    def _manifest(self) -> dict:
+        version = self.version()
+        if version == 0:
+            return {"batch": None, "generations": []}
+        return json.loads(self._manifests.text(str(version)))
+
+    def _folders(self) -> list[str]:
+        return [name for generation in self._manifest()["generations"] for name in generation]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._spark.range(1).drop("id").to(self._schema).limit(0)
+        paths = [f"{self._root.path}/{name}" for name in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.select(*self._schema.names).to(self._schema).write.parquet(f"{self._root.path}/{name}")
+        return name
+
+
+class KeyedTable:
+    """A table with one row per ``keys``. Null is a key value like any other.
+
+    A batch stores only the rows that it changes, and readers take each key's newest row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        fan_in: int = 16,
+    ) -> None:
+        self._keys = list(keys)
+        self._columns = schema.names
+        stored = StructType([*schema, *_BOOKKEEPING])
+        self.changes = AppendTable(spark, path, stored, fan_in, self._newest)
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later batches do not change the returned frame."""
+        rows = self.changes.read()
+        if self.changes.version() > 1:
+            rows = self._newest(rows)
+        return rows.where(~F.col("_deleted")).select(*self._columns)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``."""
+        wanted = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in self._keys])
+        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self._keys]
+        return self.read().join(wanted, same, "left_semi")
+
+    def upsert(self, rows: DataFrame, batch: Batch, replacing: DataFrame | None = None) -> None:
+        """Store ``rows``, one per key, and remove the keys in ``replacing`` that they lack."""
+        version = self.changes.version() + 1
+        changes = rows.select(*self._columns).withColumn("_deleted", F.lit(False))
+        if replacing is not None and version > 1:
+            removed = replacing.select(*self._keys).withColumn("_deleted", F.lit(True))
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        self.changes.append(changes.withColumn("_version", F.lit(version)), batch)
+
+    def accumulate(
+        self,
+        partial: DataFrame,
+        batch: Batch,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Fold a batch's figures, one row per key, into the stored ones.
+
+        ``combine`` gets the batch's rows together with the stored rows of the same keys, and
+        reduces them to one row per key. Without it, all figures are added up.
+        """
+        if self.changes.version() == 0:
+            self.upsert(partial, batch)
+        elif not self.changes.has(batch):
+            with reused(partial):
+                pieces = self.matching(partial).unionByName(partial)
+                self.upsert((combine or self._add_up)(pieces), batch)
+
+    def _add_up(self, pieces: DataFrame) -> DataFrame:
+        figures = [F.sum(name).alias(name) for name in self._columns if name not in self._keys]
+        return pieces.groupBy(self._keys).agg(*figures)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self._keys).orderBy(F.desc("_version"), "_deleted")
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where(F.col("_age") == 1).drop("_age")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -56,14 +57,23 @@ class Folder:
         self.make()
         self._files.deleteOnExit(self._at())
 
-    def mark(self, name: str) -> None:
-        """Create an empty marker file. Having no content, it is never seen half-written."""
-        self._files.create(self._at(name), False).close()
-
-    def move(self, name: str, target: Folder) -> None:
-        """Move an entry into the existing folder ``target``, which must not hold that name."""
-        if target.has(name) or not self._files.rename(self._at(name), target._at(name)):
-            raise OSError(f"could not move {self.path}/{name} to {target.path}")
+    def publish(self, name: str, text: str = "") -> None:
+        """Create a small file that must not exist yet. No reader ever sees it half-written."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._at(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, self, name)
+
+    def text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
+        """Move an entry into the existing folder ``target``, without replacing anything there."""
+        new_name = new_name or name
+        if target.has(new_name) or not self._files.rename(self._at(name), target._at(new_name)):
+            raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 
     def set_aside(self, names: Iterable[str]) -> None:
         """Move entries out of readers' sight, keeping them under ``_replaced``."""

@@ -68,7 +68,7 @@ class MonthlyTable:
         self._root.set_aside(p for p in _partitions(self._root) if p in replaced)
         for partition in _partitions(staged):
             staged.move(partition, self._root)
-            self._root.mark(f"{partition}/{_COMPLETE}")
+            self._root.publish(f"{partition}/{_COMPLETE}")
 
 
 def replace_months_in(tables: Mapping[str, MonthlyTable], rows: DataFrame, route: Column) -> None:

@@ -46,9 +46,12 @@ def read_table(
         return _conform(spark.table(name_or_path), schema, name_or_path)
     if schema is None:
         return spark.read.parquet(name_or_path)
+    declared = StructType.fromDDL(schema)
     if verify:
-        check_schema(_stored_schema(spark, name_or_path), StructType.fromDDL(schema), name_or_path)
-    return spark.read.schema(schema).parquet(name_or_path)
+        check_schema(_stored_schema(spark, name_or_path, declared), declared, name_or_path)
+    frame = spark.read.schema(schema).parquet(name_or_path)
+    # Spark moves partition columns to the end.
+    return frame if frame.columns == declared.names else frame.select(*declared.names)
 
 
 def in_database(database: str) -> dict[str, str]:
@@ -62,14 +65,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self._source = source
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str, kind: str | None = None, verify: bool = False) -> DataFrame:
-        """A whole table, or the rows of one ``kind`` of a stacked table."""
-        location = self._location(name)
-        if isinstance(location, DataFrame):
-            frame = _conform(location, SCHEMAS[name], name)
-        else:
-            frame = read_table(self.spark, location, SCHEMAS[name], verify)
+        """A whole table, or the rows of one ``kind`` of a stacked table.
+
+        A table's files are listed once, so all parts of a job see the same rows.
+        """
+        if verify or name not in self._opened:
+            location = self._location(name)
+            if isinstance(location, DataFrame):
+                self._opened[name] = _conform(location, SCHEMAS[name], name)
+            else:
+                self._opened[name] = read_table(self.spark, location, SCHEMAS[name], verify)
+        frame = self._opened[name]
         return frame if kind is None else frame.where(F.col("kind") == kind)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -106,11 +115,14 @@ def _conform(frame: DataFrame, schema: str | None, what: str) -> DataFrame:
     return frame.select(*declared.names)
 
 
-def _stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The files' schema. Partition folders have no type of their own, so they count as text."""
-    stored = spark.read.parquet(path)
-    folders = {name.partition("=")[0] for name in Folder(spark, path).names() if "=" in name}
-    return stored.withColumns({name: F.col(name).cast("string") for name in folders}).schema
+def _stored_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The files' schema. Partition folders have no type of their own and take the declared one."""
+    folders, level = [], Folder(spark, path)
+    while partition := next((name for name in level.names() if "=" in name), None):
+        folders.append(partition.partition("=")[0])
+        level /= partition
+    in_files = [field for field in spark.read.parquet(path).schema if field.name not in folders]
+    return StructType(in_files + [field for field in declared if field.name in folders])
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patronage.operators.allowances import (
-    CUSTOMER_YEAR,
-    ORDINARY_SALE,
-    allowance_ledger,
-    balances,
-    yearly_limits,
-    yearly_use,
-)
-from patronage.streaming.live_table import LiveTable, start_upserting
+from patronage.operators import allowances
+from patronage.operators.allowances import CUSTOMER_YEAR, ORDINARY_SALE
+from patronage.sources.batch_tables import KeyedTable
+from patronage.streaming.live_table import LiveTable, start_merging_distinct
 
 
 def live_balances(
@@ -23,6 +19,19 @@ def live_balances(
     A row that is delivered twice counts once. A balance takes its limit from ``limits`` whenever
     it changes.
     """
-    used = yearly_use(allowance_ledger(log.dropDuplicates(), coupon, reason=ORDINARY_SALE))
-    granted = yearly_limits(limits, coupon)
-    return start_upserting(used, CUSTOMER_YEAR, folder, every, lambda rows: balances(rows, granted))
+    granted = allowances.yearly_limits(limits, coupon)
+
+    def balances_of(rows: DataFrame) -> DataFrame:
+        used = allowances.yearly_use(allowances.allowance_ledger(rows, coupon))
+        return allowances.balances(used, granted)
+
+    def combine(pieces: DataFrame) -> DataFrame:
+        return allowances.balances(allowances.merge_yearly_use(pieces), granted)
+
+    table = KeyedTable(log.sparkSession, f"{folder}/table", balances_of(log).schema, CUSTOMER_YEAR)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.accumulate(balances_of(batch), batch_id, combine)
+
+    ordinary = log.where((F.col("coupon_no") == coupon) & (F.col("reason_cd") == ORDINARY_SALE))
+    return LiveTable(start_merging_distinct(ordinary, merge, folder, every), table.read)

@@ -5,27 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.campaigns import hourly_reach, matching_pairs
-from patronage.operators.visits import VISIT_GAP_MINUTES, VISITOR, merge_visits, visit_pieces
-from patronage.sources.keyed_table import KeyedTable
+from patronage.operators.campaigns import (
+    REACH_KEYS,
+    can_match,
+    detections,
+    hourly_reach,
+    in_experiment,
+    matching_pairs,
+    purchases,
+)
+from patronage.operators.visits import (
+    VISIT_GAP_MINUTES,
+    VISITOR,
+    merge_visits,
+    visit_pieces,
+    visits_near,
+)
+from patronage.sources.batch_tables import AppendTable, KeyedTable
 from patronage.sources.scratch import reused
-from patronage.streaming.live_table import LiveTable, start, start_merging, start_upserting
+from patronage.streaming.live_table import LiveTable, start_merging, start_merging_distinct
 
 
 def live_attribution(
     targets: DataFrame, responses: DataFrame, folder: str, every: str | None = None
 ) -> LiveTable:
-    """Append each detection and matching purchase as soon as both have arrived, in either order."""
-    spark, path = targets.sparkSession, f"{folder}/table"
-    pairs = matching_pairs(targets, responses).drop("sent_yn")
-    query = start(spark, pairs.writeStream.format("parquet").option("path", path), folder, every)
-    return LiveTable(query, lambda: spark.read.schema(pairs.schema).parquet(path))
+    """Append each detection and matching purchase as soon as both have arrived, in either order.
+
+    A join of the two streams would hold every row in its state for ever and could not split a hot
+    key. Earlier rows are kept in a table instead, and a batch reads back only its own days.
+    """
+    matchable = detections(in_experiment(targets).where(can_match())).dropna(subset="detected_at")
+    events = matchable.unionByName(purchases(responses), allowMissingColumns=True)
+
+    def pair(detected: DataFrame, sold: DataFrame) -> DataFrame:
+        return matching_pairs(detected, sold).drop("sent_yn")
+
+    seen = AppendTable(events.sparkSession, f"{folder}/events", events.schema)
+    pairs = AppendTable(events.sparkSession, f"{folder}/table", pair(events, events).schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with reused(batch):
+            days = [day for (day,) in batch.select("detect_date").distinct().collect()]
+            earlier = seen.read().where(F.col("detect_date").isin(days))
+            # The pairs go first: after a stop in between, the batch is not yet among the earlier.
+            new_pairs = pair(batch, earlier.unionByName(batch)).unionByName(pair(earlier, batch))
+            pairs.append(new_pairs, batch_id)
+            seen.append(batch, batch_id)
+
+    return LiveTable(start_merging(events, merge, folder, every), pairs.read)
 
 
 def live_reach(targets: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Hourly detections and sent messages per store and campaign, ignoring redelivered rows."""
-    keys = ["store_cd", "campaign_id", "hour_start"]
-    return start_upserting(hourly_reach(targets), keys, folder, every)
+    schema = hourly_reach(targets).schema
+    table = KeyedTable(targets.sparkSession, f"{folder}/table", schema, REACH_KEYS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.accumulate(hourly_reach(batch), batch_id)
+
+    query = start_merging_distinct(in_experiment(targets), merge, folder, every)
+    return LiveTable(query, table.read)
 
 
 def live_visits(
@@ -35,21 +74,12 @@ def live_visits(
 
     Only stored visits near a batch's detections are merged again; the rest are not rewritten.
     """
-    table = KeyedTable(
-        targets.sparkSession, f"{folder}/table", visit_pieces(targets).schema, [*VISITOR, "first_at"]
-    )
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    schema = visit_pieces(targets).schema
+    table = KeyedTable(targets.sparkSession, f"{folder}/table", schema, [*VISITOR, "first_at"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with reused(merge_visits(visit_pieces(batch, gap_minutes), gap_minutes)) as arrived:
-            if not table.batches():
-                table.upsert(arrived, batch_id)
-                return
-            reach = arrived.groupBy(VISITOR).agg(
-                (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
-            )
-            near = (F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until"))
-            touched = table.read().join(reach, VISITOR).where(near).select(arrived.columns)
+        with reused(visit_pieces(batch, gap_minutes)) as arrived:
+            touched = visits_near(table.read(), arrived, gap_minutes)
             merged = merge_visits(touched.unionByName(arrived), gap_minutes)
             table.upsert(merged, batch_id, replacing=touched)
 

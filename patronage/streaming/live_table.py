@@ -1,17 +1,23 @@
-"""Start a stream that feeds a stored table."""
+"""Start a stream that feeds a stored table.
+
+Each micro-batch goes through the batch operators, which sum before they shuffle and can split hot
+keys, and is then merged into a table that takes every batch exactly once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from patronage.sources.keyed_table import KeyedTable
 from patronage.sources.scratch import reused
 
+Merge = Callable[[DataFrame, int], None]
+
 # Without watermarks the state grows with the history, so it belongs on disk rather than the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,47 +43,39 @@ class LiveTable:
         return self.read()
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
-) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint in ``folder``.
+def start_merging(stream: DataFrame, merge: Merge, folder: str, every: str | None) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``merge``; after a stop, one may come again.
 
-    It looks for new files at the interval ``every`` (such as ``"1 minute"``), or with None works
-    off those that are there and ends.
+    The stream looks for new files at the interval ``every`` (such as ``"1 minute"``), or with None
+    works off those that are there and ends. Its checkpoint is kept in ``folder``.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _state_on_disk(spark):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(merge).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def start_merging(
-    stream: DataFrame, merge: Callable[[DataFrame, int], None], folder: str, every: str | None
+def start_merging_distinct(
+    stream: DataFrame, merge: Merge, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``merge``, which must tolerate a replay."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge)
-    return start(stream.sparkSession, writer, folder, every)
-
+    """Like :func:`start_merging`, but ``merge`` gets each distinct row once, however late it recurs.
 
-def start_upserting(
-    totals: DataFrame,
-    keys: Sequence[str],
-    folder: str,
-    every: str | None,
-    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> LiveTable:
-    """Keep a streaming aggregation's rows in a table, writing only those that change.
-
-    ``complete`` may add columns to the changed rows before they are stored.
+    ``dropDuplicates`` would ship every copy of a row to one task. An aggregation folds the copies
+    where they are read, and a row is new if the first batch that held it is also the last.
     """
-    table = KeyedTable(totals.sparkSession, f"{folder}/table", complete(totals).schema, keys)
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        # The stream's state advances only if the batch is computed, even one already stored.
-        with reused(changed):
-            changed.count()
-            table.upsert(complete(changed), batch_id)
-
-    return LiveTable(start_merging(totals, merge, folder, every), table.read)
+    deliveries = (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+
+    def merge_new(batch: DataFrame, batch_id: int) -> None:
+        # The state advances only if the batch is computed, even when the table already has it.
+        with reused(batch.where("_is_new").drop("_is_new")) as new:
+            new.count()
+            merge(new, batch_id)
+
+    with _state_on_disk(stream.sparkSession):
+        return start_merging(deliveries, merge_new, folder, every)
 
 
 @contextmanager

@@ -1,8 +1,7 @@
 """Live tables fed by purchase lines.
 
-A streaming join with the snapshot would send all lines of a busy card to one task. These tables
-therefore run the batch operators on each micro-batch, which sum before they join, and keep their
-state in stored tables. ``snapshots`` and ``items`` are static.
+``lines`` is a stream; ``snapshots`` and ``items`` are static. A micro-batch is summed before it
+meets the snapshot, and reads only the snapshot's months that it was booked in.
 """
 
 from __future__ import annotations
@@ -25,8 +24,8 @@ from patronage.operators.scope import (
     scoped_sales,
     select_lines,
 )
-from patronage.operators.tiers import STORE_DAY_TIER, daily_tier_spend, merge_daily_tier_spend
-from patronage.sources.keyed_table import KeyedTable
+from patronage.operators.tiers import STORE_DAY_TIER, daily_tier_spend
+from patronage.sources.batch_tables import KeyedTable
 from patronage.sources.scratch import reused
 from patronage.streaming.live_table import LiveTable, start_merging
 
@@ -48,8 +47,7 @@ def live_tier_spend(
     table = _table(lines, f"{folder}/table", _TIER_SPEND, STORE_DAY_TIER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = daily_tier_spend(batch, _snapshots_for(batch, snapshots))
-        table.accumulate(arrived, batch_id, merge_daily_tier_spend)
+        table.accumulate(daily_tier_spend(batch, _snapshots_for(batch, snapshots)), batch_id)
 
     feed = _feed(lines, scope, items, "store_cd", "amount")
     return LiveTable(start_merging(feed, merge, folder, every), table.read)
@@ -111,19 +109,19 @@ def live_cohort_counts(
             F.lit(step).alias("customers"),
         )
 
-    def add_up(steps: DataFrame) -> DataFrame:
-        return steps.groupBy(CELL).agg(F.sum("customers").alias("customers"))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         days = scoped_sales(batch.distinct(), _snapshots_for(batch, snapshots))
-        with reused(days.groupBy("cust_id").agg(F.collect_set("sale_date").alias("new"))) as arrived:
-            stored = customers.matching(arrived).withColumnRenamed("dates", "old")
-            dates = F.coalesce(F.array_union("old", "new"), "new")
-            with reused(arrived.join(stored, "cust_id", "left").withColumn("dates", dates)) as both:
-                steps = add_up(cells(both, "old", -1).unionByName(cells(both, "dates", 1)))
-                # The counts go first: after a stop in between, the old dates are still there.
-                counts.accumulate(steps.where(F.col("customers") != 0), batch_id, add_up)
-                customers.upsert(both, batch_id)
+        arrived = days.groupBy("cust_id").agg(F.collect_set("sale_date").alias("new"))
+        stored = customers.matching(arrived).withColumnRenamed("dates", "old")
+        changed = arrived.join(stored, "cust_id", "left").withColumn(
+            "dates", F.coalesce(F.array_union("old", "new"), "new")
+        )
+        moves = cells(changed, "old", -1).unionByName(cells(changed, "dates", 1))
+        net = moves.groupBy(CELL).agg(F.sum("customers").alias("customers"))
+        with reused(arrived), reused(changed):
+            # The counts go first: after a stop in between, the old dates are still there.
+            counts.accumulate(net.where(F.col("customers") != 0), batch_id)
+            customers.upsert(changed, batch_id)
 
     query = start_merging(_feed(lines, scope, items), merge, folder, every)
     return LiveTable(query, lambda: counts.read().where(F.col("customers") > 0))

@@ -1,0 +1,79 @@
+import random
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from patronage.sources.batch_tables import AppendTable, KeyedTable
+from tests.support import frame, rows, sorted_rows
+
+COUNTS = "name string, n bigint"
+
+
+@pytest.fixture
+def counts(spark):
+    return lambda *records: frame(spark, COUNTS, *records)
+
+
+@pytest.fixture
+def open_table(spark, tmp_path, counts):
+    return lambda **options: KeyedTable(spark, str(tmp_path), counts().schema, ["name"], **options)
+
+
+def test_figures_accumulate_per_key_and_null_is_a_key(open_table, counts):
+    table = open_table()
+    assert rows(table.read()) == []
+    table.accumulate(counts(("a", 1), (None, 2), ("", None)), batch=0)
+    table.accumulate(counts(("b", 10), (None, 20), ("", None)), batch=1)
+    assert sorted_rows(table.read()) == [(None, 22), ("", None), ("a", 1), ("b", 10)]
+
+
+def test_a_batch_that_comes_again_changes_nothing_even_after_a_restart(open_table, counts):
+    for batch in (9, 10, 10, 9):
+        open_table().accumulate(counts(("a", 1)), batch)
+    assert rows(open_table().read()) == [("a", 2)]
+
+
+def test_a_stop_in_mid_merge_leaves_the_previous_state(open_table, counts):
+    table = open_table()
+    table.accumulate(counts(("a", 1)), "2021-12-31")
+    failing = counts(("a", 5)).withColumn("n", F.raise_error("executor lost").cast("long"))
+    with pytest.raises(Exception, match="executor lost"):
+        table.accumulate(failing, "2022-12-31")
+    assert rows(open_table().read()) == [("a", 1)]
+    open_table().accumulate(counts(("a", 5)), "2022-12-31")
+    assert rows(table.read()) == [("a", 6)]
+
+
+def test_a_reader_keeps_its_version_while_the_table_moves_on(open_table, counts):
+    table = open_table(fan_in=2)
+    table.upsert(counts(("a", 1)), 0)
+    before = table.read()
+    table.upsert(counts(("a", 2)), 1)
+    assert (rows(before), rows(table.read())) == ([("a", 1)], [("a", 2)])
+
+
+def test_upserts_and_removals_survive_the_merging_of_folders(open_table, counts):
+    chance, table, expected = random.Random(4), open_table(fan_in=2), {}
+    for batch in range(7):
+        removed, stored = (chance.sample([*"abcde", None], 2) for _ in range(2))
+        table.upsert(
+            counts(*[(name, batch) for name in stored]),
+            batch,
+            replacing=counts(*[(name, None) for name in removed]),
+        )
+        expected = {name: n for name, n in expected.items() if name not in removed}
+        expected |= dict.fromkeys(stored, batch)
+        found = rows(table.read())
+        assert dict(found) == expected and len(found) == len(expected)
+
+
+def test_an_append_table_keeps_repeats_in_few_folders(spark, tmp_path, counts):
+    table = AppendTable(spark, str(tmp_path), counts().schema, fan_in=3)
+    for batch in [*range(10), 4]:
+        table.append(counts(("a", 1)), batch)
+    assert rows(table.read()) == [("a", 1)] * 10
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    obsolete = {Path(folder).name for folder in table.obsolete_folders()}
+    assert len(in_use) == 2
+    assert obsolete == {folder.name for folder in tmp_path.glob("rows-*")} - in_use
