@@ -1,6 +1,6 @@
-"""Generalised linear models whose predictions are plain column expressions.
+"""Linear models whose predictions are plain column expressions.
 
-Fitting takes a handful of passes, each of which sums a small matrix over the cluster. Scoring
+Fitting takes one pass or a handful, each of which sums a small matrix over the cluster. Scoring
 needs no model object on the executors and stays inside generated code.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +21,13 @@ Features = Mapping[str, Column]
 
 # Just enough shrinkage to keep constant or collinear features, and separable labels, solvable.
 _RIDGE = 1e-4
-# Weights are cut to this many places, below which they depend on the order of summation.
-_PLACES = 7
-# Linear scores are held within this range, so that exp() stays finite.
-_SCORE_LIMIT = 40.0
+# Weights are cut to this many digits, beyond which they depend on the order of summation.
+_DIGITS = 6
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a weight per feature name, on the log-odds or the log scale."""
+    """An intercept and a weight per feature name, in log-odds or in money."""
 
     intercept: float
     weights: Mapping[str, float]
@@ -40,12 +38,11 @@ class LinearModel:
 
     def amount(self, features: Features) -> Column:
         """The prediction of a model from :func:`fit_amount`."""
-        return F.exp(self._score(features))
+        return F.greatest(self._score(features), F.lit(0.0))
 
     def _score(self, features: Features) -> Column:
         terms = (_number(features[name]) * weight for name, weight in self.weights.items())
-        score = sum(terms, F.lit(self.intercept))
-        return F.greatest(F.lit(-_SCORE_LIMIT), F.least(score, F.lit(_SCORE_LIMIT)))
+        return sum(terms, F.lit(self.intercept))
 
 
 def fit_probability(examples: DataFrame, features: Features, outcome: Column) -> LinearModel:
@@ -54,27 +51,39 @@ def fit_probability(examples: DataFrame, features: Features, outcome: Column) ->
         count, hits = rows.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if hits in (0, count):
             return LinearModel(math.log((hits + 1) / (count - hits + 1)), {})
-        return _fit(rows, features, family="binomial")
+        learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
+        return _as_model(learner.fit(rows), features)
 
 
-def fit_amount(examples: DataFrame, features: Features, amount: Column) -> LinearModel:
-    """Poisson regression of an amount of 0 or more; its predictions add up to the true total."""
-    with reused(_training_rows(examples, features, amount)) as rows:
-        if not rows.agg(F.max("label")).first()[0]:
-            return LinearModel(-_SCORE_LIMIT, {})
-        return _fit(rows, features, family="poisson")
+def fit_amount(
+    examples: DataFrame, features: Features, amount: Column, variance: Column | None = None
+) -> LinearModel:
+    """Least squares for an amount of 0 or more.
+
+    ``variance`` is proportional to the noise in each example. Dividing by it keeps a few huge
+    amounts from deciding the whole fit.
+    """
+    weight = F.lit(1.0) if variance is None else 1 / variance
+    with reused(_training_rows(examples, features, amount, weight.alias("weight"))) as rows:
+        lowest, highest = rows.agg(F.min("label"), F.max("label")).first()
+        if lowest == highest:
+            return LinearModel(highest or 0.0, {})
+        learner = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+        return _as_model(learner.fit(rows), features)
 
 
 def _number(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(0.0))
 
 
-def _training_rows(examples: DataFrame, features: Features, label: Column) -> DataFrame:
+def _training_rows(
+    examples: DataFrame, features: Features, label: Column, *others: Column
+) -> DataFrame:
     vector = array_to_vector(F.array(*map(_number, features.values())))
-    return examples.select(vector.alias("features"), _number(label).alias("label"))
+    return examples.select(vector.alias("features"), _number(label).alias("label"), *others)
 
 
-def _fit(rows: DataFrame, features: Features, family: str) -> LinearModel:
-    fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(rows)
-    weights = (round(float(weight), _PLACES) for weight in fitted.coefficients.toArray())
-    return LinearModel(round(fitted.intercept, _PLACES), dict(zip(features, weights)))
+def _as_model(fitted, features: Features) -> LinearModel:
+    numbers = [fitted.intercept, *fitted.coefficients.toArray()]
+    intercept, *weights = (float(f"{number:.{_DIGITS}g}") for number in numbers)
+    return LinearModel(intercept, dict(zip(features, weights, strict=True)))

@@ -27,11 +27,22 @@ def lapse_risk(days: DataFrame, cutoff: str) -> DataFrame:
 
 
 def spend_outlook(days: DataFrame, cutoff: str) -> DataFrame:
-    """``forecast``: what a buyer of the last year is expected to spend in the next quarter."""
+    """``forecast``: what a buyer of the last year is expected to spend in the next quarter.
+
+    The forecast is linear in money and visits, so it stays sensible for a card that spends a
+    thousand times more than any that the model has seen.
+    """
     earlier = shift_month(cutoff, -HORIZON_MONTHS)
     known, current = _split(shopping_history(days, [earlier, cutoff]), cutoff)
-    features = history_features()
-    model = fit_amount(known, features, F.greatest("next_spend", F.lit(0)))
+    past_spend, next_spend = (F.greatest(name, F.lit(0)) for name in ("past_spend", "next_spend"))
+    features = {
+        "past_spend": past_spend,
+        "past_spend_if_active": F.when(F.col("recent_days") > 0, past_spend),
+        "recent_spend": F.greatest("recent_spend", F.lit(0)),
+        "recent_days": F.col("recent_days"),
+    }
+    usual_spend = known.agg(F.avg(next_spend)).scalar()
+    model = fit_amount(known, features, next_spend, variance=1 + usual_spend + past_spend)
     return current.select("cust_id", "past_spend", model.amount(features).alias("forecast"))
 
 

@@ -21,6 +21,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # Left unset, this is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 _PART_FILE = re.compile(r"part-.*\.csv")
 
 
@@ -49,10 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     # The parser puts this token into unquoted empty fields and Spark turns the token into null.
     # Any fixed token, the default "" included, would also swallow text that happens to equal it.
     null_token = uuid.uuid4().hex
-    reader = spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=null_token, enforceSchema=False, mode="FAILFAST"
-    )
-    return reader.csv(path, schema=schema)
+    return spark.read.options(**_DIALECT, **_READING, nullValue=null_token).csv(path, schema=schema)
 
 
 def export_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFrame:
