@@ -144,7 +144,8 @@ def month_of(day: Column | str) -> Column:
 def month_number(ym: Column | str) -> Column:
     """A month as a running number, so that neighbours differ by one; null if it is no month."""
     ym = as_column(ym)
-    number = F.substring(ym, 1, 4).try_cast("int") * 12 + F.substring(ym, 5, 2).try_cast("int") - 1
+    digits = ym.try_cast("int")
+    number = (digits / 100).cast("int") * 12 + digits % 100 - 1
     return F.when(ym.rlike(rf"\A{_MONTH_PATTERN}\z"), number)
 
 
@@ -154,5 +155,13 @@ def month_from_number(number: Column | str) -> Column:
     return _month_text(F.floor(number / 12), number % 12 + 1)
 
 
+def count_dates(day: Column | str) -> Column:
+    """The number of distinct dates in a group.
+
+    The calendar bounds the set, and unlike ``count_distinct`` it needs no grouping of its own.
+    """
+    return F.size(F.collect_set(day)).cast("long")
+
+
 def _month_text(year: Column, month: Column) -> Column:
     return F.lpad((year * 100 + month).cast("string"), 6, "0")

@@ -16,6 +16,8 @@ from patronage.models.history import HORIZON_MONTHS, history_features, log_size,
 from patronage.models.linear import fit_amount, fit_probability
 from patronage.sources.scratch import materialize
 
+REGRADING_MONTHS = 12
+
 
 def lapse_risk(days: DataFrame, cutoff: str) -> DataFrame:
     """``p_lapse``: the chance that a buyer of the last year buys nothing in the next quarter."""
@@ -51,7 +53,7 @@ def tier_prospects(days: DataFrame, snapshots: DataFrame, cutoff: str) -> DataFr
 
     It is learned from those who were untiered a year earlier. ``spend`` is this year's so far.
     """
-    earlier, last_regrading = shift_month(cutoff, -12), f"{cutoff[:4]}01"
+    earlier, last_regrading = shift_month(cutoff, -REGRADING_MONTHS), f"{cutoff[:4]}01"
     tiered = is_tiered("grade_cd").eqNullSafe(True)
     candidates = snapshots.where(F.col("ym").isin(earlier, cutoff) & ~tiered)
     promoted = snapshots.where((F.col("ym") == last_regrading) & is_tiered("grade_cd"))

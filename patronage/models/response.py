@@ -40,7 +40,7 @@ def response_scores(
     month: str,
     training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
-    """Per messaged customer, campaign and day of ``month``: ``bought``, and its chance ``p_buy``."""
+    """Per messaged customer, campaign and day of ``month``: ``bought`` and its ``p_buy``."""
     messaged = targets.where(is_treated() & was_sent())
     known, current = _contacts(messaged, responses, days, snapshots, month, training_months)
     features = _contact_features()
@@ -57,7 +57,7 @@ def uplift_scores(
     min_uplift: float,
     training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
-    """Per customer, campaign, day and arm of ``month``: how much a message raises the chance to buy.
+    """How much a message raises the chance to buy, per customer, campaign, arm and day.
 
     One logistic model is fitted to messaged customers and untouched controls together, with terms
     for the message and for how its effect varies. Each row is then scored both ways, and is
@@ -110,7 +110,8 @@ def _contacts(
 
 
 def _contact_features() -> Features:
-    return {**history_features(), "tiered": F.col("tiered"), "weekend": F.weekday("detect_date") > 4}
+    weekend = F.weekday("detect_date") > 4
+    return {**history_features(), "tiered": F.col("tiered"), "weekend": weekend}
 
 
 def _with_message(messaged: Column) -> Features:

@@ -23,7 +23,8 @@ def cluster_customers(features: DataFrame, clusters: int, seed: int) -> DataFram
     if not any(spread for _, spread in moments):
         return features.withColumn("cluster_id", F.lit(0))
     standardised = [
-        (axis - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, moments)
+        (axis - mean) / spread if spread else F.lit(0.0)
+        for axis, (mean, spread) in zip(axes, moments)
     ]
     points = features.withColumn("point", array_to_vector(F.array(*standardised)))
     learner = KMeans(

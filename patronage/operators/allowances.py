@@ -298,7 +298,8 @@ def reconciliation(granted: DataFrame, used: DataFrame) -> DataFrame:
     )
     return (
         booked.join(logged, CUSTOMER_YEAR, "full")
-        .withColumns({"difference": or_zero("booked_amt") - or_zero("logged_amt"), "status": status})
+        .withColumn("difference", or_zero("booked_amt") - or_zero("logged_amt"))
+        .withColumn("status", status)
         .where(F.col("difference") != 0)
     )
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import age_band, clean_sex, is_card_number, tier_label
 from patronage.functions.numbers import or_zero, sum_or_zero
-from patronage.operators.profiles import TILL_ATTRIBUTES
-from patronage.operators.scope import ITEM_KEYS, RECEIPT_KEYS, SNAPSHOT_KEYS, attach_snapshot
+from patronage.functions.periods import month_of
+from patronage.operators.receipts import near_shared_receipts
+from patronage.operators.scope import ITEM_KEYS, RECEIPT_KEYS
+from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot
 
 LOADED = "loaded"
 
+# The customer's attributes that tills copy onto each line.
+_COPIED = ["grade_cd", "sex_cd", "age_cd"]
+
 
 def column_profile(frame: DataFrame) -> DataFrame:
     """Each column's name, place, type and number of values, with the row count, in one pass."""
@@ -30,29 +36,40 @@ def column_profile(frame: DataFrame) -> DataFrame:
     return frame.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def lookup_loss(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row: how many facts were ``checked``, and how many are ``unmatched`` in ``lookup``.
+def lookup_loss(
+    links: Mapping[str, DataFrame], lookup: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Per ``link``: how many of its facts were ``checked``, and how many ``lookup`` does not match.
 
-    A null key is unmatched. Both sides are counted per key in a single grouping, so neither a hot
-    key nor repeated partners make any work grow.
+    ``links`` names the fact tables that depend on this lookup. A null key is ``unmatched``.
+    All tables are counted per key in a single grouping, so the lookup is read once, and neither a
+    hot key nor repeated partners make any work grow.
     """
-    sought = facts.select(*keys, F.lit(1).alias("facts"))
-    offered = lookup.select(*keys, F.lit(0).alias("facts")).dropna()
+    sought = [facts.select(*keys, F.lit(link).alias("link")) for link, facts in links.items()]
+    offered = lookup.select(*keys).dropna().withColumn("link", F.lit(None))
     per_key = (
-        sought.unionByName(offered)
+        reduce(DataFrame.unionByName, sought, offered)
         .groupBy(*keys)
-        .agg(F.sum("facts").alias("facts"), (F.min("facts") == 0).alias("listed"))
-    )
-    return per_key.agg(
-        sum_or_zero("facts").alias("checked"),
-        sum_or_zero(F.when(~F.col("listed"), F.col("facts"))).alias("unmatched"),
+        .agg(
+            F.bool_or(F.col("link").isNull()).alias("listed"),
+            *[F.count_if(F.col("link") == link).alias(link) for link in links],
+        )
     )
+    losses = [
+        F.struct(
+            F.lit(link).alias("link"),
+            sum_or_zero(link).alias("checked"),
+            sum_or_zero(F.when(~F.col("listed"), F.col(link))).alias("unmatched"),
+        )
+        for link in links
+    ]
+    return per_key.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
 
 
 def shared_receipts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     """Receipts with several customers, and the discount that is credited more than once."""
     shared = (
-        lines.dropna(subset=RECEIPT_KEYS)
+        near_shared_receipts(lines)
         .groupBy(RECEIPT_KEYS)
         .agg(F.count_distinct("cust_id").alias("customers"), F.count("*").alias("lines"))
         .where(F.col("customers") > 1)
@@ -70,8 +87,8 @@ def shared_receipts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def snapshot_drift(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per month, the lines whose copy of the tier, sex or age band differs from the snapshot's."""
-    copies = lines.groupBy(*SNAPSHOT_KEYS, *TILL_ATTRIBUTES).agg(F.count("*").alias("lines"))
-    originals = [F.col(name).alias(f"true_{name}") for name in TILL_ATTRIBUTES]
+    copies = lines.groupBy(*SNAPSHOT_KEYS, *_COPIED).agg(F.count("*").alias("lines"))
+    originals = [F.col(name).alias(f"true_{name}") for name in _COPIED]
     readings = {
         "tier_differs": (tier_label, "grade_cd"),
         "sex_differs": (clean_sex, "sex_cd"),
@@ -89,6 +106,32 @@ def snapshot_drift(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     return compared.groupBy("ym").agg(F.sum("lines").alias("lines"), *differing)
 
 
+def late_bookings(lines: DataFrame, complete_percent: int) -> DataFrame:
+    """Per month of sale: what was booked in another month, and how long lines took to arrive.
+
+    ``days_to_complete`` is the shortest delay within which ``complete_percent`` of the lines came.
+    """
+    moved = F.col("ym") != F.col("sale_ym")
+    month = Window.partitionBy("sale_ym")
+    arrived = F.sum("lines").over(month.orderBy("delay"))
+    is_complete = 100 * arrived >= complete_percent * F.sum("lines").over(month)
+    return (
+        lines.groupBy("sale_date", "load_date", "ym")
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+        .withColumn("sale_ym", month_of("sale_date"))
+        .withColumn("delay", F.datediff("load_date", "sale_date"))
+        .withColumn("is_complete", is_complete)
+        .groupBy("sale_ym")
+        .agg(
+            F.sum("lines").alias("lines"),
+            sum_or_zero(F.when(moved, F.col("lines"))).alias("moved_lines"),
+            sum_or_zero(F.when(moved, F.col("amount"))).alias("moved_amount"),
+            F.min(F.when(F.col("is_complete"), F.col("delay"))).alias("days_to_complete"),
+            F.max("delay").alias("longest_delay"),
+        )
+    )
+
+
 def with_load_status(lines: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``status``: the first reason to reject a purchase line, or :data:`LOADED`."""
     listed = items.select(*ITEM_KEYS, F.lit(True).alias("listed"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import (
     NO_TIER,
+    RANKED_NO_TIER,
     CodeTable,
     codes_in,
     decode,
@@ -25,8 +26,9 @@ from patronage.functions.codes import (
 )
 from patronage.functions.numbers import or_zero, sum_or_zero
 from patronage.functions.periods import DateRange, month_of
-from patronage.operators.scope import RECEIPT_KEYS, SNAPSHOT_KEYS, attach_snapshot
+from patronage.operators.scope import RECEIPT_KEYS
 from patronage.operators.skew import join_summary
+from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot
 
 BENEFIT_COLUMNS = ["cust_id", "benefit_date", "ym", "category", "cost", "note"]
 
@@ -127,7 +129,7 @@ def tier_gift_benefits(
     period: DateRange,
     categories: CodeTable = TIER_GIFT_CATEGORIES,
 ) -> DataFrame:
-    """Gifts for graded customers. Grants that are withdrawn, or whose flag is null, are left out."""
+    """Gifts for graded customers. Grants that are withdrawn or have a null flag are left out."""
     standing = grants.where(
         (F.col("withdrawn_yn") != "Y") & F.col("class_cd").isin(codes_in(categories))
     )
@@ -158,12 +160,13 @@ def discount_benefits(discounts: DataFrame, lines: DataFrame, period: DateRange)
 
     A receipt that carries two customers credits both in full.
     """
-    headers = lines.where(period.contains("sale_date")).select(*RECEIPT_KEYS, *SNAPSHOT_KEYS)
-    granted = discounts.where(period.contains("txn_date"))
-    credited = granted.withColumnRenamed("txn_date", "sale_date").join(
-        headers.distinct(), RECEIPT_KEYS
-    )
-    return credited.select(
+    in_period = period.contains("sale_date")
+    headers = lines.where(in_period).select(*RECEIPT_KEYS, *SNAPSHOT_KEYS)
+    granted = discounts.withColumnRenamed("txn_date", "sale_date").where(in_period)
+    # Most receipts have no discount. Leaving them out first spares them the removal of repeats.
+    discounted = granted.select(RECEIPT_KEYS).distinct()
+    headers = join_summary(headers, discounted, RECEIPT_KEYS, "left_semi").distinct()
+    return granted.join(headers, RECEIPT_KEYS).select(
         "cust_id",
         F.col("sale_date").alias("benefit_date"),
         "ym",
@@ -232,9 +235,9 @@ def cost_rollup(ledger: DataFrame) -> DataFrame:
 
     The ledger is reduced to customers first, so only that smaller table is repeated per level.
     """
-    per_customer = ledger.groupBy(
-        "tier", F.coalesce("category", F.lit("unmapped")).alias("category"), "cust_id"
-    ).agg(F.count("*").alias("entries"), F.sum("cost").alias("cost"))
+    per_customer = ledger.groupBy("tier", _named_category(), "cust_id").agg(
+        F.count("*").alias("entries"), F.sum("cost").alias("cost")
+    )
     levels = F.lit(["cell", "tier", "category", "total"])
     return (
         per_customer.cube("tier", "category")
@@ -276,6 +279,41 @@ def top_recipients(ledger: DataFrame, places: int) -> DataFrame:
     )
 
 
+def tier_retention(ledger: DataFrame, regraded: DataFrame) -> DataFrame:
+    """Per December tier and category: how many recipients, and how many others, still have a tier.
+
+    ``regraded`` is one year of :func:`patronage.operators.tiers.regraded_customers`.
+    """
+    received = ledger.groupBy("cust_id").agg(F.collect_set(_named_category()).alias("categories"))
+    # Every member is also counted under a null category, which gives the tier's totals.
+    totals_too = F.array_append(F.coalesce("categories", F.array()), F.lit(None).cast("string"))
+    counted = (
+        regraded.where(F.col("from_tier") != RANKED_NO_TIER)
+        .join(received, "cust_id", "left")
+        .withColumn("category", F.explode(totals_too))
+        .groupBy(F.col("from_tier").alias("tier"), "category")
+        .agg(
+            F.count("*").alias("recipients"),
+            F.count_if(F.col("to_tier") != RANKED_NO_TIER).alias("recipients_kept"),
+        )
+    )
+
+    def rest_of(name: str) -> Column:
+        return F.max(name).over(Window.partitionBy("tier")) - F.col(name)
+
+    gap = F.try_divide("recipients_kept", "recipients") - F.try_divide("others_kept", "others")
+    return (
+        counted.withColumn("others", rest_of("recipients"))
+        .withColumn("others_kept", rest_of("recipients_kept"))
+        .dropna(subset="category")
+        .withColumn("kept_gap", gap)
+    )
+
+
+def _named_category() -> Column:
+    return F.coalesce("category", F.lit("unmapped")).alias("category")
+
+
 def _logged_in(log: DataFrame, period: DateRange, *columns: str) -> DataFrame:
     return log.where(period.contains("log_date")).select("cust_id", "log_date", *columns)
 

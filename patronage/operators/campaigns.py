@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import HEAD_OFFICE, tier_label
 from patronage.functions.numbers import sum_or_zero
 from patronage.functions.periods import DateRange, month_of
-from patronage.operators.scope import as_codes, attach_snapshot
+from patronage.operators.scope import as_codes
 from patronage.operators.skew import join_summary
+from patronage.operators.snapshots import attach_snapshot
 
 MATCH_KEYS = ["cust_id", "store_cd", "campaign_id", "group_id", "arm"]
 REPORT_KEYS = ["store_cd", "detect_date", "campaign_id", "group_id"]
@@ -103,7 +104,7 @@ def target_outcomes(targets: DataFrame, responses: DataFrame) -> DataFrame:
     ``sent`` tells whether any message went out and ``bought`` whether any purchase matched.
     ``revenue`` sums the amount over all matching pairs, and is null without any.
     """
-    credited = F.when(F.col("earlier_detections") > 0, F.col("earlier_detections") * F.col("amount"))
+    credited = F.nullifzero("earlier_detections") * F.col("amount")
     return (
         _timeline(targets, responses)
         .groupBy(_DAY_KEYS)
@@ -223,6 +224,28 @@ def uplift(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def fatigue(outcomes: DataFrame, lookback_days: int) -> DataFrame:
+    """Each arm's same-day conversion by the number of ``recent_contacts`` before the day.
+
+    A contact is a day on which a customer was messaged or, in control, would have been. Frequent
+    visitors buy more anyway, so fatigue shows as a gap between the arms that narrows.
+    """
+    contacted = outcomes.where(is_control() | F.col("sent")).dropna(subset="cust_id")
+    lookback = (
+        Window.partitionBy("cust_id", "arm")
+        .orderBy(F.unix_date("detect_date"))
+        .rangeBetween(-lookback_days, -1)
+    )
+    return (
+        contacted.groupBy("cust_id", "arm", "detect_date")
+        .agg(F.bool_or("bought").alias("bought"))
+        .withColumn("recent_contacts", F.count("*").over(lookback))
+        .groupBy("arm", "recent_contacts")
+        .agg(F.count("*").alias("contacts"), F.count_if("bought").alias("conversions"))
+        .withColumn("rate", F.col("conversions") / F.col("contacts"))
+    )
+
+
 def arm_audit(targets: DataFrame) -> DataFrame:
     """Per campaign: unknown arms, customers in both arms, and controls who got a message."""
     per_customer = (

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import sum_or_zero
-from patronage.functions.periods import month_of
+from patronage.functions.periods import DateRange, date_literal, month_of
 
 PERIOD_DAYS = 30
 CELL = ["cohort", "period_index"]
@@ -28,30 +28,38 @@ def period_index(day: Column | str, first_day: Column | str, period_days: int) -
 
 def first_purchase(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each customer's ``first_date``."""
-    return days.groupBy(*by, "cust_id").agg(F.min("sale_date").alias("first_date"))
+    return purchase_dates(days, by=by).drop("dates")
 
 
-def with_cohort(
-    days: DataFrame,
-    entry: Column | None = None,
-    period_days: int = PERIOD_DAYS,
-    by: Sequence[str] = (),
+def purchase_dates(
+    days: DataFrame, entry: Column | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``first_date``, ``cohort`` and ``period_index`` to purchase days.
+    """Each customer's ``first_date`` and the set of their purchase ``dates``.
 
-    With ``entry``, only rows that meet it can start a cohort. Earlier rows then get negative
-    periods, and customers who never enter get nulls.
+    With ``entry``, only rows that meet it can be the first, and customers without any get null.
     """
     starts = F.col("sale_date") if entry is None else F.when(entry, F.col("sale_date"))
-    first_date = F.min(starts).over(Window.partitionBy("cust_id", *by))
-    return days.withColumn("first_date", first_date).withColumns(
-        {
-            "cohort": month_of("first_date"),
-            "period_index": period_index("sale_date", "first_date", period_days),
-        }
+    return days.groupBy("cust_id", *by).agg(
+        F.min(starts).alias("first_date"), F.collect_set("sale_date").alias("dates")
     )
 
 
+def active_cells(customers: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Each row of :func:`purchase_dates` once for every cohort cell that it is counted in."""
+    periods = F.transform("dates", lambda day: period_index(day, "first_date", period_days))
+    return (
+        customers.withColumn("cohort", month_of("first_date"))
+        .withColumn("period_index", F.explode(F.array_distinct(periods)))
+        .drop("first_date", "dates")
+    )
+
+
+def with_cohort(days: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Add ``first_date``, ``cohort`` and ``period_index`` to purchase days, keeping every row."""
+    first_date = F.min("sale_date").over(Window.partitionBy("cust_id"))
+    return _placed(days.withColumn("first_date", first_date), period_days)
+
+
 def cohort_activity(
     days: DataFrame,
     entry: Column | None = None,
@@ -59,14 +67,21 @@ def cohort_activity(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per customer and purchase date, with the first date, cohort and period."""
-    placed = with_cohort(days, entry, period_days, by)
-    return placed.select(*by, "cust_id", "sale_date", "first_date", *CELL).distinct()
+    dated = purchase_dates(days, entry, by).select(
+        *by, "cust_id", F.explode("dates").alias("sale_date"), "first_date"
+    )
+    return _placed(dated, period_days)
 
 
-def cohort_counts(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cohort_counts(
+    days: DataFrame,
+    entry: Column | None = None,
+    period_days: int = PERIOD_DAYS,
+    by: Sequence[str] = (),
+) -> DataFrame:
     """Distinct ``customers`` per cohort and period. Empty cells have no row."""
-    present = activity.select(*by, "cust_id", *CELL).distinct()
-    return present.groupBy(*by, *CELL).agg(F.count("*").alias("customers"))
+    cells = active_cells(purchase_dates(days, entry, by), period_days)
+    return cells.groupBy(*by, *CELL).agg(F.count("*").alias("customers"))
 
 
 def cross_category_retention(
@@ -74,9 +89,10 @@ def cross_category_retention(
 ) -> DataFrame:
     """Counts of customers who entered through ``entry`` and were active in anything.
 
-    Customers who never entered form one cell with a null cohort and period.
+    Purchases before the entry lie in negative periods. Customers who never entered form one cell
+    with a null cohort and period.
     """
-    return cohort_counts(with_cohort(days, entry, period_days))
+    return cohort_counts(days, entry, period_days)
 
 
 def cohort_sizes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -116,20 +132,22 @@ def retention_report(retention: DataFrame, skip_cohorts: int, periods: Sequence[
     return _spread(kept, ["cohort", "cohort_size"], "retention", periods, "p").orderBy("cohort")
 
 
-def cohort_members(activity: DataFrame, cohort: str, period: int | None = None) -> DataFrame:
+def cohort_members(
+    days: DataFrame, cohort: str, period: int | None = None, period_days: int = PERIOD_DAYS
+) -> DataFrame:
     """The customers of a cohort, or those of them who were active in one period."""
-    chosen = activity.where(F.col("cohort") == cohort)
-    if period is not None:
-        chosen = chosen.where(F.col("period_index") == period)
-    return chosen.select("cust_id").distinct()
+    # Every member is active in period 0, and is in each cell once at most.
+    in_cell = (F.col("cohort") == cohort) & (F.col("period_index") == (period or 0))
+    return active_cells(purchase_dates(days), period_days).where(in_cell).select("cust_id")
 
 
 def cumulative_spend(days: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """Each cohort's value curve: spend per period and so far, with quiet periods filled in."""
+    entrant = F.when(F.col("sale_date") == F.col("first_date"), F.col("cust_id"))
     cells = (
-        with_cohort(days, period_days=period_days)
+        with_cohort(days, period_days)
         .groupBy(*CELL)
-        .agg(F.count_distinct("cust_id").alias("customers"), sum_or_zero("amount").alias("spend"))
+        .agg(F.count_distinct(entrant).alias("customers"), sum_or_zero("amount").alias("spend"))
     )
     in_order = Window.partitionBy("cohort").orderBy("period_index")
     lasts_until = F.coalesce(F.lead("period_index").over(in_order) - 1, "period_index")
@@ -151,6 +169,36 @@ def cumulative_spend(days: DataFrame, period_days: int = PERIOD_DAYS) -> DataFra
     )
 
 
+def second_purchase_curve(days: DataFrame, watched: DateRange, by: Sequence[str]) -> DataFrame:
+    """The share of newcomers ``still_away`` on each ``day`` after their first purchase.
+
+    Newcomers made that purchase within ``watched``. This is the Kaplan-Meier estimate: one who has
+    not returned by its end counts as ``waiting`` only for as long as they could be watched, so
+    recent newcomers do not drag the curve down. Days on which nobody ``returned`` have no row.
+    """
+    end = date_literal(watched.end)
+    second_date = F.get(F.sort_array("dates"), 1)
+    waits = (
+        purchase_dates(days.where(F.col("sale_date") <= end), by=by)
+        .where(watched.contains("first_date"))
+        .groupBy(*by, F.datediff(F.coalesce(second_date, end), "first_date").alias("day"))
+        .agg(F.count("*").alias("customers"), F.count(second_date).alias("returned"))
+    )
+    curve = Window.partitionBy(*by)
+    stayed_away = 1 - F.col("returned") / F.col("waiting")
+    return (
+        waits.withColumn("waiting", F.sum("customers").over(curve.orderBy(F.desc("day"))))
+        .where(F.col("returned") > 0)
+        .withColumn("still_away", F.product(stayed_away).over(curve.orderBy("day")))
+        .select(*by, "day", "waiting", "returned", "still_away")
+    )
+
+
+def _placed(dated: DataFrame, period_days: int) -> DataFrame:
+    period = period_index("sale_date", "first_date", period_days)
+    return dated.withColumns({"cohort": month_of("first_date"), "period_index": period})
+
+
 def _cohort_size(by: Sequence[str] = ()) -> Column:
     entered = F.when(F.col("period_index") == 0, F.col("customers"))
     return F.max(entered).over(Window.partitionBy(*by, "cohort"))

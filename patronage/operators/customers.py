@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from patronage.functions.numbers import sum_or_zero
 from patronage.functions.periods import (
     DateRange,
     MonthRange,
+    count_dates,
     month_from_number,
     month_number,
     month_of,
 )
 from patronage.operators.campaigns import is_treated, was_sent
-from patronage.operators.scope import SNAPSHOT_KEYS, attach_snapshot, by_customer, in_months
+from patronage.operators.cohorts import purchase_dates
+from patronage.operators.ranks import descending_tiles
+from patronage.operators.snapshots import SNAPSHOT_KEYS, gather_known, in_months
 
 CUSTOMER_STORE = ["cust_id", "store_cd"]
 
@@ -41,7 +46,7 @@ def monthly_flow(lines: DataFrame, snapshots: DataFrame, months: MonthRange) ->
     Retained buyers also bought there in the month before; lapsed ones bought only then.
     """
     bought = in_months(lines, months).select("store_cd", *SNAPSHOT_KEYS).dropna().distinct()
-    active = attach_snapshot(bought, snapshots).select(
+    active = gather_known(bought, in_months(snapshots, months)).select(
         *CUSTOMER_STORE, month_number("ym").alias("month")
     )
     month = F.col("month")
@@ -72,50 +77,69 @@ def cross_shopping(days: DataFrame, within_days: int) -> DataFrame:
 
     ``days`` carries ``field_cd``. The entry day itself does not count.
 
-    Only a customer's *first* purchase in a field after an entry matters. So each purchase is
-    compared with that customer's handful of entry dates, never with their other purchases.
+    A customer is first reduced to one row per buying field. They add to each cell of the matrix
+    once at most, so their work is bounded by its size, however much they bought.
     """
-    in_field = Window.partitionBy("cust_id", "field_cd").orderBy("sale_date")
-    day, previous = F.col("sale_date"), F.col("previous")
-    entry = F.when(previous.isNull(), F.struct("field_cd", "sale_date"))
-    followed = F.filter(
-        "entries",
-        lambda e: F.datediff(day, e["sale_date"]).between(1, within_days)
-        & (previous.isNull() | (previous <= e["sale_date"])),
-    )
-    # An entry is counted as a step that leads nowhere, which gives the field's entrants.
+    fields = purchase_dates(days.dropna(subset="field_cd"), by=["field_cd"])
+    entries = F.collect_list(F.struct("field_cd", "first_date")).over(Window.partitionBy("cust_id"))
+
+    def led_here(entry: Column) -> Column:
+        entered = entry["first_date"]
+        return F.exists("dates", lambda day: F.datediff(day, entered).between(1, within_days))
+
+    # The field's own entry is counted as a step that leads nowhere, which gives its entrants.
     steps = F.array_append(
-        F.transform(followed, lambda e: _step(e["field_cd"], F.col("field_cd"))),
-        _step(entry["field_cd"], F.lit(None).cast("string")),
+        F.transform(F.filter("entries", led_here), lambda e: _step(e["field_cd"], "field_cd")),
+        _step("field_cd", F.lit(None).cast("string")),
     )
     counted = (
-        by_customer(days.dropna(subset="field_cd"))
-        .withColumn("previous", F.lag(day).over(in_field))
-        .withColumn("entries", F.collect_list(entry).over(Window.partitionBy("cust_id")))
+        fields.withColumn("entries", entries)
         .select(F.inline(steps))
-        .dropna(subset="entry_field")
         .groupBy("entry_field", "next_field")
         .agg(F.count("*").alias("customers"))
     )
-    entered = F.when(F.col("next_field").isNull(), F.col("customers"))
+    entrants = F.when(F.col("next_field").isNull(), F.col("customers"))
     return (
-        counted.withColumn("entrants", F.max(entered).over(Window.partitionBy("entry_field")))
+        counted.withColumn("entrants", F.max(entrants).over(Window.partitionBy("entry_field")))
         .dropna(subset="next_field")
         .withColumn("share", F.col("customers") / F.col("entrants"))
         .select("entry_field", "next_field", "entrants", "customers", "share")
     )
 
 
-def store_history(days: DataFrame) -> DataFrame:
-    """First and last purchase, cohort, lines and spend per customer and store."""
+def spend_concentration(days: DataFrame, tiles: int) -> DataFrame:
+    """Each year's customers in ``tiles`` equal groups by spend, with each group's share of it."""
+    yearly = days.groupBy("cust_id", F.year("sale_date").alias("sale_year")).agg(
+        sum_or_zero("amount").alias("spend")
+    )
+    year_spend = F.sum("spend").over(Window.partitionBy("sale_year"))
+    return (
+        descending_tiles(yearly, "spend", tiles, ["sale_year"])
+        .groupBy("sale_year", "tile")
+        .agg(
+            F.sum("rows").alias("customers"),
+            F.min("spend").alias("lowest_spend"),
+            F.sum(F.col("rows") * F.col("spend")).alias("spend"),
+        )
+        .withColumn("share", F.try_divide("spend", year_spend))
+    )
+
+
+def store_history(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """First and last purchase, cohort, lines and spend per customer and store.
+
+    Only lines with a store and a snapshot row count.
+    """
     day = F.col("sale_date")
-    pieces = days.dropna(subset="store_cd").withColumns({"first_date": day, "last_date": day})
-    return merge_store_history(pieces.withColumnRenamed("amount", "spend"))
+    pieces = lines.dropna(subset="store_cd").withColumns(
+        {"first_date": day, "last_date": day, "lines": F.lit(1), "spend": F.col("amount")}
+    )
+    return merge_store_history(gather_known(merge_store_history(pieces, by=["ym"]), snapshots))
 
 
-def merge_store_history(pieces: DataFrame) -> DataFrame:
+def merge_store_history(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine several :func:`store_history` results into the one for all their lines."""
-    return pieces.groupBy(CUSTOMER_STORE).agg(
+    return pieces.groupBy(*CUSTOMER_STORE, *by).agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         month_of(F.min("first_date")).alias("cohort"),
@@ -156,20 +180,21 @@ def year_summary(
 
 
 def _shopping(lines: DataFrame) -> DataFrame:
-    store_days = lines.groupBy(*CUSTOMER_STORE, "sale_date").agg(sum_or_zero("amount").alias("spend"))
     store_spend = F.sum("spend").over(Window.partitionBy(CUSTOMER_STORE))
     standing = F.when(F.col("store_cd").isNotNull(), F.struct(-F.col("store_spend"), "store_cd"))
     return (
-        by_customer(store_days)
+        lines.groupBy(*CUSTOMER_STORE, "sale_date")
+        .agg(sum_or_zero("amount").alias("spend"))
+        .repartition("cust_id")
         .withColumn("store_spend", store_spend)
         .groupBy("cust_id")
         .agg(
             F.sum("spend").alias("spend"),
-            F.size(F.collect_set("sale_date")).cast("long").alias("purchase_days"),
+            count_dates("sale_date").alias("purchase_days"),
             F.min(standing)["store_cd"].alias("top_store"),
         )
     )
 
 
-def _step(entry_field: Column, next_field: Column) -> Column:
-    return F.struct(entry_field.alias("entry_field"), next_field.alias("next_field"))
+def _step(origin: Column | str, destination: Column | str) -> Column:
+    return F.named_struct(F.lit("entry_field"), origin, F.lit("next_field"), destination)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.scope import RECEIPT_KEYS, SNAPSHOT_KEYS, attach_snapshot
+from patronage.operators.receipts import near_shared_receipts
+from patronage.operators.scope import RECEIPT_KEYS
 from patronage.operators.skew import join_summary
+from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot
 from patronage.sources.scratch import materialize
 
 
@@ -21,17 +23,12 @@ def receipt_links(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     That connects the same cards as linking every pair would, with one link per card.
     Only lines with a snapshot row count.
     """
-    used = lines.select(*RECEIPT_KEYS, *SNAPSHOT_KEYS)
-    for name in used.columns:
-        used = used.where(F.col(name).isNotNull())
-    used = used.distinct()
-    # Few receipts are shared. Setting the rest aside first spares them the snapshot join.
-    suspects = used.groupBy(RECEIPT_KEYS).count().where(F.col("count") > 1).drop("count")
-    shared = attach_snapshot(join_summary(used, suspects, RECEIPT_KEYS), snapshots)
-    shared = materialize(shared, "shared-receipts")
-    anchors = shared.groupBy(RECEIPT_KEYS).agg(F.min("cust_id").alias("anchor"))
+    used = near_shared_receipts(lines).select(*RECEIPT_KEYS, *SNAPSHOT_KEYS).distinct()
+    known = attach_snapshot(materialize(used, "receipt-cards"), snapshots)
+    known = materialize(known, "known-cards")
+    anchors = known.groupBy(RECEIPT_KEYS).agg(F.min("cust_id").alias("anchor"))
     return (
-        join_summary(shared, anchors, RECEIPT_KEYS)
+        join_summary(known, anchors, RECEIPT_KEYS)
         .select(F.col("cust_id").alias("card"), "anchor")
         .where(F.col("card") != F.col("anchor"))
         .distinct()

@@ -20,7 +20,6 @@ from patronage.functions.codes import (
 )
 
 DEMOGRAPHICS = ["age_band", "sex_cd", "tier"]
-TILL_ATTRIBUTES = ["grade_cd", "sex_cd", "age_cd"]
 
 
 def member_profile(members: DataFrame, snapshots: DataFrame, month: str) -> DataFrame:
@@ -89,12 +88,19 @@ def continuity_profile(
     return described.select("cust_id", "tier", "prior_tier", both_years, "sex_cd", "age_band")
 
 
+def till_labels() -> list[Column]:
+    """Sex, age band and tier as the till recorded them on a purchase line."""
+    return [
+        clean_sex("sex_cd").alias("sex_cd"),
+        age_band("age_cd").alias("age_band"),
+        tier_label("grade_cd").alias("tier"),
+    ]
+
+
 def daily_profile(sales: DataFrame) -> DataFrame:
-    """Per customer and day: spend, with sex, age band and tier as the till recorded them."""
+    """Per customer and day: the spend, and the greatest of each of the :func:`till_labels`."""
     return sales.groupBy("cust_id", "sale_date").agg(
-        F.max(clean_sex("sex_cd")).alias("sex_cd"),
-        F.max(age_band("age_cd")).alias("age_band"),
-        F.max(tier_label("grade_cd")).alias("tier"),
+        *[F.max(name).alias(name) for name in ("sex_cd", "age_band", "tier")],
         F.sum("amount").alias("spend"),
         F.lit(1).cast("long").alias("purchase_days"),
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import or_zero
+from patronage.functions.numbers import or_zero, whole_quotient
 
 # Bands are even on a logarithmic scale, so the whole range of a bigint makes under 23,000.
 _BANDS_PER_LOG_UNIT = 256
@@ -63,6 +63,21 @@ def descending_spans(frame: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     )
 
 
-def span_holds(position: Column) -> Column:
-    """Whether a row of :func:`descending_spans` covers ``position``, counted from 0."""
-    return (F.col("ahead") <= position) & (position < F.col("ahead") + F.col("ties"))
+def descending_tiles(frame: DataFrame, value: str, tiles: int, by: Sequence[str] = ()) -> DataFrame:
+    """How many ``rows`` of each distinct ``value`` lie in each ``tile``, counted from the top.
+
+    The tiles are those of SQL's ``ntile``: sizes differ by one at most, larger tiles first.
+    """
+    tile, ahead, total = F.col("tile"), F.col("ahead"), F.col("total")
+
+    def rows_in_first(count: Column) -> Column:
+        return count * whole_quotient(total, F.lit(tiles)) + F.least(count, total % tiles)
+
+    opens = F.greatest(ahead, rows_in_first(tile - 1))
+    closes = F.least(ahead + F.col("ties"), rows_in_first(tile))
+    return (
+        descending_spans(frame, value, by)
+        .withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
+        .where(opens < closes)
+        .select(*by, "tile", value, (closes - opens).alias("rows"))
+    )

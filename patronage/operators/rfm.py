@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import CodeTable, decode
 from patronage.functions.numbers import nearest_quotient, whole_quotient
-from patronage.functions.periods import DateRange, date_literal
-from patronage.operators.ranks import descending_spans, span_holds
-from patronage.operators.scope import by_customer
+from patronage.functions.periods import DateRange, count_dates, date_literal
+from patronage.operators.ranks import descending_spans, descending_tiles
 
 MEASURES = ("r", "f", "m")
 SCORES = ["r_score", "f_score", "m_score"]
@@ -32,9 +31,14 @@ SEGMENTS: CodeTable = {
 OTHER_SEGMENT = "regular"
 INACTIVE_SEGMENT = "inactive"
 
-# The quartile marks, and the percentage that stands for each on a scale of fixed length.
+# The quartile marks, the percentage that stands for each on a scale of fixed length, and the
+# lengths of the scales that the standard thresholds were read from.
 MARKS = (0, 25, 50, 75, 100)
 FIXED_SCALE_PERCENTS = (1, 25, 51, 75, 100)
+RECENCY_SCALE = 87
+FREQUENCY_SCALE = 73
+
+_CUTPOINT = ["measure", "mark", "value_rank", "cut_value", "rank_pct"]
 
 
 @dataclass(frozen=True)
@@ -66,58 +70,44 @@ def rfm_features(
 ) -> DataFrame:
     """``last_date``, ``r``, ``f`` and ``m`` per customer over the ``months`` up to ``as_of``."""
     return (
-        by_customer(days.where(DateRange.trailing(as_of, months).contains("sale_date")))
-        .groupBy(*by, "cust_id")
+        days.where(DateRange.trailing(as_of, months).contains("sale_date"))
+        .groupBy("cust_id", *by)
         .agg(
             F.max("sale_date").alias("last_date"),
             F.datediff(date_literal(as_of), F.max("sale_date")).alias("r"),
-            F.count_distinct("sale_date").alias("f"),
+            count_dates("sale_date").alias("f"),
             F.sum("amount").alias("m"),
         )
     )
 
 
-def rank_cutpoints(
-    features: DataFrame, measures: Sequence[str] = ("r", "f"), denominator: int | None = None
-) -> DataFrame:
-    """The values at the quartile marks of each measure's *distinct* values, best first.
+def rank_cutpoints(features: DataFrame, measures: Sequence[str] = ("r", "f")) -> DataFrame:
+    """The values at the quartile marks of each measure's *distinct* values, best first."""
+    marked = _ranks_and_marks(features, measures, F.count("*").over(Window.partitionBy("measure")))
+    wanted = nearest_quotient(F.col("scale") * F.col("mark"), F.lit(100))
+    return marked.where(F.col("value_rank") == F.greatest(wanted, F.lit(1))).select(_CUTPOINT)
 
-    Recency and frequency have at most one distinct value per day of the window.
 
-    With a ``denominator``, ranks are read on a scale of that fixed length instead: a rank is kept
-    if its whole percentage is one of :data:`FIXED_SCALE_PERCENTS` (for frequency, also below the
-    first). A mark may then match no rank, or several.
-    """
-    values = _stacked(features, measures).distinct()
-    of_measure = Window.partitionBy("measure")
-    ranked = values.withColumns(
-        {
-            "value_rank": F.row_number().over(of_measure.orderBy(F.desc("merit"))),
-            "scale": F.count("*").over(of_measure) if denominator is None else F.lit(denominator),
-        }
-    ).withColumn("rank_pct", nearest_quotient("value_rank", "scale", 100).cast("int"))
+def fixed_scale_cutpoints(features: DataFrame, scales: Mapping[str, int]) -> DataFrame:
+    """Like :func:`rank_cutpoints`, but each measure's ranks are read on a scale of given length.
 
-    marks = F.map_from_arrays(F.lit(list(MARKS)), F.lit(list(FIXED_SCALE_PERCENTS)))
-    marked = ranked.select("*", F.explode(marks).alias("mark", "percent"))
-    if denominator is None:
-        wanted = nearest_quotient(F.col("scale") * F.col("mark"), F.lit(100))
-        on_mark = F.col("value_rank") == F.greatest(wanted, F.lit(1))
-    else:
-        lowest = (F.col("measure") == "f").cast("int")
-        on_mark = F.greatest("rank_pct", lowest) == F.col("percent")
-    return marked.where(on_mark).select(
-        "measure", "mark", "value_rank", _value().alias("cut_value"), "rank_pct"
-    )
+    A rank is kept if its whole percentage is one of :data:`FIXED_SCALE_PERCENTS` (for frequency,
+    also below the first). A mark may thus match no rank, or several.
+    """
+    lengths = F.map_from_arrays(F.lit(list(scales)), F.lit(list(scales.values())))
+    marked = _ranks_and_marks(features, list(scales), lengths[F.col("measure")])
+    lowest = (F.col("measure") == "f").cast("int")
+    return marked.where(F.greatest("rank_pct", lowest) == F.col("percent")).select(_CUTPOINT)
 
 
 def recency_cutpoints(features: DataFrame, denominator: int | None = None) -> DataFrame:
-    """:func:`rank_cutpoints` of ``r``, lowest first."""
-    return rank_cutpoints(features, ["r"], denominator)
+    """The cutpoints of ``r``, lowest first; with a ``denominator``, on a scale of that length."""
+    return _cutpoints_of(features, "r", denominator)
 
 
 def frequency_cutpoints(features: DataFrame, denominator: int | None = None) -> DataFrame:
-    """:func:`rank_cutpoints` of ``f``, highest first."""
-    return rank_cutpoints(features, ["f"], denominator)
+    """The cutpoints of ``f``, highest first; with a ``denominator``, on a scale of that length."""
+    return _cutpoints_of(features, "f", denominator)
 
 
 def monetary_quartiles(features: DataFrame, tiles: int = 4) -> DataFrame:
@@ -125,15 +115,8 @@ def monetary_quartiles(features: DataFrame, tiles: int = 4) -> DataFrame:
 
     The groups are those of SQL's ``ntile``, but no task has to sort all customers.
     """
-    spans = descending_spans(_stacked(features, ["m"]), "merit", ["measure"])
-    earlier_tiles, total = F.col("tile") - 1, F.col("total")
-    opens_at = earlier_tiles * whole_quotient(total, F.lit(tiles))
-    opens_at += F.least(earlier_tiles, total % tiles)
-    return (
-        spans.withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
-        .where(span_holds(opens_at))
-        .select("tile", F.col("merit").alias("upper_bound"))
-    )
+    tiled = descending_tiles(_stacked(features, ["m"]), "merit", tiles, ["measure"])
+    return tiled.groupBy("tile").agg(F.max("merit").alias("upper_bound"))
 
 
 def quartile_thresholds(features: DataFrame) -> Thresholds:
@@ -146,7 +129,7 @@ def quartile_thresholds(features: DataFrame) -> Thresholds:
     last_of_quarter = whole_quotient(F.col("total") * F.col("quarter") - 1, F.lit(4))
     cuts = (
         spans.withColumn("quarter", F.explode(F.lit([1, 2, 3])))
-        .where(span_holds(last_of_quarter))
+        .where((last_of_quarter - F.col("ahead")).between(0, F.col("ties") - 1))
         .select("measure", "quarter", _value())
         .collect()
     )
@@ -205,15 +188,12 @@ def segment_migration(
     def segment_in(window: DateRange) -> Column:
         day = F.when(window.contains("sale_date"), F.col("sale_date"))
         r_score = thresholds.score("r", F.datediff(date_literal(window.end), F.max(day)))
-        f_score = thresholds.score("f", F.count(day))
+        f_score = thresholds.score("f", count_dates(day))
         segment = decode((r_score * 10 + f_score).cast("string"), SEGMENTS, OTHER_SEGMENT)
         return F.when(F.count(day) > 0, segment).otherwise(INACTIVE_SEGMENT)
 
-    active = days.where(earlier.contains("sale_date") | later.contains("sale_date"))
     return (
-        by_customer(active)
-        .select("cust_id", "sale_date")
-        .distinct()
+        days.where(earlier.contains("sale_date") | later.contains("sale_date"))
         .groupBy("cust_id")
         .agg(segment_in(earlier).alias("from_segment"), segment_in(later).alias("to_segment"))
         .groupBy("from_segment", "to_segment")
@@ -221,6 +201,28 @@ def segment_migration(
     )
 
 
+def _cutpoints_of(features: DataFrame, measure: str, scale: int | None) -> DataFrame:
+    if scale is None:
+        return rank_cutpoints(features, [measure])
+    return fixed_scale_cutpoints(features, {measure: scale})
+
+
+def _ranks_and_marks(features: DataFrame, measures: Sequence[str], scale: Column) -> DataFrame:
+    """Each distinct value with its rank on ``scale``, once for every mark.
+
+    Recency and frequency have at most one distinct value per day of the window.
+    """
+    rank = F.row_number().over(Window.partitionBy("measure").orderBy(F.desc("merit")))
+    marks = F.map_from_arrays(F.lit(list(MARKS)), F.lit(list(FIXED_SCALE_PERCENTS)))
+    return (
+        _stacked(features, measures)
+        .distinct()
+        .withColumns({"cut_value": _value(), "value_rank": rank, "scale": scale})
+        .withColumn("rank_pct", nearest_quotient("value_rank", "scale", 100).cast("int"))
+        .select("*", F.explode(marks).alias("mark", "percent"))
+    )
+
+
 def _stacked(features: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per customer and measure. ``merit`` is the value, negated where low is good."""
     merits = [

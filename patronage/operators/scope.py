@@ -16,10 +16,10 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.codes import as_column, is_tiered
+from patronage.functions.codes import is_tiered
 from patronage.functions.periods import DateRange, MonthRange
+from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot, gather_known, in_months
 
-SNAPSHOT_KEYS = ["cust_id", "ym"]
 ITEM_KEYS = ["store_cd", "item_cd"]
 RECEIPT_KEYS = ["sale_date", "store_cd", "pos_no", "receipt_no"]
 
@@ -117,36 +117,6 @@ def select_lines(lines: DataFrame, scope: Scope, items: DataFrame | None = None)
     return lines.join(items.where(scope.category.matches()), ITEM_KEYS)
 
 
-def booked_months(facts: DataFrame) -> MonthRange | None:
-    """The span of ``ym`` in ``facts``, or None without rows. This runs a small job.
-
-    Lines chosen by date may be booked in any month. Finding out which is far cheaper than
-    shuffling every month of the snapshot.
-    """
-    first, last = facts.select("ym").distinct().agg(F.min("ym"), F.max("ym")).first()
-    return None if first is None else MonthRange(first, last)
-
-
-def in_months(frame: DataFrame, months: MonthRange | None) -> DataFrame:
-    """The rows booked in ``months``, or all rows for None."""
-    return frame if months is None else frame.where(months.contains("ym"))
-
-
-def attach_snapshot(
-    facts: DataFrame,
-    snapshots: DataFrame,
-    attributes: Sequence[Column | str] = (),
-    month: Column | str = "ym",
-) -> DataFrame:
-    """Add the customer's ``attributes`` as of each fact's own month, which becomes ``ym``.
-
-    Facts without a snapshot row for that very month are dropped; nothing is carried forward.
-    ``snapshots`` must have one row per customer and month.
-    """
-    dated = facts.withColumn("ym", as_column(month))
-    return dated.join(snapshots.select(*SNAPSHOT_KEYS, *attributes), SNAPSHOT_KEYS)
-
-
 def scoped_sales(
     lines: DataFrame,
     snapshots: DataFrame,
@@ -169,17 +139,13 @@ def purchase_days(
     Each row has the ``amount`` and the number of ``lines``. A date appears twice if some of its
     lines were booked late.
 
-    Lines are summed before anything is shuffled or joined. However many lines one card holds,
-    it leaves about a row per day, so later steps can safely work on one customer at a time.
+    Lines are summed before they are shuffled. However many lines one card holds, it leaves about a
+    row per day and value of ``by``. Those rows come back in one partition, ready for any work on
+    one customer at a time.
     """
     days = (
         select_lines(lines, scope, items)
         .groupBy(*SNAPSHOT_KEYS, "sale_date", *by)
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("lines"))
     )
-    return attach_snapshot(days, in_months(snapshots, scope.months))
-
-
-def by_customer(days: DataFrame) -> DataFrame:
-    """Bring each customer's purchase days together, so several groupings share one shuffle."""
-    return days.repartition("cust_id")
+    return gather_known(days, in_months(snapshots, scope.months))

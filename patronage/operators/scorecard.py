@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_tiered, tier_label
@@ -22,8 +22,7 @@ from patronage.functions.numbers import (
     sum_or_zero,
     whole_quotient,
 )
-from patronage.functions.periods import MonthRange, date_literal, month_number
-from patronage.operators.scope import by_customer
+from patronage.functions.periods import MonthRange, count_dates, date_literal, month_number
 
 PERIOD_MONTHS = 13
 MAIN_HOLDER = "1"
@@ -59,19 +58,15 @@ def period_measures(days: DataFrame, as_of: date) -> DataFrame:
 
     The cycle is the mean gap between purchase days, to two places.
     """
-    dated = (
-        by_customer(days.withColumn("period", _period_of_month(as_of)).dropna(subset="period"))
-        .groupBy("cust_id", "period", "sale_date")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    dated = days.withColumn("period", _period_of_month(as_of)).dropna(subset="period")
     measures = {}
     for period in _PERIODS:
         day = _during(period, F.col("sale_date"))
-        gap = rounded_ratio(F.datediff(F.max(day), F.min(day)), F.count(day) - 1, places=2)
+        gap = rounded_ratio(F.datediff(F.max(day), F.min(day)), count_dates(day) - 1, places=2)
         measures[period] = {
             "spend": sum_or_zero(_during(period, F.col("amount"))),
-            "days": F.count(day),
-            "cycle": F.when(F.count(day) >= MIN_CYCLE_DAYS, gap).otherwise(0.0),
+            "days": count_dates(day),
+            "cycle": F.when(count_dates(day) >= MIN_CYCLE_DAYS, gap).otherwise(0.0),
         }
     return dated.groupBy("cust_id").agg(*_side_by_side(measures, ["spend", "days", "cycle"]))
 
@@ -130,43 +125,26 @@ def rolling_scorecard(
 ) -> DataFrame:
     """Members, buyers, spend and purchase days per month and tier, over the trailing months.
 
-    ``members`` comes from :func:`tier_members`. Rather than copying a purchase into every window
-    that holds it, it is added in the month it enters and taken off in the month it leaves.
+    ``members`` comes from :func:`tier_members`. A customer's days are listed once and each of
+    their months reads its window from that list, so no purchase is shuffled once per window.
     """
-    booked = by_customer(days).select(
-        "cust_id", "sale_date", "amount", month_number("ym").alias("month")
-    )
-    # A date that is booked in two months counts once: it re-enters only after it has left.
-    bookings_of_date = Window.partitionBy("cust_id", "sale_date").orderBy("month")
-    counts_from = F.greatest("month", F.lag("month").over(bookings_of_date) + window_months)
-    monthly = (
-        booked.dropna(subset="month")
-        .withColumn("counts_from", counts_from)
-        .groupBy("cust_id", "month", "counts_from")
-        .agg(sum_or_zero("amount").alias("spend"), F.count("*").alias("days"))
-    )
-
-    def change(month: Column, spend: Column, dates: Column) -> Column:
-        return F.struct(month.alias("month"), spend.alias("spend"), dates.alias("days"))
-
-    month, spend, dates, nothing = F.col("month"), F.col("spend"), F.col("days"), F.lit(0)
-    changes = F.array(
-        change(month, spend, nothing),
-        change(F.col("counts_from"), nothing, dates),
-        change(month + window_months, -spend, -dates),
-    )
-    so_far = Window.partitionBy("cust_id").orderBy("month")
+    day = F.struct(month_number("ym").alias("month"), "sale_date", or_zero("amount").alias("spend"))
+    histories = days.groupBy("cust_id").agg(F.collect_list(day).alias("history"))
+    month = F.col("month")
+    recent = F.filter("history", lambda day: day["month"].between(month - window_months + 1, month))
+    spend = F.aggregate("recent.spend", F.lit(0).cast("long"), lambda total, more: total + more)
+    dates = F.array_size(F.array_distinct("recent.sale_date"))
     return (
         members.withColumn("month", month_number("ym"))
-        .unionByName(monthly.select("cust_id", F.inline(changes)), allowMissingColumns=True)
-        .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in ("spend", "days")})
-        .where(F.col("tier").isNotNull())
+        .join(histories, "cust_id", "left")
+        .select("ym", "tier", recent.alias("recent"))
+        .select("ym", "tier", spend.alias("spend"), dates.alias("dates"))
         .groupBy("ym", "tier")
         .agg(
             F.count("*").alias("customers"),
-            F.count_if(spend > 0).alias("buyers"),
-            F.sum(spend).alias("spend"),
-            F.sum(dates).alias("purchase_days"),
+            F.count_if(F.col("spend") > 0).alias("buyers"),
+            sum_or_zero("spend").alias("spend"),
+            sum_or_zero("dates").alias("purchase_days"),
         )
     )
 
@@ -176,12 +154,11 @@ def overdue_customers(
 ) -> DataFrame:
     """Members who have stayed away for more than ``cycles`` times their usual gap."""
     rhythm = (
-        by_customer(days)
-        .groupBy("cust_id")
+        days.groupBy("cust_id")
         .agg(
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
-            F.count_distinct("sale_date").alias("purchase_days"),
+            count_dates("sale_date").alias("purchase_days"),
         )
         .where(F.col("purchase_days") >= MIN_CYCLE_DAYS)
     )

@@ -11,17 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.operators.cohorts import CELL
+from patronage.operators.cohorts import CELL, active_cells, purchase_dates
 from patronage.operators.rfm import MEASURES
 
 # 2**12 registers give a standard error of 1.6%; counts of a few hundred are all but exact.
 SKETCH_PRECISION = 12
 
 
-def estimated_cohort_counts(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def estimated_cohort_counts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`patronage.operators.cohorts.cohort_counts`, with estimated ``customers``."""
     customers = F.hll_sketch_estimate(_customer_sketch()).alias("customers")
-    return activity.groupBy(*by, *CELL).agg(customers)
+    return active_cells(purchase_dates(days, by=by)).groupBy(*by, *CELL).agg(customers)
 
 
 def rolling_buyers(days: DataFrame, by: Sequence[str], window_days: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import RANKED_NO_TIER, RANKED_TIERS, tier_label
 from patronage.functions.periods import month_from_number, month_number
-from patronage.operators.scope import SNAPSHOT_KEYS, attach_snapshot
+from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot
 from patronage.operators.spans import merge_spans
 
 STORE_DAY_TIER = ["sale_date", "store_cd", "tier"]
@@ -17,8 +17,8 @@ STORE_DAY_TIER = ["sale_date", "store_cd", "tier"]
 _MOVE = ["from_tier", "to_tier"]
 
 
-def regradings(snapshots: DataFrame, years: Sequence[int]) -> DataFrame:
-    """``customers`` per ``grade_year`` and pair of ranked tiers in December and January.
+def regraded_customers(snapshots: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Per customer and ``grade_year``: the ranked tiers in the December before and in January.
 
     A tier is null for customers who have no snapshot in that month.
     """
@@ -31,8 +31,14 @@ def regradings(snapshots: DataFrame, years: Sequence[int]) -> DataFrame:
             tier_label("grade_cd", ranked=True).alias(name),
         )
 
-    both = side("from_tier", "12", 1).join(side("to_tier", "01", 0), ["cust_id", "grade_year"], "full")
-    return both.groupBy("grade_year", *_MOVE).agg(F.count("*").alias("customers"))
+    december, january = side("from_tier", "12", 1), side("to_tier", "01", 0)
+    return december.join(january, ["cust_id", "grade_year"], "full")
+
+
+def regradings(snapshots: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The :func:`regraded_customers` counted per year and pair of tiers."""
+    regraded = regraded_customers(snapshots, years)
+    return regraded.groupBy("grade_year", *_MOVE).agg(F.count("*").alias("customers"))
 
 
 def tier_migration(moves: DataFrame) -> DataFrame:
@@ -66,9 +72,10 @@ def tier_mix_projection(moves: DataFrame, steps: int) -> DataFrame:
         return _total(F.transform("cells", customers))
 
     def chances(row: Column, origin: Column) -> Column:
-        return F.transform(
-            row, lambda n, to: F.coalesce(F.try_divide(n, _total(row)), (to == origin).cast("double"))
-        )
+        def chance(customers: Column, to: Column) -> Column:
+            return F.coalesce(F.try_divide(customers, _total(row)), (to == origin).cast("double"))
+
+        return F.transform(row, chance)
 
     def advance(mixes: Column, _step: Column) -> Column:
         mix = F.element_at(mixes, -1)
@@ -105,16 +112,15 @@ def merge_tier_runs(runs: DataFrame) -> DataFrame:
     return merge_spans(runs, ["cust_id", "tier"], "first_month", "last_month", F.lit(1))
 
 
-def describe_tier_runs(runs: DataFrame) -> DataFrame:
-    """Runs with their months as text, their length, and whether they reach the latest month."""
-    latest = runs.agg(F.max("last_month")).scalar()
+def describe_tier_runs(runs: DataFrame, latest: str | None) -> DataFrame:
+    """Runs with their months as text, their length, and whether they reach the ``latest`` month."""
     return runs.select(
         "cust_id",
         month_from_number("first_month").alias("from_ym"),
         month_from_number("last_month").alias("to_ym"),
         "tier",
         (F.col("last_month") - F.col("first_month") + 1).alias("months"),
-        (F.col("last_month") == latest).alias("is_current"),
+        (month_from_number("last_month") == latest).alias("is_current"),
     )
 
 

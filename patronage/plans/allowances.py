@@ -19,9 +19,13 @@ STATEMENT_PERIOD = DateRange(date(2023, 3, 1), date(2023, 4, 26))
 
 
 def allowance_entitlement(
-    spark: SparkSession, source: Source, *, as_of: date = ALLOWANCE_DATE, coupon: str = ANNUAL_COUPON
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = ALLOWANCE_DATE,
+    coupon: str = ANNUAL_COUPON,
 ) -> DataFrame:
-    """Each graded customer's limit for the year, with the use and remainder the master has booked."""
+    """Each graded customer's limit for the year, with the master's booked use and remainder."""
     table = Warehouse(spark, source).table
     return allowances.allowance_entitlement(
         table("allowance"),
@@ -57,7 +61,11 @@ def allowance_net_usage(
 
 
 def allowance_annual_report(
-    spark: SparkSession, source: Source, *, as_of: date = ALLOWANCE_DATE, coupon: str = ANNUAL_COUPON
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = ALLOWANCE_DATE,
+    coupon: str = ANNUAL_COUPON,
 ) -> DataFrame:
     """What each graded customer has used of this year's limit and has left, published as a view."""
     report = allowances.allowance_utilization(

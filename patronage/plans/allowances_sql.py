@@ -108,7 +108,8 @@ ALLOWANCE_RUNNING_BALANCE = f"""
     FROM balance"""
 
 ALLOWANCE_RECONCILIATION = f"""
-    SELECT cust_id, limit_year, sum(booked)::BIGINT AS booked_amt, sum(logged)::BIGINT AS logged_amt,
+    SELECT cust_id, limit_year, sum(booked)::BIGINT AS booked_amt,
+           sum(logged)::BIGINT AS logged_amt,
            coalesce(booked_amt, 0) - coalesce(logged_amt, 0) AS difference,
            CASE WHEN booked_amt IS NULL THEN 'no_limit'
                 WHEN logged_amt IS NULL THEN 'no_log' ELSE 'differs' END AS status

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from patronage.functions.periods import month_of
 from patronage.operators import audits
 from patronage.operators.campaigns import MATCH_KEYS
-from patronage.operators.scope import ITEM_KEYS, RECEIPT_KEYS, SNAPSHOT_KEYS
+from patronage.operators.scope import ITEM_KEYS, RECEIPT_KEYS
+from patronage.operators.snapshots import SNAPSHOT_KEYS
 from patronage.sources.warehouse import Source, Warehouse
 
 
-def column_profile(spark: SparkSession, source: Source, *, table: str = "purchase_line") -> DataFrame:
+def column_profile(
+    spark: SparkSession, source: Source, *, table: str = "purchase_line"
+) -> DataFrame:
     """The name, type and number of values of each column of a table."""
     return audits.column_profile(Warehouse(spark, source).table(table))
 
@@ -27,19 +30,14 @@ def lookup_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     received = table("benefit_log").where(F.col("kind") != "lounge_order")
     received = received.withColumn("ym", month_of("log_date"))
     discounts = table("discount_line").withColumnRenamed("txn_date", "sale_date")
-    links = {
-        "purchase_snapshot": (lines, snapshots, SNAPSHOT_KEYS),
-        "purchase_item": (lines, table("store_item"), ITEM_KEYS),
-        "benefit_snapshot": (received, snapshots, SNAPSHOT_KEYS),
-        "discount_receipt": (discounts, lines, RECEIPT_KEYS),
-        "response_target": (table("campaign_response"), table("campaign_target"), MATCH_KEYS),
-        "move_limit": (table("allowance_log"), table("allowance"), ["cust_id", "coupon_no"]),
-    }
-    losses = [
-        audits.lookup_loss(*sides).select(F.lit(link).alias("link"), "*")
-        for link, sides in links.items()
+    lookups = [
+        ({"purchase_snapshot": lines, "benefit_snapshot": received}, snapshots, SNAPSHOT_KEYS),
+        ({"purchase_item": lines}, table("store_item"), ITEM_KEYS),
+        ({"discount_receipt": discounts}, lines, RECEIPT_KEYS),
+        ({"response_target": table("campaign_response")}, table("campaign_target"), MATCH_KEYS),
+        ({"move_limit": table("allowance_log")}, table("allowance"), ["cust_id", "coupon_no"]),
     ]
-    return reduce(DataFrame.unionByName, losses)
+    return reduce(DataFrame.unionByName, [audits.lookup_loss(*lookup) for lookup in lookups])
 
 
 def shared_receipt_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,3 +50,10 @@ def snapshot_drift_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How often the tier, sex and age on purchase lines disagree with the monthly snapshot."""
     table = Warehouse(spark, source).table
     return audits.snapshot_drift(table("purchase_line"), table("customer_month"))
+
+
+def late_booking_audit(
+    spark: SparkSession, source: Source, *, complete_percent: int = 99
+) -> DataFrame:
+    """How late each month's lines arrive, and so how long to wait before reporting on a month."""
+    return audits.late_bookings(Warehouse(spark, source).table("purchase_line"), complete_percent)

@@ -3,11 +3,13 @@
 from patronage.plans import common_sql as sql
 from patronage.sources.schemas import SCHEMAS
 
+_LINE_COLUMNS = [column.split() for column in SCHEMAS["purchase_line"].split(",")]
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {place} AS column_no, '{data_type}' AS data_type,
            count({name}) AS non_null, count(*) AS row_count FROM purchase_line"""
-    for place, (name, data_type) in enumerate(map(str.split, SCHEMAS["purchase_line"].split(",")), 1)
+    for place, (name, data_type) in enumerate(_LINE_COLUMNS, 1)
 )
 
 
@@ -17,7 +19,8 @@ def _loss(link: str, facts: str, lookup: str, keys: str) -> str:
                (SELECT count(*) FROM {facts} ANTI JOIN {lookup} USING ({keys})) AS unmatched"""
 
 
-_BENEFITS = "(SELECT *, strftime(log_date, '%Y%m') AS ym FROM benefit_log WHERE kind <> 'lounge_order')"
+_BENEFITS = """(
+    SELECT *, strftime(log_date, '%Y%m') AS ym FROM benefit_log WHERE kind <> 'lounge_order')"""
 _DISCOUNTS = "(SELECT *, txn_date AS sale_date FROM discount_line)"
 _RECEIPT = "sale_date, store_cd, pos_no, receipt_no"
 _TARGET = "cust_id, store_cd, campaign_id, group_id, arm"
@@ -40,12 +43,22 @@ SHARED_RECEIPT_AUDIT = f"""
           FROM purchase_line WHERE store_cd || pos_no || receipt_no IS NOT NULL
           GROUP BY ALL HAVING customers > 1) shared
     LEFT JOIN {_DISCOUNTS} d USING ({_RECEIPT})
-    GROUP BY shared.sale_date, shared.store_cd, shared.pos_no, shared.receipt_no, customers, lines"""
+    GROUP BY shared.sale_date, shared.store_cd, shared.pos_no, shared.receipt_no,
+             customers, lines"""
 
 SNAPSHOT_DRIFT_AUDIT = f"""
     SELECT ym, count(*) AS lines,
            count(*) FILTER ({sql.tier("p.grade_cd")} <> {sql.tier("s.grade_cd")}) AS tier_differs,
-           count(*) FILTER ({sql.clean_sex("p.sex_cd")} IS DISTINCT FROM {sql.clean_sex("s.sex_cd")})
-               AS sex_differs,
+           count(*) FILTER ({sql.clean_sex("p.sex_cd")}
+                            IS DISTINCT FROM {sql.clean_sex("s.sex_cd")}) AS sex_differs,
            count(*) FILTER ({sql.age_band("p.age_cd")} <> {sql.age_band("s.age_cd")}) AS age_differs
     FROM purchase_line p JOIN customer_month s USING (cust_id, ym) GROUP BY ym"""
+
+LATE_BOOKING_AUDIT = """
+    SELECT sale_ym, count(*) AS lines, count(*) FILTER (ym <> sale_ym) AS moved_lines,
+           coalesce(sum(amount) FILTER (ym <> sale_ym), 0)::BIGINT AS moved_amount,
+           list(delay ORDER BY delay)[(99 * count(*) + 99) // 100] AS days_to_complete,
+           max(delay) AS longest_delay
+    FROM (SELECT ym, amount, strftime(sale_date, '%Y%m') AS sale_ym,
+                 (load_date - sale_date)::INTEGER AS delay FROM purchase_line)
+    GROUP BY sale_ym"""

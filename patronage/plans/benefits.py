@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.periods import DateRange
 from patronage.operators import benefits
-from patronage.operators.scope import Scope, booked_months, in_months
+from patronage.operators.scope import Scope
+from patronage.operators.snapshots import booked_months, in_months
+from patronage.operators.tiers import regraded_customers
 from patronage.plans.common import days_in
 from patronage.sources.views import publish_view
 from patronage.sources.warehouse import Source, Warehouse
@@ -110,6 +112,18 @@ def top_benefit_recipients(
     return benefits.top_recipients(ledger, places)
 
 
+def benefit_tier_retention(
+    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+) -> DataFrame:
+    """Whether members who used a kind of benefit kept a tier at the next regrading more often.
+
+    Members choose their benefits, so a gap is a lead for an experiment, not proof of an effect.
+    """
+    ledger = benefit_ledger(spark, source, period=period, publish=False)
+    snapshots = Warehouse(spark, source).table("customer_month")
+    return benefits.tier_retention(ledger, regraded_customers(snapshots, [period.end.year + 1]))
+
+
 class _Desks:
     """Feeds each benefit operator with its kinds of the stacked log and catalogue."""
 

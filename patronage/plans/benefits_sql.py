@@ -108,3 +108,20 @@ TOP_BENEFIT_RECIPIENTS = f"""
     FROM (SELECT tier, cust_id, sum(coalesce(cost, 0))::BIGINT AS cost, count(*) AS entries
           FROM ({BENEFIT_LEDGER}) GROUP BY ALL)
     QUALIFY place <= 100"""
+
+BENEFIT_TIER_RETENTION = f"""
+    WITH tiered AS (FROM customer_month WHERE {sql.tiered("grade_cd")}),
+    members AS (
+        SELECT cust_id, {sql.ranked_tier("grade_cd")} AS tier,
+               cust_id IN (SELECT cust_id FROM tiered WHERE ym = '202201') AS kept
+        FROM tiered WHERE ym = '202112'),
+    totals AS (
+        SELECT tier, count(*) AS everyone, count(*) FILTER (kept) AS all_kept
+        FROM members GROUP BY tier),
+    received AS (
+        SELECT DISTINCT cust_id, coalesce(category, 'unmapped') AS category FROM ({BENEFIT_LEDGER}))
+    SELECT tier, category, count(*) AS recipients, count(*) FILTER (kept) AS recipients_kept,
+           everyone - recipients AS others, all_kept - recipients_kept AS others_kept,
+           recipients_kept / recipients - others_kept / nullif(others, 0) AS kept_gap
+    FROM members JOIN received USING (cust_id) JOIN totals USING (tier)
+    GROUP BY tier, category, everyone, all_kept"""

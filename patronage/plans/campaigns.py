@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.periods import DateRange
 from patronage.operators import campaigns
 from patronage.operators.sampling import assign_arms
-from patronage.operators.scope import in_months
 from patronage.operators.scorecard import tier_members
+from patronage.operators.snapshots import in_months
 from patronage.sources.warehouse import Source, Warehouse
 
 CAMPAIGN_MONTHS = ("202106", "202107")
@@ -25,7 +25,7 @@ def campaign_attribution(
     months: Sequence[str] = CAMPAIGN_MONTHS,
     period: DateRange = CAMPAIGN_PERIOD,
 ) -> DataFrame:
-    """Each detection with the same-day purchases credited to it, or with nulls if there are none."""
+    """Each detection with the same-day purchases credited to it, or with nulls for none."""
     return campaigns.campaign_attribution(*_logs(Warehouse(spark, source), months, period))
 
 
@@ -89,6 +89,18 @@ def campaign_uplift(
     return campaigns.uplift(_outcomes(Warehouse(spark, source), months, period))
 
 
+def campaign_fatigue(
+    spark: SparkSession,
+    source: Source,
+    *,
+    months: Sequence[str] = CAMPAIGN_MONTHS,
+    period: DateRange = CAMPAIGN_PERIOD,
+    lookback_days: int = 14,
+) -> DataFrame:
+    """Whether messages lose their effect on customers who have had many in the last two weeks."""
+    return campaigns.fatigue(_outcomes(Warehouse(spark, source), months, period), lookback_days)
+
+
 def campaign_arm_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each campaign's two arms are clean enough to be compared."""
     return campaigns.arm_audit(Warehouse(spark, source).table("campaign_target"))

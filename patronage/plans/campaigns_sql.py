@@ -75,6 +75,19 @@ CAMPAIGN_UPLIFT = f"""
                AS z_score
     FROM rates"""
 
+CAMPAIGN_FATIGUE = f"""
+    WITH days AS (
+        SELECT cust_id, arm, detected_at::DATE AS day, count(sold_at) > 0 AS bought
+        FROM ({CAMPAIGN_ATTRIBUTION})
+        WHERE cust_id IS NOT NULL AND (arm = 'C' OR sent_yn = 'Y') GROUP BY ALL),
+    counted AS (
+        SELECT *, (SELECT count(*) FROM days e WHERE e.cust_id = d.cust_id AND e.arm = d.arm
+                   AND d.day - e.day BETWEEN 1 AND 14) AS recent_contacts
+        FROM days d)
+    SELECT arm, recent_contacts, count(*) AS contacts, count(*) FILTER (bought) AS conversions,
+           conversions / contacts AS rate
+    FROM counted GROUP BY arm, recent_contacts"""
+
 CAMPAIGN_ARM_AUDIT = f"""
     SELECT campaign_id, count(*) AS detections,
            count(*) FILTER (coalesce(arm, '') NOT IN ('T', 'C')) AS unknown_arm,

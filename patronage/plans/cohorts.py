@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.periods import MonthRange
+from patronage.functions.periods import DateRange, MonthRange, month_end, month_start, shift_month
 from patronage.operators import cohorts
 from patronage.operators.scope import ANY_LISTED_ITEM, IN_STORE, Category, Scope
 from patronage.plans.common import (
@@ -37,7 +37,7 @@ def first_purchase(
 def cohort_activity(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, scope: Scope = SINGLE_STORE
 ) -> DataFrame:
-    """Each customer's purchase days with first date, cohort and period: the base of a drill-down."""
+    """Each customer's purchase days with first date, cohort and period, for drilling down."""
     return cohorts.cohort_activity(days_in(Warehouse(spark, source), scope.on(as_of)))
 
 
@@ -45,8 +45,7 @@ def cohort_counts(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, scope: Scope = SINGLE_STORE
 ) -> DataFrame:
     """Active customers per cohort and 30-day period in any scope, with no cohort left out."""
-    days = days_in(Warehouse(spark, source), scope.on(as_of))
-    return cohorts.cohort_counts(cohorts.with_cohort(days))
+    return cohorts.cohort_counts(days_in(Warehouse(spark, source), scope.on(as_of)))
 
 
 def cohort_sizes(
@@ -158,7 +157,7 @@ def retention_all_scopes(
     by = ["store_cd", "field_cd"]
     scope = Scope(window=(1 - months, 0), channel=IN_STORE, category=ANY_LISTED_ITEM)
     days = days_in(Warehouse(spark, source), scope.on(as_of), by).dropna(subset="field_cd")
-    return cohorts.cohort_retention(cohorts.cohort_counts(cohorts.with_cohort(days, by=by), by), by)
+    return cohorts.cohort_retention(cohorts.cohort_counts(days, by=by), by)
 
 
 def cohort_cumulative_spend(
@@ -169,5 +168,22 @@ def cohort_cumulative_spend(
     return cohorts.cumulative_spend(days_in(Warehouse(spark, source), scope))
 
 
+def second_purchase_curve(
+    spark: SparkSession,
+    source: Source,
+    *,
+    months: MonthRange = RETENTION_MONTHS,
+    skip_months: int = 6,
+) -> DataFrame:
+    """How long each store's newcomers take to buy a second time, for timing a welcome offer.
+
+    Those who first appear in the first ``skip_months`` are mostly regulars and are left out.
+    """
+    scope, by = Scope(months=months, channel=IN_STORE), ["store_cd"]
+    watched = DateRange(month_start(shift_month(months.first, skip_months)), month_end(months.last))
+    days = days_in(Warehouse(spark, source), scope, by).dropna(subset=by)
+    return cohorts.second_purchase_curve(days, watched, by)
+
+
 def _matrix(counts: DataFrame, skip_cohorts: int, periods: Sequence[int]) -> DataFrame:
     return cohorts.retention_report(cohorts.cohort_retention(counts), skip_cohorts, periods)

@@ -73,7 +73,8 @@ RETENTION_ALL_SCOPES = f"""
     FROM placed JOIN sizes USING (store_cd, field_cd, cohort)
     GROUP BY store_cd, field_cd, cohort, period_index, cohort_size"""
 
-_CHAIN_LINES = f"FROM {sql.HAS_SNAPSHOT} WHERE ym BETWEEN '202007' AND '202206' AND channel_cd = '1'"
+_CHAIN_LINES = f"""
+    FROM {sql.HAS_SNAPSHOT} WHERE ym BETWEEN '202007' AND '202206' AND channel_cd = '1'"""
 
 COHORT_CUMULATIVE_SPEND = f"""
     WITH placed AS {sql.placed_in_cohorts(_CHAIN_LINES)},
@@ -88,3 +89,21 @@ COHORT_CUMULATIVE_SPEND = f"""
                   AS cumulative_spend,
            cumulative_spend / cohort_size AS per_customer
     FROM spent"""
+
+SECOND_PURCHASE_CURVE = f"""
+    WITH visits AS (
+        SELECT DISTINCT store_cd, cust_id, sale_date {_CHAIN_LINES}
+        AND store_cd IS NOT NULL AND sale_date <= '2022-06-30'),
+    newcomers AS (
+        SELECT store_cd, lead(sale_date) OVER own IS NOT NULL AS came_back,
+               (lead(sale_date, 1, DATE '2022-06-30') OVER own - sale_date)::INTEGER AS waited
+        FROM visits
+        WINDOW own AS (PARTITION BY store_cd, cust_id ORDER BY sale_date)
+        QUALIFY row_number() OVER own = 1 AND sale_date >= '2021-01-01'),
+    steps AS (
+        SELECT store_cd, day, count(*) AS waiting,
+               count(*) FILTER (came_back AND waited = day) AS returned
+        FROM (SELECT DISTINCT store_cd, waited AS day FROM newcomers WHERE came_back)
+        JOIN newcomers USING (store_cd) WHERE waited >= day GROUP BY ALL)
+    SELECT *, product(1 - returned / waiting) OVER curve AS still_away
+    FROM steps WINDOW curve AS (PARTITION BY store_cd ORDER BY day)"""

@@ -15,9 +15,9 @@ from patronage.operators.scope import (
     IN_STORE,
     Category,
     Scope,
-    booked_months,
     purchase_days,
 )
+from patronage.operators.snapshots import booked_months
 from patronage.sources.warehouse import Warehouse
 
 REPORT_DATE = date(2022, 8, 15)

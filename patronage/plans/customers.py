@@ -11,7 +11,7 @@ from patronage.functions.codes import HOUSE_CARD
 from patronage.functions.periods import MonthRange
 from patronage.operators import baskets, customers, households
 from patronage.operators import scope as scopes
-from patronage.operators.scope import ANY_LISTED_ITEM, Scope
+from patronage.operators.scope import ANY_LISTED_ITEM, EVERYTHING, Scope
 from patronage.plans.common import CROSS_CATEGORY, REPORT_DATE, TIERED_FASHION, days_in
 from patronage.sources.warehouse import Source, Warehouse
 
@@ -28,8 +28,8 @@ def scoped_sales(
 ) -> DataFrame:
     """The purchase lines that count in a scope, unchanged: the evidence behind its reports."""
     table = Warehouse(spark, source).table
-    lines = table("purchase_line")
-    sales = scopes.scoped_sales(lines, table("customer_month"), table("store_item"), scope.on(as_of))
+    lines, snapshots = table("purchase_line"), table("customer_month")
+    sales = scopes.scoped_sales(lines, snapshots, table("store_item"), scope.on(as_of))
     return sales.select(lines.columns)
 
 
@@ -66,6 +66,15 @@ def cross_shopping_matrix(
     return customers.cross_shopping(days, within_days)
 
 
+def spend_concentration(spark: SparkSession, source: Source, *, tiles: int = 10) -> DataFrame:
+    """How much of each year's sales its top tenth of customers bring, the next tenth, and so on.
+
+    The lowest spend in each group shows where a tier of that size would have to start.
+    """
+    days = days_in(Warehouse(spark, source), EVERYTHING, where=F.col("cust_id") != HOUSE_CARD)
+    return customers.spend_concentration(days, tiles)
+
+
 def frequent_team_sets(
     spark: SparkSession, source: Source, *, min_support: float = 0.001, min_baskets: int = 5
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 from patronage.plans import common_sql as sql
 
 CUSTOMER_ATTRIBUTES = f"""
-    SELECT cust_id, ym, {sql.tier("grade_cd")} AS tier, {sql.ranked_tier("grade_cd")} AS ranked_tier,
+    SELECT cust_id, ym, {sql.tier("grade_cd")} AS tier,
+           {sql.ranked_tier("grade_cd")} AS ranked_tier,
            {sql.tiered("grade_cd")} AS is_tiered, {sql.clean_sex("sex_cd")} AS sex_cd,
            {sql.age_band("age_cd")} AS age_band
     FROM customer_month"""
@@ -16,7 +17,8 @@ CUSTOMER_YEAR_SUMMARY = f"""
            (SELECT coalesce(sum(amount), 0)::BIGINT FROM sold WHERE cust_id = c.cust_id) AS spend,
            (SELECT count(DISTINCT sale_date) FROM sold WHERE cust_id = c.cust_id) AS purchase_days,
            (SELECT store_cd FROM sold WHERE cust_id = c.cust_id AND store_cd IS NOT NULL
-            GROUP BY store_cd ORDER BY coalesce(sum(amount), 0) DESC, store_cd LIMIT 1) AS top_store,
+            GROUP BY store_cd
+            ORDER BY coalesce(sum(amount), 0) DESC, store_cd LIMIT 1) AS top_store,
            (SELECT count(DISTINCT log_date) FROM benefit_log
             WHERE cust_id = c.cust_id AND kind = 'lounge_visit' AND year(log_date) = 2021)
                AS lounge_days,
@@ -54,6 +56,18 @@ CROSS_SHOPPING_MATRIX = f"""
     WHERE sale_date - entered BETWEEN 1 AND 90
     GROUP BY entry_field, field_cd, entrants"""
 
+SPEND_CONCENTRATION = f"""
+    WITH yearly AS (
+        SELECT year(sale_date)::INTEGER AS sale_year, coalesce(sum(amount), 0)::BIGINT AS spent
+        FROM {sql.HAS_SNAPSHOT} WHERE cust_id <> '9999999999999' GROUP BY cust_id, sale_year),
+    tiled AS (
+        SELECT *, (ntile(10) OVER (PARTITION BY sale_year ORDER BY spent DESC))::INTEGER AS tile
+        FROM yearly)
+    SELECT *, spend / nullif(sum(spend) OVER (PARTITION BY sale_year), 0) AS share
+    FROM (SELECT sale_year, tile, count(*) AS customers, min(spent) AS lowest_spend,
+                 sum(spent)::BIGINT AS spend
+          FROM tiled GROUP BY ALL)"""
+
 FREQUENT_TEAM_SETS = f"""
     WITH RECURSIVE
     held AS (

@@ -30,13 +30,12 @@ def cohort_members(
     scope: Scope = TIERED_FASHION,
     view: str = "cohort_members",
 ) -> DataFrame:
-    """The customers of a cohort, or those active in one period, published as ``view`` and counted."""
+    """A cohort's customers, or those active in one period, published as ``view`` and counted."""
     # Nothing bought after the period has ended for the cohort's last entrant can matter.
     reach = 0 if period is None else (period + 1) * cohorts.PERIOD_DAYS
     in_time = F.col("sale_date") <= date_literal(month_end(cohort) + timedelta(days=reach))
     days = days_in(Warehouse(spark, source), scope.on(as_of), where=in_time)
-    members = cohorts.cohort_members(cohorts.with_cohort(days), cohort, period)
-    return publish_customer_list(members, view)
+    return publish_customer_list(cohorts.cohort_members(days, cohort, period), view)
 
 
 def repeat_buyer_profile(
@@ -146,7 +145,7 @@ def cohort_daily_extract(
 ) -> DataFrame:
     """What one scope's cohort bought day by day in another; members who bought nothing stay."""
     members = cohort_members(spark, source, cohort=cohort, as_of=as_of, scope=scope)
-    days = days_in(Warehouse(spark, source), purchases.on(as_of), profiles.TILL_ATTRIBUTES)
+    days = days_in(Warehouse(spark, source), purchases.on(as_of), profiles.till_labels())
     return profiles.cohort_daily_extract(members, days)
 
 
@@ -161,7 +160,7 @@ def luxury_cohort_export(
     single_file: bool = False,
 ) -> DataFrame:
     """Export a luxury cohort's daily purchases and demographics as CSV, and read them back."""
-    days = days_in(Warehouse(spark, source), scope.on(as_of), profiles.TILL_ATTRIBUTES)
+    days = days_in(Warehouse(spark, source), scope.on(as_of), profiles.till_labels())
     extract = profiles.daily_profile(cohorts.with_cohort(days).where(F.col("cohort") == cohort))
     return export_csv(extract, folder or scratch_folder(spark, "cohort-export"), single_file)
 

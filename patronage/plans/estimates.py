@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.periods import DateRange
-from patronage.operators import cohorts, rfm, sketches
+from patronage.operators import rfm, sketches
 from patronage.operators.scope import ANY_LISTED_ITEM, EVERYTHING, IN_STORE, Scope
 from patronage.plans.common import REPORT_DATE, days_in
 from patronage.sources.warehouse import Source, Warehouse
@@ -21,7 +21,7 @@ def approx_cohort_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated customers per buying field, cohort and period, over all stores and months."""
     by = ["field_cd"]
     days = days_in(Warehouse(spark, source), Scope(category=ANY_LISTED_ITEM), by).dropna(subset=by)
-    return sketches.estimated_cohort_counts(cohorts.with_cohort(days, by=by), by)
+    return sketches.estimated_cohort_counts(days, by)
 
 
 def approx_rfm_thresholds(
@@ -44,7 +44,9 @@ def approx_rolling_buyers(spark: SparkSession, source: Source, *, days: int = 30
     return buyers.withColumnRenamed("buyers", f"buyers_{days}d")
 
 
-def approx_heavy_cards(spark: SparkSession, source: Source, *, min_share: float = 0.01) -> DataFrame:
+def approx_heavy_cards(
+    spark: SparkSession, source: Source, *, min_share: float = 0.01
+) -> DataFrame:
     """Shared or misused cards that hold enough of a store's lines to distort its figures."""
     return sketches.heavy_cards(Warehouse(spark, source).table("purchase_line"), min_share)
 

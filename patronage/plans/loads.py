@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from patronage.functions.periods import DateRange, MonthRange, date_literal, month_number
 from patronage.operators import customers, tiers
 from patronage.operators.audits import LOADED, with_load_status
-from patronage.operators.scope import IN_STORE, Scope, in_months, purchase_days
+from patronage.operators.scope import IN_STORE
+from patronage.operators.snapshots import in_months
 from patronage.plans.benefits import BENEFIT_YEAR, benefit_ledger
 from patronage.sources.batch_tables import KeyedTable
 from patronage.sources.csv_files import export_csv
@@ -93,8 +94,10 @@ def first_purchase_upsert(
     )
     for _, first_day, last_day, first_month, last_month in sorted(years.collect()):
         batch = lines.where(DateRange(first_day, last_day).contains("load_date"))
-        scope = Scope(months=MonthRange(first_month, last_month), channel=IN_STORE)
-        arrived = customers.store_history(purchase_days(batch, snapshots, None, scope, ["store_cd"]))
+        arrived = customers.store_history(
+            batch.where(F.col("channel_cd") == IN_STORE),
+            in_months(snapshots, MonthRange(first_month, last_month)),
+        )
         history.accumulate(arrived, last_day.isoformat(), customers.merge_store_history)
     return history.read()
 
@@ -121,7 +124,7 @@ def tier_history_merge(
         arrived = tiers.monthly_tiers(in_months(snapshots, MonthRange(first, last)))
         still_open = history.read().where(F.col("last_month") == month_number(F.lit(first)) - 1)
         history.upsert(tiers.merge_tier_runs(arrived.unionByName(still_open)), last)
-    return tiers.describe_tier_runs(history.read())
+    return tiers.describe_tier_runs(history.read(), latest=history.changes.last_batch())
 
 
 def benefit_ledger_backfill(

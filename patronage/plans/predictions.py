@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import HOUSE_CARD
 from patronage.functions.periods import MonthRange, shift_month
 from patronage.models import outlook, response, upsell
-from patronage.models.history import HISTORY_MONTHS
-from patronage.operators.scope import ANY_LISTED_ITEM, Scope
+from patronage.models.history import HISTORY_MONTHS, HORIZON_MONTHS
+from patronage.operators.scope import ITEM_KEYS, Scope
+from patronage.operators.snapshots import SNAPSHOT_KEYS, gather_known
 from patronage.plans.common import days_in
 from patronage.sources.warehouse import Source, Warehouse
 
@@ -17,24 +18,29 @@ LAST_CLOSED_MONTH = "202207"
 CAMPAIGN_MONTH = "202107"
 
 
-def lapse_model(spark: SparkSession, source: Source, *, cutoff: str = LAST_CLOSED_MONTH) -> DataFrame:
+def lapse_model(
+    spark: SparkSession, source: Source, *, cutoff: str = LAST_CLOSED_MONTH
+) -> DataFrame:
     """Each recent buyer's chance of buying nothing in the next three months."""
-    return outlook.lapse_risk(_days_until(Warehouse(spark, source), cutoff), cutoff)
+    days = _days_until(Warehouse(spark, source), cutoff, HORIZON_MONTHS)
+    return outlook.lapse_risk(days, cutoff)
 
 
 def spend_forecast(
     spark: SparkSession, source: Source, *, cutoff: str = LAST_CLOSED_MONTH
 ) -> DataFrame:
     """Each recent buyer's expected spend in the next three months."""
-    days = _days_until(Warehouse(spark, source), cutoff, F.col("cust_id") != HOUSE_CARD)
-    return outlook.spend_outlook(days, cutoff)
+    days = _days_until(Warehouse(spark, source), cutoff, HORIZON_MONTHS)
+    return outlook.spend_outlook(days.where(F.col("cust_id") != HOUSE_CARD), cutoff)
 
 
-def tier_prospect_model(spark: SparkSession, source: Source, *, cutoff: str = "202209") -> DataFrame:
+def tier_prospect_model(
+    spark: SparkSession, source: Source, *, cutoff: str = "202209"
+) -> DataFrame:
     """Each untiered customer's chance of reaching a tier at the next regrading."""
     warehouse = Warehouse(spark, source)
-    snapshots = warehouse.table("customer_month")
-    return outlook.tier_prospects(_days_until(warehouse, cutoff), snapshots, cutoff)
+    days = _days_until(warehouse, cutoff, outlook.REGRADING_MONTHS)
+    return outlook.tier_prospects(days, warehouse.table("customer_month"), cutoff)
 
 
 def campaign_response_model(
@@ -59,21 +65,22 @@ def upsell_recommendations(
     spark: SparkSession, source: Source, *, cutoff: str = LAST_CLOSED_MONTH, places: int = 5
 ) -> DataFrame:
     """The items that each customer is likeliest to buy for the first time."""
-    warehouse = Warehouse(spark, source)
-    sold = (F.col("amount") > 0) & (F.col("ym") <= cutoff)
-    purchases = days_in(warehouse, Scope(category=ANY_LISTED_ITEM), ["item_cd"], where=sold)
-    return upsell.recommend_items(purchases, warehouse.table("store_item"), places)
+    table, known = Warehouse(spark, source).table, F.col("ym") <= cutoff
+    sold = table("purchase_line").where(known & (F.col("amount") > 0))
+    listed = sold.join(table("store_item"), ITEM_KEYS).select(*SNAPSHOT_KEYS, "item_cd")
+    purchases = gather_known(listed.distinct(), table("customer_month").where(known))
+    return upsell.recommend_items(purchases, table("store_item"), places)
 
 
-def _days_until(warehouse: Warehouse, cutoff: str, where: Column | None = None) -> DataFrame:
-    months = MonthRange.ending(cutoff, 2 * HISTORY_MONTHS)
-    return days_in(warehouse, Scope(months=months), where=where)
+def _days_until(warehouse: Warehouse, cutoff: str, months_back: int) -> DataFrame:
+    """The purchase days behind ``cutoff`` and behind a training cut-off ``months_back`` earlier."""
+    return days_in(warehouse, Scope(months=MonthRange.ending(cutoff, HISTORY_MONTHS + months_back)))
 
 
 def _campaign_inputs(warehouse: Warehouse, month: str) -> tuple[DataFrame, ...]:
     return (
         warehouse.table("campaign_target"),
         warehouse.table("campaign_response"),
-        _days_until(warehouse, shift_month(month, -1)),
+        _days_until(warehouse, shift_month(month, -1), response.TRAINING_MONTHS),
         warehouse.table("customer_month"),
     )

@@ -13,7 +13,8 @@ from patronage.operators import rfm
 from patronage.operators.rfm import MEASURES, SCORES, STANDARD_THRESHOLDS, WINDOW_MONTHS, Thresholds
 from patronage.operators.scope import IN_STORE, Scope
 from patronage.plans.common import FLAGSHIP_STORE, REPORT_DATE, days_in
-from patronage.sources.csv_files import export_csv
+from patronage.sources.csv_files import read_csv, write_csv
+from patronage.sources.schemas import RFM_EXTRACT
 from patronage.sources.scratch import materialize, scratch_folder
 from patronage.sources.views import publish_customer_list, publish_view
 from patronage.sources.warehouse import Source, Warehouse
@@ -43,6 +44,20 @@ def rfm_rank_cutpoints(
     return rfm.rank_cutpoints(rfm_features(spark, source, as_of=as_of, store=store))
 
 
+def rfm_fixed_scale_cutpoints(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = REPORT_DATE,
+    store: str | None = FLAGSHIP_STORE,
+    recency_scale: int = rfm.RECENCY_SCALE,
+    frequency_scale: int = rfm.FREQUENCY_SCALE,
+) -> DataFrame:
+    """Recency and frequency marks at fixed ranks, which stay comparable from run to run."""
+    features = rfm_features(spark, source, as_of=as_of, store=store)
+    return rfm.fixed_scale_cutpoints(features, {"r": recency_scale, "f": frequency_scale})
+
+
 def rfm_monetary_quartiles(
     spark: SparkSession,
     source: Source,
@@ -64,11 +79,18 @@ def rfm_csv_scoring(
     thresholds: Thresholds = STANDARD_THRESHOLDS,
     weights: Sequence[float] = (1, 1, 1),
     folder: str | None = None,
+    extract: str | None = None,
 ) -> DataFrame:
-    """Export the features as CSV, score the extract, and publish it as the view ``rfm_scores``."""
-    features = rfm_features(spark, source, as_of=as_of, store=store).select("cust_id", *MEASURES)
-    extract = export_csv(features, folder or scratch_folder(spark, "rfm-extract"))
-    return publish_view(rfm.rfm_scores(extract, thresholds, weights).drop(*MEASURES), "rfm_scores")
+    """Score a CSV extract of the features, and publish the scores as the view ``rfm_scores``.
+
+    The extract is first exported to ``folder``, unless ``extract`` names one that already exists.
+    """
+    if extract is None:
+        extract = folder or scratch_folder(spark, "rfm-extract")
+        features = rfm_features(spark, source, as_of=as_of, store=store)
+        write_csv(features.select("cust_id", *MEASURES), extract)
+    scores = rfm.rfm_scores(read_csv(spark, extract, RFM_EXTRACT), thresholds, weights)
+    return publish_view(scores.drop(*MEASURES), "rfm_scores")
 
 
 def rfm_distribution(

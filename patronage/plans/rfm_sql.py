@@ -43,6 +43,17 @@ RFM_RANK_CUTPOINTS = f"""
            {sql.nearest("100 * value_rank", "len(ladder)")}::INTEGER AS rank_pct
     FROM (SELECT *, unnest([0, 25, 50, 75, 100]) AS mark FROM ladders WHERE ladder IS NOT NULL)"""
 
+RFM_FIXED_SCALE_CUTPOINTS = f"""
+    WITH features AS ({RFM_FEATURES}),
+    ranked AS (
+        SELECT 'r' AS measure, r AS cut_value, dense_rank() OVER (ORDER BY r) AS place, 87 AS scale
+        FROM features
+        UNION
+        SELECT 'f', f, dense_rank() OVER (ORDER BY f DESC), 73 FROM features)
+    SELECT measure, rank_pct // 25 * 25 AS mark, place::INTEGER AS value_rank, cut_value, rank_pct
+    FROM (SELECT *, {sql.nearest("100 * place", "scale")}::INTEGER AS rank_pct FROM ranked)
+    WHERE rank_pct IN (1, 25, 51, 75, 100)"""
+
 RFM_MONETARY_QUARTILES = f"""
     SELECT DISTINCT ON (tile) tile, m AS upper_bound
     FROM (SELECT m, (ntile(4) OVER (ORDER BY m DESC NULLS LAST))::INTEGER AS tile

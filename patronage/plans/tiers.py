@@ -17,7 +17,9 @@ from patronage.sources.warehouse import Source, Warehouse
 ROLLING_MONTHS = MonthRange("202106", "202304")
 
 
-def tier_populations(spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE) -> DataFrame:
+def tier_populations(
+    spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE
+) -> DataFrame:
     """The tiered main card holders at the end of the current and of the prior period."""
     return scorecard.tier_populations(Warehouse(spark, source).table("customer_month"), as_of)
 

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.sources.files import REPLACED, Folder
+from patronage.sources.files import INCOMING, REPLACED, Folder
 
 _DIALECT = {
     "header": True,
@@ -28,24 +28,28 @@ _READING = {
     # Left unset, this is the NUL character, which the parser would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
-_PART_FILE = re.compile(r"part-.*\.csv")
+_EXPORT_FILE = re.compile(r"_SUCCESS|part-.*\.csv")
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
-    """Export ``frame`` to a folder, in place of an earlier export there.
+    """Export ``frame`` to a folder. An earlier export there is replaced once the new one is whole.
 
     A folder that holds other data is refused, since readers would take that for part of the export.
     ``single_file`` sends all rows through one writing task; it is meant for hand-sized extracts.
     """
     folder = Folder(frame.sparkSession, path)
-    earlier = [name for name in folder.names() if name != REPLACED]
+    earlier = [name for name in folder.names() if name not in (INCOMING, REPLACED)]
     for name in earlier:
-        if not (_PART_FILE.fullmatch(name) or name in ("_SUCCESS", "_temporary")):
+        if not _EXPORT_FILE.fullmatch(name):
             raise FileExistsError(f"{path} holds {name}, which is not part of a CSV export")
-    folder.set_aside(earlier)
     if single_file:
         frame = frame.repartition(1)
-    frame.write.options(**_DIALECT, lineSep="\n").csv(folder.path, mode="append")
+    staged = folder.staging()
+    frame.write.options(**_DIALECT, lineSep="\n").csv(staged.path)
+    # _SUCCESS sorts before the part files, so it is the first to leave and the last to arrive.
+    folder.set_aside(earlier)
+    for name in reversed(staged.names()):
+        staged.move(name, folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """The few file operations that stored results need, on any file system that Spark can reach.
 
-Output is never deleted. What a new result replaces moves to ``_replaced`` in the same folder,
-where readers do not look, so a bad run can be undone. Expiring it is up to the folder's owner.
+A new result is written to ``_incoming`` first, and what it replaces moves to ``_replaced``. Readers
+look in neither. Output is never deleted, so a bad run can be undone; expiring it is up to the
+folder's owner.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+INCOMING = "_incoming"
 REPLACED = "_replaced"
 
 
@@ -50,12 +52,16 @@ class Folder:
         """Create the folder if it is missing."""
         self._files.mkdirs(self._at())
 
-    def make_temporary(self) -> None:
-        """Create the folder, which must be new, and drop it when the application ends."""
-        if self._files.exists(self._at()):
-            raise FileExistsError(self.path)
-        self.make()
-        self._files.deleteOnExit(self._at())
+    def new_temporary(self, label: str) -> Folder:
+        """Create a new folder inside this one. It alone is dropped when the application ends."""
+        temporary = self / f"{label}-{uuid.uuid4().hex}"
+        temporary.make()
+        self._files.deleteOnExit(temporary._at())
+        return temporary
+
+    def staging(self) -> Folder:
+        """A place to write a result before it is moved into this folder."""
+        return (self / INCOMING).new_temporary("run") / "rows"
 
     def publish(self, name: str, text: str = "") -> None:
         """Create a small file that must not exist yet. No reader ever sees it half-written."""

@@ -7,7 +7,6 @@ written next to the table first and then moved in, and each gets a marker once i
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
@@ -27,48 +26,46 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark = spark
         self._schema = schema
-        self._root = Folder(spark, path)
-        self._root.make()
+        self.root = Folder(spark, path)
+        self.root.make()
 
     def read(self) -> DataFrame:
         """The stored rows, with ``ym`` as text."""
-        stored = self._spark.read.schema(self._schema).parquet(self._root.path)
+        stored = self._spark.read.schema(self._schema).parquet(self.root.path)
         return stored.select(*self._schema.names)
 
     def finished_months(self) -> list[str]:
         """The months that are stored completely."""
-        complete = [p for p in _partitions(self._root) if self._root.has(f"{p}/{_COMPLETE}")]
+        complete = [p for p in _partitions(self.root) if self.root.has(f"{p}/{_COMPLETE}")]
         return [unquote(p.removeprefix(_PARTITION)).replace(_BLANK_MONTH, "") for p in complete]
 
     def replace_months(self, rows: DataFrame, also_clear: Collection[str] = ()) -> None:
         """Make ``rows`` the whole content of their months, and of those in ``also_clear``."""
-        staged = self._staging()
+        staged = self.root.staging()
         rows.write.partitionBy("ym").parquet(staged.path)
-        self._take_over(staged, {*_partitions(staged), *(_PARTITION + ym for ym in also_clear)})
+        self.take_over(staged, {*_partitions(staged), *(_PARTITION + ym for ym in also_clear)})
 
     def register(self, name: str) -> None:
         """Make the table and its present months known to the catalog under ``name``."""
 
         def run(statement: str) -> DataFrame:
-            return self._spark.sql(statement, args={"name": name, "path": self._root.uri()})
+            return self._spark.sql(statement, args={"name": name, "path": self.root.uri()})
 
         run(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self._schema.toNullable().toDDL()}) "
             "USING parquet PARTITIONED BY (ym) LOCATION :path"
         )
         described = json.loads(run("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON").first()[0])
-        if Folder(self._spark, described.get("location", "/")).uri() != self._root.uri():
+        if Folder(self._spark, described.get("location", "/")).uri() != self.root.uri():
             raise ValueError(f"the catalog already has a table {name} that is stored elsewhere")
         run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
 
-    def _staging(self) -> Folder:
-        return self._root / f"_incoming/{uuid.uuid4().hex}"
-
-    def _take_over(self, staged: Folder, replaced: Collection[str]) -> None:
-        self._root.set_aside(p for p in _partitions(self._root) if p in replaced)
+    def take_over(self, staged: Folder, replaced: Collection[str]) -> None:
+        """Set the ``replaced`` partition folders aside and move the ``staged`` ones in."""
+        self.root.set_aside(p for p in _partitions(self.root) if p in replaced)
         for partition in _partitions(staged):
-            staged.move(partition, self._root)
-            self._root.publish(f"{partition}/{_COMPLETE}")
+            staged.move(partition, self.root)
+            self.root.publish(f"{partition}/{_COMPLETE}")
 
 
 def replace_months_in(tables: Mapping[str, MonthlyTable], rows: DataFrame, route: Column) -> None:
@@ -76,12 +73,12 @@ def replace_months_in(tables: Mapping[str, MonthlyTable], rows: DataFrame, route
 
     A month among the rows is replaced in every table, also in those that get no row for it.
     """
-    staged = next(iter(tables.values()))._staging()
+    staged = next(iter(tables.values())).root.staging()
     rows.withColumn("route", route).write.partitionBy("route", "ym").parquet(staged.path)
     shares = {name: staged / f"route={name}" for name in tables}
     delivered = {partition for share in shares.values() for partition in _partitions(share)}
     for name, table in tables.items():
-        table._take_over(shares[name], delivered)
+        table.take_over(shares[name], delivered)
 
 
 def _partitions(folder: Folder) -> list[str]:

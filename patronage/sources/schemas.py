@@ -64,3 +64,6 @@ SCHEMAS = {
         eligible_amt bigint, discount_amt bigint, net_amt bigint
     """,
 }
+
+# A CSV extract of each customer's recency, frequency and spend.
+RFM_EXTRACT = "cust_id string, r int, f bigint, m bigint"

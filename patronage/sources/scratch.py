@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"patronage-{label}-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+    return Folder(spark, shared_folder(spark)).new_temporary(f"patronage-{label}").path
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

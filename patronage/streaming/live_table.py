@@ -43,7 +43,9 @@ class LiveTable:
         return self.read()
 
 
-def start_merging(stream: DataFrame, merge: Merge, folder: str, every: str | None) -> StreamingQuery:
+def start_merging(
+    stream: DataFrame, merge: Merge, folder: str, every: str | None
+) -> StreamingQuery:
     """Hand each micro-batch and its number to ``merge``; after a stop, one may come again.
 
     The stream looks for new files at the interval ``every`` (such as ``"1 minute"``), or with None
@@ -57,7 +59,7 @@ def start_merging(stream: DataFrame, merge: Merge, folder: str, every: str | Non
 def start_merging_distinct(
     stream: DataFrame, merge: Merge, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Like :func:`start_merging`, but ``merge`` gets each distinct row once, however late it recurs.
+    """Like :func:`start_merging`, but ``merge`` gets a row only once, however late it recurs.
 
     ``dropDuplicates`` would ship every copy of a row to one task. An aggregation folds the copies
     where they are read, and a row is new if the first batch that held it is also the last.

@@ -13,17 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronage.functions.periods import DateRange, date_literal, month_of
-from patronage.operators.cohorts import CELL, PERIOD_DAYS, period_index
+from patronage.functions.periods import DateRange, date_literal
+from patronage.operators.cohorts import CELL, PERIOD_DAYS, active_cells
 from patronage.operators.rfm import STANDARD_THRESHOLDS, WINDOW_MONTHS, Thresholds, rfm_scores
-from patronage.operators.scope import (
-    Scope,
-    booked_months,
-    in_months,
-    purchase_days,
-    scoped_sales,
-    select_lines,
-)
+from patronage.operators.scope import Scope, purchase_days, select_lines
+from patronage.operators.snapshots import booked_months, gather_known, in_months
 from patronage.operators.tiers import STORE_DAY_TIER, daily_tier_spend
 from patronage.sources.batch_tables import KeyedTable
 from patronage.sources.scratch import reused
@@ -102,15 +96,11 @@ def live_cohort_counts(
     counts = _table(lines, f"{folder}/table", _COHORT_COUNTS, CELL)
 
     def cells(changed: DataFrame, dates: str, step: int) -> DataFrame:
-        periods = F.transform(dates, lambda day: period_index(day, "first_date", period_days))
-        return changed.withColumn("first_date", F.array_min(dates)).select(
-            month_of("first_date").alias("cohort"),
-            F.explode(F.array_distinct(periods)).alias("period_index"),
-            F.lit(step).alias("customers"),
-        )
+        dated = changed.select(F.array_min(dates).alias("first_date"), F.col(dates).alias("dates"))
+        return active_cells(dated, period_days).withColumn("customers", F.lit(step))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        days = scoped_sales(batch.distinct(), _snapshots_for(batch, snapshots))
+        days = gather_known(batch.distinct(), _snapshots_for(batch, snapshots))
         arrived = days.groupBy("cust_id").agg(F.collect_set("sale_date").alias("new"))
         stored = customers.matching(arrived).withColumnRenamed("dates", "old")
         changed = arrived.join(stored, "cust_id", "left").withColumn(

@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
         "patronage-tests",
         master="local[*]",
         settings={
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs: small memory pages and the quick compiler suit them best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

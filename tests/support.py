@@ -31,7 +31,7 @@ def arrow_table(schema: str, records) -> pa.Table:
     columns = [column.split() for column in schema.split(",")]
 
     def values(place, name, kind):
-        cells = [record.get(name) if isinstance(record, dict) else record[place] for record in records]
+        cells = [row.get(name) if isinstance(row, dict) else row[place] for row in records]
         parse = _FROM_TEXT.get(kind, str)
         return pa.array([parse(c) if isinstance(c, str) else c for c in cells], _ARROW_TYPES[kind])
 

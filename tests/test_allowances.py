@@ -21,7 +21,8 @@ def limit(base=1000, extra=0, **changes):
 
 def move(amount, store="0001", kind="use", day="2023-03-10", **changes):
     fixed = {"cust_id": "a", "coupon_no": ANNUAL_COUPON, "reason_cd": "00"}
-    return {**fixed, "kind": kind, "txn_date": day, "store_cd": store, "limit_amt": amount, **changes}
+    row = {**fixed, "kind": kind, "txn_date": day, "store_cd": store, "limit_amt": amount}
+    return row | changes
 
 
 def books(spark, limits, moves):
@@ -66,7 +67,10 @@ def test_on_new_years_day_the_old_years_grade_is_required(spark, day, customers)
         pytest.param([limit()], [], [(0, 0.0, 0, 0.0)], id="no use"),
         pytest.param([limit()], [move(200, None)], [(200, 20.0, 0, 0.0)], id="away"),
         pytest.param(
-            [limit()], [move(100, "1"), move(200, "2")], [(300, 30.0, 100, 10.0)], id="home and away"
+            [limit()],
+            [move(100, "1"), move(200, "2")],
+            [(300, 30.0, 100, 10.0)],
+            id="home and away",
         ),
         pytest.param([limit()] * 2, [move(100)], [(200, 20.0, 200, 20.0)], id="equal limits"),
         pytest.param([limit(), limit(500)], [move(100, "2")], [], id="two limits, away"),
@@ -87,11 +91,16 @@ def test_which_groups_the_store_report_shows(spark, limits, moves, expected):
 
 @pytest.mark.parametrize(
     ("homes", "expected"),
-    [("0002", ["0002"]), (["0000", "0001", "0003"], ["0001", "0003"]), (None, ["0001", "0002", "0003"])],
+    [
+        ("0002", ["0002"]),
+        (["0000", "0001", "0003"], ["0001", "0003"]),
+        (None, ["0001", "0002", "0003"]),
+    ],
 )
 def test_one_several_or_all_home_stores_but_never_head_office(spark, homes, expected):
     limits = [limit(cust_id=f"c{n}", home_store_cd=f"000{n}") for n in range(4)]
-    report = allowances.allowance_home_store_report(spark, books(spark, limits, []), home_stores=homes)
+    source = books(spark, limits, [])
+    report = allowances.allowance_home_store_report(spark, source, home_stores=homes)
     assert sorted_rows(report, "home_store_cd") == [(store,) for store in expected]
 
 

@@ -3,7 +3,7 @@ from datetime import date
 from patronage.functions.periods import DateRange
 from patronage.operators import benefits as operators
 from patronage.plans import benefits
-from tests.support import line, rows, snapshot, sorted_rows, warehouse
+from tests.support import frame, line, rows, snapshot, sorted_rows, warehouse
 
 DAY = "2021-03-05"
 PROGRAMME = {"program_cd": "p", "select_year": "2021", "select_round": "1", "benefit_cd": "b"}
@@ -79,7 +79,10 @@ def test_unmapped_point_classes_stay_unless_a_category_is_supplied(spark):
     source = desks(spark, log=[logged("point", **keys)], catalog=[listed("point", "pass", **keys)])
     assert rows(benefits.point_benefits(spark, source), "category", "cost") == [(None, None)]
     named = operators.point_benefits(
-        source["benefit_log"], source["benefit_catalog"], DateRange.year(2021), {"parking": ["0008"]}
+        source["benefit_log"],
+        source["benefit_catalog"],
+        DateRange.year(2021),
+        {"parking": ["0008"]},
     )
     assert rows(named, "category") == [("parking",)]
 
@@ -98,7 +101,11 @@ def test_a_shared_receipt_credits_each_customer_in_the_month_it_was_booked(spark
 def test_a_service_gives_one_row_per_name_however_often_it_is_logged_or_listed(spark):
     source = desks(
         spark,
-        log=[logged("service", member_yn="Y")] * 2 + [logged("service", member_yn="y", serial_no=2)],
+        log=[
+            logged("service", member_yn="Y"),
+            logged("service", member_yn="Y"),
+            logged("service", member_yn="y", serial_no=2),
+        ],
         catalog=[listed("service", name) for name in ("pram", "pram", "stroller")],
     )
     services = benefits.service_benefits(spark, source)
@@ -114,3 +121,20 @@ def test_the_published_sources_add_up_to_the_published_ledger(spark, medium):
     summary = spark.sql("SELECT count(*), min(benefit_date), max(benefit_date) FROM benefit_ledger")
     assert rows(summary) == [(sum(sizes), winter.start, winter.end)]
     assert min(sizes) > 0
+
+
+def test_recipients_are_compared_with_the_other_members_of_their_tier(spark):
+    received = [("kept", "voucher"), ("kept", "voucher"), ("left", None), ("plain", "voucher")]
+    ledger = frame(spark, "cust_id string, category string", *received)
+    regraded = frame(
+        spark,
+        "cust_id string, from_tier string, to_tier string",
+        ("kept", "7.VIP", "6.VIP+"),
+        ("lost", "7.VIP", "8.NON_EXCLL"),
+        ("left", "7.VIP", None),
+        ("plain", "8.NON_EXCLL", "7.VIP"),
+    )
+    assert sorted_rows(operators.tier_retention(ledger, regraded)) == [
+        ("7.VIP", "unmapped", 1, 0, 2, 1, -0.5),
+        ("7.VIP", "voucher", 1, 1, 2, 0, 1.0),
+    ]

@@ -23,7 +23,8 @@ def test_only_a_later_positive_purchase_of_the_same_day_matches(spark):
     sales += [response("11:00", amount) for amount in (0, -5, None)]
     source = logs(spark, [detection("10:00")], sales)
     assert rows(campaigns.campaign_attribution(spark, source), "sold_at") == [(at("10:01"),)]
-    assert rows(campaigns.campaign_daily_metrics(spark, source), "t_buyers", "t_revenue") == [(1, 50)]
+    metrics = campaigns.campaign_daily_metrics(spark, source)
+    assert rows(metrics, "t_buyers", "t_revenue") == [(1, 50)]
 
 
 def test_two_detections_count_the_revenue_twice_but_the_last_touch_once(spark):
@@ -75,7 +76,8 @@ def test_revenue_over_ten_billion_pairs_is_found_without_listing_them(spark):
 def test_uplift_is_the_pooled_two_proportion_test(spark):
     arms = {"T": "abcd", "C": "efgh"}
     targets = [detection("10:00", cust_id=c, arm=arm) for arm, cards in arms.items() for c in cards]
-    sales = [response("11:00", cust_id=c) for c in "abc"] + [response("11:00", cust_id="e", arm="C")]
+    sales = [response("11:00", cust_id=c) for c in "abc"]
+    sales.append(response("11:00", cust_id="e", arm="C"))
     source = logs(spark, [*targets, detection("10:00", campaign_id="c2")], sales)
     assert sorted_rows(campaigns.campaign_uplift(spark, source)) == [
         ("c1", 4, 3, 4, 1, 0.75, 0.25, 0.5, pytest.approx(2**0.5)),
@@ -83,6 +85,13 @@ def test_uplift_is_the_pooled_two_proportion_test(spark):
     ]
 
 
+def test_fatigue_counts_the_days_with_a_message_in_the_two_weeks_before(spark):
+    targets = [detection(f"2021-06-{day} 10:00") for day in ("01", "01", "15", "16", "17")]
+    targets.append(detection("2021-06-14 10:00", sent_yn="N"))
+    report = campaigns.campaign_fatigue(spark, logs(spark, targets, [response("2021-06-16 11:00")]))
+    assert sorted_rows(report.drop("arm")) == [(0, 1, 0, 0.0), (1, 2, 1, 0.5), (2, 1, 0, 0.0)]
+
+
 def test_a_visit_survives_exactly_thirty_minutes_and_midnight(spark):
     moments = ["23:15", "23:15", "23:45", "2021-06-02 00:15", "2021-06-02 00:45:00.000001"]
     visits = merge_visits(visit_pieces(frame(spark, "campaign_target", *map(detection, moments))))
@@ -105,12 +114,14 @@ def test_the_control_group_is_a_tenth_of_each_tier_give_or_take_one(audience):
 
 def test_the_split_depends_on_the_seed_and_not_on_the_layout(audience):
     split = bag(assign_arms(audience, "tier", 0.1, seed=3))
-    assert split == bag(assign_arms(audience.orderBy(F.rand(1)).repartition(7), "tier", 0.1, seed=3))
+    shuffled = audience.orderBy(F.rand(1)).repartition(7)
+    assert split == bag(assign_arms(shuffled, "tier", 0.1, seed=3))
     assert split != bag(assign_arms(audience, "tier", 0.1, seed=4))
 
 
 def test_customers_in_tiny_strata_have_the_same_chance_as_others(spark):
-    trios = frame(spark, "cust_id string, tier string", *[(str(n), str(n // 3)) for n in range(6000)])
+    in_threes = [(str(n), str(n // 3)) for n in range(6000)]
+    trios = frame(spark, "cust_id string, tier string", *in_threes)
     controls = assign_arms(trios, "tier", 0.1, seed=3).where("arm = 'C'").count()
     assert controls == pytest.approx(600, abs=70)
 

@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.functions.periods import MonthRange
+from patronage.functions.periods import DateRange, MonthRange
 from patronage.operators import cohorts
 from patronage.plans import cohorts as jobs
 from patronage.plans.common import SCOPES
@@ -41,7 +41,8 @@ def test_the_size_is_period_zero_even_when_periods_start_below_it(spark):
 
 
 def test_the_report_skips_cohorts_that_are_present_not_calendar_months(spark):
-    cells = [("202001", 0, 5), ("202106", 0, 5), ("202108", 0, 3), ("202107", 0, 4), ("202107", 2, 1)]
+    cells = [("202001", 0, 5), ("202106", 0, 5), ("202108", 0, 3)]
+    cells += [("202107", 0, 4), ("202107", 2, 1)]
     retention = cohorts.cohort_retention(frame(spark, COUNTS, *cells))
     report = cohorts.retention_report(retention, skip_cohorts=2, periods=[1, 2])
     assert rows(report) == [("202107", 4, None, 0.25), ("202108", 3, None, None)]
@@ -57,6 +58,14 @@ def test_the_value_curve_fills_quiet_periods(spark):
     ]
 
 
+def test_newcomers_wait_for_a_second_purchase_only_while_they_are_watched(spark):
+    visits = {"quick": [0, 0, 2, 3], "slow": [0, 8], "gone": [0, 11], "new": [7], "old": [-1, 1]}
+    days = days_around_entry(spark, *[(c, n, True, 1) for c in visits for n in visits[c]])
+    watched = DateRange(ENTRY, ENTRY + timedelta(10))
+    curve = cohorts.second_purchase_curve(days, watched, by=["enters"]).drop("enters")
+    assert sorted_rows(curve) == [(2, 4, 1, 0.75), (8, 2, 1, 0.375)]
+
+
 def test_a_late_booked_line_starts_a_cohort_before_the_first_month(spark):
     online = {"store_cd": "0007", "channel_cd": "2"}
     sold = [

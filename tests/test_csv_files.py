@@ -5,6 +5,7 @@ import csv
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from patronage.sources.csv_files import export_csv, read_csv, write_csv
 from tests.support import bag, frame, rows
@@ -13,7 +14,7 @@ TEXTS = "first string, number bigint, last string"
 AWKWARD = [
     *[None, "", " ", " padded ", "007", "null", "\\N", "#hash", ",", '"', '""', '"a"', 'a"b'],
     *["\\", '\\"', "ends\\", "\t", "\n", "\r", "a\r\nb", "\n\n", "\x00", "\ufeffmark"],
-    *["한글 😀 e\u0301", "x" * 50_000],
+    *['"\x00', "한글 😀 e\u0301", "x" * 50_000],
 ]
 
 
@@ -58,6 +59,14 @@ def test_a_new_export_hides_the_earlier_one_without_destroying_it(spark, tmp_pat
     assert any("old" in part.read_text() for part in tmp_path.glob("_replaced/*/*.csv"))
 
 
+def test_a_failed_export_leaves_the_earlier_one_in_place(spark, tmp_path):
+    earlier = export_csv(frame(spark, TEXTS, ("old", 1, "old")), str(tmp_path))
+    failing = earlier.withColumn("last", F.raise_error("executor lost").cast("string"))
+    with pytest.raises(Exception, match="executor lost"):
+        write_csv(failing, str(tmp_path))
+    assert rows(read_csv(spark, str(tmp_path), TEXTS)) == [("old", 1, "old")]
+
+
 def test_a_folder_with_other_data_is_left_alone(spark, tmp_path):
     (tmp_path / "budget.xlsx").write_text("keep")
     with pytest.raises(FileExistsError, match="budget.xlsx"):

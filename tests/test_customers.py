@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from patronage.functions.codes import HOUSE_CARD
-from patronage.operators import audits, baskets, households
+from patronage.operators import baskets, households
 from patronage.operators.customers import cross_shopping
 from patronage.plans import customers
 from tests.support import frame, line, rows, snapshot, sorted_rows, warehouse
@@ -28,10 +28,18 @@ def test_a_customer_flows_from_new_through_lapsed_to_returning(spark):
 def test_cross_shopping_counts_days_one_to_ninety_after_the_entry_once(spark):
     bought = [("x", 0), ("x", 0), ("same_day", 0), ("soon", 1), ("soon", 90), ("late", 91)]
     dated = [("a", field, date(2022, 1, 1) + timedelta(offset)) for field, offset in bought]
-    days = frame(spark, "cust_id string, field_cd string, sale_date date", *dated, ("b", *dated[0][1:]))
+    dated.append(("b", "x", date(2022, 1, 1)))
+    days = frame(spark, "cust_id string, field_cd string, sale_date date", *dated)
     assert rows(cross_shopping(days, 90).where("entry_field = 'x'")) == [("x", "soon", 2, 1, 0.5)]
 
 
+def test_equal_spenders_are_shared_out_between_the_groups_they_straddle(spark):
+    spent = {"a": 60, "b": 20, "c": 20, "d": 20, "e": -20, HOUSE_CARD: 999}
+    sold = [line(card, "2021-05-01", amount) for card, amount in spent.items()]
+    groups = customers.spend_concentration(spark, warehouse(spark, purchase_line=sold), tiles=2)
+    assert sorted_rows(groups) == [(2021, 1, 3, 20, 100, 1.0), (2021, 2, 2, -20, 0, 0.0)]
+
+
 def test_the_top_store_skips_null_stores_and_breaks_ties_by_code(spark):
     spent = [("0003", 50), ("0002", 80), ("0002", -30), (None, 999)]
     source = warehouse(
@@ -60,7 +68,8 @@ def test_neither_the_house_card_nor_an_unknown_card_links_households(spark):
     ]
     sold += [line(card, "2022-01-05", receipt_no=None) for card in "ae"]
     known = [snapshot(card, "202201") for card in [*"abcde", HOUSE_CARD]]
-    groups = customers.linked_cards(spark, warehouse(spark, purchase_line=sold, customer_month=known))
+    source = warehouse(spark, purchase_line=sold, customer_month=known)
+    groups = customers.linked_cards(spark, source)
     assert sorted_rows(groups) == [(c, "a", 3) for c in "abc"] + [(c, "d", 2) for c in "de"]
 
 
@@ -85,19 +94,8 @@ def test_groups_follow_long_chains_hubs_and_tangles(spark):
 def test_frequent_sets_equal_counting_every_subset(spark, min_support, needed):
     chance = random.Random(2)
     held = [sorted(chance.sample("abcdefg", chance.choice([1, 1, 2, 3, 6]))) for _ in range(300)]
-    counts = Counter(s for basket in held for size in range(2, 7) for s in combinations(basket, size))
+    counts = Counter(s for basket in held for n in range(2, 7) for s in combinations(basket, n))
     expected = sorted((",".join(s), len(s), n, n / 300) for s, n in counts.items() if n >= needed)
     listed = frame(spark, "teams string", *[("".join(basket),) for basket in held])
     found = baskets.frequent_sets(listed.selectExpr("split(teams, '') AS teams"), min_support, 5)
     assert sorted_rows(found) == expected
-
-
-def test_the_column_profile_copes_with_any_column_name(spark):
-    table = frame(spark, "a string, b int", ("", None), (None, None), ("~", 1)).toDF("a.b", "c`d")
-    assert rows(audits.column_profile(table)) == [("a.b", 1, "string", 2, 3), ("c`d", 2, "int", 1, 3)]
-
-
-def test_lookup_loss_counts_null_keys_and_ignores_repeated_partners(spark):
-    facts = frame(spark, "key string", ("a",), ("a",), ("b",), (None,))
-    lookup = frame(spark, "key string", ("a",), ("a",), ("c",), (None,))
-    assert rows(audits.lookup_loss(facts, lookup, ["key"])) == [(4, 2)]

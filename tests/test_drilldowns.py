@@ -81,7 +81,7 @@ def test_the_daily_extract_reads_the_lines_and_keeps_members_without_any(spark):
         line("a", "2021-08-01", 70, grade_cd="1111", sex_cd="2", age_cd="31"),
         line("a", "2021-08-01", -20, grade_cd=None, sex_cd="#", age_cd="29"),
         line("stranger", "2021-08-01"),
-    )
+    ).select("cust_id", "sale_date", "amount", *profiles.till_labels())
     assert sorted_rows(profiles.cohort_daily_extract(members(spark, "ab"), sales)) == [
         ("a", date(2021, 8, 1), "99", "30s", "NON_EXCLL", 50, 1),
         ("b", None, None, None, None, None, None),

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import sketches
-from patronage.plans import common_sql as sql
 from patronage.plans import estimates
+from patronage.plans import common_sql as sql
 from tests.support import database, frame, rows, sorted_rows
 
 
@@ -58,7 +58,8 @@ def test_rfm_thresholds(spark, large):
             values[store, measure].append(value)
 
     found = defaultdict(list)
-    for store, measure, pct, customers, cut in sorted_rows(estimates.approx_rfm_thresholds(spark, large)):
+    thresholds = estimates.approx_rfm_thresholds(spark, large)
+    for store, measure, pct, customers, cut in sorted_rows(thresholds):
         known = values[store, measure]
         assert customers == len(known) and cut in known
         assert sum(value < cut for value in known) <= (pct + 1) / 100 * customers + 1

@@ -3,7 +3,6 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from patronage.functions import codes, numbers, periods
 from patronage.functions.periods import DateRange, MonthRange
@@ -114,5 +113,6 @@ def test_nearest_quotient_is_exact_up_to_the_largest_amounts(spark):
         exact = Fraction(100 * top, bottom)
         return int(abs(exact) + Fraction(1, 2)) * (1 if exact >= 0 else -1)
 
-    found = rows(frame(spark, "n bigint, d bigint", *cases), numbers.nearest_quotient("n", "d", 100))
+    fractions = frame(spark, "n bigint, d bigint", *cases)
+    found = rows(fractions, numbers.nearest_quotient("n", "d", 100))
     assert found == [(nearest(*case),) for case in cases]

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from patronage.functions.periods import MonthRange
 from patronage.plans import benefits, loads, rfm

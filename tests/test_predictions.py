@@ -15,7 +15,16 @@ from patronage.plans import campaigns_sql, predictions, rfm
 from patronage.plans import common_sql as sql
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.warehouse import Warehouse
-from tests.support import database, detection, frame, response, rows, snapshot, sorted_rows, warehouse
+from tests.support import (
+    database,
+    detection,
+    frame,
+    response,
+    rows,
+    snapshot,
+    sorted_rows,
+    warehouse,
+)
 
 NEXT_QUARTER = "ym BETWEEN '202208' AND '202210'"
 LAST_YEAR = "ym BETWEEN '202108' AND '202207'"
@@ -105,9 +114,10 @@ def test_the_uplift_model_tells_the_persuadable_from_those_who_buy_anyway(spark)
     for n in range(2000):
         persuadable, arm = n % 2 == 0, chance.choice("TC")
         card = f"{'persuadable' if persuadable else 'sure'}-{n}"
-        snapshots += [snapshot(card, ym, None if persuadable else "1111") for ym in ("202105", "202106")]
+        grade, sent = None if persuadable else "1111", "Y" if arm == "T" else "N"
+        snapshots += [snapshot(card, ym, grade) for ym in ("202105", "202106")]
         for day in ("2021-06-08", "2021-07-06"):
-            targets.append(detection(f"{day} 10:00", cust_id=card, arm=arm, sent_yn="NY"[arm == "T"]))
+            targets.append(detection(f"{day} 10:00", cust_id=card, arm=arm, sent_yn=sent))
         if chance.random() < ((0.5 if arm == "T" else 0.1) if persuadable else 0.8):
             sales.append(response("2021-06-08 11:00", cust_id=card, arm=arm))
     source = warehouse(
@@ -157,7 +167,8 @@ def test_recommendations_equal_scoring_every_item_for_every_customer(spark):
     expected = []
     for card in sorted(owned):
         best = sorted(set(field_of) - owned[card], key=lambda item: (-score(card, item), item))[:5]
-        expected += [(card, n, i, pytest.approx(float(score(card, i)))) for n, i in enumerate(best, 1)]
+        for place, item in enumerate(best, 1):
+            expected.append((card, place, item, pytest.approx(float(score(card, item)))))
 
     pairs = [(card, item) for card, items in owned.items() for item in items]
     purchases = frame(spark, "cust_id string, item_cd string", *pairs, *pairs[:50])
@@ -236,6 +247,8 @@ def test_a_probability_model_can_be_fitted_to_anything(spark, examples, expected
 )
 def test_an_amount_model_can_be_fitted_to_anything(spark, examples, expected):
     features = {"x": F.col("x"), "same_again": F.col("x"), "constant": F.lit(1)}
-    model = linear.fit_amount(frame(spark, "x int, spent bigint", *examples), features, F.col("spent"))
+    known = frame(spark, "x int, spent bigint", *examples)
+    model = linear.fit_amount(known, features, F.col("spent"))
     amounts = rows(frame(spark, "x int", (0,), (1,)), model.amount(features))
-    assert [amount for (amount,) in amounts] == pytest.approx(expected, abs=0.01 * max(*expected, 1))
+    tolerance = 0.01 * max(*expected, 1)
+    assert [amount for (amount,) in amounts] == pytest.approx(expected, abs=tolerance)

@@ -25,7 +25,7 @@ def odd_amounts(count: int) -> list[int]:
 
 
 def test_features_count_both_ends_of_the_window_and_days_without_an_amount(spark):
-    sold = [line("a", day, None) for day in ("2022-04-29", "2022-04-30", "2022-05-31", "2022-06-01")]
+    sold = [line("a", f"2022-{day}", None) for day in ("04-29", "04-30", "05-31", "06-01")]
     source = warehouse(spark, purchase_line=[*sold, line("b", "2022-05-01", 5, ym="202301")])
     found = jobs.rfm_features(spark, source, as_of=date(2022, 5, 31), months=1)
     assert sorted_rows(found.drop("last_date")) == [("a", 0, 2, None), ("b", 30, 1, 5)]
@@ -51,6 +51,12 @@ def test_an_extract_is_scored_with_the_given_thresholds_and_weights(spark, tmp_p
     assert [part.read_text() for part in tmp_path.glob("*.csv")] == ["cust_id,r,f,m\n007,5,1,\n"]
 
 
+def test_an_extract_from_elsewhere_is_scored_without_the_warehouse(spark, tmp_path):
+    (tmp_path / "extract.csv").write_text("cust_id,r,f,m\n007,24,19,475240\n")
+    scores = jobs.rfm_csv_scoring(spark, {}, extract=str(tmp_path / "extract.csv"))
+    assert rows(scores) == [("007", 4, 2, 4, "424", 10)]
+
+
 def test_thresholds_must_be_in_order():
     with pytest.raises(ValueError, match="strictest first"):
         Thresholds(f=(19, 37, 56))
@@ -75,7 +81,8 @@ def test_cutpoints_rank_distinct_values(spark, fixed_scale):
 
 
 def test_on_a_fixed_scale_a_mark_can_match_several_ranks_or_none(spark):
-    marks = rfm.rank_cutpoints(features(spark, *[(n, n, 0) for n in range(9)]), denominator=300)
+    customers = features(spark, *[(n, n, 0) for n in range(9)])
+    marks = rfm.fixed_scale_cutpoints(customers, {"r": 300, "f": 300})
     assert sorted_rows(marks, "measure", "mark", "value_rank") == [
         *[("f", 0, rank) for rank in (1, 2, 3, 4)],
         *[("r", 0, rank) for rank in (2, 3, 4)],

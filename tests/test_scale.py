@@ -61,10 +61,19 @@ def test_purchases_are_scanned_once_and_summed_before_any_customer_join(spark, s
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         steps = physical_plan(job(spark, small)).splitlines()
     [scan] = [n for n, step in enumerate(steps) if "FileScan" in step and "/purchase_line" in step]
-    by_customer = next(step for step in reversed(steps[:scan]) if re.search(r"keys=|Join \[cust", step))
+    later_steps = reversed(steps[:scan])
+    by_customer = next(step for step in later_steps if re.search(r"keys=|Join \[cust", step))
     assert "HashAggregate" in by_customer
 
 
+@pytest.mark.parametrize(
+    "job", [cohorts.cohort_activity, tiers.customer_period_measures, rfm.rfm_features]
+)
+def test_work_on_single_customers_needs_no_shuffle_after_the_snapshot_join(spark, small, job):
+    after_the_join, join, _ = physical_plan(job(spark, small)).partition("Join [cust_id")
+    assert join and "Exchange" not in after_the_join
+
+
 def test_filters_and_columns_reach_the_scans(spark, small):
     report = cohorts.retention_tiered_fashion(spark, small)
     [lines], [snapshots] = scans_of("purchase_line", report), scans_of("customer_month", report)

@@ -2,19 +2,12 @@ from datetime import date
 
 import pytest
 
-from patronage.functions.periods import MonthRange, month_of
+from patronage.functions.periods import MonthRange
 from patronage.operators import scope
 from patronage.operators.scope import ANY_LISTED_ITEM, Category, Scope
 from tests.support import frame, line, rows, snapshot, sorted_rows, warehouse
 
 
-def test_a_fact_needs_the_snapshot_of_its_very_month(spark):
-    snapshots = frame(spark, "customer_month", snapshot("a", "202202"), snapshot("a", "202204", "x"))
-    facts = frame(spark, "cust_id string, day date", ("a", "2022-03-15"), ("a", "2022-04-01"))
-    attached = scope.attach_snapshot(facts, snapshots, ["grade_cd"], month_of("day"))
-    assert rows(attached, "ym", "grade_cd") == [("202204", "x")]
-
-
 def test_tiered_only_goes_by_the_grade_on_the_line(spark):
     tables = warehouse(
         spark,
@@ -38,7 +31,8 @@ def test_categories(spark, category, expected):
     filed = [("0001", code, "16", code[:2], code[2]) for code in ("13A", "13B", "14A")]
     items = frame(spark, "store_item", *filed, ("0001", "blank", None, None, None))
     sold = [line("a", "2022-01-05", item_cd=i) for i in ("13A", "13B", "14A", "blank", "unlisted")]
-    chosen = scope.select_lines(frame(spark, "purchase_line", *sold), Scope(category=category), items)
+    lines = frame(spark, "purchase_line", *sold)
+    chosen = scope.select_lines(lines, Scope(category=category), items)
     assert sorted_rows(chosen, "item_cd") == [(item,) for item in expected]
 
 

@@ -17,7 +17,8 @@ def test_a_job_gives_the_same_result_from_a_catalog(spark, small):
     for name in ("purchase_line", "customer_month"):
         table = Warehouse(spark, small).table(name)
         table.toDF(*map(str.upper, table.columns)).write.saveAsTable(f"retail.{name}")
-    assert bag(rfm.rfm_features(spark, in_database("retail"))) == bag(rfm.rfm_features(spark, small))
+    from_catalog = rfm.rfm_features(spark, in_database("retail"))
+    assert bag(from_catalog) == bag(rfm.rfm_features(spark, small))
 
 
 def test_verification_names_every_missing_or_mistyped_column(spark, tmp_path):
@@ -29,7 +30,8 @@ def test_verification_names_every_missing_or_mistyped_column(spark, tmp_path):
 
 def test_partition_folders_are_read_as_their_declared_types(spark, tmp_path):
     lines = frame(spark, "purchase_line", line("a", "2022-01-05"))
-    lines.write.partitionBy("load_date", "ym", "store_cd").parquet(f"{tmp_path}/purchase_line.parquet")
+    writer = lines.write.partitionBy("load_date", "ym", "store_cd")
+    writer.parquet(f"{tmp_path}/purchase_line.parquet")
     assert rows(Warehouse(spark, tmp_path).table("purchase_line", verify=True)) == rows(lines)
 
 
