@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -64,11 +65,10 @@ def codes_in(table: CodeTable) -> list[str]:
 
 def decode(code: Column | str, table: CodeTable, default: str | None = None) -> Column:
     """The label that ``table`` lists ``code`` under; ``default`` for other and null codes."""
-    code = as_column(code)
-    label = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name, codes in table.items():
-        label = label.when(code.isin(*codes), name)
-    return label.otherwise(default)
+    # The table travels as one literal, which Spark folds into a constant map.
+    labels = json.dumps({listed: name for name, codes in table.items() for listed in codes})
+    label = F.try_element_at(F.from_json(F.lit(labels), "map<string, string>"), code)
+    return F.coalesce(label, F.lit(default))
 
 
 def tier_label(code: Column | str, ranked: bool = False, default: str | None = NO_TIER) -> Column:

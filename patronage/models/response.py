@@ -1,12 +1,13 @@
 """Who buys on the day of a campaign message, and who buys *because* of it.
 
 Both models learn from the months before ``month`` and score that month's detections. A detection
-is described by the customer's shopping up to the end of the month before it.
+is described by what was known at the end of the month before it: the customer's shopping, and how
+earlier contacts of that customer and of that campaign turned out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_tiered
@@ -27,6 +28,12 @@ from patronage.sources.scratch import materialize
 CONTACT = ["cust_id", "campaign_id", "detect_date"]
 TRAINING_MONTHS = 2
 
+# A record is drawn toward the usual rate as if it began with this many ordinary contacts.
+_PRIOR_CONTACTS = 10
+# Whose earlier contacts make up a record.
+_RECORD_KEYS = {"customer": "cust_id", "campaign": "campaign_id"}
+
+_SHOPPING_TRAITS = ("past_days", "days_away", "days_known")
 # The traits by which the effect of a message may vary. Effects are far noisier than rates, so
 # they get fewer degrees of freedom.
 _EFFECT_TRAITS = ("past_days", "days_away", "tiered")
@@ -97,7 +104,7 @@ def _contacts(
     grades = snapshots.where(cutoffs.contains("ym")).select(
         "cust_id", F.col("ym").alias("cutoff"), is_tiered("grade_cd").alias("tiered")
     )
-    contacts = materialize(
+    contacts = stored = materialize(
         outcomes.groupBy(*CONTACT, "arm")
         .agg(F.bool_or("bought").alias("bought"))
         .withColumn("cutoff", month_of(F.add_months("detect_date", -1)))
@@ -105,16 +112,41 @@ def _contacts(
         .join(history, ["cust_id", "cutoff"], "left"),
         "contacts",
     )
+    for owner, key in _RECORD_KEYS.items():
+        contacts = contacts.join(_records(stored, key, owner), [key, "cutoff"])
     is_known = F.col("detect_date") < opens
     return contacts.where(is_known), contacts.where(~is_known)
 
 
+def _records(contacts: DataFrame, key: str, owner: str) -> DataFrame:
+    """Per ``key`` and cut-off: the shares of earlier contacts that were messaged and that bought.
+
+    ``seen`` is the weight of real contacts against the prior ones. Given it as a feature, the
+    model learns the usual rate for itself.
+    """
+    counted = {"seen": F.lit(True), "messaged": is_treated(), "bought": F.col("bought")}
+    monthly = contacts.groupBy(key, "cutoff").agg(
+        *[F.count_if(test).alias(name) for name, test in counted.items()]
+    )
+    earlier = Window.partitionBy(key).orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    weight = F.sum("seen").over(earlier) + _PRIOR_CONTACTS
+    shares = [(F.sum(name).over(earlier) / weight).alias(f"{owner}_{name}") for name in counted]
+    return monthly.select(key, "cutoff", *shares)
+
+
+def _record_features(*names: str) -> Features:
+    columns = [f"{owner}_{name}" for owner in _RECORD_KEYS for name in names]
+    return {column: F.col(column) for column in columns}
+
+
 def _contact_features() -> Features:
-    weekend = F.weekday("detect_date") > 4
-    return {**history_features(), "tiered": F.col("tiered"), "weekend": weekend}
+    shopping = history_features()
+    traits = {name: shopping[name] for name in _SHOPPING_TRAITS}
+    return {**traits, "tiered": F.col("tiered"), **_record_features("seen", "bought")}
 
 
 def _with_message(messaged: Column) -> Features:
     traits = _contact_features()
     effects = {f"message_by_{name}": F.when(messaged, traits[name]) for name in _EFFECT_TRAITS}
-    return {**traits, "message": messaged, **effects}
+    # A good record means less if it was earned with messages.
+    return {**traits, **_record_features("messaged"), "message": messaged, **effects}

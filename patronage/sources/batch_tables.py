@@ -132,16 +132,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later batches do not change the returned frame."""
-        rows = self.changes.read()
-        if self.changes.version() > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col("_deleted")).select(*self._columns)
+        return self._current(self.changes.read())
 
     def matching(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``."""
-        wanted = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in self._keys])
-        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self._keys]
-        return self.read().join(wanted, same, "left_semi")
+        """The stored rows that agree with a row of ``wanted`` in the key columns that it has.
+
+        Other keys are dropped before versions are compared, so a small batch sorts only its own.
+        """
+        keys = [key for key in self._keys if key in wanted.columns]
+        wanted = wanted.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys])
+        same = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
+        return self._current(self.changes.read().join(wanted, same, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: Batch, replacing: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, and remove the keys in ``replacing`` that they lack."""
@@ -174,6 +175,11 @@ class KeyedTable:
         figures = [F.sum(name).alias(name) for name in self._columns if name not in self._keys]
         return pieces.groupBy(self._keys).agg(*figures)
 
+    def _current(self, changes: DataFrame) -> DataFrame:
+        if self.changes.version() > 1:
+            changes = self._newest(changes)
+        return changes.where(~F.col("_deleted")).select(*self._columns)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(self._keys).orderBy(F.desc("_version"), "_deleted")
         aged = changes.withColumn("_age", F.row_number().over(newest_first))

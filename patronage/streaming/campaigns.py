@@ -79,7 +79,8 @@ def live_visits(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with reused(visit_pieces(batch, gap_minutes)) as arrived:
-            touched = visits_near(table.read(), arrived, gap_minutes)
+            stored = table.matching(arrived.select(VISITOR))
+            touched = visits_near(stored, arrived, gap_minutes)
             merged = merge_visits(touched.unionByName(arrived), gap_minutes)
             table.upsert(merged, batch_id, replacing=touched)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.sources.batch_tables import AppendTable, KeyedTable
-from tests.support import frame, rows, sorted_rows
+from tests.support import frame, physical_plan, rows, sorted_rows
 
 COUNTS = "name string, n bigint"
 
@@ -45,6 +45,16 @@ def test_a_stop_in_mid_merge_leaves_the_previous_state(open_table, counts):
     assert rows(table.read()) == [("a", 6)]
 
 
+def test_a_lookup_narrows_the_table_before_it_compares_versions(open_table, counts):
+    table = open_table()
+    table.upsert(counts(("a", 1), (None, 1), ("b", 1)), 0)
+    table.upsert(counts((None, 2), ("b", 2)), 1)
+    found = table.matching(counts(("a", 0), (None, 0), ("c", 0)))
+    plan = physical_plan(found)
+    assert plan.rindex("Window") < plan.index("LeftSemi")
+    assert sorted_rows(found) == [(None, 2), ("a", 1)]
+
+
 def test_a_reader_keeps_its_version_while_the_table_moves_on(open_table, counts):
     table = open_table(fan_in=2)
     table.upsert(counts(("a", 1)), 0)

@@ -87,7 +87,7 @@ def test_tier_prospects_rank_as_well_as_spend_does(spark, folder):
     assert auc(scored.score, scored.promoted) >= auc(scored.spend, scored.promoted) - 0.03
 
 
-def test_response_chances_rank_as_well_as_visits_do_and_are_calibrated(spark, folder):
+def test_response_chances_rank_better_than_visits_do_and_are_calibrated(spark, folder):
     truth = f"""
         SELECT t.cust_id, t.campaign_id, detected_at::DATE AS detect_date,
                count(r.amount) > 0 AS bought,
@@ -99,7 +99,7 @@ def test_response_chances_rank_as_well_as_visits_do_and_are_calibrated(spark, fo
         GROUP BY t.cust_id, t.campaign_id, detect_date"""
     scored = with_truth(predictions.campaign_response_model(spark, folder), folder, truth)
     assert scored.p_buy.between(0, 1).all()
-    assert auc(scored.p_buy, scored.bought) >= auc(scored.visits, scored.bought) - 0.03
+    assert auc(scored.p_buy, scored.bought) > auc(scored.visits, scored.bought)
     assert scored.p_buy.mean() == pytest.approx(scored.bought.mean(), abs=0.1)
 
 
