@@ -292,6 +292,8 @@ def _timeline(targets: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per customer-day and instant, with what had been detected strictly before it.
 
     ``sent`` is null at instants without a detection, ``amount`` at those without a purchase.
+    Events of one instant are summed first, so with times in whole seconds even the busiest card
+    has at most 86,400 rows to sort for a day.
     """
     seen = detections(targets).select(
         *_DAY_KEYS,

@@ -16,6 +16,8 @@ from patronage.operators.rfm import MEASURES
 
 # 2**12 registers give a standard error of 1.6%; counts of a few hundred are all but exact.
 SKETCH_PRECISION = 12
+# A store's sketches are first merged in groups of this many scan tasks, not all in one place.
+_TASKS_PER_MERGE = 1000
 
 
 def estimated_cohort_counts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,11 +67,15 @@ def heavy_cards(lines: DataFrame, min_share: float) -> DataFrame:
     if not 1e-4 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0001 and 1, not {min_share}")
     listed, tracked = math.ceil(2 / min_share), math.ceil(24 / min_share)
-    top = F.call_function("approx_top_k", F.col("cust_id"), F.lit(listed), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("cust_id"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
     return (
         lines.dropna(subset=["store_cd", "cust_id"])
+        .groupBy("store_cd", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
         .groupBy("store_cd")
-        .agg(top.alias("top"), F.count("*").alias("store_lines"))
+        .agg(top.alias("top"), F.sum("lines").alias("store_lines"))
         .select("store_cd", F.inline("top").alias("cust_id", "lines"), "store_lines")
         .where(F.col("lines") >= 0.75 * min_share * F.col("store_lines"))
     )

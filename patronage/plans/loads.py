@@ -148,14 +148,9 @@ def benefit_ledger_backfill(
     ym = F.col("ym")
     if rewrite:
         table.replace_months(ledger.where(ym.isin(*rewrite)), also_clear=rewrite)
-    missing = ledger.where(~ym.isin(table.finished_months()))
-    if stop_after is not None:
-        missing = missing.where(ym <= stop_after)
-    for last_of_run in list(period.months)[months_per_run - 1 : -1 : months_per_run]:
-        table.replace_months(missing.where(ym <= last_of_run))
-        missing = missing.where(ym > last_of_run)
-    # The last run has no upper bound, since a discount can be booked after the period.
-    table.replace_months(missing)
+    for end in _run_ends(period.months, months_per_run, stop_after):
+        missing = ledger.where(~ym.isin(table.finished_months()))
+        table.replace_months(missing if end is None else missing.where(ym <= end))
 
     return (
         table.read()
@@ -166,3 +161,12 @@ def benefit_ledger_backfill(
             F.sum("cost").alias("cost"),
         )
     )
+
+
+def _run_ends(months: MonthRange, per_run: int, stop_after: str | None) -> list[str | None]:
+    """The last month of each run of a backfill.
+
+    Without a stop, the last run has no end, since a discount can be booked after the period.
+    """
+    ends = list(months)[per_run - 1 : -1 : per_run]
+    return [*(end for end in ends if stop_after is None or end < stop_after), stop_after]

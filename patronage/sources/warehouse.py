@@ -16,6 +16,8 @@ Source = str | os.PathLike | Mapping[str, str | DataFrame]
 """A folder of ``NAME.parquet`` tables, or each table's path, catalog name or DataFrame."""
 
 MICRO_BATCH_BYTES = 64 * 2**30
+# By default a stream ignores a file that is stamped a week before the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class SchemaError(ValueError):
@@ -89,10 +91,11 @@ class Warehouse:
         location = self._location(name)
         if isinstance(location, DataFrame):
             return _conform(location, SCHEMAS[name], name)
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch is None:
-            reader = self.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+            reader = reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         else:
-            reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if _is_path(location):
             return reader.schema(SCHEMAS[name]).parquet(_as_stream_path(self.spark, location))
         return _conform(reader.table(location), SCHEMAS[name], name)

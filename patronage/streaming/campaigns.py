@@ -45,6 +45,7 @@ def live_attribution(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with reused(batch):
+            # No more rows than the calendar has days, and as constants they reach the scan.
             days = [day for (day,) in batch.select("detect_date").distinct().collect()]
             earlier = seen.read().where(F.col("detect_date").isin(days))
             # The pairs go first: after a stop in between, the batch is not yet among the earlier.

@@ -30,6 +30,12 @@ def test_any_text_comes_back_unchanged(spark, tmp_path_factory, texts):
     assert bag(export_csv(table, str(tmp_path_factory.mktemp("csv")))) == bag(table)
 
 
+def test_dates_and_times_come_back_to_the_microsecond(spark, tmp_path):
+    moments = [("2021-06-01", "2021-06-01 23:59:59.999999"), ("0001-01-01", "2021-06-01 00:00")]
+    table = frame(spark, "day date, moment timestamp_ntz", *moments)
+    assert bag(export_csv(table, str(tmp_path))) == bag(table)
+
+
 def test_other_tools_can_read_an_export(spark, tmp_path):
     texts = ['say "hi", twice', "two\nlines", "C:\\", " 한글 "]
     write_csv(frame(spark, TEXTS, *[(text, 1, "z") for text in texts]), str(tmp_path), True)

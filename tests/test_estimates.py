@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.operators import sketches
 from patronage.plans import estimates
 from patronage.plans import common_sql as sql
-from tests.support import database, frame, rows, sorted_rows
+from tests.support import database, frame, line, rows, sorted_rows, warehouse
 
 
 def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
@@ -28,6 +28,23 @@ def test_cohort_counts(spark, large):
     assert_close_counts(rows(estimates.approx_cohort_counts(spark, large)), exact.fetchall())
 
 
+def test_small_counts_and_thresholds_are_exact_on_odd_rows(spark):
+    sold = [
+        *[line("a", "2022-06-01", 30)] * 2,
+        line("a", "2022-08-15", -100, ym="202209"),
+        line("", "2022-06-30", None),
+        line("b", "2022-08-05", 5, item_cd="unfiled"),
+        line("b", "2022-08-06", store_cd=None),
+        line(None, "2022-06-01"),
+    ]
+    items = [("0001", "item", "22", None, None), ("0001", "unfiled", None, None, None)]
+    source = warehouse(spark, purchase_line=sold, store_item=items)
+    counts = estimates.approx_cohort_counts(spark, source)
+    assert sorted_rows(counts) == [("22", "202206", 0, 2), ("22", "202206", 2, 1)]
+    medians = estimates.approx_rfm_thresholds(spark, source, percents=[50]).drop("store_cd", "pct")
+    assert sorted_rows(medians) == [("f", 3, 1), ("m", 3, 0), ("r", 3, 10)]
+
+
 def test_rolling_buyers(spark, large):
     exact = database(large).sql(f"""
         WITH days AS (SELECT DISTINCT store_cd, sale_date, cust_id FROM {sql.HAS_SNAPSHOT})
@@ -86,7 +103,8 @@ def test_heavy_cards(spark, large):
     assert_heavy_cards(rows(estimates.approx_heavy_cards(spark, large)), exact.fetchall())
 
 
-def test_heavy_cards_at_the_very_threshold_among_far_more_cards_than_the_sketch_holds(spark):
+def test_heavy_cards_at_the_threshold_among_more_cards_than_a_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 4)
     slot = F.col("id") % 1000
     card = F.when(slot < 10, "").when(slot < 20, " ").when(slot < 24, "light")
     lines = spark.range(0, 500_000, numPartitions=16).select(

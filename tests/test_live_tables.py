@@ -1,5 +1,6 @@
 """A live table ends up the same however its rows are ordered, cut and interrupted."""
 
+import os
 import random
 from collections import Counter
 
@@ -76,6 +77,8 @@ def test_shuffled_rows_and_a_crash_after_every_write_of_a_batch(
     for _ in range(2 if two_tables else 1):
         with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
             run()
+    # From here on nothing stays cached, as if the executors were lost after every step.
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda unsaved: unsaved)
     deliver(2)
     assert_matches_sql(run().toArrow(), sql_definition(job), messy)
     assert_matches_sql(run().toArrow(), sql_definition(job), messy)
@@ -96,6 +99,18 @@ def test_a_late_detection_joins_two_visits_into_one(spark, tmp_path):
     assert visits() == {(3,): 1, (1,): 1}
 
 
+def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path):
+    def detections() -> list[tuple]:
+        visits = live.stream_visit_sessions(spark, tmp_path, folder=str(tmp_path / "live"))
+        return rows(visits, "detections")
+
+    deliver_detections(tmp_path, detection("10:00"))
+    assert detections() == [(1,)]
+    deliver_detections(tmp_path, detection("10:05"))
+    os.utime(tmp_path / "campaign_target.parquet" / "0001.parquet", (10**9, 10**9))
+    assert detections() == [(2,)]
+
+
 def test_a_table_can_be_read_while_its_stream_keeps_running(spark, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)

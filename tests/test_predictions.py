@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.functions.periods import MonthRange, month_start
 from patronage.models import linear, upsell
 from patronage.models.segments import cluster_customers
 from patronage.plans import campaigns_sql, predictions, rfm
@@ -19,6 +21,7 @@ from tests.support import (
     database,
     detection,
     frame,
+    line,
     response,
     rows,
     snapshot,
@@ -87,6 +90,53 @@ def test_tier_prospects_rank_as_well_as_spend_does(spark, folder):
     assert auc(scored.score, scored.promoted) >= auc(scored.spend, scored.promoted) - 0.03
 
 
+@pytest.fixture(scope="module")
+def shoppers(spark):
+    """Regulars who buy every month, passers-by who buy once, and some odd lines of both."""
+    months = list(MonthRange("202010", "202209"))
+    first_days = [month_start(ym) for ym in months]
+    sold = [line(f"regular-{n}", day, 100 * (n + 1)) for n in range(10) for day in first_days]
+    sold += [line(f"passer-{n}", first_days[n % 24], (-50, None, 80)[n % 3]) for n in range(72)]
+    sold += [sold[-1], line(None, "2022-07-01"), line("passer-1", "2022-03-31", ym="202205")]
+    cards = {row["cust_id"] for row in sold} - {None}
+    promoted = {(f"regular-{n}", "202201") for n in range(10)}
+    grades = [snapshot(*key, "1552" if key in promoted else None) for key in product(cards, months)]
+    return warehouse(spark, purchase_line=sold, customer_month=grades)
+
+
+@pytest.mark.parametrize(
+    ("job", "score", "likely"),
+    [
+        (predictions.lapse_model, "p_lapse", "passer"),
+        (predictions.tier_prospect_model, "score", "regular"),
+    ],
+)
+def test_regulars_are_told_from_passers_by(spark, shoppers, job, score, likely):
+    kind = F.substring_index("cust_id", "-", 1)
+    verdicts = set(rows(job(spark, shoppers), kind, F.col(score) > 0.5))
+    assert verdicts == {(name, name == likely) for name in ("regular", "passer")}
+
+
+def test_a_steady_spender_is_forecast_to_carry_on(spark, shoppers):
+    forecasts = dict(rows(predictions.spend_forecast(spark, shoppers), "cust_id", "forecast"))
+    steady = {f"regular-{n}": 300 * (n + 1) for n in range(10)}
+    assert forecasts == pytest.approx(dict.fromkeys(forecasts, 0) | steady, abs=5)
+
+
+def test_a_customers_own_record_tells_who_will_respond(spark):
+    targets, sales = [], []
+    for n, month, day in product(range(20), ("05", "06", "07"), ("03", "17")):
+        card = f"{'keen' if n % 2 else 'cold'}-{n}"
+        targets += [detection(f"2021-{month}-{day} 10:00", cust_id=card)] * 2
+        sales.append(response(f"2021-{month}-{day} 11:00", 50 if n % 2 else None, cust_id=card))
+    targets.append(detection("2021-07-20 10:00", cust_id=None))
+    targets.append(detection("2021-07-20 10:00", cust_id="new", campaign_id="unheard-of"))
+    source = warehouse(spark, campaign_target=targets, campaign_response=sales, purchase_line=[])
+    scored = predictions.campaign_response_model(spark, source)
+    chances = set(rows(scored, F.substring_index("cust_id", "-", 1), F.round("p_buy", 1)))
+    assert chances == {("keen", 1.0), ("cold", 0.0), ("new", 0.5)}
+
+
 def test_response_chances_rank_better_than_visits_do_and_are_calibrated(spark, folder):
     truth = f"""
         SELECT t.cust_id, t.campaign_id, detected_at::DATE AS detect_date,

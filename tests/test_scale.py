@@ -93,6 +93,18 @@ def test_a_report_by_dates_reads_only_the_snapshot_months_it_needs(spark, small,
     assert re.search(r"PartitionFilters: .*ym#\d+ >= 202205\), \(ym#\d+ <= 2022(08|09|10)", scan)
 
 
+def test_a_snapshot_that_is_bucketed_by_customer_is_not_shuffled(spark, small):
+    snapshots = Warehouse(spark, small).table("customer_month")
+    snapshots.write.bucketBy(40, "cust_id").saveAsTable("bucketed_snapshot")
+    source = {
+        "customer_month": "bucketed_snapshot",
+        "purchase_line": f"{small}/purchase_line.parquet",
+    }
+    plan = physical_plan(cohorts.cohort_counts(spark, source))
+    snapshot_side = plan.split("/purchase_line")[-1]
+    assert "bucketed_snapshot" in snapshot_side and "Exchange" not in snapshot_side
+
+
 def test_the_ledger_joins_the_snapshot_once(spark, small):
     assert len(scans_of("customer_month", benefits.benefit_ledger(spark, small))) == 1
 
