@@ -33,9 +33,9 @@ def nearest_quotient(numerator: Column | str, denominator: Column | str, scale:
     Both columns hold whole numbers. The result is null if the denominator is 0 or null.
     """
     top = as_column(numerator).cast("decimal(20,0)") * scale
-    bottom = F.nullifzero(as_column(denominator)).cast("decimal(20,0)")
-    size = whole_quotient(2 * F.abs(top) + F.abs(bottom), 2 * F.abs(bottom))
-    return size * F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
+    bottom = F.nullifzero(denominator)
+    # A remainder of half the divisor or more gives one more step, with the quotient's sign.
+    return whole_quotient(top, bottom) + whole_quotient(top % bottom * 2, bottom)
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:

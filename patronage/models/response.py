@@ -96,28 +96,35 @@ def _contacts(
     period = DateRange(month_start(shift_month(month, -training_months)), month_end(month))
     opens = date_literal(month_start(month))
     cutoffs = MonthRange.ending(shift_month(month, -1), training_months + 1)
+    identified = targets.dropna(subset=["cust_id", "campaign_id"])
     outcomes = target_outcomes(
-        targets.where(period.contains_time("detected_at")).dropna(subset=CONTACT[:2]),
+        identified.where(period.contains_time("detected_at")),
         responses.where(period.contains_time("sold_at")),
     )
     history = shopping_history(days.where(F.col("sale_date") < opens), list(cutoffs))
     grades = snapshots.where(cutoffs.contains("ym")).select(
         "cust_id", F.col("ym").alias("cutoff"), is_tiered("grade_cd").alias("tiered")
     )
-    contacts = stored = materialize(
+    described = (
         outcomes.groupBy(*CONTACT, "arm")
         .agg(F.bool_or("bought").alias("bought"))
         .withColumn("cutoff", month_of(F.add_months("detect_date", -1)))
         .join(grades, ["cust_id", "cutoff"], "left")
-        .join(history, ["cust_id", "cutoff"], "left"),
-        "contacts",
+        .join(history, ["cust_id", "cutoff"], "left")
     )
-    for owner, key in _RECORD_KEYS.items():
-        contacts = contacts.join(_records(stored, key, owner), [key, "cutoff"])
+    contacts = _with_records(materialize(described, "contacts"))
     is_known = F.col("detect_date") < opens
     return contacts.where(is_known), contacts.where(~is_known)
 
 
+def _with_records(contacts: DataFrame) -> DataFrame:
+    """Add the record of each contact's customer and of its campaign."""
+    joined = contacts
+    for owner, key in _RECORD_KEYS.items():
+        joined = joined.join(_records(contacts, key, owner), [key, "cutoff"])
+    return joined
+
+
 def _records(contacts: DataFrame, key: str, owner: str) -> DataFrame:
     """Per ``key`` and cut-off: the shares of earlier contacts that were messaged and that bought.
 

@@ -207,5 +207,5 @@ def _cohort_size(by: Sequence[str] = ()) -> Column:
 def _spread(
     cells: DataFrame, keys: Sequence[str], value: str, periods: Sequence[int], prefix: str
 ) -> DataFrame:
-    in_period = {k: F.when(F.col("period_index") == k, F.col(value)) for k in periods}
-    return cells.groupBy(*keys).agg(*[F.max(v).alias(f"{prefix}{k}") for k, v in in_period.items()])
+    matrix = cells.groupBy(*keys).pivot("period_index", list(periods)).max(value)
+    return matrix.toDF(*keys, *[f"{prefix}{period}" for period in periods])

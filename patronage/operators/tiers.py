@@ -59,39 +59,22 @@ def tier_mix_projection(moves: DataFrame, steps: int) -> DataFrame:
     """Expected customers per tier if one year's :func:`regradings` repeat ``steps`` times.
 
     Step 0 is that January's mix. Chances come from customers present in both months; a tier that
-    had none keeps everyone. The moves are folded into a single row, where the chain is run.
+    had none keeps everyone.
     """
     tiers = F.lit(list(RANKED_TIERS))
-    cells = moves.agg(F.collect_list(F.struct(*_MOVE, "customers")).alias("cells"))
-
-    def moved_into(tier: Column, origin: Column | None = None) -> Column:
-        def customers(cell: Column) -> Column:
-            from_origin = F.lit(True) if origin is None else cell["from_tier"] == origin
-            return F.when(from_origin & (cell["to_tier"] == tier), cell["customers"]).otherwise(0)
-
-        return _total(F.transform("cells", customers))
-
-    def chances(row: Column, origin: Column) -> Column:
-        def chance(customers: Column, to: Column) -> Column:
-            return F.coalesce(F.try_divide(customers, _total(row)), (to == origin).cast("double"))
-
-        return F.transform(row, chance)
 
     def advance(mixes: Column, _step: Column) -> Column:
         mix = F.element_at(mixes, -1)
 
-        def arriving(_tier: Column, to: Column) -> Column:
-            return _total(F.zip_with(mix, "chances", lambda n, row: n * row[to]))
+        def arriving(_tier: Column, place: Column) -> Column:
+            return _total(F.zip_with(mix, "chances", lambda leaving, row: leaving * row[place]))
 
         return F.array_append(mixes, F.transform(tiers, arriving))
 
-    chain = cells.select(
-        F.transform(tiers, lambda to: moved_into(to)).alias("start"),
-        F.transform(tiers, lambda a: F.transform(tiers, lambda b: moved_into(b, a))).alias("flows"),
-    ).select("start", F.transform("flows", chances).alias("chances"))
     mixes = F.aggregate(F.array_repeat(F.lit(0), steps), F.array("start"), advance)
     return (
-        chain.select(F.posexplode(mixes).alias("step", "mix"))
+        _markov_chain(moves, tiers)
+        .select(F.posexplode(mixes).alias("step", "mix"))
         .select("step", F.explode(F.map_from_arrays(tiers, "mix")).alias("tier", "customers"))
     )
 
@@ -135,5 +118,32 @@ def daily_tier_spend(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _markov_chain(moves: DataFrame, tiers: Column) -> DataFrame:
+    """One row with January's mix as the vector ``start``, and the matrix of ``chances``.
+
+    ``moves`` has one row per pair of tiers at most, however many customers there are.
+    """
+
+    def moved_into(tier: Column, origin: Column | None = None) -> Column:
+        def is_counted(cell: Column) -> Column:
+            arrives = cell["to_tier"] == tier
+            return arrives if origin is None else arrives & (cell["from_tier"] == origin)
+
+        return _total(F.filter("cells", is_counted)["customers"])
+
+    def chances_from(origin: Column) -> Column:
+        flows = F.transform(tiers, lambda tier: moved_into(tier, origin))
+
+        def chance(flow: Column, tier: Column) -> Column:
+            return F.coalesce(F.try_divide(flow, _total(flows)), (tier == origin).cast("double"))
+
+        return F.zip_with(flows, tiers, chance)
+
+    return moves.agg(F.collect_list(F.struct(*_MOVE, "customers")).alias("cells")).select(
+        F.transform(tiers, lambda tier: moved_into(tier)).alias("start"),
+        F.transform(tiers, chances_from).alias("chances"),
+    )
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

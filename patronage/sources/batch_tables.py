@@ -6,6 +6,9 @@ reader sees, and a batch that is delivered again is recognised and skipped.
 
 Batch names must rise: micro-batch numbers, ISO dates and months all do.
 One writer at a time may work on a table.
+
+Plain Parquet has no ``MERGE``. Where a table format with one is at hand, these two classes are the
+only place that would have to change.
 """
 
 from __future__ import annotations
@@ -42,6 +45,8 @@ class AppendTable:
         fan_in: int = 16,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, not {fan_in}")
         self._spark = spark
         self._root = Folder(spark, path)
         self._manifests = self._root / _MANIFESTS
@@ -74,16 +79,14 @@ class AppendTable:
         """Add ``rows``, unless the batch is already there."""
         if self.has(batch):
             return
-        newest_first = [*self._manifest()["generations"], []]
-        newest_first[0].append(self._write(rows))
-        for younger, older in zip(newest_first, newest_first[1:]):
-            if len(younger) >= self._fan_in:
-                older.append(self._write(self._condense(self._scan(younger))))
-                younger.clear()
-        if not newest_first[-1]:
-            newest_first.pop()
-        manifest = json.dumps({"batch": batch, "generations": newest_first})
-        self._manifests.publish(str(self.version() + 1), manifest)
+        version, folders = self.version() + 1, [*self._folders(), self._write(rows)]
+        # Folders carry over like the digits of a counter in base ``fan_in``.
+        count = version
+        while count % self._fan_in == 0:
+            count //= self._fan_in
+            piled_up = self._scan(folders[-self._fan_in :])
+            folders[-self._fan_in :] = [self._write(self._condense(piled_up))]
+        self._manifests.publish(str(version), json.dumps({"batch": batch, "folders": folders}))
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader needs, for housekeeping while no writer is at work."""
@@ -93,11 +96,11 @@ class AppendTable:
     def _manifest(self) -> dict:
         version = self.version()
         if version == 0:
-            return {"batch": None, "generations": []}
+            return {"batch": None, "folders": []}
         return json.loads(self._manifests.text(str(version)))
 
     def _folders(self) -> list[str]:
-        return [name for generation in self._manifest()["generations"] for name in generation]
+        return self._manifest()["folders"]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
