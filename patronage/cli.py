@@ -13,6 +13,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -119,7 +120,19 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
             raise argparse.ArgumentTypeError(f"{text!r} is not {shape}: {error}") from error
 
     metavar = f"{shape}|none" if optional else shape
-    command.add_argument(flag, type=read, metavar=metavar, default=argparse.SUPPRESS)
+    hint = f"default: {_as_text(option.default)}"
+    command.add_argument(flag, type=read, metavar=metavar, default=argparse.SUPPRESS, help=hint)
+
+
+def _as_text(value: object) -> str:
+    """A value the way it would be written on the command line."""
+    if isinstance(value, Scope):
+        return next(name for name, scope in SCOPES.items() if scope == value)
+    if isinstance(value, Category | Thresholds):
+        return "/".join(_as_text(part) for part in astuple(value) if part)
+    if isinstance(value, tuple | range):
+        return ",".join(map(str, value))
+    return "none" if value is None else str(value)
 
 
 def _deliver(result: DataFrame, out: str | None, file_format: str) -> None:

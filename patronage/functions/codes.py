@@ -47,7 +47,8 @@ HOUSE_CARD = "9999999999999"
 HEAD_OFFICE = "0000"
 
 # Sex codes for male and female, the two codes for "not known", and the labels for unknown values.
-KNOWN_SEXES = ("1", "2")
+MALE = "1"
+FEMALE = "2"
 UNKNOWN_SEXES = ("#", "~")
 UNKNOWN_SEX = "99"
 UNKNOWN_AGE = "99s"
@@ -104,12 +105,16 @@ def whole_number(code: Column | str) -> Column:
     return F.when(code.rlike(r"^\s*[+-]?\d+\s*$"), code.try_cast("long"))
 
 
+def known_age(age_cd: Column | str) -> Column:
+    """The age in years, or null unless the code is a whole number from 0 to 99."""
+    age = whole_number(age_cd)
+    return F.when(age.between(0, 99), age)
+
+
 def age_band(age_cd: Column | str) -> Column:
     """``10s`` up to 19 years, then decades to ``90s``, and ``99s`` for anything else."""
-    age = whole_number(age_cd)
-    decade = F.greatest(age - age % 10, F.lit(10))
-    band = F.concat(decade.cast("string"), F.lit("s"))
-    return F.when(age.between(0, 99), band).otherwise(UNKNOWN_AGE)
+    by_decade = F.lit([f"{max(decade, 1)}0s" for decade in range(10)])
+    return F.coalesce(F.get(by_decade, (known_age(age_cd) / 10).cast("int")), F.lit(UNKNOWN_AGE))
 
 
 def clean_sex(sex_cd: Column | str) -> Column:

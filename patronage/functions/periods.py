@@ -56,7 +56,7 @@ class MonthRange:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"month range ends before it starts: {self.first}..{self.last}")
+            raise ValueError(f"month range ends before it starts: {self}")
 
     @classmethod
     def around(cls, as_of: date, first: int, last: int) -> MonthRange:
@@ -81,6 +81,9 @@ class MonthRange:
         """Whether a month column lies in the range."""
         return as_column(ym).between(self.first, self.last)
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     def __iter__(self) -> Iterator[str]:
         ym = self.first
         while ym <= self.last:
@@ -97,7 +100,10 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.start > self.end:
-            raise ValueError(f"date range ends before it starts: {self.start}..{self.end}")
+            raise ValueError(f"date range ends before it starts: {self}")
+
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
 
     @classmethod
     def year(cls, year: int) -> DateRange:

@@ -1,8 +1,8 @@
 """Who buys on the day of a campaign message, and who buys *because* of it.
 
 Both models learn from the months before ``month`` and score that month's detections. A detection
-is described by what was known at the end of the month before it: the customer's shopping, and how
-earlier contacts of that customer and of that campaign turned out.
+is described by what was known at the end of the month before it: who the customer is, how they
+shop, and how earlier contacts of that customer and of that campaign turned out.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.codes import is_tiered
+from patronage.functions.codes import FEMALE, is_tiered, known_age
 from patronage.functions.periods import (
     DateRange,
     MonthRange,
@@ -34,9 +34,8 @@ _PRIOR_CONTACTS = 10
 _RECORD_KEYS = {"customer": "cust_id", "campaign": "campaign_id"}
 
 _SHOPPING_TRAITS = ("past_days", "days_away", "days_known")
-# The traits by which the effect of a message may vary. Effects are far noisier than rates, so
-# they get fewer degrees of freedom.
-_EFFECT_TRAITS = ("past_days", "days_away", "tiered")
+# Age enters as a step at each of these birthdays, so its effect need not be a straight line.
+_AGE_STEPS = (30, 40, 50, 60)
 
 
 def response_scores(
@@ -50,7 +49,7 @@ def response_scores(
     """Per messaged customer, campaign and day of ``month``: ``bought`` and its ``p_buy``."""
     messaged = targets.where(is_treated() & was_sent())
     known, current = _contacts(messaged, responses, days, snapshots, month, training_months)
-    features = _contact_features()
+    features = {**_customer_traits(), **_record_features("seen", "bought")}
     model = fit_probability(known, features, F.col("bought"))
     return current.select(*CONTACT, "bought", model.probability(features).alias("p_buy"))
 
@@ -73,13 +72,14 @@ def uplift_scores(
     """
     clean = targets.where(can_match() & (is_treated() == was_sent()))
     known, current = _contacts(clean, responses, days, snapshots, month, training_months)
-    model = fit_probability(known, _with_message(is_treated()), F.col("bought"))
+    traits = _customer_traits()
+    model = fit_probability(known, _with_message(traits, is_treated()), F.col("bought"))
     scored = current.select(
         *CONTACT,
         "arm",
         "bought",
-        model.probability(_with_message(F.lit(True))).alias("p_messaged"),
-        model.probability(_with_message(F.lit(False))).alias("p_unmessaged"),
+        model.probability(_with_message(traits, F.lit(True))).alias("p_messaged"),
+        model.probability(_with_message(traits, F.lit(False))).alias("p_unmessaged"),
     ).withColumn("uplift", F.col("p_messaged") - F.col("p_unmessaged"))
     return scored.withColumn("worth_messaging", F.col("uplift") >= min_uplift)
 
@@ -102,14 +102,18 @@ def _contacts(
         responses.where(period.contains_time("sold_at")),
     )
     history = shopping_history(days.where(F.col("sale_date") < opens), list(cutoffs))
-    grades = snapshots.where(cutoffs.contains("ym")).select(
-        "cust_id", F.col("ym").alias("cutoff"), is_tiered("grade_cd").alias("tiered")
+    profiles = snapshots.where(cutoffs.contains("ym")).select(
+        "cust_id",
+        F.col("ym").alias("cutoff"),
+        is_tiered("grade_cd").alias("tiered"),
+        (F.col("sex_cd") == FEMALE).alias("female"),
+        known_age("age_cd").alias("age"),
     )
     described = (
         outcomes.groupBy(*CONTACT, "arm")
         .agg(F.bool_or("bought").alias("bought"))
         .withColumn("cutoff", month_of(F.add_months("detect_date", -1)))
-        .join(grades, ["cust_id", "cutoff"], "left")
+        .join(profiles, ["cust_id", "cutoff"], "left")
         .join(history, ["cust_id", "cutoff"], "left")
     )
     contacts = _with_records(materialize(described, "contacts"))
@@ -146,14 +150,19 @@ def _record_features(*names: str) -> Features:
     return {column: F.col(column) for column in columns}
 
 
-def _contact_features() -> Features:
+def _customer_traits() -> Features:
     shopping = history_features()
-    traits = {name: shopping[name] for name in _SHOPPING_TRAITS}
-    return {**traits, "tiered": F.col("tiered"), **_record_features("seen", "bought")}
+    return {
+        **{name: shopping[name] for name in _SHOPPING_TRAITS},
+        **{f"age_from_{step}": F.col("age") >= step for step in _AGE_STEPS},
+        "age_unknown": F.col("age").isNull(),
+        "female": F.col("female"),
+        "tiered": F.col("tiered"),
+    }
 
 
-def _with_message(messaged: Column) -> Features:
-    traits = _contact_features()
-    effects = {f"message_by_{name}": F.when(messaged, traits[name]) for name in _EFFECT_TRAITS}
+def _with_message(traits: Features, messaged: Column) -> Features:
+    effects = {f"message_by_{name}": F.when(messaged, trait) for name, trait in traits.items()}
     # A good record means less if it was earned with messages.
-    return {**traits, **_record_features("messaged"), "message": messaged, **effects}
+    records = _record_features("seen", "bought", "messaged")
+    return {**traits, **records, "message": messaged, **effects}

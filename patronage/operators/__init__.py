@@ -1,5 +1,5 @@
 """DataFrame-to-DataFrame building blocks.
 
-Operators take their inputs, dates and business rules as arguments. They read no files and never
-look at the clock.
+Operators take their inputs, dates and business rules as arguments. They never look at the clock.
+The few that need a result twice keep it in :mod:`patronage.sources.scratch`.
 """

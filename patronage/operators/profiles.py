@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import (
-    KNOWN_SEXES,
+    FEMALE,
+    MALE,
     RANKED_NO_TIER,
     UNKNOWN_AGE,
     age_band,
@@ -34,7 +35,7 @@ def member_profile(members: DataFrame, snapshots: DataFrame, month: str) -> Data
 
 def demographic_counts(profile: DataFrame) -> DataFrame:
     """Members of known sex, counted by age band, sex and tier, in that order."""
-    known = profile.where(F.col("sex_cd").isin(*KNOWN_SEXES))
+    known = profile.where(F.col("sex_cd").isin(MALE, FEMALE))
     return known.groupBy(DEMOGRAPHICS).agg(F.count("*").alias("customers")).orderBy(DEMOGRAPHICS)
 
 

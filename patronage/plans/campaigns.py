@@ -12,6 +12,7 @@ from patronage.operators import campaigns
 from patronage.operators.sampling import assign_arms
 from patronage.operators.scorecard import tier_members
 from patronage.operators.snapshots import in_months
+from patronage.plans.common import LAST_CLOSED_MONTH
 from patronage.sources.warehouse import Source, Warehouse
 
 CAMPAIGN_MONTHS = ("202106", "202107")
@@ -110,7 +111,7 @@ def control_group_sample(
     spark: SparkSession,
     source: Source,
     *,
-    month: str = "202207",
+    month: str = LAST_CLOSED_MONTH,
     control_share: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:

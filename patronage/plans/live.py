@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.allowances import ANNUAL_COUPON
-from patronage.operators.campaigns import in_experiment
 from patronage.operators.scope import IN_STORE, Scope
 from patronage.operators.visits import VISIT_GAP_MINUTES
 from patronage.plans.common import FLAGSHIP_STORE, REPORT_DATE, SINGLE_STORE, TIER_SALES
@@ -29,7 +28,7 @@ def stream_campaign_attribution(
 ) -> DataFrame:
     """Credit purchases to campaign detections as both arrive."""
     warehouse = Warehouse(spark, source)
-    targets = in_experiment(warehouse.stream("campaign_target", files_per_batch))
+    targets = warehouse.stream("campaign_target", files_per_batch)
     responses = warehouse.stream("campaign_response", files_per_batch)
     folder = folder or scratch_folder(spark, "attribution")
     return campaigns.live_attribution(targets, responses, folder).settle()

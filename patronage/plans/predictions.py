@@ -11,10 +11,9 @@ from patronage.models import outlook, response, upsell
 from patronage.models.history import HISTORY_MONTHS, HORIZON_MONTHS
 from patronage.operators.scope import ITEM_KEYS, Scope
 from patronage.operators.snapshots import SNAPSHOT_KEYS, gather_known
-from patronage.plans.common import days_in
+from patronage.plans.common import LAST_CLOSED_MONTH, days_in
 from patronage.sources.warehouse import Source, Warehouse
 
-LAST_CLOSED_MONTH = "202207"
 CAMPAIGN_MONTH = "202107"
 
 

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a join when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Merge the small partitions of cached micro-batches too, or each would be written as a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression slows down building wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -33,6 +33,22 @@ def test_options_are_read_as_the_types_that_the_job_takes(job, flag, text, value
     assert getattr(arguments, flag.replace("-", "_")) == value
 
 
+@pytest.mark.parametrize(
+    ("job", "shown"),
+    [
+        ("retention_cross_category", ["2022-08-15", "12/52,53", "cross_category", "1,2,3,4"]),
+        ("rfm_csv_scoring", ["24,47,68/56,37,19/475240,139000,38200", "1,1,1", "none"]),
+        ("benefit_ledger", ["2021-01-01..2021-12-31"]),
+    ],
+)
+def test_the_help_shows_defaults_as_they_would_be_typed(capsys, monkeypatch, job, shown):
+    monkeypatch.setenv("COLUMNS", "100")
+    with pytest.raises(SystemExit):
+        cli.main([job, "--help"])
+    text = capsys.readouterr().out
+    assert all(f"default: {default}" in text for default in shown)
+
+
 def test_a_malformed_option_is_explained(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["benefit_ledger", "tables", "--period", "2022-01-01"])

@@ -18,6 +18,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     detection,
+    frame,
     land,
     rows,
     settings,
@@ -111,6 +112,15 @@ def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path):
     assert detections() == [(2,)]
 
 
+def test_a_partitioned_catalog_table_can_be_streamed(spark, tmp_path):
+    source, folder = {"campaign_target": "landed_targets"}, str(tmp_path)
+    for ym, expected in (("202106", 1), ("202107", 2)):
+        arrived = frame(spark, "campaign_target", detection("10:00", ym=ym))
+        arrived.write.partitionBy("ym").saveAsTable("landed_targets", mode="append")
+        reach = live.stream_campaign_reach(spark, source, folder=folder)
+        assert rows(reach, "t_detections") == [(expected,)]
+
+
 def test_a_table_can_be_read_while_its_stream_keeps_running(spark, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)

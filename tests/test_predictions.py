@@ -153,10 +153,16 @@ def test_response_chances_rank_better_than_visits_do_and_are_calibrated(spark, f
     assert scored.p_buy.mean() == pytest.approx(scored.bought.mean(), abs=0.1)
 
 
-def test_predicted_uplift_matches_the_held_out_difference_between_the_arms(spark, large):
+def test_held_out_arms_differ_as_predicted_and_only_among_those_worth_messaging(spark, large):
+    def gap_between_arms(contacts: pd.DataFrame) -> float:
+        rates = contacts.groupby("arm").bought.mean()
+        return rates["T"] - rates["C"]
+
     scored = predictions.campaign_uplift_model(spark, large).toArrow().to_pandas()
-    rates = scored.groupby("arm").bought.mean()
-    assert scored.uplift.mean() == pytest.approx(rates["T"] - rates["C"], abs=0.03)
+    assert scored.uplift.mean() == pytest.approx(gap_between_arms(scored), abs=0.03)
+    assert 0.3 < scored.worth_messaging.mean() < 0.7
+    assert gap_between_arms(scored[scored.worth_messaging]) > 0.12
+    assert gap_between_arms(scored[~scored.worth_messaging]) < 0.05
 
 
 def test_the_uplift_model_tells_the_persuadable_from_those_who_buy_anyway(spark):
