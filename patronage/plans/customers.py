@@ -81,7 +81,7 @@ def frequent_team_sets(
     """Sets of buying teams that customers often shop on one day, as a basis for upselling."""
     sold = (F.col("cust_id") != HOUSE_CARD) & (F.col("amount") > 0)
     scope = Scope(category=ANY_LISTED_ITEM)
-    days = days_in(Warehouse(spark, source), scope, by=["field_cd", "team_cd"], where=sold)
+    days = days_in(Warehouse(spark, source), scope, by=[baskets.team()], where=sold)
     return baskets.frequent_sets(baskets.team_baskets(days), min_support, min_baskets)
 
 

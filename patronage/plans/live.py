@@ -1,7 +1,8 @@
 """Streaming jobs: bring a live table up to date with the files that have landed, and return it.
 
-Run again on the same ``folder``, a job reads only new files. ``files_per_batch`` sets the size of
-its micro-batches. To keep a table current without stopping, use :mod:`patronage.streaming`.
+Run again on the same ``folder`` with the same arguments, a job reads only new files.
+``files_per_batch`` sets the size of its micro-batches, and may change from run to run. To keep a
+table current without stopping, use :mod:`patronage.streaming`.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from patronage.operators.allowances import ANNUAL_COUPON
 from patronage.operators.scope import IN_STORE, Scope
 from patronage.operators.visits import VISIT_GAP_MINUTES
 from patronage.plans.common import FLAGSHIP_STORE, REPORT_DATE, SINGLE_STORE, TIER_SALES
-from patronage.sources.scratch import scratch_folder
+from patronage.sources.scratch import state_folder
 from patronage.sources.warehouse import Source, Warehouse
 from patronage.streaming import allowances, campaigns, purchases
 
@@ -30,7 +31,7 @@ def stream_campaign_attribution(
     warehouse = Warehouse(spark, source)
     targets = warehouse.stream("campaign_target", files_per_batch)
     responses = warehouse.stream("campaign_response", files_per_batch)
-    folder = folder or scratch_folder(spark, "attribution")
+    folder = state_folder(spark, folder, "attribution")
     return campaigns.live_attribution(targets, responses, folder).settle()
 
 
@@ -43,7 +44,7 @@ def stream_campaign_reach(
 ) -> DataFrame:
     """Count detections and sent messages per store, campaign and hour, ignoring redeliveries."""
     targets = Warehouse(spark, source).stream("campaign_target", files_per_batch)
-    return campaigns.live_reach(targets, folder or scratch_folder(spark, "reach")).settle()
+    return campaigns.live_reach(targets, state_folder(spark, folder, "reach")).settle()
 
 
 def stream_visit_sessions(
@@ -56,7 +57,7 @@ def stream_visit_sessions(
 ) -> DataFrame:
     """Merge detections into store visits, to see how many messages one visit draws."""
     targets = Warehouse(spark, source).stream("campaign_target", files_per_batch)
-    folder = folder or scratch_folder(spark, "visits")
+    folder = state_folder(spark, folder, "visits", gap_minutes=gap_minutes)
     return campaigns.live_visits(targets, folder, gap_minutes=gap_minutes).settle()
 
 
@@ -71,7 +72,7 @@ def stream_allowance_balance(
     """Keep each customer's remaining allowance current as uses and cancellations arrive."""
     warehouse = Warehouse(spark, source)
     log = warehouse.stream("allowance_log", files_per_batch)
-    folder = folder or scratch_folder(spark, "balances")
+    folder = state_folder(spark, folder, "balances", coupon=coupon)
     return allowances.live_balances(log, warehouse.table("allowance"), coupon, folder).settle()
 
 
@@ -84,7 +85,7 @@ def stream_tier_daily_spend(
 ) -> DataFrame:
     """Keep daily spend per store and snapshot tier current as purchases arrive."""
     inputs = _purchase_inputs(Warehouse(spark, source), files_per_batch)
-    folder = folder or scratch_folder(spark, "tier-spend")
+    folder = state_folder(spark, folder, "tier-spend")
     return purchases.live_tier_spend(*inputs, TIER_SALES, folder).settle()
 
 
@@ -99,7 +100,8 @@ def stream_rfm_scores(
 ) -> DataFrame:
     """Keep the RFM figures and code of one store's customers current as purchases arrive."""
     inputs = _purchase_inputs(Warehouse(spark, source), files_per_batch)
-    scope, folder = Scope(stores=[store], channel=IN_STORE), folder or scratch_folder(spark, "rfm")
+    scope = Scope(stores=[store], channel=IN_STORE)
+    folder = state_folder(spark, folder, "rfm", as_of=as_of, store=store)
     return purchases.live_rfm(*inputs, scope, as_of, folder).settle()
 
 
@@ -114,8 +116,9 @@ def stream_cohort_counts(
 ) -> DataFrame:
     """Keep cohort counts current, correcting them when a late purchase moves a first date."""
     inputs = _purchase_inputs(Warehouse(spark, source), files_per_batch)
-    folder = folder or scratch_folder(spark, "cohorts")
-    return purchases.live_cohort_counts(*inputs, scope.on(as_of), folder).settle()
+    scope = scope.on(as_of)
+    folder = state_folder(spark, folder, "cohorts", scope=scope)
+    return purchases.live_cohort_counts(*inputs, scope, folder).settle()
 
 
 def _purchase_inputs(warehouse: Warehouse, files_per_batch: int | None) -> tuple[DataFrame, ...]:

@@ -19,7 +19,7 @@ from patronage.plans.benefits import BENEFIT_YEAR, benefit_ledger
 from patronage.sources.batch_tables import KeyedTable
 from patronage.sources.csv_files import export_csv
 from patronage.sources.monthly_table import MonthlyTable, replace_months_in
-from patronage.sources.scratch import scratch_folder
+from patronage.sources.scratch import scratch_folder, state_folder
 from patronage.sources.warehouse import Source, Warehouse
 
 _STORE_HISTORY = """
@@ -82,7 +82,7 @@ def first_purchase_upsert(
     lines, snapshots = warehouse.table("purchase_line"), warehouse.table("customer_month")
     history = KeyedTable(
         spark,
-        folder or scratch_folder(spark, "store-history"),
+        state_folder(spark, folder, "store-history"),
         StructType.fromDDL(_STORE_HISTORY),
         customers.CUSTOMER_STORE,
     )
@@ -108,11 +108,12 @@ def tier_history_merge(
     """Fold monthly snapshots into each customer's runs of months in one tier, as they come.
 
     Only months after the last merged one are read, one calendar year of them at a time.
+    Run it once a month's snapshot is complete.
     """
     snapshots = Warehouse(spark, source).table("customer_month")
     history = KeyedTable(
         spark,
-        folder or scratch_folder(spark, "tier-history"),
+        state_folder(spark, folder, "tier-history"),
         tiers.monthly_tiers(snapshots).schema,
         ["cust_id", "first_month"],
     )
@@ -143,8 +144,9 @@ def benefit_ledger_backfill(
     the same folder, the job keeps finished months unless ``rewrite`` names them.
     ``stop_after`` ends it early, after that month.
     """
+    folder = state_folder(spark, folder, "benefit-ledger", period=period)
     ledger = benefit_ledger(spark, source, period=period, publish=False)
-    table = MonthlyTable(spark, folder or scratch_folder(spark, "benefit-ledger"), ledger.schema)
+    table = MonthlyTable(spark, folder, ledger.schema)
     ym = F.col("ym")
     if rewrite:
         table.replace_months(ledger.where(ym.isin(*rewrite)), also_clear=rewrite)

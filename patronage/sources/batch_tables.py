@@ -27,6 +27,7 @@ from patronage.sources.scratch import reused
 Batch = int | str
 
 _MANIFESTS = "_manifests"
+_ROWS = "rows-"
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
 
 
@@ -90,8 +91,8 @@ class AppendTable:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader needs, for housekeeping while no writer is at work."""
-        needed = {_MANIFESTS, *self._folders()}
-        return [f"{self._root.path}/{name}" for name in self._root.names() if name not in needed]
+        written = {name for name in self._root.names() if name.startswith(_ROWS)}
+        return [f"{self._root.path}/{name}" for name in sorted(written.difference(self._folders()))]
 
     def _manifest(self) -> dict:
         version = self.version()
@@ -109,7 +110,7 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> str:
-        name = f"rows-{uuid.uuid4().hex}"
+        name = _ROWS + uuid.uuid4().hex
         rows.select(*self._schema.names).to(self._schema).write.parquet(f"{self._root.path}/{name}")
         return name
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, is_dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from patronage.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CLAIM = "_job.json"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -31,6 +35,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).new_temporary(f"patronage-{label}").path
 
 
+def state_folder(spark: SparkSession, folder: str | None, job: str, **settings: object) -> str:
+    """Where a job that can be resumed keeps its tables: ``folder``, or else a scratch folder.
+
+    A folder remembers the job and the ``settings`` that filled it. It is refused to any others,
+    whose rows would otherwise be mixed into the stored ones without a trace.
+    """
+    if folder is None:
+        return scratch_folder(spark, job)
+    place, claim = Folder(spark, folder), json.dumps({job: settings}, default=_plain_value)
+    if not place.has(_CLAIM):
+        place.publish(_CLAIM, claim)
+    elif (earlier := place.text(_CLAIM)) != claim:
+        raise ValueError(f"{folder} was filled by {earlier} and cannot be resumed by {claim}")
+    return place.path
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back.
 
@@ -50,3 +70,7 @@ def reused(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _plain_value(setting: object) -> object:
+    return asdict(setting) if is_dataclass(setting) else str(setting)

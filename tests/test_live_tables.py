@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from tests.messy import write_messy_copy
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    bag,
     detection,
     frame,
     land,
@@ -112,6 +114,16 @@ def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path):
     assert detections() == [(2,)]
 
 
+def test_a_folder_is_not_resumed_with_other_settings_or_by_another_job(spark, small, tmp_path):
+    folder = str(tmp_path / "live")
+    scores = bag(live.stream_rfm_scores(spark, small, folder=folder))
+    with pytest.raises(ValueError, match="filled by .*2022-08-15.* resumed by .*2022-08-16"):
+        live.stream_rfm_scores(spark, small, folder=folder, as_of=date(2022, 8, 16))
+    with pytest.raises(ValueError, match="resumed by .*cohorts"):
+        live.stream_cohort_counts(spark, small, folder=folder)
+    assert bag(live.stream_rfm_scores(spark, small, folder=folder, files_per_batch=2)) == scores
+
+
 def test_a_partitioned_catalog_table_can_be_streamed(spark, tmp_path):
     source, folder = {"campaign_target": "landed_targets"}, str(tmp_path)
     for ym, expected in (("202106", 1), ("202107", 2)):
