@@ -30,9 +30,9 @@ class MonthlyTable:
         self.root.make()
 
     def read(self) -> DataFrame:
-        """The stored rows, with ``ym`` as text."""
+        """The stored rows, with ``ym`` as text. Spark alone would read an empty one as null."""
         stored = self._spark.read.schema(self._schema).parquet(self.root.path)
-        return stored.select(*self._schema.names)
+        return stored.select(*self._schema.names).fillna("", "ym")
 
     def finished_months(self) -> list[str]:
         """The months that are stored completely."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.periods import date_literal
 from patronage.operators.campaigns import (
     REACH_KEYS,
     can_match,
@@ -46,8 +47,9 @@ def live_attribution(
     def merge(batch: DataFrame, batch_id: int) -> None:
         with reused(batch):
             # No more rows than the calendar has days, and as constants they reach the scan.
-            days = [day for (day,) in batch.select("detect_date").distinct().collect()]
-            earlier = seen.read().where(F.col("detect_date").isin(days))
+            days = batch.select("detect_date").distinct().collect()
+            on_those_days = F.col("detect_date").isin([date_literal(day) for (day,) in days])
+            earlier = seen.read().where(on_those_days)
             # The pairs go first: after a stop in between, the batch is not yet among the earlier.
             new_pairs = pair(batch, earlier.unionByName(batch)).unionByName(pair(earlier, batch))
             pairs.append(new_pairs, batch_id)

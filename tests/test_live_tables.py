@@ -22,6 +22,7 @@ from tests.support import (
     detection,
     frame,
     land,
+    response,
     rows,
     settings,
     sql_definition,
@@ -102,6 +103,20 @@ def test_a_late_detection_joins_two_visits_into_one(spark, tmp_path):
     assert visits() == {(3,): 1, (1,): 1}
 
 
+def test_purchases_wait_for_their_detections_on_any_date(spark, tmp_path):
+    def amounts() -> list[tuple]:
+        pairs = live.stream_campaign_attribution(spark, tmp_path, folder=str(tmp_path / "live"))
+        return rows(pairs, "amount")
+
+    days = ("0001-01-01", "1582-10-10", "9999-12-31")
+    sales = [response(f"{day} 11:00") for day in days]
+    land(tmp_path, "campaign_response", arrow_table(SCHEMAS["campaign_response"], sales))
+    deliver_detections(tmp_path)
+    assert amounts() == []
+    deliver_detections(tmp_path, *[detection(f"{day} 10:00") for day in days])
+    assert amounts() == [(50,)] * 3
+
+
 def test_a_file_counts_however_old_its_time_stamp_is(spark, tmp_path):
     def detections() -> list[tuple]:
         visits = live.stream_visit_sessions(spark, tmp_path, folder=str(tmp_path / "live"))

@@ -108,3 +108,12 @@ def test_a_backfill_keeps_finished_months_and_ends_up_with_the_whole_ledger(spar
 
     ledger = benefits.benefit_ledger(spark, small)
     assert bag(MonthlyTable(spark, str(tmp_path), ledger.schema).read()) == bag(ledger)
+
+
+def test_a_monthly_table_keeps_text_that_is_no_month_as_it_is(spark, tmp_path):
+    months = ["", "0202101", "2021/01", "202101", "a=b%20"]
+    booked = frame(spark, "ym string, n int", *[(ym, 1) for ym in months])
+    table = MonthlyTable(spark, str(tmp_path), booked.schema)
+    table.replace_months(booked)
+    assert bag(table.read()) == bag(booked)
+    assert sorted(table.finished_months()) == months
