@@ -70,6 +70,7 @@ def _shelves(owned: DataFrame, items: DataFrame) -> DataFrame:
     """Each bought item twice, on its field's shelf and on that of all items, by popularity.
 
     Stores file some items differently; an item belongs to the field that most of them choose.
+    A shelf is sorted in one task. It is as long as the assortment, not as the sales.
     """
     usual_field = F.concat_ws(":", F.lit("field"), F.mode("field_cd", deterministic=True))
     fields = items.groupBy("item_cd").agg(usual_field.alias("field"))

@@ -37,6 +37,7 @@ def purchase_dates(
     """Each customer's ``first_date`` and the set of their purchase ``dates``.
 
     With ``entry``, only rows that meet it can be the first, and customers without any get null.
+    The calendar bounds the set, however much a customer buys.
     """
     starts = F.col("sale_date") if entry is None else F.when(entry, F.col("sale_date"))
     return days.groupBy("cust_id", *by).agg(

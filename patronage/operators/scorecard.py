@@ -125,8 +125,9 @@ def rolling_scorecard(
 ) -> DataFrame:
     """Members, buyers, spend and purchase days per month and tier, over the trailing months.
 
-    ``members`` comes from :func:`tier_members`. A customer's days are listed once and each of
-    their months reads its window from that list, so no purchase is shuffled once per window.
+    ``members`` comes from :func:`tier_members`. A customer's days, which the calendar bounds, are
+    listed once. Each of their months reads its window from that list, so no purchase is shuffled
+    once per window.
     """
     day = F.struct(month_number("ym").alias("month"), "sale_date", or_zero("amount").alias("spend"))
     histories = days.groupBy("cust_id").agg(F.collect_list(day).alias("history"))

@@ -29,7 +29,7 @@ _READING = {
     # Left unset, this is the NUL character, which the parser would then drop from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
-_EXPORT_FILE = re.compile(r"_SUCCESS|part-.*\.csv")
+_EXPORT_FILE = re.compile(r"_SUCCESS|_temporary|part-.*\.csv")
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
@@ -43,10 +43,13 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
     for name in earlier:
         if not _EXPORT_FILE.fullmatch(name):
             raise FileExistsError(f"{path} holds {name}, which is not part of a CSV export")
-    if single_file:
-        frame = frame.repartition(1)
+    rows = frame.repartition(1) if single_file else frame
+    writer = rows.write.options(**_DIALECT, lineSep="\n")
+    if not earlier:
+        writer.csv(folder.path, mode="append")
+        return
     staged = folder.staging()
-    frame.write.options(**_DIALECT, lineSep="\n").csv(staged.path)
+    writer.csv(staged.path)
     # _SUCCESS sorts before the part files, so it is the first to leave and the last to arrive.
     folder.set_aside(earlier)
     for name in reversed(staged.names()):
