@@ -62,6 +62,7 @@ def gather_known(summaries: DataFrame, snapshots: DataFrame) -> DataFrame:
         .groupBy("cust_id", F.col("_page").alias("_listed_page"))
         .agg(F.bit_or("_bit").alias("_listed_bits"))
     )
+    # The page is tested here rather than as a join key, or Spark would partition by it too.
     listed_bits = F.when(F.col("_page") == F.col("_listed_page"), F.col("_listed_bits"))
     return (
         _with_month_bit(summaries.repartition("cust_id"))

@@ -2,6 +2,9 @@
 
 The layout is Spark's usual ``ym=202101`` folders, so any tool can read a table. New months are
 written next to the table first and then moved in, and each gets a marker once it is complete.
+
+Rows are not shuffled by month. Deliveries come roughly in order of time, so a task writes few
+months, and a busy month is written by many tasks.
 """
 
 from __future__ import annotations

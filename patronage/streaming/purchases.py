@@ -2,6 +2,9 @@
 
 ``lines`` is a stream; ``snapshots`` and ``items`` are static. A micro-batch is summed before it
 meets the snapshot, and reads only the snapshot's months that it was booked in.
+
+A line is tested against the snapshot once, when it arrives. So load a month's snapshot before its
+lines, and restart a running stream for it to see the new files.
 """
 
 from __future__ import annotations

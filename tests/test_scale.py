@@ -3,13 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patronage.operators import allowances, campaigns
 from patronage.operators.skew import join_summary
-from patronage.plans import benefits, cohorts, rfm, tiers
+from patronage.plans import benefits, cohorts, customers, rfm, tiers
 from patronage.sources.warehouse import Warehouse
-from tests.support import detection, frame, physical_plan, response, settings
+from tests.support import (
+    assert_matches_sql,
+    detection,
+    frame,
+    physical_plan,
+    response,
+    settings,
+    sql_definition,
+)
 
 # Under these settings a few thousand rows are planned the way a few billion would be.
 LARGE_CLUSTER = {
@@ -142,3 +151,20 @@ def test_attribution_splits_the_purchases_of_a_hot_card(spark):
     targets = for_each(cards(spark, hot=False), "campaign_target", detection("10:00"))
     responses = for_each(cards(spark, hot=True), "campaign_response", response("11:00"))
     assert "skew=true" in plan_that_ran(campaigns.campaign_attribution(targets, responses))
+
+
+@pytest.mark.parametrize(
+    "job", [customers.linked_cards, customers.frequent_team_sets, rfm.rfm_quartile_scores]
+)
+def test_a_job_of_several_steps_survives_losing_the_executors(spark, small, monkeypatch, job):
+    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
+
+    def write_then_lose_all_that_executors_hold(writer, path):
+        write(writer, path)
+        services = context.sc().env()
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached in context.getPersistentRDDs().keySet():
+            services.blockManager().master().removeRdd(cached, True)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_all_that_executors_hold)
+    assert_matches_sql(job(spark, small).toArrow(), sql_definition(job), small)
