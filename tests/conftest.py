@@ -9,6 +9,19 @@ from patronage.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The suite runs thousands of tiny jobs, whose time goes into starting up rather than into rows.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn400m"
+QUICK_START = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,12 +29,9 @@ def spark(tmp_path_factory):
         "patronage-tests",
         master="local[*]",
         settings={
+            **QUICK_START,
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs: small memory pages and the quick compiler suit them best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",

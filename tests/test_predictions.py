@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from itertools import product
 
@@ -271,8 +272,9 @@ def test_scores_are_the_same_without_the_future(spark, medium, job, cutoff, open
     for name in ("purchase_line", "customer_month"):
         past[name] = past[name].where(F.col("ym") <= cutoff).repartition(5)
     past["campaign_response"] = past["campaign_response"].where(F.col("sold_at") < opens)
-    with_future, without = (job(spark, source).drop("bought") for source in (medium, past))
-    assert sorted_rows(with_future) == sorted_rows(without)
+    with ThreadPoolExecutor(2) as pool:
+        with_future, without = pool.map(lambda source: job(spark, source), (medium, past))
+    assert sorted_rows(with_future.drop("bought")) == sorted_rows(without.drop("bought"))
 
 
 @pytest.mark.parametrize(
