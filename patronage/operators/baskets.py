@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.numbers import sum_or_zero
 from patronage.sources.scratch import materialize
 
 
@@ -28,37 +27,21 @@ def team_baskets(days: DataFrame) -> DataFrame:
 
 
 def frequent_sets(baskets: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
-    """Every set of two or more teams that lies in enough baskets.
+    """Every set of two or more teams that lies in enough baskets, by parallel FP-growth.
 
-    Sets are grown one team at a time, and only frequent ones grow further (Agrawal and Srikant,
-    1994). Each size costs one scan of the distinct baskets and a shuffle of counts. FP-growth
-    would instead hold all distinct baskets of a popular team in the memory of one task.
+    A basket's subsets are never listed, which matters when a busy day makes baskets large.
     """
-    alike = baskets.groupBy(F.sort_array("teams").alias("rest")).agg(F.count("*").alias("baskets"))
-    holders = materialize(alike, "baskets").withColumn("teams", F.array().cast("array<string>"))
-    (total,) = holders.agg(sum_or_zero("baskets")).first()
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
-
-    by_size: list[DataFrame] = []
-    while not by_size or not by_size[-1].isEmpty():
-        holders = _grow(holders)
-        counts = holders.groupBy("teams").agg(F.sum("baskets").alias("baskets"))
-        by_size.append(materialize(counts.where(F.col("baskets") >= needed), "team-sets"))
-        holders = holders.join(by_size[-1], "teams", "left_semi")
-
-    found = reduce(DataFrame.unionByName, by_size)
-    return found.where(F.size("teams") > 1).select(
-        F.array_join("teams", ",").alias("teams"),
-        F.size("teams").alias("set_size"),
-        "baskets",
-        F.try_divide("baskets", F.lit(total)).alias("support"),
-    )
-
-
-def _grow(holders: DataFrame) -> DataFrame:
-    """Extend each set of ``teams`` by each team in the ``rest`` of its basket, which sort later."""
-    return holders.select("*", F.posexplode("rest").alias("place", "team")).select(
-        F.array_append("teams", F.col("team")).alias("teams"),
-        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-        "baskets",
+    baskets = materialize(baskets.select("teams"), "baskets")
+    is_mixed = F.size("teams") > 1
+    total, mixed = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
+    # Baskets of one team hold no set, so they are not mined. FP-growth takes its threshold as a
+    # fraction and raises it to a whole count; half a basket less keeps that step exact.
+    miner = FPGrowth(itemsCol="teams", minSupport=min(1.0, (needed - 0.5) / max(mixed, 1)))
+    found = miner.fit(baskets.where(is_mixed & F.lit(mixed >= needed))).freqItemsets
+    return found.where(F.size("items") > 1).select(
+        F.array_join(F.sort_array("items"), ",").alias("teams"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("baskets"),
+        F.try_divide("freq", F.lit(total)).alias("support"),
     )

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.functions.codes import HOUSE_CARD
 from patronage.operators import baskets, households
@@ -99,3 +100,10 @@ def test_frequent_sets_equal_counting_every_subset(spark, min_support, needed):
     listed = frame(spark, "teams string", *[("".join(basket),) for basket in held])
     found = baskets.frequent_sets(listed.selectExpr("split(teams, '') AS teams"), min_support, 5)
     assert sorted_rows(found) == expected
+
+
+def test_large_baskets_are_mined_without_listing_their_subsets(spark):
+    common = F.lit([f"team-{n}" for n in range(14)])
+    teams = F.array_append(common, F.col("id").cast("string")).alias("teams")
+    found = baskets.frequent_sets(spark.range(100_000).select(teams), 0.001, 5)
+    assert rows(found.groupBy("baskets").count()) == [(100_000, 2**14 - 14 - 1)]
