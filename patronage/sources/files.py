@@ -63,11 +63,11 @@ class Folder:
         """A place to write a result before it is moved into this folder."""
         return (self / INCOMING).new_temporary("run") / "rows"
 
-    def publish(self, name: str, text: str = "") -> None:
+    def publish(self, name: str, content: str | bytes = "") -> None:
         """Create a small file that must not exist yet. No reader ever sees it half-written."""
         draft = f"_draft-{uuid.uuid4().hex}"
         with closing(self._files.create(self._at(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         self.move(draft, self, name)
 
     def text(self, name: str) -> str:
