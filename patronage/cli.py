@@ -3,22 +3,26 @@
     python -m patronage --help
     python -m patronage tier_scorecard /data/warehouse --as-of 2023-01-15
     python -m patronage retention_food retail --catalog --out /reports/food --format csv
+    python -m patronage cohort_counts /data/warehouse --scope "food stores=0003 category=22/34"
 
-Every keyword argument of a job is an option of its command.
+Every keyword argument of a job is an option of its command. A scope is a preset, some parts, or a
+preset followed by the parts to change.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
+from dataclasses import asdict, astuple, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from patronage.functions.periods import DateRange, MonthRange
+from patronage.operators.benefits import BenefitRules
 from patronage.operators.rfm import Thresholds
 from patronage.operators.scope import Category, Scope
 from patronage.plans.common import SCOPES
@@ -40,14 +44,38 @@ def _month_range(text: str) -> MonthRange:
     return MonthRange(*text.split(".."))
 
 
-def _scope(name: str) -> Scope:
-    if name not in SCOPES:
-        raise ValueError(f"choose one of {', '.join(SCOPES)}")
-    return SCOPES[name]
+def _category(text: str) -> Category:
+    fields, teams, sections = [*text.split("/", 2), "", ""][:3]
+    pairs = _list_of(lambda pair: pair.partition(":")[::2])
+    parts = ((fields, _list_of(str)), (teams, _list_of(str)), (sections, pairs))
+    return Category(*(read(part) if part else () for part, read in parts))
+
+
+_SCOPE_PARTS: dict[str, Callable[[str], object]] = {
+    "months": _month_range,
+    "window": lambda text: tuple(map(int, text.split(".."))),
+    "dates": _date_range,
+    "stores": _list_of(str),
+    "channel": str,
+    "business_type": str,
+    "tiered_only": lambda text: bool(("no", "yes").index(text)),
+    "category": _category,
+    "entry": _category,
+}
 
 
-def _category(text: str) -> Category:
-    return Category(*map(_list_of(str), text.split("/", 1)))
+def _scope(text: str) -> Scope:
+    scope = Scope()
+    for part in text.split():
+        name, _, value = part.partition("=")
+        if part in SCOPES:
+            scope = SCOPES[part]
+        elif name in _SCOPE_PARTS and value:
+            scope = replace(scope, window=None) if name == "months" else scope
+            scope = replace(scope, **{name: None if value == "none" else _SCOPE_PARTS[name](value)})
+        else:
+            raise ValueError(f"presets are {', '.join(SCOPES)}; parts are {', '.join(_SCOPE_PARTS)}")
+    return scope
 
 
 def _thresholds(text: str) -> Thresholds:
@@ -65,9 +93,10 @@ _OPTION_TYPES: dict[str, tuple[Callable[[str], object], str]] = {
     "Sequence[float]": (_list_of(float), "X,X"),
     "DateRange": (_date_range, "DATE..DATE"),
     "MonthRange": (_month_range, "YYYYMM..YYYYMM"),
-    "Scope": (_scope, "|".join(SCOPES)),
-    "Category": (_category, "FIELDS[/TEAMS]"),
+    "Scope": (_scope, "'PRESET PART=VALUE ...'"),
+    "Category": (_category, "FIELDS/TEAMS/TEAM:SECTION"),
     "Thresholds": (_thresholds, "R,R,R/F,F,F/M,M,M"),
+    "BenefitRules": (lambda text: BenefitRules(**json.loads(text)), "JSON"),
 }
 
 
@@ -128,6 +157,8 @@ def _as_text(value: object) -> str:
     """A value the way it would be written on the command line."""
     if isinstance(value, Scope):
         return next(name for name, scope in SCOPES.items() if scope == value)
+    if isinstance(value, BenefitRules):
+        return json.dumps(asdict(value))
     if isinstance(value, Category | Thresholds):
         return "/".join(_as_text(part) for part in astuple(value) if part)
     if isinstance(value, tuple | range):

@@ -10,6 +10,7 @@ Logs and catalogues have no keys. Unless stated otherwise, repeated rows give re
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,6 +62,23 @@ _TIER_GIFT_KEYS = [*_POINT_KEYS, "grade_cd"]
 _VISIT_KEYS = ["log_date", "serial_no"]
 
 
+@dataclass(frozen=True)
+class BenefitRules:
+    """The ledger categories of each desk's codes, and the cost of a lounge order or desk service.
+
+    Services are mapped by their own code; those left out count as ``rental_storage``.
+    """
+
+    gifts: CodeTable = field(default_factory=GIFT_CATEGORIES.copy)
+    tier_gifts: CodeTable = field(default_factory=TIER_GIFT_CATEGORIES.copy)
+    points: CodeTable = field(default_factory=POINT_CATEGORIES.copy)
+    services: CodeTable = field(default_factory=dict)
+    unit_cost: int = SERVICE_COST
+
+
+STANDARD_RULES = BenefitRules()
+
+
 def gift_benefits(
     grants: DataFrame,
     gifts: DataFrame,
@@ -181,7 +199,11 @@ def discount_benefits(discounts: DataFrame, lines: DataFrame, period: DateRange)
 
 
 def service_benefits(
-    uses: DataFrame, services: DataFrame, period: DateRange, unit_cost: int = SERVICE_COST
+    uses: DataFrame,
+    services: DataFrame,
+    period: DateRange,
+    unit_cost: int = SERVICE_COST,
+    categories: CodeTable | None = None,
 ) -> DataFrame:
     """Members' rental and storage services at a flat cost, without repeats.
 
@@ -191,7 +213,8 @@ def service_benefits(
     used = _logged_in(by_members, period, "benefit_cd", "serial_no", "store_cd").join(
         services.select("benefit_cd", "entry_name").distinct(), "benefit_cd"
     )
-    benefit = _benefit(F.lit("rental_storage"), F.lit(unit_cost), F.col("entry_name"))
+    category = decode("benefit_cd", categories or {}, default="rental_storage")
+    benefit = _benefit(category, F.lit(unit_cost), F.col("entry_name"))
     return used.select(*benefit, "serial_no", "store_cd").distinct()
 
 

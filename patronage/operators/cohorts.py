@@ -26,9 +26,11 @@ def period_index(day: Column | str, first_day: Column | str, period_days: int) -
     return F.floor(F.datediff(day, first_day) / period_days).cast("int")
 
 
-def first_purchase(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each customer's ``first_date``."""
-    return purchase_dates(days, by=by).drop("dates")
+def first_purchase(
+    days: DataFrame, entry: Column | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each customer's ``first_date``; with ``entry``, among the rows that meet it."""
+    return purchase_dates(days if entry is None else days.where(entry), by=by).drop("dates")
 
 
 def purchase_dates(
@@ -39,9 +41,8 @@ def purchase_dates(
     With ``entry``, only rows that meet it can be the first, and customers without any get null.
     The calendar bounds the set, however much a customer buys.
     """
-    starts = F.col("sale_date") if entry is None else F.when(entry, F.col("sale_date"))
     return days.groupBy("cust_id", *by).agg(
-        F.min(starts).alias("first_date"), F.collect_set("sale_date").alias("dates")
+        _first_date(entry).alias("first_date"), F.collect_set("sale_date").alias("dates")
     )
 
 
@@ -55,9 +56,11 @@ def active_cells(customers: DataFrame, period_days: int = PERIOD_DAYS) -> DataFr
     )
 
 
-def with_cohort(days: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+def with_cohort(
+    days: DataFrame, entry: Column | None = None, period_days: int = PERIOD_DAYS
+) -> DataFrame:
     """Add ``first_date``, ``cohort`` and ``period_index`` to purchase days, keeping every row."""
-    first_date = F.min("sale_date").over(Window.partitionBy("cust_id"))
+    first_date = _first_date(entry).over(Window.partitionBy("cust_id"))
     return _placed(days.withColumn("first_date", first_date), period_days)
 
 
@@ -134,19 +137,23 @@ def retention_report(retention: DataFrame, skip_cohorts: int, periods: Sequence[
 
 
 def cohort_members(
-    days: DataFrame, cohort: str, period: int | None = None, period_days: int = PERIOD_DAYS
+    days: DataFrame,
+    cohort: str,
+    period: int | None = None,
+    entry: Column | None = None,
+    period_days: int = PERIOD_DAYS,
 ) -> DataFrame:
     """The customers of a cohort, or those of them who were active in one period."""
     # Every member is active in period 0, and is in each cell once at most.
     in_cell = (F.col("cohort") == cohort) & (F.col("period_index") == (period or 0))
-    return active_cells(purchase_dates(days), period_days).where(in_cell).select("cust_id")
+    return active_cells(purchase_dates(days, entry), period_days).where(in_cell).select("cust_id")
 
 
 def cumulative_spend(days: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """Each cohort's value curve: spend per period and so far, with quiet periods filled in."""
     entrant = F.when(F.col("sale_date") == F.col("first_date"), F.col("cust_id"))
     cells = (
-        with_cohort(days, period_days)
+        with_cohort(days, period_days=period_days)
         .groupBy(*CELL)
         .agg(F.count_distinct(entrant).alias("customers"), sum_or_zero("amount").alias("spend"))
     )
@@ -195,6 +202,10 @@ def second_purchase_curve(days: DataFrame, watched: DateRange, by: Sequence[str]
     )
 
 
+def _first_date(entry: Column | None) -> Column:
+    return F.min("sale_date" if entry is None else F.when(entry, F.col("sale_date")))
+
+
 def _placed(dated: DataFrame, period_days: int) -> DataFrame:
     period = period_index("sale_date", "first_date", period_days)
     return dated.withColumns({"cohort": month_of("first_date"), "period_index": period})

@@ -2,7 +2,7 @@
 
 A line counts only if its customer has a snapshot row for the month that it was booked in.
 :func:`scoped_sales` keeps such lines as they are. Most analyses need no more than one row per
-customer and day, and start from :func:`purchase_days` instead.
+customer and day, and start from :func:`purchase_days` or the still smaller :func:`purchase_months`.
 """
 
 from __future__ import annotations
@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import is_tiered
 from patronage.functions.periods import DateRange, MonthRange
-from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot, gather_known, in_months
+from patronage.operators.snapshots import (
+    SNAPSHOT_KEYS,
+    attach_snapshot,
+    gather_known,
+    in_months,
+    with_their_months,
+)
 
 ITEM_KEYS = ["store_cd", "item_cd"]
 RECEIPT_KEYS = ["sale_date", "store_cd", "pos_no", "receipt_no"]
@@ -61,7 +67,8 @@ class Scope:
 
     ``window`` gives the booking months as offsets from a report date, which :meth:`on` fills in.
     ``tiered_only`` tests the grade that the till copied onto the line, not the snapshot's.
-    With a ``category``, lines whose item the store does not list are left out.
+    With a ``category``, lines whose item the store does not list are left out. With an ``entry``,
+    only a purchase of that kind puts a customer into a cohort, while all count as activity.
     """
 
     months: MonthRange | None = None
@@ -72,6 +79,15 @@ class Scope:
     business_type: str | None = None
     tiered_only: bool = False
     category: Category | None = None
+    entry: Category | None = None
+
+    def __post_init__(self) -> None:
+        if self.entry is not None and self.category is None:
+            object.__setattr__(self, "category", ANY_LISTED_ITEM)
+
+    def enters(self) -> Column:
+        """Whether one of the :func:`select_lines` can be a customer's first."""
+        return (self.entry or ANY_LISTED_ITEM).matches()
 
     def on(self, as_of: date) -> Scope:
         """The scope for one report date."""
@@ -141,11 +157,49 @@ def purchase_days(
 
     Lines are summed before they are shuffled. However many lines one card holds, it leaves about a
     row per day and value of ``by``. Those rows come back in one partition, ready for any work on
-    one customer at a time.
+    one customer at a time. A scope of dates without months stores its sums, which runs a job.
     """
     days = (
         select_lines(lines, scope, items)
         .groupBy(*SNAPSHOT_KEYS, "sale_date", *by)
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("lines"))
     )
-    return gather_known(days, in_months(snapshots, scope.months))
+    return _known(days, snapshots, scope)
+
+
+def purchase_months(
+    lines: DataFrame,
+    snapshots: DataFrame,
+    items: DataFrame | None = None,
+    scope: Scope = EVERYTHING,
+    by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Like :func:`purchase_days`, but with one row for all days of a ``sale_month``.
+
+    That column holds the month's first day, and bit ``n`` of ``days`` is set if the customer bought
+    ``n`` days later. Each row has the ``amount`` too.
+    """
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("sale_date") - 1)
+    months = (
+        select_lines(lines, scope, items)
+        .groupBy(*SNAPSHOT_KEYS, F.trunc("sale_date", "month").alias("sale_month"), *by)
+        .agg(F.sum("amount").alias("amount"), F.bit_or(day).alias("days"))
+    )
+    return _known(months, snapshots, scope)
+
+
+def outer_days() -> tuple[Column, Column]:
+    """The first and the last purchase day of a row of :func:`purchase_months`."""
+
+    def day_of_top_bit(bits: Column) -> Column:
+        # The half keeps the logarithm of a power of two clear of rounding.
+        return F.date_add("sale_month", F.log2(bits + 0.5).cast("int"))
+
+    days = F.col("days")
+    return day_of_top_bit(days.bitwiseAND(-days)), day_of_top_bit(days)
+
+
+def _known(sums: DataFrame, snapshots: DataFrame, scope: Scope) -> DataFrame:
+    if scope.dates is not None and scope.months is None:
+        return gather_known(*with_their_months(sums, snapshots))
+    return gather_known(sums, in_months(snapshots, scope.months))

@@ -2,7 +2,7 @@
 
 The *current* period is the 13 booking months before the report date's month, and the *prior*
 period the 13 before those. A period's members are the main card holders who had a tier in its
-last month. ``days`` arguments come from :func:`patronage.operators.scope.purchase_days`.
+last month. Purchases come as ``days`` or ``months`` from :mod:`patronage.operators.scope`.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from patronage.functions.numbers import (
     whole_quotient,
 )
 from patronage.functions.periods import MonthRange, count_dates, date_literal, month_number
+from patronage.operators.scope import outer_days
 
 PERIOD_MONTHS = 13
 MAIN_HOLDER = "1"
@@ -53,32 +54,43 @@ def tier_populations(snapshots: DataFrame, as_of: date) -> DataFrame:
     return members.select("cust_id", _period_of_month(as_of).alias("period"), "tier")
 
 
-def period_measures(days: DataFrame, as_of: date) -> DataFrame:
+def period_measures(months: DataFrame, as_of: date) -> DataFrame:
     """Each customer's spend, purchase days and purchase cycle in both periods, 0 for none.
 
     The cycle is the mean gap between purchase days, to two places.
     """
-    dated = days.withColumn("period", _period_of_month(as_of)).dropna(subset="period")
+    first_day, last_day = outer_days()
+    # A day whose lines were booked in two months of one period counts once.
+    dated = (
+        months.withColumn("period", _period_of_month(as_of))
+        .dropna(subset="period")
+        .groupBy("cust_id", "period", "sale_month")
+        .agg(F.sum("amount").alias("amount"), F.bit_or("days").alias("days"))
+        .withColumns({"first": first_day, "last": last_day, "days": F.bit_count("days")})
+    )
     measures = {}
     for period in _PERIODS:
-        day = _during(period, F.col("sale_date"))
-        gap = rounded_ratio(F.datediff(F.max(day), F.min(day)), count_dates(day) - 1, places=2)
+        first, last, amount, count = (
+            _during(period, F.col(name)) for name in ("first", "last", "amount", "days")
+        )
+        days = sum_or_zero(count)
+        gap = rounded_ratio(F.datediff(F.max(last), F.min(first)), days - 1, places=2)
         measures[period] = {
-            "spend": sum_or_zero(_during(period, F.col("amount"))),
-            "days": count_dates(day),
-            "cycle": F.when(count_dates(day) >= MIN_CYCLE_DAYS, gap).otherwise(0.0),
+            "spend": sum_or_zero(amount),
+            "days": days,
+            "cycle": F.when(days >= MIN_CYCLE_DAYS, gap).otherwise(0.0),
         }
     return dated.groupBy("cust_id").agg(*_side_by_side(measures, ["spend", "days", "cycle"]))
 
 
-def period_spend(days: DataFrame, as_of: date) -> DataFrame:
+def period_spend(months: DataFrame, as_of: date) -> DataFrame:
     """The spend and purchase days of :func:`period_measures`."""
-    return period_measures(days, as_of).drop("cur_cycle", "prior_cycle")
+    return period_measures(months, as_of).drop("cur_cycle", "prior_cycle")
 
 
-def purchase_cycle(days: DataFrame, as_of: date) -> DataFrame:
+def purchase_cycle(months: DataFrame, as_of: date) -> DataFrame:
     """The cycles of :func:`period_measures`."""
-    return period_measures(days, as_of).select("cust_id", "cur_cycle", "prior_cycle")
+    return period_measures(months, as_of).select("cust_id", "cur_cycle", "prior_cycle")
 
 
 def tier_scorecard(

@@ -6,13 +6,15 @@ The snapshot grows with the customers, so it is joined like a second fact table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import as_column
 from patronage.functions.periods import MonthRange, month_number
+from patronage.sources.scratch import materialize_measuring
 
 SNAPSHOT_KEYS = ["cust_id", "ym"]
 
@@ -20,14 +22,16 @@ SNAPSHOT_KEYS = ["cust_id", "ym"]
 _MONTHS_PER_PAGE = 60
 
 
-def booked_months(facts: DataFrame) -> MonthRange | None:
-    """The span of ``ym`` in ``facts``, or None without rows. This runs a small job.
+def with_their_months(
+    facts: DataFrame, snapshots: DataFrame, also: Iterable[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Store some reduced ``facts``, and cut ``snapshots`` down to their months and ``also``.
 
-    Lines chosen by date may be booked in any month. Finding out which is far cheaper than
-    shuffling every month of the snapshot.
+    Facts chosen by date may be booked in any month. Noting which while they are stored is far cheaper
+    than shuffling every month of the snapshot, and takes no second pass over their source.
     """
-    first, last = facts.select("ym").distinct().agg(F.min("ym"), F.max("ym")).first()
-    return None if first is None else MonthRange(first, last)
+    stored, months = materialize_measuring(facts, "facts", F.to_json(F.collect_set("ym")))
+    return stored, snapshots.where(F.col("ym").isin(sorted({*json.loads(months), *also})))
 
 
 def in_months(frame: DataFrame, months: MonthRange | None) -> DataFrame:

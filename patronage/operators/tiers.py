@@ -95,7 +95,7 @@ def merge_tier_runs(runs: DataFrame) -> DataFrame:
     return merge_spans(runs, ["cust_id", "tier"], "first_month", "last_month", F.lit(1))
 
 
-def describe_tier_runs(runs: DataFrame, latest: str | None) -> DataFrame:
+def describe_tier_runs(runs: DataFrame, latest: int | None) -> DataFrame:
     """Runs with their months as text, their length, and whether they reach the ``latest`` month."""
     return runs.select(
         "cust_id",
@@ -103,7 +103,7 @@ def describe_tier_runs(runs: DataFrame, latest: str | None) -> DataFrame:
         month_from_number("last_month").alias("to_ym"),
         "tier",
         (F.col("last_month") - F.col("first_month") + 1).alias("months"),
-        (month_from_number("last_month") == latest).alias("is_current"),
+        (F.col("last_month") == latest).alias("is_current"),
     )
 
 

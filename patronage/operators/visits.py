@@ -36,15 +36,3 @@ def merge_visits(pieces: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Dat
     """Join pieces, or earlier visits, that are at most ``gap_minutes`` apart."""
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     return merge_spans(pieces, VISITOR, "first_at", "last_at", gap, ["detections", "messages"])
-
-
-def visits_near(
-    visits: DataFrame, pieces: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES
-) -> DataFrame:
-    """The visits that new ``pieces`` could change: those within the gap of the time they span."""
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    reach = pieces.groupBy(VISITOR).agg(
-        (F.min("first_at") - gap).alias("since"), (F.max("last_at") + gap).alias("until")
-    )
-    near = (F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until"))
-    return visits.join(reach, VISITOR).where(near).select(visits.columns)

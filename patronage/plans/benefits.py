@@ -1,4 +1,7 @@
-"""Benefit jobs: what each customer received from the programme, and at what cost."""
+"""Benefit jobs: what each customer received from the programme, and at what cost.
+
+``rules`` name the ledger category of each desk's codes, and the cost of an order or a service.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.periods import DateRange
 from patronage.operators import benefits
+from patronage.operators.benefits import STANDARD_RULES, BenefitRules
 from patronage.operators.scope import Scope
-from patronage.operators.snapshots import booked_months, in_months
+from patronage.operators.snapshots import in_months, with_their_months
 from patronage.operators.tiers import regraded_customers
 from patronage.plans.common import days_in
 from patronage.sources.views import publish_view
@@ -17,68 +21,97 @@ BENEFIT_YEAR = DateRange.year(2021)
 
 
 def gift_benefits(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Promotional gifts, vouchers and points, with the tier, the cost and the event."""
-    desks = _Desks(spark, source, period)
+    desks = _Desks(spark, source, period, rules)
     return benefits.with_tier(desks.gifts(), desks.snapshots())
 
 
 def lounge_benefits(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Lounge and bar service for tiered customers, costed per customer and day."""
-    desks = _Desks(spark, source, period)
+    desks = _Desks(spark, source, period, rules)
     return benefits.with_tier(desks.lounge(), desks.snapshots())
 
 
 def tier_gift_benefits(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Parking, anniversary and mileage gifts that graded customers received and kept."""
-    desks = _Desks(spark, source, period)
+    desks = _Desks(spark, source, period, rules)
     return benefits.with_tier(desks.tier_gifts(), desks.snapshots())
 
 
 def point_benefits(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Services and discounts that customers paid for with programme points."""
-    desks = _Desks(spark, source, period)
+    desks = _Desks(spark, source, period, rules)
     return benefits.with_tier(desks.points(), desks.snapshots())
 
 
 def discount_benefits(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Receipt discounts, each credited to the customer who made the purchase."""
-    desks = _Desks(spark, source, period)
-    return benefits.with_tier(desks.discounts(), desks.snapshots(for_receipts=True))
+    desks = _Desks(spark, source, period, rules)
+    return benefits.with_tier(*desks.discounts_and_snapshots())
 
 
 def service_benefits(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Rental and storage services that members used, at a flat cost."""
-    desks = _Desks(spark, source, period)
+    desks = _Desks(spark, source, period, rules)
     return benefits.with_tier(desks.services(), desks.snapshots())
 
 
 def benefit_ledger(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR, publish: bool = True
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
+    publish: bool = True,
 ) -> DataFrame:
     """Every benefit of a period from all six sources, in one table.
 
     With ``publish``, the ledger and each source become views that are named like their jobs.
     """
-    desks = _Desks(spark, source, period)
-    snapshots = desks.snapshots(for_receipts=True)
+    desks = _Desks(spark, source, period, rules)
+    discounts, snapshots = desks.discounts_and_snapshots()
     parts = {
         "gift_benefits": desks.gifts(),
         "lounge_benefits": desks.lounge(),
         "tier_gift_benefits": desks.tier_gifts(),
         "point_benefits": desks.points(),
-        "discount_benefits": desks.discounts(),
+        "discount_benefits": discounts,
         "service_benefits": desks.services(),
     }
     ledger = benefits.benefit_ledger(*parts.values(), snapshots)
@@ -90,36 +123,53 @@ def benefit_ledger(
 
 
 def benefit_cost_rollup(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """What the programme costs by tier and category, with subtotals and the total."""
-    return benefits.cost_rollup(benefit_ledger(spark, source, period=period, publish=False))
+    return benefits.cost_rollup(benefit_ledger(spark, source, period=period, rules=rules, publish=False))
 
 
 def benefit_cost_to_spend(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Each customer's benefit cost against what they spent in the same period."""
-    ledger = benefit_ledger(spark, source, period=period, publish=False)
+    ledger = benefit_ledger(spark, source, period=period, rules=rules, publish=False)
     return benefits.cost_to_spend(ledger, days_in(Warehouse(spark, source), Scope(dates=period)))
 
 
 def top_benefit_recipients(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR, places: int = 100
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
+    places: int = 100,
 ) -> DataFrame:
     """The customers of each tier whose benefits cost the most."""
-    ledger = benefit_ledger(spark, source, period=period, publish=False)
+    ledger = benefit_ledger(spark, source, period=period, rules=rules, publish=False)
     return benefits.top_recipients(ledger, places)
 
 
 def benefit_tier_retention(
-    spark: SparkSession, source: Source, *, period: DateRange = BENEFIT_YEAR
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """Whether members who used a kind of benefit kept a tier at the next regrading more often.
 
     Members choose their benefits, so a gap is a lead for an experiment, not proof of an effect.
     """
-    ledger = benefit_ledger(spark, source, period=period, publish=False)
+    ledger = benefit_ledger(spark, source, period=period, rules=rules, publish=False)
     snapshots = Warehouse(spark, source).table("customer_month")
     return benefits.tier_retention(ledger, regraded_customers(snapshots, [period.end.year + 1]))
 
@@ -127,38 +177,42 @@ def benefit_tier_retention(
 class _Desks:
     """Feeds each benefit operator with its kinds of the stacked log and catalogue."""
 
-    def __init__(self, spark: SparkSession, source: Source, period: DateRange) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, period: DateRange, rules: BenefitRules
+    ) -> None:
         self._table = Warehouse(spark, source).table
-        self._period = period
+        self._period, self._rules = period, rules
 
-    def snapshots(self, for_receipts: bool = False) -> DataFrame:
-        """The period's months of the snapshot, and those in which its receipts were booked."""
-        months = self._period.months
-        if for_receipts:
-            sold = self._table("purchase_line").where(self._period.contains("sale_date"))
-            months = months.spanning(booked_months(sold) or months)
-        return in_months(self._table("customer_month"), months)
+    def snapshots(self) -> DataFrame:
+        """The period's months of the snapshot."""
+        return in_months(self._table("customer_month"), self._period.months)
 
     def gifts(self) -> DataFrame:
         lookups = map(self._catalog, ("gift", "gift_class", "gift_event"))
-        return benefits.gift_benefits(self._log("gift"), *lookups, self._period)
+        return benefits.gift_benefits(self._log("gift"), *lookups, self._period, self._rules.gifts)
 
     def lounge(self) -> DataFrame:
-        visits, orders = self._log("lounge_visit"), self._log("lounge_order")
-        return benefits.lounge_benefits(visits, orders, self._catalog("lounge_menu"), self._period)
+        logs = self._log("lounge_visit"), self._log("lounge_order"), self._catalog("lounge_menu")
+        return benefits.lounge_benefits(*logs, self._period, self._rules.unit_cost)
 
     def tier_gifts(self) -> DataFrame:
-        return benefits.tier_gift_benefits(*self._log_and_catalog("tier_gift"), self._period)
+        grants, gifts = self._log_and_catalog("tier_gift")
+        return benefits.tier_gift_benefits(grants, gifts, self._period, self._rules.tier_gifts)
 
     def points(self) -> DataFrame:
-        return benefits.point_benefits(*self._log_and_catalog("point"), self._period)
+        uses, rewards = self._log_and_catalog("point")
+        return benefits.point_benefits(uses, rewards, self._period, self._rules.points)
 
-    def discounts(self) -> DataFrame:
-        discounts, lines = self._table("discount_line"), self._table("purchase_line")
-        return benefits.discount_benefits(discounts, lines, self._period)
+    def discounts_and_snapshots(self) -> tuple[DataFrame, DataFrame]:
+        """The stored discounts, and the snapshot of the period and of all months they came in."""
+        granted, lines = self._table("discount_line"), self._table("purchase_line")
+        discounts = benefits.discount_benefits(granted, lines, self._period)
+        return with_their_months(discounts, self._table("customer_month"), self._period.months)
 
     def services(self) -> DataFrame:
-        return benefits.service_benefits(*self._log_and_catalog("service"), self._period)
+        uses, services = self._log_and_catalog("service")
+        cost, categories = self._rules.unit_cost, self._rules.services
+        return benefits.service_benefits(uses, services, self._period, cost, categories)
 
     def _log(self, kind: str) -> DataFrame:
         return self._table("benefit_log", kind)

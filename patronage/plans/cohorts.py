@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.functions.periods import DateRange, MonthRange, month_end, month_start, shift_month
 from patronage.operators import cohorts
@@ -22,7 +22,9 @@ from patronage.plans.common import (
     RETENTION_MONTHS,
     SINGLE_STORE,
     TIERED_FASHION,
+    cell_days,
     days_in,
+    entry_mark,
 )
 from patronage.sources.warehouse import Source, Warehouse
 
@@ -30,22 +32,23 @@ from patronage.sources.warehouse import Source, Warehouse
 def first_purchase(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, scope: Scope = SINGLE_STORE
 ) -> DataFrame:
-    """Each customer's earliest purchase date within a scope."""
-    return cohorts.first_purchase(days_in(Warehouse(spark, source), scope.on(as_of)))
+    """Each customer's earliest purchase date within a scope, or within its entry if it has one."""
+    return cohorts.first_purchase(*cell_days(Warehouse(spark, source), scope.on(as_of)))
 
 
 def cohort_activity(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, scope: Scope = SINGLE_STORE
 ) -> DataFrame:
     """Each customer's purchase days with first date, cohort and period, for drilling down."""
-    return cohorts.cohort_activity(days_in(Warehouse(spark, source), scope.on(as_of)))
+    by, entry = entry_mark(scope)
+    return cohorts.cohort_activity(days_in(Warehouse(spark, source), scope.on(as_of), by), entry)
 
 
 def cohort_counts(
     spark: SparkSession, source: Source, *, as_of: date = REPORT_DATE, scope: Scope = SINGLE_STORE
 ) -> DataFrame:
     """Active customers per cohort and 30-day period in any scope, with no cohort left out."""
-    return cohorts.cohort_counts(days_in(Warehouse(spark, source), scope.on(as_of)))
+    return cohorts.cohort_counts(*cell_days(Warehouse(spark, source), scope.on(as_of)))
 
 
 def cohort_sizes(
@@ -130,9 +133,8 @@ def cross_category_counts(
     scope: Scope = CROSS_CATEGORY,
 ) -> DataFrame:
     """Customers active in any category before and after their first purchase in ``entry``."""
-    enters = entry.matches().alias("enters")
-    days = days_in(Warehouse(spark, source), scope.on(as_of), by=[enters])
-    return cohorts.cross_category_retention(days, F.col("enters"))
+    scope = replace(scope, entry=entry).on(as_of)
+    return cohorts.cross_category_retention(*cell_days(Warehouse(spark, source), scope))
 
 
 def retention_cross_category(

@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from patronage.functions.periods import MonthRange
 from patronage.operators.scope import (
@@ -15,9 +16,10 @@ from patronage.operators.scope import (
     IN_STORE,
     Category,
     Scope,
+    outer_days,
     purchase_days,
+    purchase_months,
 )
-from patronage.operators.snapshots import booked_months
 from patronage.sources.warehouse import Warehouse
 
 REPORT_DATE = date(2022, 8, 15)
@@ -42,7 +44,7 @@ TIERED_FASHION = Scope(
     category=Category(fields=("16",), sections=(("13", "B"), ("14", "A"))),
 )
 LUXURY = Scope(window=(-17, 0), business_type=FULL_LINE, category=LUXURY_GOODS)
-CROSS_CATEGORY = replace(LUXURY, category=ANY_LISTED_ITEM)
+CROSS_CATEGORY = replace(LUXURY, category=ANY_LISTED_ITEM, entry=LUXURY_GOODS)
 
 # The sales by which tiers are judged.
 TIER_SALES = Scope(channel=IN_STORE, business_type=FULL_LINE)
@@ -65,10 +67,36 @@ def days_in(
     where: Column | None = None,
 ) -> DataFrame:
     """The warehouse's purchase days in ``scope``; ``where`` is a further test on the lines."""
+    return purchase_days(*_tables(warehouse, scope, where), scope, by)
+
+
+def months_in(warehouse: Warehouse, scope: Scope) -> DataFrame:
+    """The warehouse's purchase months in ``scope``."""
+    return purchase_months(*_tables(warehouse, scope), scope)
+
+
+def entry_mark(scope: Scope) -> tuple[list[Column], Column | None]:
+    """What to sum purchases by so that a scope's entry stays visible, and the test for it then."""
+    if scope.entry is None:
+        return [], None
+    return [scope.enters().alias("enters")], F.col("enters")
+
+
+def cell_days(
+    warehouse: Warehouse, scope: Scope, where: Column | None = None
+) -> tuple[DataFrame, Column | None]:
+    """Enough purchase days to place customers in cohort cells, and the test for the entry.
+
+    A month overlaps two 30-day periods at most, so its first and last purchase stand for all.
+    """
+    by, entry = entry_mark(scope)
+    months = purchase_months(*_tables(warehouse, scope, where), scope, by)
+    return months.withColumn("sale_date", F.explode(F.array(*outer_days()))), entry
+
+
+def _tables(
+    warehouse: Warehouse, scope: Scope, where: Column | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     lines = warehouse.table("purchase_line")
-    if where is not None:
-        lines = lines.where(where)
-    if scope.dates is not None and scope.months is None:
-        scope = replace(scope, months=booked_months(lines.where(scope.admits())))
     items = None if scope.category is None else warehouse.table("store_item")
-    return purchase_days(lines, warehouse.table("customer_month"), items, scope, by)
+    return lines if where is None else lines.where(where), warehouse.table("customer_month"), items

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from patronage.functions.periods import date_literal, month_end, shift_month
 from patronage.operators import cohorts, profiles
 from patronage.operators.scope import Scope
-from patronage.plans.common import LUXURY, REPORT_DATE, TIERED_FASHION, days_in
+from patronage.plans.common import (
+    LUXURY,
+    REPORT_DATE,
+    TIERED_FASHION,
+    cell_days,
+    days_in,
+    entry_mark,
+)
 from patronage.sources.csv_files import export_csv
 from patronage.sources.scratch import scratch_folder
 from patronage.sources.views import publish_customer_list, publish_view
@@ -32,10 +39,10 @@ def cohort_members(
 ) -> DataFrame:
     """A cohort's customers, or those active in one period, published as ``view`` and counted."""
     # Nothing bought after the period has ended for the cohort's last entrant can matter.
-    reach = 0 if period is None else (period + 1) * cohorts.PERIOD_DAYS
+    reach = 0 if period is None else max(period + 1, 0) * cohorts.PERIOD_DAYS
     in_time = F.col("sale_date") <= date_literal(month_end(cohort) + timedelta(days=reach))
-    days = days_in(Warehouse(spark, source), scope.on(as_of), where=in_time)
-    return publish_customer_list(cohorts.cohort_members(days, cohort, period), view)
+    days, entry = cell_days(Warehouse(spark, source), scope.on(as_of), where=in_time)
+    return publish_customer_list(cohorts.cohort_members(days, cohort, period, entry), view)
 
 
 def repeat_buyer_profile(
@@ -160,8 +167,10 @@ def luxury_cohort_export(
     single_file: bool = False,
 ) -> DataFrame:
     """Export a luxury cohort's daily purchases and demographics as CSV, and read them back."""
-    days = days_in(Warehouse(spark, source), scope.on(as_of), profiles.till_labels())
-    extract = profiles.daily_profile(cohorts.with_cohort(days).where(F.col("cohort") == cohort))
+    by, entry = entry_mark(scope)
+    days = days_in(Warehouse(spark, source), scope.on(as_of), [*profiles.till_labels(), *by])
+    members_days = cohorts.with_cohort(days, entry).where(F.col("cohort") == cohort)
+    extract = profiles.daily_profile(members_days)
     return export_csv(extract, folder or scratch_folder(spark, "cohort-export"), single_file)
 
 

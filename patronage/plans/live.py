@@ -1,8 +1,9 @@
 """Streaming jobs: bring a live table up to date with the files that have landed, and return it.
 
 Run again on the same ``folder`` with the same arguments, a job reads only new files.
-``files_per_batch`` sets the size of its micro-batches, and may change from run to run. To keep a
-table current without stopping, use :mod:`patronage.streaming`.
+``files_per_batch`` sets the size of its micro-batches, and may change from run to run. Tables with a
+row per customer are stored in ``buckets`` partitions, and a batch rewrites only those it touches. To
+keep a table current without stopping, use :mod:`patronage.streaming`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from patronage.operators.allowances import ANNUAL_COUPON
 from patronage.operators.scope import IN_STORE, Scope
 from patronage.operators.visits import VISIT_GAP_MINUTES
 from patronage.plans.common import FLAGSHIP_STORE, REPORT_DATE, SINGLE_STORE, TIER_SALES
+from patronage.sources.partitioned import BUCKETS
 from patronage.sources.scratch import state_folder
 from patronage.sources.warehouse import Source, Warehouse
 from patronage.streaming import allowances, campaigns, purchases
@@ -52,13 +54,14 @@ def stream_visit_sessions(
     source: Source,
     *,
     gap_minutes: int = VISIT_GAP_MINUTES,
+    buckets: int = BUCKETS,
     folder: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Merge detections into store visits, to see how many messages one visit draws."""
     targets = Warehouse(spark, source).stream("campaign_target", files_per_batch)
-    folder = state_folder(spark, folder, "visits", gap_minutes=gap_minutes)
-    return campaigns.live_visits(targets, folder, gap_minutes=gap_minutes).settle()
+    folder = state_folder(spark, folder, "visits", gap_minutes=gap_minutes, buckets=buckets)
+    return campaigns.live_visits(targets, folder, gap_minutes=gap_minutes, buckets=buckets).settle()
 
 
 def stream_allowance_balance(
@@ -66,14 +69,16 @@ def stream_allowance_balance(
     source: Source,
     *,
     coupon: str = ANNUAL_COUPON,
+    buckets: int = BUCKETS,
     folder: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each customer's remaining allowance current as uses and cancellations arrive."""
     warehouse = Warehouse(spark, source)
     log = warehouse.stream("allowance_log", files_per_batch)
-    folder = state_folder(spark, folder, "balances", coupon=coupon)
-    return allowances.live_balances(log, warehouse.table("allowance"), coupon, folder).settle()
+    folder = state_folder(spark, folder, "balances", coupon=coupon, buckets=buckets)
+    limits = warehouse.table("allowance")
+    return allowances.live_balances(log, limits, coupon, folder, buckets=buckets).settle()
 
 
 def stream_tier_daily_spend(
@@ -95,14 +100,15 @@ def stream_rfm_scores(
     *,
     as_of: date = REPORT_DATE,
     store: str = FLAGSHIP_STORE,
+    buckets: int = BUCKETS,
     folder: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the RFM figures and code of one store's customers current as purchases arrive."""
     inputs = _purchase_inputs(Warehouse(spark, source), files_per_batch)
     scope = Scope(stores=[store], channel=IN_STORE)
-    folder = state_folder(spark, folder, "rfm", as_of=as_of, store=store)
-    return purchases.live_rfm(*inputs, scope, as_of, folder).settle()
+    folder = state_folder(spark, folder, "rfm", as_of=as_of, store=store, buckets=buckets)
+    return purchases.live_rfm(*inputs, scope, as_of, folder, buckets=buckets).settle()
 
 
 def stream_cohort_counts(
@@ -111,14 +117,15 @@ def stream_cohort_counts(
     *,
     as_of: date = REPORT_DATE,
     scope: Scope = SINGLE_STORE,
+    buckets: int = BUCKETS,
     folder: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep cohort counts current, correcting them when a late purchase moves a first date."""
     inputs = _purchase_inputs(Warehouse(spark, source), files_per_batch)
     scope = scope.on(as_of)
-    folder = state_folder(spark, folder, "cohorts", scope=scope)
-    return purchases.live_cohort_counts(*inputs, scope, folder).settle()
+    folder = state_folder(spark, folder, "cohorts", scope=scope, buckets=buckets)
+    return purchases.live_cohort_counts(*inputs, scope, folder, buckets=buckets).settle()
 
 
 def _purchase_inputs(warehouse: Warehouse, files_per_batch: int | None) -> tuple[DataFrame, ...]:

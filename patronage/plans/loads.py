@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from patronage.functions.periods import DateRange, MonthRange, date_literal, month_number
+from patronage.functions.periods import DateRange, MonthRange
 from patronage.operators import customers, tiers
 from patronage.operators.audits import LOADED, with_load_status
+from patronage.operators.benefits import STANDARD_RULES, BenefitRules
 from patronage.operators.scope import IN_STORE
 from patronage.operators.snapshots import in_months
 from patronage.plans.benefits import BENEFIT_YEAR, benefit_ledger
-from patronage.sources.batch_tables import KeyedTable
 from patronage.sources.csv_files import export_csv
-from patronage.sources.monthly_table import MonthlyTable, replace_months_in
-from patronage.sources.scratch import scratch_folder, state_folder
+from patronage.sources.partitioned import BUCKETS, PartitionedTable, register_table
+from patronage.sources.scratch import materialize, reused, scratch_folder, state_folder
 from patronage.sources.warehouse import Source, Warehouse
+from patronage.streaming import purchases
+from patronage.streaming.live_table import LiveTable, start_merging
 
-_STORE_HISTORY = """
-    cust_id string, store_cd string, first_date date, last_date date, cohort string, lines bigint,
-    spend bigint
+_LEDGER = """
+    cust_id string, tier string, benefit_date date, ym string, category string, cost bigint,
+    note string
 """
+# A run of a backfill is named by its last month. The final run has none, and its name sorts last.
+_RUN, _FINAL = "through-", "the-end"
 
 
 def purchase_month_load(
@@ -38,8 +40,9 @@ def purchase_month_load(
 ) -> DataFrame:
     """Check raw purchase lines, load them into a monthly catalog table, and count what is stored.
 
-    Rejected lines go to a quarantine, with their ``status``. Loading a month again replaces that
-    month in both places. In a scratch folder, the table's name gets a unique suffix.
+    Rejected lines go to a quarantine, with their ``status``. The load replaces, in both places, all
+    ``months`` that are named, or else all that have lines. In a scratch folder, the table's name gets
+    a unique suffix.
     """
     warehouse = Warehouse(spark, source)
     lines = in_months(warehouse.table("purchase_line", verify=True), months)
@@ -47,13 +50,20 @@ def purchase_month_load(
     if folder is None:
         folder, table = scratch_folder(spark, "purchase-load"), f"{table}_{uuid.uuid4().hex}"
 
-    loaded = MonthlyTable(spark, f"{folder}/loaded", lines.schema)
-    quarantine = MonthlyTable(spark, f"{folder}/quarantine", checked.schema)
     route = F.when(F.col("status") == LOADED, "loaded").otherwise("quarantine")
-    replace_months_in({"loaded": loaded, "quarantine": quarantine}, checked, route)
-    loaded.register(table)
+    store = PartitionedTable(spark, folder, checked.schema, {"route": route, "ym": F.col("ym")})
+    # Deliveries come roughly in order of time, so a task writes few months even without a shuffle.
+    staged = store.stage(checked, gather=False)
+    delivered = {ym for _, ym in store.staged_partitions(staged)}
 
-    stored = spark.table(table).withColumn("status", F.lit(LOADED)).unionByName(quarantine.read())
+    def is_replaced(ym: str) -> bool:
+        return ym in delivered if months is None else months.first <= ym <= months.last
+
+    store.commit(staged, clearing=[p for p in store.partitions() if is_replaced(p[1])])
+    register_table(spark, table, f"{folder}/route=loaded", lines.schema, "ym")
+
+    quarantine = store.read(store.partitions(["quarantine"]))
+    stored = spark.table(table).withColumn("status", F.lit(LOADED)).unionByName(quarantine)
     # A line always has a month, but Spark reads an empty one back from its folder as null.
     return (
         stored.fillna("", "ym")
@@ -71,34 +81,21 @@ def discount_csv_exchange(
 
 
 def first_purchase_upsert(
-    spark: SparkSession, source: Source, *, folder: str | None = None
+    spark: SparkSession, source: Source, *, buckets: int = BUCKETS, folder: str | None = None
 ) -> DataFrame:
     """Keep each customer's first and last in-store purchase per store current, load by load.
 
-    Only lines loaded after the last merged day are read, one calendar year of them at a time.
-    Run it once a day's load is complete.
+    A checkpoint remembers the files that have been merged, and only the others are read, whatever
+    dates they hold. Lines given as a plain DataFrame have no files, and replace the table whole.
     """
     warehouse = Warehouse(spark, source)
-    lines, snapshots = warehouse.table("purchase_line"), warehouse.table("customer_month")
-    history = KeyedTable(
-        spark,
-        state_folder(spark, folder, "store-history"),
-        StructType.fromDDL(_STORE_HISTORY),
-        customers.CUSTOMER_STORE,
-    )
-    if merged := history.changes.last_batch():
-        lines = lines.where(F.col("load_date") > date_literal(date.fromisoformat(merged)))
-    loads = lines.select("load_date", "ym").distinct()
-    years = loads.groupBy(F.year("load_date")).agg(
-        F.min("load_date"), F.max("load_date"), F.min("ym"), F.max("ym")
-    )
-    for _, first_day, last_day, first_month, last_month in sorted(years.collect()):
-        batch = lines.where(DateRange(first_day, last_day).contains("load_date"))
-        arrived = customers.store_history(
-            batch.where(F.col("channel_cd") == IN_STORE),
-            in_months(snapshots, MonthRange(first_month, last_month)),
-        )
-        history.accumulate(arrived, last_day.isoformat(), customers.merge_store_history)
+    lines = warehouse.stream("purchase_line").where(F.col("channel_cd") == IN_STORE)
+    snapshots = warehouse.table("customer_month")
+    folder = state_folder(spark, folder, "store-history", buckets=buckets, files=lines.isStreaming)
+    if lines.isStreaming:
+        return purchases.live_store_history(lines, snapshots, folder, buckets=buckets).settle()
+    history = purchases.store_history_table(lines, folder, buckets)
+    history.replace(customers.store_history(lines, snapshots), clearing=history.partitions())
     return history.read()
 
 
@@ -107,25 +104,28 @@ def tier_history_merge(
 ) -> DataFrame:
     """Fold monthly snapshots into each customer's runs of months in one tier, as they come.
 
-    Only months after the last merged one are read, one calendar year of them at a time.
-    Run it once a month's snapshot is complete.
+    A checkpoint remembers the files that have been merged. The others are merged one calendar year
+    at a time, and may add to any month. Runs are stored by their last month, so those that ended too
+    early to be extended are not read. A plain DataFrame has no files, and replaces the table whole.
     """
-    snapshots = Warehouse(spark, source).table("customer_month")
-    history = KeyedTable(
-        spark,
-        state_folder(spark, folder, "tier-history"),
-        tiers.monthly_tiers(snapshots).schema,
-        ["cust_id", "first_month"],
-    )
-    if merged := history.changes.last_batch():
-        snapshots = snapshots.where(F.col("ym") > merged)
-    months = snapshots.select("ym").distinct().where(month_number("ym").isNotNull())
-    years = months.groupBy(F.substring("ym", 1, 4)).agg(F.min("ym"), F.max("ym"))
-    for _, first, last in sorted(years.collect()):
-        arrived = tiers.monthly_tiers(in_months(snapshots, MonthRange(first, last)))
-        still_open = history.read().where(F.col("last_month") == month_number(F.lit(first)) - 1)
-        history.upsert(tiers.merge_tier_runs(arrived.unionByName(still_open)), last)
-    return tiers.describe_tier_runs(history.read(), latest=history.changes.last_batch())
+    months = tiers.monthly_tiers(Warehouse(spark, source).stream("customer_month"))
+    folder = state_folder(spark, folder, "tier-history", files=months.isStreaming)
+    month, by = F.col("first_month"), {"last_month": F.col("last_month")}
+    history = PartitionedTable(spark, f"{folder}/table", months.schema, by)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with reused(batch):
+            for year, first in sorted(batch.groupBy(F.floor(month / 12)).agg(F.min(month)).collect()):
+                near = [p for p in history.partitions() if int(p[0]) >= first - 1]
+                runs = batch.where(F.floor(month / 12) == year).unionByName(history.read(near))
+                history.replace(tiers.merge_tier_runs(runs), f"{batch_id}-{year}", clearing=near)
+
+    if months.isStreaming:
+        LiveTable(start_merging(months, merge, folder, None), history.read).settle()
+    else:
+        history.replace(tiers.merge_tier_runs(months), clearing=history.partitions())
+    latest = max((int(last) for (last,) in history.partitions()), default=None)
+    return tiers.describe_tier_runs(history.read(), latest)
 
 
 def benefit_ledger_backfill(
@@ -133,6 +133,7 @@ def benefit_ledger_backfill(
     source: Source,
     *,
     period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = STANDARD_RULES,
     folder: str | None = None,
     months_per_run: int = 6,
     stop_after: str | None = None,
@@ -140,19 +141,25 @@ def benefit_ledger_backfill(
 ) -> DataFrame:
     """Store the benefit ledger by month, and sum up the stored table by month and category.
 
-    The work is done in runs of a few months, each stored before the next begins. Started again on
-    the same folder, the job keeps finished months unless ``rewrite`` names them.
-    ``stop_after`` ends it early, after that month.
+    The ledger is computed once, and stored in runs of a few months. Started again on the same
+    folder, the job keeps finished months unless ``rewrite`` names them, and computes nothing if all
+    are finished. ``stop_after`` ends it early, after that month.
     """
-    folder = state_folder(spark, folder, "benefit-ledger", period=period)
-    ledger = benefit_ledger(spark, source, period=period, publish=False)
-    table = MonthlyTable(spark, folder, ledger.schema)
+    folder = state_folder(spark, folder, "benefit-ledger", period=period, rules=rules)
     ym = F.col("ym")
-    if rewrite:
-        table.replace_months(ledger.where(ym.isin(*rewrite)), also_clear=rewrite)
-    for end in _run_ends(period.months, months_per_run, stop_after):
-        missing = ledger.where(~ym.isin(table.finished_months()))
-        table.replace_months(missing if end is None else missing.where(ym <= end))
+    table = PartitionedTable(spark, folder, _LEDGER, {"ym": ym})
+    finished = [name.removeprefix(_RUN) for name in table.batches() if name.startswith(_RUN)]
+    done = max(finished, default=None)
+    ends = [end for end in _run_ends(period.months, months_per_run, stop_after) if end > (done or "")]
+    if ends or rewrite:
+        ledger = benefit_ledger(spark, source, period=period, rules=rules, publish=False)
+        ledger = materialize(ledger, "ledger")
+        if rewrite:
+            table.replace(ledger.where(ym.isin(*rewrite)), clearing=[(m,) for m in rewrite])
+        for end in ends:
+            run = ledger if done is None else ledger.where(ym > done)
+            table.replace(run if end == _FINAL else run.where(ym <= end), _RUN + end)
+            done = end
 
     return (
         table.read()
@@ -165,10 +172,10 @@ def benefit_ledger_backfill(
     )
 
 
-def _run_ends(months: MonthRange, per_run: int, stop_after: str | None) -> list[str | None]:
+def _run_ends(months: MonthRange, per_run: int, stop_after: str | None) -> list[str]:
     """The last month of each run of a backfill.
 
     Without a stop, the last run has no end, since a discount can be booked after the period.
     """
-    ends = list(months)[per_run - 1 : -1 : per_run]
-    return [*(end for end in ends if stop_after is None or end < stop_after), stop_after]
+    last = stop_after or _FINAL
+    return [*(end for end in list(months)[per_run - 1 : -1 : per_run] if end < last), last]

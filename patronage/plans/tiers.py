@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.periods import MonthRange, month_end
 from patronage.operators import scorecard, tiers
 from patronage.operators.scorecard import PERIOD_MONTHS
-from patronage.plans.common import REPORT_DATE, TIER_SALES, days_in
+from patronage.plans.common import REPORT_DATE, TIER_SALES, days_in, months_in
 from patronage.sources.warehouse import Source, Warehouse
 
 ROLLING_MONTHS = MonthRange("202106", "202304")
@@ -29,8 +29,8 @@ def customer_period_measures(
 ) -> DataFrame:
     """Each customer's spend, purchase days and cycle in the current and the prior 13 months."""
     periods = scorecard.report_periods(as_of)
-    days = _tier_sales(Warehouse(spark, source), periods["prior"].spanning(periods["cur"]))
-    return scorecard.period_measures(days, as_of)
+    scope = replace(TIER_SALES, months=periods["prior"].spanning(periods["cur"]))
+    return scorecard.period_measures(months_in(Warehouse(spark, source), scope), as_of)
 
 
 def tier_scorecard(

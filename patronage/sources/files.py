@@ -7,6 +7,7 @@ folder's owner.
 
 from __future__ import annotations
 
+import copy
 import os
 import uuid
 from collections.abc import Iterable
@@ -22,13 +23,14 @@ class Folder:
     """A path on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
-        self._spark = spark
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self.path = os.fspath(path).rstrip("/") or "/"
         self._files = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        return child
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
@@ -76,10 +78,15 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def move(self, name: str, target: Folder, new_name: str | None = None) -> None:
-        """Move an entry into the existing folder ``target``, without replacing anything there."""
-        new_name = new_name or name
-        if target.has(new_name) or not self._files.rename(self._at(name), target._at(new_name)):
-            raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
+        """Move an entry into the folder ``target``, without replacing anything there."""
+        (self / name).rename(target / (new_name or name))
+
+    def rename(self, target: Folder) -> None:
+        """Move this folder or file to the path ``target``, which must be free."""
+        place = target._at()
+        self._files.mkdirs(place.getParent())
+        if self._files.exists(place) or not self._files.rename(self._at(), place):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def set_aside(self, names: Iterable[str]) -> None:
         """Move entries out of readers' sight, keeping them under ``_replaced``."""

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, is_dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from patronage.sources.files import Folder
 
@@ -62,6 +62,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measuring(frame: DataFrame, label: str, figure: Column) -> tuple[DataFrame, object]:
+    """:func:`materialize`, and the value of an aggregate that is taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, figure.alias("figure")), label)
+    return stored, observation.get["figure"]
+
+
 @contextmanager
 def reused(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame that one step reads several times. Lost parts are simply recomputed."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -21,10 +22,12 @@ def publish_view(frame: DataFrame, name: str, cache: bool = False) -> DataFrame:
 
 
 def publish_customer_list(customers: DataFrame, name: str) -> DataFrame:
-    """Fix a list of customers, publish it as a view, and log how long it is.
+    """Fix a list of customers and publish it as a view, with its length as ``NAME_count``.
 
-    The list is stored first, so that counting it and drilling into it never rescan the purchases.
+    The list is stored first, so that drilling into it never rescans the purchases. It is counted on
+    the way, and the count is logged too.
     """
-    stored = materialize(customers, name)
-    log.info("%s: %d customers", name, stored.count())
+    stored, length = materialize_measuring(customers, name, F.count("*"))
+    log.info("%s: %d customers", name, length)
+    publish_view(stored.sparkSession.range(length, length + 1).toDF("customers"), f"{name}_count")
     return publish_view(stored, name)

@@ -6,32 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators import allowances
-from patronage.operators.allowances import CUSTOMER_YEAR, ORDINARY_SALE
-from patronage.sources.batch_tables import KeyedTable
+from patronage.operators.allowances import ORDINARY_SALE
+from patronage.sources.partitioned import BUCKETS, PartitionedTable, bucket_of
 from patronage.streaming.live_table import LiveTable, start_merging_distinct
 
 
 def live_balances(
-    log: DataFrame, limits: DataFrame, coupon: str, folder: str, every: str | None = None
+    log: DataFrame,
+    limits: DataFrame,
+    coupon: str,
+    folder: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Each customer's use and remainder per year, from ordinary sales in the streamed ``log``.
 
-    A row that is delivered twice counts once. A balance takes its limit from ``limits`` whenever
-    it changes.
+    A row that is delivered twice counts once. When the stream starts, stored balances whose limit
+    has changed since, as by a top-up, are brought up to date too.
     """
     granted = allowances.yearly_limits(limits, coupon)
 
-    def balances_of(rows: DataFrame) -> DataFrame:
+    def use_in(rows: DataFrame) -> DataFrame:
         used = allowances.yearly_use(allowances.allowance_ledger(rows, coupon))
-        return allowances.balances(used, granted)
+        return used.withColumns(dict.fromkeys(["total_amt", "remaining_amt"], F.lit(0).cast("long")))
 
     def combine(pieces: DataFrame) -> DataFrame:
         return allowances.balances(allowances.merge_yearly_use(pieces), granted)
 
-    table = KeyedTable(log.sparkSession, f"{folder}/table", balances_of(log).schema, CUSTOMER_YEAR)
+    by = {"limit_year": F.col("limit_year"), "bucket": bucket_of("cust_id", buckets)}
+    table = PartitionedTable(log.sparkSession, f"{folder}/table", use_in(log).schema, by)
+    if table.partitions():
+        checked = allowances.balances(table.read().withColumnRenamed("total_amt", "stored"), granted)
+        if stale := table.partitions_of(checked.where(~F.equal_null("stored", "total_amt"))):
+            table.replace(combine(table.read(stale)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.accumulate(balances_of(batch), batch_id, combine)
+        table.accumulate(use_in(batch), batch_id, combine)
 
     ordinary = log.where((F.col("coupon_no") == coupon) & (F.col("reason_cd") == ORDINARY_SALE))
     return LiveTable(start_merging_distinct(ordinary, merge, folder, every), table.read)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.periods import date_literal
 from patronage.operators.campaigns import (
     REACH_KEYS,
     can_match,
@@ -15,16 +14,15 @@ from patronage.operators.campaigns import (
     matching_pairs,
     purchases,
 )
-from patronage.operators.visits import (
-    VISIT_GAP_MINUTES,
-    VISITOR,
-    merge_visits,
-    visit_pieces,
-    visits_near,
-)
-from patronage.sources.batch_tables import AppendTable, KeyedTable
+from patronage.operators.visits import VISIT_GAP_MINUTES, VISITOR, merge_visits, visit_pieces
+from patronage.sources.partitioned import BUCKETS, PartitionedTable, bucket_of
 from patronage.sources.scratch import reused
-from patronage.streaming.live_table import LiveTable, start_merging, start_merging_distinct
+from patronage.streaming.live_table import (
+    LiveTable,
+    adding_up,
+    start_merging,
+    start_merging_distinct,
+)
 
 
 def live_attribution(
@@ -33,7 +31,7 @@ def live_attribution(
     """Append each detection and matching purchase as soon as both have arrived, in either order.
 
     A join of the two streams would hold every row in its state for ever and could not split a hot
-    key. Earlier rows are kept in a table instead, and a batch reads back only its own days.
+    key. Earlier rows are stored by day instead, and a batch opens only its own days.
     """
     matchable = detections(in_experiment(targets).where(can_match())).dropna(subset="detected_at")
     events = matchable.unionByName(purchases(responses), allowMissingColumns=True)
@@ -41,51 +39,66 @@ def live_attribution(
     def pair(detected: DataFrame, sold: DataFrame) -> DataFrame:
         return matching_pairs(detected, sold).drop("sent_yn")
 
-    seen = AppendTable(events.sparkSession, f"{folder}/events", events.schema)
-    pairs = AppendTable(events.sparkSession, f"{folder}/table", pair(events, events).schema)
+    def from_batch(rows: DataFrame, batch_id: int = 0) -> DataFrame:
+        return rows.withColumn("batch", F.lit(batch_id).cast("long"))
+
+    spark, by_batch = events.sparkSession, {"batch": F.col("batch")}
+    by_day = {"day": F.unix_date("detect_date"), **by_batch}
+    seen = PartitionedTable(spark, f"{folder}/events", from_batch(events).schema, by_day)
+    schema = from_batch(pair(events, events)).schema
+    pairs = PartitionedTable(spark, f"{folder}/table", schema, by_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with reused(batch):
-            # No more rows than the calendar has days, and as constants they reach the scan.
-            days = batch.select("detect_date").distinct().collect()
-            on_those_days = F.col("detect_date").isin([date_literal(day) for (day,) in days])
-            earlier = seen.read().where(on_those_days)
+        with reused(from_batch(batch, batch_id)) as new:
+            earlier = seen.read(seen.partitions({day for day, _ in seen.partitions_of(new)}))
             # The pairs go first: after a stop in between, the batch is not yet among the earlier.
-            new_pairs = pair(batch, earlier.unionByName(batch)).unionByName(pair(earlier, batch))
-            pairs.append(new_pairs, batch_id)
-            seen.append(batch, batch_id)
+            new_pairs = pair(new, earlier.unionByName(new)).unionByName(pair(earlier, new))
+            pairs.replace(from_batch(new_pairs, batch_id), batch_id)
+            seen.replace(new, batch_id)
 
-    return LiveTable(start_merging(events, merge, folder, every), pairs.read)
+    return LiveTable(start_merging(events, merge, folder, every), lambda: pairs.read().drop("batch"))
 
 
 def live_reach(targets: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Hourly detections and sent messages per store and campaign, ignoring redelivered rows."""
-    schema = hourly_reach(targets).schema
-    table = KeyedTable(targets.sparkSession, f"{folder}/table", schema, REACH_KEYS)
+    schema, by = hourly_reach(targets).schema, {"month": _month(F.col("hour_start"))}
+    table = PartitionedTable(targets.sparkSession, f"{folder}/table", schema, by)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.accumulate(hourly_reach(batch), batch_id)
+        table.accumulate(hourly_reach(batch), batch_id, adding_up(REACH_KEYS))
 
     query = start_merging_distinct(in_experiment(targets), merge, folder, every)
     return LiveTable(query, table.read)
 
 
 def live_visits(
-    targets: DataFrame, folder: str, every: str | None = None, gap_minutes: int = VISIT_GAP_MINUTES
+    targets: DataFrame,
+    folder: str,
+    every: str | None = None,
+    gap_minutes: int = VISIT_GAP_MINUTES,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Store visits made of detections. A late detection can extend a visit or join two into one.
 
-    Only stored visits near a batch's detections are merged again; the rest are not rewritten.
+    Visits are stored by the month in which they end. Those that ended too early for a batch to reach
+    them, or belong to other buckets of customers, are not read.
     """
+    by = {"bucket": bucket_of("cust_id", buckets), "month": _month(F.col("last_at"))}
     schema = visit_pieces(targets).schema
-    table = KeyedTable(targets.sparkSession, f"{folder}/table", schema, [*VISITOR, "first_at"])
+    table = PartitionedTable(targets.sparkSession, f"{folder}/table", schema, by)
+    earliest_end = F.col("first_at") - F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with reused(visit_pieces(batch, gap_minutes)) as arrived:
-            stored = table.matching(arrived.select(VISITOR))
-            touched = visits_near(stored, arrived, gap_minutes)
-            merged = merge_visits(touched.unionByName(arrived), gap_minutes)
-            table.upsert(merged, batch_id, replacing=touched)
+            reach = arrived.groupBy(by["bucket"].cast("string")).agg(_month(F.min(earliest_end)))
+            since = dict(reach.collect())
+            near = [(b, month) for b, month in table.partitions(since) if int(month) >= since[b]]
+            merged = merge_visits(table.read(near).unionByName(arrived), gap_minutes)
+            table.replace(merged, batch_id, clearing=near)
 
     needed = targets.select(*VISITOR, "detected_at", "sent_yn")
     return LiveTable(start_merging(needed, merge, folder, every), table.read)
+
+
+def _month(moment: Column) -> Column:
+    return F.year(moment) * 100 + F.month(moment)

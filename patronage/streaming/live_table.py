@@ -1,12 +1,13 @@
 """Start a stream that feeds a stored table.
 
 Each micro-batch goes through the batch operators, which sum before they shuffle and can split hot
-keys, and is then merged into a table that takes every batch exactly once.
+keys, and then replaces the partitions of the table that it changes. Spark's checkpoint knows which
+files have been read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -43,6 +44,15 @@ class LiveTable:
         return self.read()
 
 
+def adding_up(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The way to combine rows whose other columns are all counts and sums."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in keys))
+
+    return combine
+
+
 def start_merging(
     stream: DataFrame, merge: Merge, folder: str, every: str | None
 ) -> StreamingQuery:

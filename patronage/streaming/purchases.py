@@ -3,33 +3,39 @@
 ``lines`` is a stream; ``snapshots`` and ``items`` are static. A micro-batch is summed before it
 meets the snapshot, and reads only the snapshot's months that it was booked in.
 
-A line is tested against the snapshot once, when it arrives. So load a month's snapshot before its
-lines, and restart a running stream for it to see the new files.
+Lines booked in a month that the snapshot does not have yet are held back. They are counted when the
+stream is next started with that month in place, so load each month of the snapshot whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from patronage.functions.periods import DateRange, date_literal
-from patronage.operators.cohorts import CELL, PERIOD_DAYS, active_cells
+from patronage.functions.periods import DateRange, date_literal, month_of
+from patronage.operators import customers
+from patronage.operators.cohorts import CELL, PERIOD_DAYS, active_cells, purchase_dates
 from patronage.operators.rfm import STANDARD_THRESHOLDS, WINDOW_MONTHS, Thresholds, rfm_scores
 from patronage.operators.scope import Scope, purchase_days, select_lines
-from patronage.operators.snapshots import booked_months, gather_known, in_months
+from patronage.operators.snapshots import gather_known
 from patronage.operators.tiers import STORE_DAY_TIER, daily_tier_spend
-from patronage.sources.batch_tables import KeyedTable
+from patronage.sources.partitioned import BUCKETS, PartitionedTable, bucket_of
 from patronage.sources.scratch import reused
-from patronage.streaming.live_table import LiveTable, start_merging
+from patronage.streaming.live_table import LiveTable, adding_up, start_merging
 
 _TIER_SPEND = "sale_date date, store_cd string, tier string, lines bigint, spend bigint"
 _RFM = "cust_id string, dates array<date>, r int, f bigint, m bigint, rfm_code string"
-_CUSTOMER_DATES = "cust_id string, dates array<date>"
+_CUSTOMER_DATES = "cust_id string, first_date date, dates array<date>"
 _COHORT_COUNTS = "cohort string, period_index int, customers bigint"
+_STORE_HISTORY = """
+    cust_id string, store_cd string, first_date date, last_date date, cohort string, lines bigint,
+    spend bigint
+"""
 
 
 def live_tier_spend(
@@ -41,13 +47,14 @@ def live_tier_spend(
     every: str | None = None,
 ) -> LiveTable:
     """Lines and spend per day, store and tier."""
-    table = _table(lines, f"{folder}/table", _TIER_SPEND, STORE_DAY_TIER)
+    by = {"month": month_of("sale_date")}
+    table = PartitionedTable(lines.sparkSession, f"{folder}/table", _TIER_SPEND, by)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.accumulate(daily_tier_spend(batch, _snapshots_for(batch, snapshots)), batch_id)
+    def merge(batch: DataFrame, known: DataFrame, name: str) -> None:
+        table.accumulate(daily_tier_spend(batch, known), name, adding_up(STORE_DAY_TIER))
 
     feed = _feed(lines, scope, items, "store_cd", "amount")
-    return LiveTable(start_merging(feed, merge, folder, every), table.read)
+    return LiveTable(_start_holding_back(feed, snapshots, merge, folder, every), table.read)
 
 
 def live_rfm(
@@ -60,26 +67,28 @@ def live_rfm(
     every: str | None = None,
     months: int = WINDOW_MONTHS,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Each customer's RFM figures and code for the window that ends on ``as_of``.
 
     A row remembers its purchase dates, so a date that arrives in several batches counts once.
     """
-    table = _table(lines, f"{folder}/table", _RFM, ["cust_id"])
+    table = _by_customer(lines, f"{folder}/table", _RFM, buckets)
 
     def score(pieces: DataFrame) -> DataFrame:
-        merged = pieces.groupBy("cust_id").agg(_all_dates("dates"), F.sum("m").alias("m"))
+        merged = pieces.groupBy("cust_id").agg(_all_dates(), F.sum("m").alias("m"))
         recency = F.datediff(date_literal(as_of), F.array_max("dates"))
         features = merged.withColumns({"r": recency, "f": F.size("dates").cast("long")})
         return rfm_scores(features, thresholds).select(*features.columns, "rfm_code")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        days = purchase_days(batch, _snapshots_for(batch, snapshots))
+    def merge(batch: DataFrame, known: DataFrame, name: str) -> None:
+        days = purchase_days(batch, known)
         pieces = days.withColumns({"dates": F.array("sale_date"), "m": F.col("amount")})
-        table.accumulate(score(pieces), batch_id, score)
+        table.accumulate(score(pieces), name, score)
 
     feed = _feed(lines, replace(scope, dates=DateRange.trailing(as_of, months)), items, "amount")
-    return LiveTable(start_merging(feed, merge, folder, every), lambda: table.read().drop("dates"))
+    query = _start_holding_back(feed, snapshots, merge, folder, every)
+    return LiveTable(query, lambda: table.read().drop("dates"))
 
 
 def live_cohort_counts(
@@ -90,49 +99,116 @@ def live_cohort_counts(
     folder: str,
     every: str | None = None,
     period_days: int = PERIOD_DAYS,
+    buckets: int = BUCKETS,
 ) -> LiveTable:
     """Customers per cohort and period, corrected when a late purchase moves a first date.
 
-    Each customer with new dates is taken out of their old cells and put into their new ones.
+    The buckets of customers with new dates are counted anew, and the buckets' counts added up. Both
+    steps can be repeated, so a stop between them does no harm.
     """
-    customers = _table(lines, f"{folder}/customers", _CUSTOMER_DATES, ["cust_id"])
-    counts = _table(lines, f"{folder}/table", _COHORT_COUNTS, CELL)
+    spark, bucket = lines.sparkSession, bucket_of("cust_id", buckets).alias("bucket")
+    dated = _by_customer(lines, f"{folder}/customers", _CUSTOMER_DATES, buckets)
+    shares = PartitionedTable(
+        spark, f"{folder}/shares", f"{_COHORT_COUNTS}, bucket bigint", {"bucket": F.col("bucket")}
+    )
+    counts = PartitionedTable(spark, f"{folder}/table", _COHORT_COUNTS, {"cells": F.lit("all")})
 
-    def cells(changed: DataFrame, dates: str, step: int) -> DataFrame:
-        dated = changed.select(F.array_min(dates).alias("first_date"), F.col(dates).alias("dates"))
-        return active_cells(dated, period_days).withColumn("customers", F.lit(step))
+    def combine(pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("cust_id").agg(F.min("first_date").alias("first_date"), _all_dates())
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        days = gather_known(batch.distinct(), _snapshots_for(batch, snapshots))
-        arrived = days.groupBy("cust_id").agg(F.collect_set("sale_date").alias("new"))
-        stored = customers.matching(arrived).withColumnRenamed("dates", "old")
-        changed = arrived.join(stored, "cust_id", "left").withColumn(
-            "dates", F.coalesce(F.array_union("old", "new"), "new")
-        )
-        moves = cells(changed, "old", -1).unionByName(cells(changed, "dates", 1))
-        net = moves.groupBy(CELL).agg(F.sum("customers").alias("customers"))
-        with reused(arrived), reused(changed):
-            # The counts go first: after a stop in between, the old dates are still there.
-            counts.accumulate(net.where(F.col("customers") != 0), batch_id)
-            customers.upsert(changed, batch_id)
+    def merge(batch: DataFrame, known: DataFrame, name: str) -> None:
+        with reused(purchase_dates(gather_known(batch.distinct(), known), F.col("enters"))) as new:
+            touched = dated.partitions_of(new)
+            dated.replace(combine(dated.read(touched).unionByName(new)), name)
+        cells = active_cells(dated.read(touched), period_days)
+        shares.replace(cells.groupBy(bucket, *CELL).agg(F.count("*").alias("customers")))
+        counts.replace(adding_up(CELL)(shares.read().drop("bucket")))
 
-    query = start_merging(_feed(lines, scope, items), merge, folder, every)
-    return LiveTable(query, lambda: counts.read().where(F.col("customers") > 0))
+    feed = _feed(lines, scope, items, scope.enters().alias("enters"))
+    return LiveTable(_start_holding_back(feed, snapshots, merge, folder, every), counts.read)
 
 
-def _table(lines: DataFrame, path: str, schema: str, keys: list[str]) -> KeyedTable:
-    return KeyedTable(lines.sparkSession, path, StructType.fromDDL(schema), keys)
+def store_history_table(lines: DataFrame, folder: str, buckets: int = BUCKETS) -> PartitionedTable:
+    """The table that :func:`live_store_history` keeps in ``folder``."""
+    return _by_customer(lines, f"{folder}/table", _STORE_HISTORY, buckets)
 
 
-def _feed(lines: DataFrame, scope: Scope, items: DataFrame | None, *columns: str) -> DataFrame:
-    """Filters and columns reach the scan only if they are applied before the micro-batch is cut."""
-    return select_lines(lines, scope, items).select("cust_id", "ym", "sale_date", *columns)
+def live_store_history(
+    lines: DataFrame,
+    snapshots: DataFrame,
+    folder: str,
+    every: str | None = None,
+    buckets: int = BUCKETS,
+) -> LiveTable:
+    """Each customer's first and last purchase per store.
+
+    A backlog is merged one calendar year of ``load_date`` at a time, oldest first.
+    """
+    table = store_history_table(lines, folder, buckets)
+
+    def merge(batch: DataFrame, known: DataFrame, name: str) -> None:
+        loads = batch.groupBy("load_year").agg(F.collect_set("ym")).orderBy("load_year")
+        for year, months in loads.collect():
+            loaded = batch.where(F.col("load_year").eqNullSafe(year))
+            arrived = customers.store_history(loaded, known.where(F.col("ym").isin(months)))
+            table.accumulate(arrived, f"{name}-{year}", customers.merge_store_history)
+
+    year = F.year("load_date").alias("load_year")
+    feed = lines.select("cust_id", "ym", "sale_date", "store_cd", "amount", year)
+    return LiveTable(_start_holding_back(feed, snapshots, merge, folder, every), table.read)
+
 
+def _start_holding_back(
+    feed: DataFrame,
+    snapshots: DataFrame,
+    merge: Callable[[DataFrame, DataFrame, str], None],
+    folder: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand ``merge`` each lot of lines with its months of the snapshot, and a name for the lot."""
+    ym = F.col("ym")
+    schema = feed.withColumn("batch", F.lit("")).schema
+    by = {"ym": ym, "batch": F.col("batch")}
+    held = PartitionedTable(feed.sparkSession, f"{folder}/held", schema, by)
+
+    def months_in(rows: DataFrame) -> set[str]:
+        return {month for (month,) in rows.select("ym").dropna().distinct().collect()}
+
+    def only(rows: DataFrame, months: Collection[str]) -> DataFrame:
+        return rows.where(ym.isin(sorted(months)))
+
+    def release_of(month: str) -> str:
+        return f"released-{month.encode().hex()}"
+
+    waiting = {month for month, _ in held.partitions() if not held.has(release_of(month))}
+    for month in sorted(months_in(only(snapshots, waiting)) if waiting else ()):
+        lines = held.read(held.partitions([month]))
+        merge(lines.drop("batch"), only(snapshots, [month]), release_of(month))
+        held.replace(lines.limit(0), release_of(month))
 
-def _snapshots_for(batch: DataFrame, snapshots: DataFrame) -> DataFrame:
-    months = booked_months(batch)
-    return snapshots.where(F.lit(False)) if months is None else in_months(snapshots, months)
+    def merge_or_hold(batch: DataFrame, batch_id: int) -> None:
+        name = str(batch_id)
+        with reused(batch):
+            booked = months_in(batch)
+            early = booked - months_in(only(snapshots, booked))
+            if early:
+                held.replace(only(batch, early).withColumn("batch", F.lit(name)), name)
+            # What an earlier attempt at this batch held back is counted by its release instead.
+            due = booked - {month for month, lot in held.partitions(booked) if lot == name}
+            merge(only(batch, due), only(snapshots, due), name)
+
+    return start_merging(feed, merge_or_hold, folder, every)
+
+
+def _by_customer(lines: DataFrame, path: str, schema: str, buckets: int) -> PartitionedTable:
+    by = {"bucket": bucket_of("cust_id", buckets)}
+    return PartitionedTable(lines.sparkSession, path, schema, by)
+
+
+def _feed(lines: DataFrame, scope: Scope, items: DataFrame | None, *more: Column | str) -> DataFrame:
+    """Filters and columns reach the scan only if they are applied before the micro-batch is cut."""
+    return select_lines(lines, scope, items).select("cust_id", "ym", "sale_date", *more)
 
 
-def _all_dates(name: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_list(name))).alias(name)
+def _all_dates() -> Column:
+    return F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates")

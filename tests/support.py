@@ -98,6 +98,12 @@ def land(folder: Path, name: str, table: pa.Table) -> None:
     pq.write_table(table, target / f"{len(list(target.iterdir())):04d}.parquet")
 
 
+def deliver(folder: Path, **tables) -> None:
+    """Land one more file of the given rows for each table."""
+    for name, records in tables.items():
+        land(folder, name, arrow_table(SCHEMAS[name], records))
+
+
 def rows(result, *columns) -> list[tuple]:
     """A result's rows, or some of its columns, in its own order."""
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]

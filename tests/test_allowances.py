@@ -3,8 +3,8 @@ from datetime import date
 import pytest
 
 from patronage.operators.allowances import ANNUAL_COUPON
-from patronage.plans import allowances
-from tests.support import bag, rows, sorted_rows, warehouse
+from patronage.plans import allowances, live
+from tests.support import bag, deliver, rows, sorted_rows, warehouse
 
 USE = ("used_amt", "used_pct", "home_used_amt", "home_used_pct")
 CODE_BOOK = [
@@ -129,3 +129,39 @@ def test_a_balance_runs_out_only_once(spark):
         (300, False),
         (-200, False),
     ]
+
+
+def test_a_move_flows_from_each_home_store_of_its_customer(spark):
+    limits = [limit(), limit(), limit(home_store_cd="0002"), limit(home_store_cd="0000")]
+    limits.append(limit(cust_id="b", home_store_cd="0002"))
+    moves = [move(30, "1"), move(30, "1"), move(10, None), move(40, kind="cancel", cust_id="b")]
+    assert sorted_rows(allowances.allowance_store_flows(spark, books(spark, limits, moves))) == [
+        ("0001", None, 1, 1, 10, 0.25),
+        ("0001", "0001", 1, 1, 30, 0.75),
+        ("0002", None, 1, 1, 10, None),
+        ("0002", "0001", 2, 2, -10, None),
+    ]
+
+
+def test_reconciliation_lists_only_differences_and_names_the_missing_side(spark):
+    booked = {"agrees": (50, 20), "differs": (9, None), "unlogged": (4, 0), "unused": (None, None)}
+    limits = [limit(cust_id=c, used_amt=n, cancelled_amt=back) for c, (n, back) in booked.items()]
+    moves = [move(15, cust_id=card, reason_cd="07") for card in ("agrees", "agrees", "differs")]
+    moves.append(move(6, kind="cancel", day="2022-05-01", cust_id="agrees"))
+    assert sorted_rows(allowances.allowance_reconciliation(spark, books(spark, limits, moves))) == [
+        ("agrees", 2022, None, -6, 6, "no_limit"),
+        ("differs", 2023, 9, 15, -6, "differs"),
+        ("unlogged", 2023, 4, None, 4, "no_log"),
+    ]
+
+
+def test_a_live_balance_ignores_redeliveries_and_follows_a_top_up_without_a_move(spark, tmp_path):
+    def balances(**arrived):
+        deliver(tmp_path, **arrived)
+        table = live.stream_allowance_balance(spark, tmp_path, folder=str(tmp_path / "live"))
+        return sorted_rows(table.drop("cust_id", "last_date"))
+
+    moves = [move(100), move(100), move(30, kind="cancel"), move(None, day="2022-01-01")]
+    unlimited = (2022, 1, 0, None, None)
+    assert balances(allowance=[limit()], allowance_log=moves) == [unlimited, (2023, 2, 70, 1000, 930)]
+    assert balances(allowance=[limit(None, 500)]) == [unlimited, (2023, 2, 70, 1500, 1430)]

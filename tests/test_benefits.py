@@ -138,3 +138,53 @@ def test_recipients_are_compared_with_the_other_members_of_their_tier(spark):
         ("7.VIP", "unmapped", 1, 0, 2, 1, -0.5),
         ("7.VIP", "voucher", 1, 1, 2, 0, 1.0),
     ]
+
+
+def point_desk(spark, lines=()):
+    """A VIP who spent 30 points twice and an unknown number once, and an MVG who got 5 back."""
+    spent = [("vip", "0001", 30), ("vip", "0001", 30), ("vip", "0008", None), ("mvg", "0001", -5)]
+    log = [logged("point", cust_id=c, class_cd=k, points=n, **PROGRAMME) for c, k, n in spent]
+    catalog = [listed("point", class_cd=code, **PROGRAMME) for code in ("0001", "0008")]
+    return desks(spark, log, catalog, lines=lines)
+
+
+def test_the_rollup_adds_up_at_every_level(spark):
+    assert sorted_rows(benefits.benefit_cost_rollup(spark, point_desk(spark))) == [
+        ("category", None, "premium_service", 3, 2, 55),
+        ("category", None, "unmapped", 1, 1, None),
+        ("cell", "MVG_L", "premium_service", 1, 1, -5),
+        ("cell", "VIP", "premium_service", 2, 1, 60),
+        ("cell", "VIP", "unmapped", 1, 1, None),
+        ("tier", "MVG_L", None, 1, 1, -5),
+        ("tier", "VIP", None, 3, 1, 60),
+        ("total", None, None, 4, 2, 55),
+    ]
+
+
+def test_cost_to_spend_has_customers_of_either_side_and_needs_a_positive_spend(spark):
+    sold = [line("vip", DAY, 300), line("vip", DAY, -60), line("plain", DAY, -1), line("who", DAY)]
+    assert sorted_rows(benefits.benefit_cost_to_spend(spark, point_desk(spark, sold))) == [
+        ("mvg", 1, -5, 0, None),
+        ("plain", 0, 0, -1, None),
+        ("vip", 3, 60, 240, 0.25),
+    ]
+
+
+def test_top_recipients_compete_in_each_of_their_tiers_and_ties_go_by_card(spark):
+    costs = [("VIP", "b", 4), ("VIP", "b", 5), ("VIP", "a", 9), ("VIP", "c", 1), ("AVE", "b", None)]
+    ledger = frame(spark, "tier string, cust_id string, cost bigint", *costs)
+    assert sorted_rows(operators.top_recipients(ledger, places=2)) == [
+        ("AVE", 1, "b", 0, 1),
+        ("VIP", 1, "a", 9, 1),
+        ("VIP", 2, "b", 9, 2),
+    ]
+
+
+def test_the_ledger_follows_the_callers_categories_and_unit_cost(spark):
+    log = [logged("service", benefit_cd=code, member_yn="Y") for code in ("pram", "locker")]
+    catalog = [listed("service", benefit_cd=code) for code in ("pram", "locker")]
+    log.append(logged("point", class_cd="0008", points=3, **PROGRAMME))
+    catalog.append(listed("point", class_cd="0008", **PROGRAMME))
+    rules = operators.BenefitRules(points={"spa": ["0008"]}, services={"kids": ["pram"]}, unit_cost=7)
+    ledger = benefits.benefit_ledger(spark, desks(spark, log, catalog), rules=rules, publish=False)
+    assert sorted_rows(ledger, "category", "cost") == [("kids", 7), ("rental_storage", 7), ("spa", 3)]

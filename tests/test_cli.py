@@ -1,4 +1,5 @@
 import inspect
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -6,8 +7,9 @@ import pytest
 
 from patronage import cli
 from patronage.functions.periods import DateRange, MonthRange
+from patronage.operators.benefits import BenefitRules
 from patronage.operators.rfm import Thresholds
-from patronage.operators.scope import Category
+from patronage.operators.scope import Category, Scope
 from patronage.plans import rfm
 from patronage.plans.common import FOOD
 from patronage.plans.directory import all_jobs
@@ -24,6 +26,14 @@ from tests.support import bag
         ("allowance_home_store_report", "home-stores", "0001,0005", ("0001", "0005")),
         ("allowance_home_store_report", "home-stores", "none", None),
         ("cohort_counts", "scope", "food", FOOD),
+        ("cohort_counts", "scope", "food stores=0003", replace(FOOD, stores=("0003",))),
+        (
+            "cohort_members",
+            "scope",
+            "window=-5..0 tiered_only=yes entry=16//13:B",
+            Scope(window=(-5, 0), tiered_only=True, entry=Category(("16",), (), (("13", "B"),))),
+        ),
+        ("benefit_ledger", "rules", '{"unit_cost": 7}', BenefitRules(unit_cost=7)),
         ("cross_category_counts", "entry", "13,14/41", Category(("13", "14"), ("41",))),
         ("rfm_segments", "thresholds", "1,2,3/9,8,7", Thresholds((1, 2, 3), (9, 8, 7))),
     ],

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.periods import DateRange, MonthRange
 from patronage.operators import cohorts
+from patronage.operators.scope import outer_days, purchase_months
 from patronage.plans import cohorts as jobs
+from patronage.plans import drilldowns, live
 from patronage.plans.common import SCOPES
-from tests.support import frame, line, rows, sorted_rows, warehouse
+from tests.support import bag, frame, line, rows, sorted_rows, warehouse
 
 ENTRY = date(2022, 1, 31)
 COUNTS = "cohort string, period_index int, customers bigint"
@@ -91,3 +93,42 @@ def test_cohort_sizes_add_up_to_the_customers_of_each_scope(spark, small, name):
     sizes = rows(jobs.cohort_sizes(spark, small, **arguments), "cohort_size")
     assert sum(size for (size,) in sizes) == jobs.first_purchase(spark, small, **arguments).count()
     assert sizes
+
+
+@pytest.mark.parametrize("name", SCOPES)
+def test_a_member_list_is_as_long_as_its_cell_in_each_scope(spark, small, name):
+    counts = jobs.cohort_counts(spark, small, scope=SCOPES[name]).where("period_index != 0")
+    cohort, period, customers = counts.orderBy("period_index", F.desc("customers")).first()
+    members = drilldowns.cohort_members(spark, small, scope=SCOPES[name], cohort=cohort, period=period)
+    assert members.count() == spark.table("cohort_members_count").first().customers == customers
+
+
+def test_every_cohort_job_honours_the_entry_of_its_scope(spark, small):
+    scope, expected = SCOPES["cross_category"], bag(jobs.cross_category_counts(spark, small))
+    assert bag(jobs.cohort_counts(spark, small, scope=scope)) == expected
+    assert bag(live.stream_cohort_counts(spark, small, scope=scope)) == expected
+    activity = jobs.cohort_activity(spark, small, scope=scope)
+    assert bag(activity.groupBy(cohorts.CELL).agg(F.count_distinct("cust_id"))) == expected
+    firsts = [jobs.first_purchase(spark, small, scope=s) for s in (scope, SCOPES["luxury"])]
+    assert bag(firsts[0]) == bag(firsts[1])
+
+
+def test_a_month_keeps_its_first_and_last_purchase_day(spark):
+    spans = [(first, last) for first in range(1, 32) for last in (first, 31)]
+    sold = [line(f"{a}-{b}", date(2022, 1, day)) for a, b in spans for day in range(a, b + 1)]
+    months = purchase_months(*warehouse(spark, purchase_line=sold).values())
+    found = rows(months, "cust_id", *map(F.dayofmonth, outer_days()))
+    assert set(found) == {(f"{first}-{last}", first, last) for first, last in spans}
+
+
+def test_each_store_and_field_is_a_scope_of_its_own(spark):
+    items = [("0001", "item", "12", None, None), ("0002", "item", "12", None, None)]
+    items.append(("0001", "unfiled", None, None, None))
+    sold = [line("a", "2022-01-31"), line("a", "2022-03-02"), line("b", "2022-01-01")]
+    sold += [line("a", "2022-02-01", store_cd="0002"), line("b", "2022-03-01", item_cd="unfiled")]
+    source = warehouse(spark, purchase_line=sold, store_item=items)
+    assert sorted_rows(jobs.retention_all_scopes(spark, source)) == [
+        ("0001", "12", "202201", 0, 2, 2, 1.0),
+        ("0001", "12", "202201", 1, 1, 2, 0.5),
+        ("0002", "12", "202202", 0, 1, 1, 1.0),
+    ]

@@ -4,13 +4,15 @@ import os
 import random
 from collections import Counter
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from patronage.operators.scope import Scope
 from patronage.plans import live
-from patronage.sources.batch_tables import AppendTable
+from patronage.sources.partitioned import PartitionedTable
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.warehouse import Warehouse
 from patronage.streaming.campaigns import live_reach
@@ -19,12 +21,17 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     bag,
+    deliver,
     detection,
     frame,
     land,
+    line,
+    physical_plan,
     response,
     rows,
     settings,
+    snapshot,
+    sorted_rows,
     sql_definition,
 )
 
@@ -37,6 +44,12 @@ STREAMED_TABLES = {
     live.stream_rfm_scores: ["purchase_line"],
     live.stream_cohort_counts: ["purchase_line"],
 }
+# Jobs with several tables are stopped after each. A write that is done is not repeated, save for the
+# cohort counts of the touched buckets.
+WRITES_BEFORE_EACH_CRASH = {
+    live.stream_campaign_attribution: [1, 1],
+    live.stream_cohort_counts: [1, 1, 2],
+}
 
 
 @pytest.fixture(autouse=True)
@@ -57,7 +70,7 @@ def test_shuffled_rows_and_a_crash_after_every_write_of_a_batch(
     inbox, streamed = tmp_path / "inbox", STREAMED_TABLES[job]
     source = {name: f"{inbox if name in streamed else messy}/{name}.parquet" for name in SCHEMAS}
 
-    def deliver(third: int) -> None:
+    def deliver_third(third: int) -> None:
         for name in streamed:
             table = pq.read_table(f"{messy}/{name}.parquet")
             shuffled = random.Random(name).sample(range(table.num_rows), table.num_rows)
@@ -66,30 +79,61 @@ def test_shuffled_rows_and_a_crash_after_every_write_of_a_batch(
     def run():
         return job(spark, source, folder=str(tmp_path / "live"), files_per_batch=1)
 
-    append = AppendTable.append
+    commit, commits = PartitionedTable.commit, []
 
-    def append_then_crash(table, new_rows, batch):
-        is_news = not table.has(batch)
-        append(table, new_rows, batch)
-        if is_news and batch == 1:
+    def commit_then_crash(table, *arguments):
+        commit(table, *arguments)
+        commits.append(table)
+        if len(commits) == survived:
             raise RuntimeError("stopped before the checkpoint")
 
-    deliver(0)
-    deliver(1)
-    monkeypatch.setattr(AppendTable, "append", append_then_crash)
-    two_tables = job in (live.stream_campaign_attribution, live.stream_cohort_counts)
-    for _ in range(2 if two_tables else 1):
-        with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
-            run()
+    deliver_third(0)
+    run()
+    deliver_third(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "commit", commit_then_crash)
+        for survived in WRITES_BEFORE_EACH_CRASH.get(job, [1]):
+            commits.clear()
+            with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
+                run()
     # From here on nothing stays cached, as if the executors were lost after every step.
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda unsaved: unsaved)
-    deliver(2)
+    deliver_third(2)
     assert_matches_sql(run().toArrow(), sql_definition(job), messy)
     assert_matches_sql(run().toArrow(), sql_definition(job), messy)
 
 
 def deliver_detections(inbox, *targets) -> None:
-    land(inbox, "campaign_target", arrow_table(SCHEMAS["campaign_target"], targets))
+    deliver(inbox, campaign_target=targets)
+
+
+@pytest.mark.parametrize(
+    ("job", "without_may", "with_may"),
+    [
+        (
+            live.stream_tier_daily_spend,
+            [(date(2022, 8, 1), "0001", "VIP", 2, None)],
+            [(date(2022, 5, 20), "0001", "AVE", 2, 139_000), (date(2022, 8, 1), "0001", "VIP", 2, None)],
+        ),
+        (live.stream_rfm_scores, [("a", 14, 1, None, "411")], [("a", 14, 2, 139_000, "413")]),
+        (
+            partial(live.stream_cohort_counts, scope=Scope()),
+            [("202208", 0, 1)],
+            [("202205", 0, 1), ("202205", 2, 1)],
+        ),
+    ],
+)
+def test_lines_wait_for_their_month_of_the_snapshot(spark, tmp_path, job, without_may, with_may):
+    def table(**arrived):
+        deliver(tmp_path, **arrived)
+        result = job(spark, tmp_path, folder=str(tmp_path / "live"))
+        assert "Exchange" not in physical_plan(result)
+        return sorted_rows(result)
+
+    sold = [line("a", "2022-08-01", None), line("a", "2022-05-20", 69_500), line("who", "2022-08-01")]
+    table(purchase_line=sold, customer_month=[snapshot("a", "202208", "1552")], store_item=[])
+    assert table(purchase_line=sold) == without_may
+    assert table(customer_month=[snapshot("a", "202205", "1111")]) == table() == with_may
 
 
 def test_a_late_detection_joins_two_visits_into_one(spark, tmp_path):

@@ -6,9 +6,8 @@ import pytest
 
 from patronage.functions.periods import MonthRange
 from patronage.plans import benefits, loads, rfm
-from patronage.sources.monthly_table import MonthlyTable
 from patronage.sources.warehouse import SchemaError
-from tests.support import bag, frame, line, rows, snapshot, sorted_rows, warehouse
+from tests.support import bag, deliver, frame, line, rows, snapshot, sorted_rows, warehouse
 
 CARD = "0000000000001"
 ITEMS = [("0001", "item", None, None, None)]
@@ -91,7 +90,9 @@ def test_tier_runs_span_batches_and_end_at_a_gap_or_a_new_tier(spark, tmp_path):
     ]
 
 
-def test_a_backfill_keeps_finished_months_and_ends_up_with_the_whole_ledger(spark, small, tmp_path):
+def test_a_backfill_keeps_finished_months_and_ends_up_with_the_whole_ledger(
+    spark, small, tmp_path
+):
     def backfill(**options) -> dict:
         loads.benefit_ledger_backfill(spark, small, folder=str(tmp_path), **options)
         return {month.name: set(month.glob("*.parquet")) for month in tmp_path.glob("ym=*")}
@@ -99,7 +100,7 @@ def test_a_backfill_keeps_finished_months_and_ends_up_with_the_whole_ledger(spar
     stopped = backfill(stop_after="202106")
     assert sorted(stopped) == [f"ym={ym}" for ym in MonthRange("202101", "202106")]
 
-    # What a stop in mid-move could leave behind: a month with a made-up file and no marker.
+    # A made-up stray file, in a month that no run has finished.
     (tmp_path / "ym=202107").mkdir()
     (tmp_path / "ym=202107" / "part-0.parquet").write_text("half a file")
     finished = backfill(rewrite=["202103"])
@@ -107,13 +108,34 @@ def test_a_backfill_keeps_finished_months_and_ends_up_with_the_whole_ledger(spar
     assert backfill() == finished
 
     ledger = benefits.benefit_ledger(spark, small)
-    assert bag(MonthlyTable(spark, str(tmp_path), ledger.schema).read()) == bag(ledger)
-
-
-def test_a_monthly_table_keeps_text_that_is_no_month_as_it_is(spark, tmp_path):
-    months = ["", "0202101", "2021/01", "202101", "a=b%20"]
-    booked = frame(spark, "ym string, n int", *[(ym, 1) for ym in months])
-    table = MonthlyTable(spark, str(tmp_path), booked.schema)
-    table.replace_months(booked)
-    assert bag(table.read()) == bag(booked)
-    assert sorted(table.finished_months()) == months
+    stored = spark.read.schema(ledger.schema).parquet(str(tmp_path))
+    assert bag(stored, *ledger.columns) == bag(ledger)
+    without_any_source = loads.benefit_ledger_backfill(spark, {}, folder=str(tmp_path))
+    assert sum(entries for (entries,) in rows(without_any_source, "entries")) == ledger.count()
+
+
+def test_reloading_a_month_that_has_no_lines_any_more_clears_it(spark, tmp_path):
+    january = [line(CARD, "2022-01-05", 1)]
+    load(spark, tmp_path, [*january, line(CARD, "2022-02-05"), line(None, "2022-02-05")])
+    summary = load(spark, tmp_path, january, months=MonthRange("202202", "202202"))
+    assert rows(summary) == [("202201", "loaded", 1, 1)]
+
+
+def test_a_second_delivery_for_a_merged_day_and_a_future_load_date_lose_nothing(spark, tmp_path):
+    deliver(tmp_path, customer_month=[snapshot("a", "202201")])
+    for lines, loaded in enumerate(["2022-01-20", "2022-01-20", "2099-01-01", "2022-01-21"], 1):
+        deliver(tmp_path, purchase_line=[line("a", f"2022-01-{20 - lines}", 1, load_date=loaded)])
+        history = loads.first_purchase_upsert(spark, tmp_path, folder=str(tmp_path / "history"))
+        assert rows(history, "first_date", "lines") == [(date(2022, 1, 20 - lines), lines)]
+
+
+def test_rows_added_to_merged_months_join_runs_even_after_a_future_month(spark, tmp_path):
+    deliveries = [[("a", "202111"), ("b", "202112")], [("b", "209901"), ("a", "202201")]]
+    for arrived in [*deliveries, [("a", "202112"), ("a", "202111")]]:
+        deliver(tmp_path, customer_month=[snapshot(*key) for key in arrived])
+        history = loads.tier_history_merge(spark, tmp_path, folder=str(tmp_path / "history"))
+    assert sorted_rows(history.drop("tier")) == [
+        ("a", "202111", "202201", 3, False),
+        ("b", "202112", "202112", 1, False),
+        ("b", "209901", "209901", 1, True),
+    ]

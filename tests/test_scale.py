@@ -62,13 +62,30 @@ def cards(spark, hot: bool):
         cohorts.cohort_cumulative_spend,
         tiers.tier_scorecard,
         tiers.tier_rolling_scorecard,
+        rfm.rfm_features,
         rfm.rfm_segment_migration,
         benefits.benefit_ledger,
     ],
 )
-def test_purchases_are_scanned_once_and_summed_before_any_customer_join(spark, small, job):
+def test_purchases_are_scanned_once_and_summed_before_any_customer_join(
+    spark, small, monkeypatch, job
+):
+    steps, frame_type = [], type(spark.range(0))
+
+    def record(kind, action: str, frame_of=lambda frame: frame) -> None:
+        act = getattr(kind, action)
+
+        def recorded(target, *arguments, **options):
+            steps.extend(physical_plan(frame_of(target)).splitlines())
+            return act(target, *arguments, **options)
+
+        monkeypatch.setattr(kind, action, recorded)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "count", "isEmpty"):
+        record(frame_type, action)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
-        steps = physical_plan(job(spark, small)).splitlines()
+        job(spark, small).collect()
     [scan] = [n for n, step in enumerate(steps) if "FileScan" in step and "/purchase_line" in step]
     later_steps = reversed(steps[:scan])
     by_customer = next(step for step in later_steps if re.search(r"keys=|Join \[cust", step))
@@ -99,7 +116,7 @@ def test_a_report_by_dates_reads_only_the_snapshot_months_it_needs(spark, small,
         "purchase_line": f"{small}/purchase_line.parquet",
     }
     [scan] = scans_of("customer_month", rfm.rfm_features(spark, source))
-    assert re.search(r"PartitionFilters: .*ym#\d+ >= 202205\), \(ym#\d+ <= 2022(08|09|10)", scan)
+    assert re.search(r"PartitionFilters: .*ym#\d+ IN \(202205,[0-9,]*2022(08|09|10)\)", scan)
 
 
 def test_a_snapshot_that_is_bucketed_by_customer_is_not_shuffled(spark, small):
@@ -126,7 +143,7 @@ def test_a_tier_is_cut_to_its_top_places_before_it_is_brought_together(spark, sm
 def test_exact_quartiles_never_gather_the_customers_in_one_task(spark, small):
     plan = plan_that_ran(rfm.rfm_monetary_quartiles(spark, small))
     assert "SinglePartition" not in plan
-    assert len(re.findall(r"FileScan .*/purchase_line", plan)) == 1
+    assert len(re.findall(r"FileScan .*/(purchase_line|patronage-facts)", plan)) == 1
 
 
 def test_a_hot_key_is_split_when_it_meets_a_summary(spark):

@@ -3,8 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from patronage.functions.periods import MonthRange, month_of
-from patronage.operators.snapshots import attach_snapshot, booked_months, gather_known
-from tests.support import frame, rows, snapshot, sorted_rows
+from patronage.operators.snapshots import attach_snapshot, gather_known, with_their_months
+from tests.support import bag, frame, rows, snapshot, sorted_rows
 
 
 def test_a_fact_needs_the_snapshot_of_its_very_month(spark):
@@ -26,7 +26,11 @@ def test_gathering_keeps_what_a_plain_join_would_for_any_text_as_month(spark):
     assert sorted_rows(gather_known(facts, snapshots)) == sorted(listed * 2)
 
 
-def test_the_booked_months_are_the_span_of_the_facts(spark):
-    facts = frame(spark, "ym string", ("202203",), ("202111",), ("202203",))
-    assert booked_months(facts) == MonthRange("202111", "202203")
-    assert booked_months(facts.where(F.lit(False))) is None
+def test_the_snapshot_is_cut_to_the_months_of_the_facts(spark):
+    def months(*values):
+        return frame(spark, "ym string", *[(ym,) for ym in values])
+
+    facts, snapshots = months("202203", None, "202111"), months("202111", "202201", "202203")
+    stored, needed = with_their_months(facts, snapshots)
+    assert (bag(stored), bag(needed)) == (bag(facts), {("202111",): 1, ("202203",): 1})
+    assert with_their_months(facts.where(F.lit(False)), snapshots)[1].isEmpty()

@@ -4,6 +4,7 @@ import pytest
 
 from patronage.functions.periods import MonthRange
 from patronage.operators import scorecard
+from patronage.operators.scope import purchase_months
 from patronage.plans import tiers
 from tests.support import frame, line, rows, snapshot, sorted_rows, warehouse
 
@@ -17,7 +18,8 @@ def all_vips(spark, cards, lines):
 def test_a_cycle_needs_three_purchase_days(spark):
     visits = {"a": ("01", "11", "11", "26"), "b": ("01", "11")}
     sold = [line(card, f"2022-03-{day}") for card, days in visits.items() for day in days]
-    days, as_of = frame(spark, "purchase_line", *sold), date(2022, 8, 15)
+    sold.append(line("a", "2022-03-11", 0, ym="202204"))
+    days, as_of = purchase_months(*warehouse(spark, purchase_line=sold).values()), date(2022, 8, 15)
     assert sorted_rows(scorecard.purchase_cycle(days, as_of)) == [("a", 12.5, 0.0), ("b", 0.0, 0.0)]
     assert sorted_rows(scorecard.period_spend(days, as_of)) == [
         ("a", 400, 0, 3, 0),
@@ -88,3 +90,16 @@ def test_the_projection_moves_customers_by_last_years_chances(spark):
         ("6.VIP+", 1.75),
         ("7.VIP", 0.25),
     ]
+
+
+def test_migration_counts_customers_without_a_snapshot_as_untiered(spark):
+    december = {"stays": "1111", "falls": "1119", "leaves": "1112", "also stays": "1113"}
+    january = {"stays": "1112", "falls": "1552", "joins": "1221", "also stays": "1111"}
+    snapshots = [snapshot(card, "202112", grade) for card, grade in december.items()]
+    snapshots += [snapshot(card, "202201", grade) for card, grade in january.items()]
+    assert sorted_rows(tiers.tier_migration(spark, warehouse(spark, customer_month=snapshots))) == [
+        (2022, "1.AVE", "1.AVE", 2, 0.5),
+        (2022, "1.AVE", "7.VIP", 1, 0.25),
+        (2022, "1.AVE", "8.NON_EXCLL", 1, 0.25),
+        (2022, "8.NON_EXCLL", "2.MVG_L", 1, 1.0),
+    ]
