@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import HEAD_OFFICE, tier_label
-from patronage.functions.numbers import sum_or_zero
+from patronage.functions.numbers import or_zero, sum_or_zero
 from patronage.functions.periods import DateRange, month_of
 from patronage.operators.scope import as_codes
 from patronage.operators.skew import join_summary
@@ -104,11 +104,11 @@ def target_outcomes(targets: DataFrame, responses: DataFrame) -> DataFrame:
     ``sent`` tells whether any message went out and ``bought`` whether any purchase matched.
     ``revenue`` sums the amount over all matching pairs, and is null without any.
     """
-    credited = F.nullifzero("earlier_detections") * F.col("amount")
+    ticks, _ = _timeline(targets, responses)
+    revenue = F.sum(_credited() + or_zero("revenue"))
     return (
-        _timeline(targets, responses)
-        .groupBy(_DAY_KEYS)
-        .agg(F.bool_or("sent").alias("sent"), F.sum(credited).alias("revenue"))
+        ticks.groupBy(_DAY_KEYS)
+        .agg(F.bool_or("sent").alias("sent"), F.nullifzero(revenue).alias("revenue"))
         .where(F.col("sent").isNotNull())
         .withColumn("bought", F.col("revenue").isNotNull())
     )
@@ -119,14 +119,28 @@ def last_touch(targets: DataFrame, responses: DataFrame) -> DataFrame:
 
     ``touches`` counts the distinct times at which the customer had been detected by then.
     """
-    touched = (
-        _timeline(targets.where(can_match()), responses)
-        .where(F.col("amount").isNotNull() & (F.col("touches") > 0))
-        .select(*MATCH_KEYS, F.col("moment").alias("sold_at"), "detected_at", "touches")
+    ticks, instants = _timeline(targets.where(can_match()), responses)
+    has_purchase = F.col("amount").isNotNull()
+    before_tick = ticks.where(has_purchase).select(
+        *_DAY_KEYS,
+        "tick",
+        F.col("earlier_touches").alias("carried_touches"),
+        F.col("earlier_at").alias("carried_at"),
+    )
+    within_tick = instants.where(has_purchase).select(
+        *MATCH_KEYS, F.col("moment").alias("sold_at"), "earlier_touches", "earlier_at"
     )
+    touches = or_zero("carried_touches") + or_zero("earlier_touches")
     wait = (F.col("sold_at") - F.col("detected_at")).cast("long").alias("wait_seconds")
-    credited = purchases(responses).join(touched, [*MATCH_KEYS, "sold_at"])
-    return credited.select(*MATCH_KEYS, "sold_at", "amount", "detected_at", "touches", wait)
+    return (
+        purchases(responses)
+        .withColumn("tick", _tick("sold_at"))
+        .join(before_tick, [*_DAY_KEYS, "tick"])
+        .join(within_tick, [*MATCH_KEYS, "sold_at"], "left")
+        .withColumns({"detected_at": F.coalesce("earlier_at", "carried_at"), "touches": touches})
+        .where(F.col("touches") > 0)
+        .select(*MATCH_KEYS, "sold_at", "amount", "detected_at", "touches", wait)
+    )
 
 
 def campaign_daily_metrics(outcomes: DataFrame) -> DataFrame:
@@ -224,11 +238,12 @@ def uplift(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def fatigue(outcomes: DataFrame, lookback_days: int) -> DataFrame:
-    """Each arm's same-day conversion by the number of ``recent_contacts`` before the day.
+def fatigue(outcomes: DataFrame, period: DateRange, lookback_days: int) -> DataFrame:
+    """Each arm's same-day conversion in ``period`` by the ``recent_contacts`` before the day.
 
     A contact is a day on which a customer was messaged or, in control, would have been. Frequent
     visitors buy more anyway, so fatigue shows as a gap between the arms that narrows.
+    ``outcomes`` must begin ``lookback_days`` before the period.
     """
     contacted = outcomes.where(is_control() | F.col("sent")).dropna(subset="cust_id")
     lookback = (
@@ -240,6 +255,7 @@ def fatigue(outcomes: DataFrame, lookback_days: int) -> DataFrame:
         contacted.groupBy("cust_id", "arm", "detect_date")
         .agg(F.bool_or("bought").alias("bought"))
         .withColumn("recent_contacts", F.count("*").over(lookback))
+        .where(period.contains("detect_date"))
         .groupBy("arm", "recent_contacts")
         .agg(F.count("*").alias("contacts"), F.count_if("bought").alias("conversions"))
         .withColumn("rate", F.col("conversions") / F.col("contacts"))
@@ -288,42 +304,69 @@ def hourly_reach(targets: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(targets: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per customer-day and instant, with what had been detected strictly before it.
+def _timeline(targets: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer-day's ticks, and the instants inside ticks, with what came before each.
 
-    ``sent`` is null at instants without a detection, ``amount`` at those without a purchase.
-    Events of one instant are summed first, so with times in whole seconds even the busiest card
-    has at most 86,400 rows to sort for a day.
+    A tick is a whole second or the time between two. Instants are sorted only within their tick, and
+    a day has 172,800 ticks, so no task sorts more of a card however fine and many its times are.
+    ``sent`` is null without a detection and ``amount`` without a purchase. A tick's ``revenue`` is
+    that of the pairs inside it.
     """
     seen = detections(targets).select(
         *_DAY_KEYS,
         F.col("detected_at").alias("moment"),
-        can_match().cast("int").alias("detections"),
+        can_match().cast("long").alias("detections"),
         was_sent().alias("sent"),
     )
     sold = purchases(responses).withColumnRenamed("sold_at", "moment")
+    sums = (
+        sum_or_zero("detections").alias("detections"),
+        F.bool_or("sent").alias("sent"),
+        F.sum("amount").alias("amount"),
+    )
+    detected = F.col("detections") > 0
+    touch = {"touches": detected.cast("long"), "at": F.when(detected, F.col("moment"))}
     instants = (
         seen.unionByName(sold, allowMissingColumns=True)
         .groupBy(*_DAY_KEYS, "moment")
-        .agg(
-            sum_or_zero("detections").alias("detections"),
-            F.bool_or("sent").alias("sent"),
-            F.sum("amount").alias("amount"),
-        )
+        .agg(*sums)
+        .withColumns({"tick": _tick("moment"), **touch})
     )
-    before = (
-        Window.partitionBy(_DAY_KEYS).orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
+    is_between = F.col("tick") % 2 == 1
+    inside = _with_earlier(instants.where(is_between), [*_DAY_KEYS, "tick"], "moment")
+    between = inside.groupBy(*_DAY_KEYS, "tick").agg(
+        *sums,
+        F.sum("touches").alias("touches"),
+        F.max("at").alias("at"),
+        F.sum(_credited()).alias("revenue"),
     )
-    detected_at = F.when(F.col("detections") > 0, F.col("moment"))
-    return instants.withColumns(
+    ticks = instants.where(~is_between).unionByName(between, allowMissingColumns=True)
+    return _with_earlier(ticks, _DAY_KEYS, "tick"), inside
+
+
+def _tick(moment: str) -> Column:
+    """Twice the whole seconds since midnight, and one more if a fraction is left; 0 for null."""
+    since = F.col(moment) - F.col("detect_date").cast("timestamp_ntz")
+    seconds = since.cast("long")
+    return or_zero(2 * seconds + (since > seconds.cast("interval second")).cast("long"))
+
+
+def _with_earlier(steps: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return steps.withColumns(
         {
             "earlier_detections": F.sum("detections").over(before),
-            "touches": F.count(detected_at).over(before),
-            "detected_at": F.max(detected_at).over(before),
+            "earlier_touches": F.sum("touches").over(before),
+            "earlier_at": F.max("at").over(before),
         }
     )
 
 
+def _credited() -> Column:
+    """A step's purchases, once for every detection before it."""
+    return or_zero(F.col("earlier_detections") * F.col("amount"))
+
+
 def _count_customers(outcomes: DataFrame, member_of: dict[str, Column]) -> DataFrame:
     return (
         outcomes.where(F.col("campaign_id").isNotNull())

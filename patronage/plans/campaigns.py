@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions.periods import DateRange
 from patronage.operators import campaigns
 from patronage.operators.sampling import assign_arms
+from patronage.operators.scope import as_codes
 from patronage.operators.scorecard import tier_members
 from patronage.operators.snapshots import in_months
 from patronage.plans.common import LAST_CLOSED_MONTH
@@ -99,7 +100,10 @@ def campaign_fatigue(
     lookback_days: int = 14,
 ) -> DataFrame:
     """Whether messages lose their effect on customers who have had many in the last two weeks."""
-    return campaigns.fatigue(_outcomes(Warehouse(spark, source), months, period), lookback_days)
+    watched = DateRange(period.start - timedelta(days=lookback_days), period.end)
+    booked = [*as_codes(months), *(ym for ym in watched.months if ym < period.months.first)]
+    outcomes = _outcomes(Warehouse(spark, source), booked, watched)
+    return campaigns.fatigue(outcomes, period, lookback_days)
 
 
 def campaign_arm_audit(spark: SparkSession, source: Source) -> DataFrame:

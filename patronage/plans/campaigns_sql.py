@@ -77,16 +77,18 @@ CAMPAIGN_UPLIFT = f"""
 
 CAMPAIGN_FATIGUE = f"""
     WITH days AS (
-        SELECT cust_id, arm, detected_at::DATE AS day, count(sold_at) > 0 AS bought
-        FROM ({CAMPAIGN_ATTRIBUTION})
-        WHERE cust_id IS NOT NULL AND (arm = 'C' OR sent_yn = 'Y') GROUP BY ALL),
+        SELECT t.cust_id, t.arm, detected_at::DATE AS day, count(sold_at) > 0 AS bought
+        FROM campaign_target t LEFT JOIN campaign_response r ON {MATCHES}
+        WHERE t.cust_id IS NOT NULL AND (t.arm = 'C' OR t.arm = 'T' AND sent_yn = 'Y')
+          AND t.store_cd <> '0000' AND ym IN ('202105', '202106', '202107')
+        GROUP BY ALL),
     counted AS (
         SELECT *, (SELECT count(*) FROM days e WHERE e.cust_id = d.cust_id AND e.arm = d.arm
                    AND d.day - e.day BETWEEN 1 AND 14) AS recent_contacts
         FROM days d)
     SELECT arm, recent_contacts, count(*) AS contacts, count(*) FILTER (bought) AS conversions,
            conversions / contacts AS rate
-    FROM counted GROUP BY arm, recent_contacts"""
+    FROM counted WHERE day BETWEEN '2021-06-01' AND '2021-07-31' GROUP BY arm, recent_contacts"""
 
 CAMPAIGN_ARM_AUDIT = f"""
     SELECT campaign_id, count(*) AS detections,

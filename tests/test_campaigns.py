@@ -1,3 +1,5 @@
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -7,7 +9,17 @@ from patronage.functions.periods import DateRange
 from patronage.operators.sampling import assign_arms
 from patronage.operators.visits import merge_visits, visit_pieces
 from patronage.plans import campaigns
-from tests.support import bag, detection, frame, response, rows, sorted_rows, warehouse
+from tests.support import (
+    bag,
+    detection,
+    frame,
+    physical_plan,
+    response,
+    rows,
+    snapshot,
+    sorted_rows,
+    warehouse,
+)
 
 
 def logs(spark, targets, responses, **others):
@@ -92,6 +104,48 @@ def test_fatigue_counts_the_days_with_a_message_in_the_two_weeks_before(spark):
     assert sorted_rows(report.drop("arm")) == [(0, 1, 0, 0.0), (1, 2, 1, 0.5), (2, 1, 0, 0.0)]
 
 
+def test_fatigue_looks_back_beyond_the_start_of_the_period(spark):
+    targets = [detection(f"2021-05-{day} 10:00", ym="202105") for day in ("17", "18", "25")]
+    report = campaigns.campaign_fatigue(spark, logs(spark, [*targets, detection("10:00")], []))
+    assert rows(report, "recent_contacts", "contacts") == [(2, 1)]
+
+
+def test_times_within_a_second_are_ordered_exactly_but_apart_from_other_seconds(spark):
+    chance = random.Random(1)
+    times = [f"10:00:0{second}.{part:06d}" for second in range(3) for part in (0, 1, 500_000, 999_999)]
+    detected, sold = chance.choices(times, k=9), times * 2
+    source = logs(spark, map(detection, detected), [response(time, 1) for time in sold])
+    metrics = campaigns.campaign_daily_metrics(spark, source)
+    assert rows(metrics, "t_revenue") == [(sum(d < s for d in detected for s in sold),)]
+    earlier = [(s, {d for d in detected if d < s}) for s in sorted(sold)]
+    credited = campaigns.campaign_last_touch(spark, source)
+    assert sorted_rows(credited, "sold_at", "detected_at", "touches") == [
+        (at(time), at(max(touches)), len(touches)) for time, touches in earlier if touches
+    ]
+    sorted_by_moment = re.findall(r"windowspecdefinition\([^()]*moment#", physical_plan(metrics))
+    assert sorted_by_moment and all("tick#" in window for window in sorted_by_moment)
+
+
+def test_response_by_tier_takes_the_tier_of_the_month_of_detection(spark):
+    targets = [detection("09:00"), detection("10:00"), detection("10:00", cust_id="unknown")]
+    targets.append(detection("2021-07-01 10:00", sent_yn="N"))
+    snapshots = [snapshot("a", "202106", "1111"), snapshot("a", "202107")]
+    source = logs(spark, targets, [response("11:00")], customer_month=snapshots)
+    assert sorted_rows(campaigns.campaign_response_by_tier(spark, source)) == [
+        ("c1", "AVE", "T", 1, 1, 100),
+        ("c1", "NON_EXCLL", "T", 1, 0, None),
+    ]
+
+
+def test_the_arm_audit_counts_rows_with_odd_arms_and_customers_in_both(spark):
+    arms = [("a", "T"), ("a", "T"), ("a", "C"), ("b", "T"), (None, "C"), ("c", "t"), ("c", None)]
+    targets = [detection("10:00", cust_id=card, arm=arm) for card, arm in arms]
+    targets += [detection("10:00", cust_id="d", arm="C", sent_yn="y")]
+    targets += [detection("10:00", campaign_id=None)]
+    audit = campaigns.campaign_arm_audit(spark, logs(spark, targets, []))
+    assert rows(audit) == [("c1", 8, 2, 2, 2, 1, 1)]
+
+
 def test_a_visit_survives_exactly_thirty_minutes_and_midnight(spark):
     moments = ["23:15", "23:15", "23:45", "2021-06-02 00:15", "2021-06-02 00:45:00.000001"]
     visits = merge_visits(visit_pieces(frame(spark, "campaign_target", *map(detection, moments))))
