@@ -15,13 +15,15 @@ HISTORY_MONTHS = 12
 HORIZON_MONTHS = 3
 
 
-def months_needed(cutoffs: Sequence[str]) -> MonthRange:
+def months_needed(cutoffs: Sequence[str], history_months: int = HISTORY_MONTHS) -> MonthRange:
     """The booking months that :func:`shopping_history` needs; none lies after the last cut-off."""
-    return MonthRange(shift_month(min(cutoffs), 1 - HISTORY_MONTHS), max(cutoffs))
+    return MonthRange(shift_month(min(cutoffs), 1 - history_months), max(cutoffs))
 
 
-def shopping_history(days: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
-    """One row per ``cutoff`` month and customer who bought in the twelve months up to it.
+def shopping_history(
+    days: DataFrame, cutoffs: Sequence[str], history_months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """One row per ``cutoff`` month and customer who bought in the ``history_months`` up to it.
 
     ``next_days`` and ``next_spend`` are what followed, as far as it was known at the last cut-off.
     All cut-offs come from one pass over the purchase days.
@@ -29,7 +31,7 @@ def shopping_history(days: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
     calendars = [
         F.struct(
             F.lit(cutoff).alias("cutoff"),
-            F.lit(shift_month(cutoff, 1 - HISTORY_MONTHS)).alias("history_from"),
+            F.lit(shift_month(cutoff, 1 - history_months)).alias("history_from"),
             F.lit(shift_month(cutoff, 1 - HORIZON_MONTHS)).alias("recent_from"),
             F.lit(f"{cutoff[:4]}01").alias("year_from"),
             F.lit(shift_month(cutoff, HORIZON_MONTHS)).alias("horizon"),
@@ -41,7 +43,7 @@ def shopping_history(days: DataFrame, cutoffs: Sequence[str]) -> DataFrame:
     past, ahead = ym <= F.col("cutoff"), ym > F.col("cutoff")
     recent, this_year = past & (ym >= F.col("recent_from")), past & (ym >= F.col("year_from"))
     return (
-        days.where(months_needed(cutoffs).contains(ym))
+        days.where(months_needed(cutoffs, history_months).contains(ym))
         .select("*", F.inline(F.array(*calendars)))
         .where(ym.between(F.col("history_from"), F.col("horizon")))
         .groupBy("cust_id", "cutoff", "today")

@@ -12,30 +12,36 @@ from pyspark.sql import functions as F
 from patronage.functions.codes import is_tiered
 from patronage.functions.numbers import or_zero
 from patronage.functions.periods import shift_month
-from patronage.models.history import HORIZON_MONTHS, history_features, log_size, shopping_history
+from patronage.models.history import (
+    HISTORY_MONTHS,
+    HORIZON_MONTHS,
+    history_features,
+    log_size,
+    shopping_history,
+)
 from patronage.models.linear import fit_amount, fit_probability
 from patronage.sources.scratch import materialize
 
 REGRADING_MONTHS = 12
 
 
-def lapse_risk(days: DataFrame, cutoff: str) -> DataFrame:
-    """``p_lapse``: the chance that a buyer of the last year buys nothing in the next quarter."""
+def lapse_risk(days: DataFrame, cutoff: str, history_months: int = HISTORY_MONTHS) -> DataFrame:
+    """``p_lapse``: the chance that a recent buyer buys nothing in the next quarter."""
     earlier = shift_month(cutoff, -HORIZON_MONTHS)
-    known, current = _split(shopping_history(days, [earlier, cutoff]), cutoff)
+    known, current = _split(shopping_history(days, [earlier, cutoff], history_months), cutoff)
     features = history_features()
     model = fit_probability(known, features, F.col("next_days") == 0)
     return current.select("cust_id", "last_date", model.probability(features).alias("p_lapse"))
 
 
-def spend_outlook(days: DataFrame, cutoff: str) -> DataFrame:
-    """``forecast``: what a buyer of the last year is expected to spend in the next quarter.
+def spend_outlook(days: DataFrame, cutoff: str, history_months: int = HISTORY_MONTHS) -> DataFrame:
+    """``forecast``: what a recent buyer is expected to spend in the next quarter.
 
     The forecast is linear in money and visits, so it stays sensible for a card that spends a
     thousand times more than any that the model has seen.
     """
     earlier = shift_month(cutoff, -HORIZON_MONTHS)
-    known, current = _split(shopping_history(days, [earlier, cutoff]), cutoff)
+    known, current = _split(shopping_history(days, [earlier, cutoff], history_months), cutoff)
     past_spend, next_spend = (F.greatest(name, F.lit(0)) for name in ("past_spend", "next_spend"))
     features = {
         "past_spend": past_spend,
@@ -48,7 +54,9 @@ def spend_outlook(days: DataFrame, cutoff: str) -> DataFrame:
     return current.select("cust_id", "past_spend", model.amount(features).alias("forecast"))
 
 
-def tier_prospects(days: DataFrame, snapshots: DataFrame, cutoff: str) -> DataFrame:
+def tier_prospects(
+    days: DataFrame, snapshots: DataFrame, cutoff: str, history_months: int = HISTORY_MONTHS
+) -> DataFrame:
     """``score``: the chance that an untiered customer has a tier next January.
 
     It is learned from those who were untiered a year earlier. ``spend`` is this year's so far.
@@ -57,9 +65,10 @@ def tier_prospects(days: DataFrame, snapshots: DataFrame, cutoff: str) -> DataFr
     tiered = is_tiered("grade_cd").eqNullSafe(True)
     candidates = snapshots.where(F.col("ym").isin(earlier, cutoff) & ~tiered)
     promoted = snapshots.where((F.col("ym") == last_regrading) & is_tiered("grade_cd"))
+    history = shopping_history(days, [earlier, cutoff], history_months)
     examples = (
         candidates.select("cust_id", F.col("ym").alias("cutoff"))
-        .join(shopping_history(days, [earlier, cutoff]), ["cust_id", "cutoff"], "left")
+        .join(history, ["cust_id", "cutoff"], "left")
         .join(promoted.select("cust_id", F.lit(True).alias("promoted")), "cust_id", "left")
     )
     known, current = _split(examples, cutoff)

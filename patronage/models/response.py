@@ -1,32 +1,35 @@
 """Who buys on the day of a campaign message, and who buys *because* of it.
 
-Both models learn from the months before ``month`` and score that month's detections. A detection
+Both models learn from all months before ``month`` and score that month's detections. A detection
 is described by what was known at the end of the month before it: who the customer is, how they
 shop, and how earlier contacts of that customer and of that campaign turned out.
+
+``training_months`` limits the labelled rows that a model is fitted on to those of the last few months.
+The records of customers and campaigns always cover every earlier contact.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import FEMALE, is_tiered, known_age
 from patronage.functions.periods import (
     DateRange,
-    MonthRange,
     date_literal,
     month_end,
     month_of,
     month_start,
     shift_month,
 )
-from patronage.models.history import history_features, shopping_history
+from patronage.models.history import HISTORY_MONTHS, history_features, shopping_history
 from patronage.models.linear import Features, fit_probability
 from patronage.operators.campaigns import can_match, is_treated, target_outcomes, was_sent
 from patronage.sources.scratch import materialize
 
 CONTACT = ["cust_id", "campaign_id", "detect_date"]
-TRAINING_MONTHS = 2
 
 # A record is drawn toward the usual rate as if it began with this many ordinary contacts.
 _PRIOR_CONTACTS = 10
@@ -44,11 +47,13 @@ def response_scores(
     days: DataFrame,
     snapshots: DataFrame,
     month: str,
-    training_months: int = TRAINING_MONTHS,
+    training_months: int | None = None,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Per messaged customer, campaign and day of ``month``: ``bought`` and its ``p_buy``."""
     messaged = targets.where(is_treated() & was_sent())
-    known, current = _contacts(messaged, responses, days, snapshots, month, training_months)
+    contacts = _contacts(messaged, responses, days, snapshots, month, history_months)
+    known, current = _split(contacts, month, training_months)
     features = {**_customer_traits(), **_record_features("seen", "bought")}
     model = fit_probability(known, features, F.col("bought"))
     return current.select(*CONTACT, "bought", model.probability(features).alias("p_buy"))
@@ -61,7 +66,8 @@ def uplift_scores(
     snapshots: DataFrame,
     month: str,
     min_uplift: float,
-    training_months: int = TRAINING_MONTHS,
+    training_months: int | None = None,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """How much a message raises the chance to buy, per customer, campaign, arm and day.
 
@@ -71,7 +77,8 @@ def uplift_scores(
     so that the scores can be checked against what happened.
     """
     clean = targets.where(can_match() & (is_treated() == was_sent()))
-    known, current = _contacts(clean, responses, days, snapshots, month, training_months)
+    contacts = _contacts(clean, responses, days, snapshots, month, history_months)
+    known, current = _split(contacts, month, training_months)
     traits = _customer_traits()
     model = fit_probability(known, _with_message(traits, is_treated()), F.col("bought"))
     scored = current.select(
@@ -90,19 +97,18 @@ def _contacts(
     days: DataFrame,
     snapshots: DataFrame,
     month: str,
-    training_months: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Described contacts with their outcome: those before ``month``, and those in it."""
-    period = DateRange(month_start(shift_month(month, -training_months)), month_end(month))
-    opens = date_literal(month_start(month))
-    cutoffs = MonthRange.ending(shift_month(month, -1), training_months + 1)
+    history_months: int,
+) -> DataFrame:
+    """All contacts up to the end of ``month``, described, with their outcome."""
+    period = DateRange(date.min, month_end(month))
     identified = targets.dropna(subset=["cust_id", "campaign_id"])
-    outcomes = target_outcomes(
-        identified.where(period.contains_time("detected_at")),
-        responses.where(period.contains_time("sold_at")),
-    )
-    history = shopping_history(days.where(F.col("sale_date") < opens), list(cutoffs))
-    profiles = snapshots.where(cutoffs.contains("ym")).select(
+    detected = identified.where(period.contains_time("detected_at"))
+    outcomes = target_outcomes(detected, responses.where(period.contains_time("sold_at")))
+    active = [ym for (ym,) in detected.select(month_of("detected_at")).distinct().collect()]
+    cutoffs = [shift_month(ym, -1) for ym in [*active, month]]
+    before = days.where(F.col("sale_date") < date_literal(month_start(month)))
+    history = shopping_history(before, cutoffs, history_months)
+    profiles = snapshots.where(F.col("ym").isin(cutoffs)).select(
         "cust_id",
         F.col("ym").alias("cutoff"),
         is_tiered("grade_cd").alias("tiered"),
@@ -116,9 +122,18 @@ def _contacts(
         .join(profiles, ["cust_id", "cutoff"], "left")
         .join(history, ["cust_id", "cutoff"], "left")
     )
-    contacts = _with_records(materialize(described, "contacts"))
-    is_known = F.col("detect_date") < opens
-    return contacts.where(is_known), contacts.where(~is_known)
+    return _with_records(materialize(described, "contacts"))
+
+
+def _split(
+    contacts: DataFrame, month: str, training_months: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The contacts to learn from, and those of ``month``."""
+    day, opens = F.col("detect_date"), date_literal(month_start(month))
+    known = contacts.where(day < opens)
+    if training_months is not None:
+        known = known.where(day >= F.add_months(opens, -training_months))
+    return known, contacts.where(day >= opens)
 
 
 def _with_records(contacts: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Prediction jobs. Each reads only what was known at its cut-off month."""
+"""Prediction jobs. Each reads only what was known at its cut-off month.
+
+A customer is described by their purchases in the ``history_months`` up to the cut-off. The campaign
+models learn from all earlier detections, unless ``training_months`` limits the labelled rows.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import HOUSE_CARD
-from patronage.functions.periods import MonthRange, shift_month
+from patronage.functions.periods import MonthRange, month_key, shift_month
 from patronage.models import outlook, response, upsell
 from patronage.models.history import HISTORY_MONTHS, HORIZON_MONTHS
 from patronage.operators.scope import ITEM_KEYS, Scope
@@ -18,46 +24,70 @@ CAMPAIGN_MONTH = "202107"
 
 
 def lapse_model(
-    spark: SparkSession, source: Source, *, cutoff: str = LAST_CLOSED_MONTH
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: str = LAST_CLOSED_MONTH,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Each recent buyer's chance of buying nothing in the next three months."""
-    days = _days_until(Warehouse(spark, source), cutoff, HORIZON_MONTHS)
-    return outlook.lapse_risk(days, cutoff)
+    days = _days_until(Warehouse(spark, source), cutoff, history_months + HORIZON_MONTHS)
+    return outlook.lapse_risk(days, cutoff, history_months)
 
 
 def spend_forecast(
-    spark: SparkSession, source: Source, *, cutoff: str = LAST_CLOSED_MONTH
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: str = LAST_CLOSED_MONTH,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Each recent buyer's expected spend in the next three months."""
-    days = _days_until(Warehouse(spark, source), cutoff, HORIZON_MONTHS)
-    return outlook.spend_outlook(days.where(F.col("cust_id") != HOUSE_CARD), cutoff)
+    days = _days_until(Warehouse(spark, source), cutoff, history_months + HORIZON_MONTHS)
+    return outlook.spend_outlook(days.where(F.col("cust_id") != HOUSE_CARD), cutoff, history_months)
 
 
 def tier_prospect_model(
-    spark: SparkSession, source: Source, *, cutoff: str = "202209"
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: str = "202209",
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """Each untiered customer's chance of reaching a tier at the next regrading."""
     warehouse = Warehouse(spark, source)
-    days = _days_until(warehouse, cutoff, outlook.REGRADING_MONTHS)
-    return outlook.tier_prospects(days, warehouse.table("customer_month"), cutoff)
+    days = _days_until(warehouse, cutoff, history_months + outlook.REGRADING_MONTHS)
+    return outlook.tier_prospects(days, warehouse.table("customer_month"), cutoff, history_months)
 
 
 def campaign_response_model(
-    spark: SparkSession, source: Source, *, month: str = CAMPAIGN_MONTH
+    spark: SparkSession,
+    source: Source,
+    *,
+    month: str = CAMPAIGN_MONTH,
+    training_months: int | None = None,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """The chance that a messaged customer buys on the same day, next to whether they did."""
-    return response.response_scores(*_campaign_inputs(Warehouse(spark, source), month), month)
+    inputs = _campaign_inputs(Warehouse(spark, source), month)
+    return response.response_scores(*inputs, month, training_months, history_months)
 
 
 def campaign_uplift_model(
-    spark: SparkSession, source: Source, *, month: str = CAMPAIGN_MONTH, min_uplift: float = 0.05
+    spark: SparkSession,
+    source: Source,
+    *,
+    month: str = CAMPAIGN_MONTH,
+    min_uplift: float = 0.05,
+    training_months: int | None = None,
+    history_months: int = HISTORY_MONTHS,
 ) -> DataFrame:
     """How much a message raises each detected customer's chance to buy, and whether to send it.
 
     ``min_uplift`` is the gain in that chance at which a message pays for itself.
     """
     inputs = _campaign_inputs(Warehouse(spark, source), month)
-    return response.uplift_scores(*inputs, month, min_uplift)
+    return response.uplift_scores(*inputs, month, min_uplift, training_months, history_months)
 
 
 def upsell_recommendations(
@@ -71,15 +101,14 @@ def upsell_recommendations(
     return upsell.recommend_items(purchases, table("store_item"), places)
 
 
-def _days_until(warehouse: Warehouse, cutoff: str, months_back: int) -> DataFrame:
-    """The purchase days behind ``cutoff`` and behind a training cut-off ``months_back`` earlier."""
-    return days_in(warehouse, Scope(months=MonthRange.ending(cutoff, HISTORY_MONTHS + months_back)))
+def _days_until(warehouse: Warehouse, cutoff: str, months: int) -> DataFrame:
+    return days_in(warehouse, Scope(months=MonthRange.ending(cutoff, months)))
 
 
 def _campaign_inputs(warehouse: Warehouse, month: str) -> tuple[DataFrame, ...]:
     return (
         warehouse.table("campaign_target"),
         warehouse.table("campaign_response"),
-        _days_until(warehouse, shift_month(month, -1), response.TRAINING_MONTHS),
+        days_in(warehouse, Scope(months=MonthRange(month_key(date.min), shift_month(month, -1)))),
         warehouse.table("customer_month"),
     )

@@ -138,6 +138,17 @@ def test_a_customers_own_record_tells_who_will_respond(spark):
     assert chances == {("keen", 1.0), ("cold", 0.0), ("new", 0.5)}
 
 
+def test_campaign_models_learn_from_all_earlier_months_unless_told_otherwise(spark):
+    cards = [f"{n:03d}" for n in range(40)]
+    targets = [detection("2021-01-05 10:00", cust_id=card) for card in cards]
+    targets += [detection("0001-01-01 10:00"), detection("2021-07-05 10:00", cust_id="new")]
+    sales = [response("2021-01-05 11:00", cust_id=card) for card in cards[:36]]
+    source = warehouse(spark, campaign_target=targets, campaign_response=sales, purchase_line=[])
+    [(from_all,)] = rows(predictions.campaign_response_model(spark, source), "p_buy")
+    limited = predictions.campaign_response_model(spark, source, training_months=2, history_months=6)
+    assert from_all > 0.8 > limited.first().p_buy
+
+
 def test_response_chances_rank_better_than_visits_do_and_are_calibrated(spark, folder):
     truth = f"""
         SELECT t.cust_id, t.campaign_id, detected_at::DATE AS detect_date,
