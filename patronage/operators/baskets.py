@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.sources.scratch import materialize
+from patronage.operators.skew import join_summary
+from patronage.sources.scratch import materialize, materialize_measuring
 
 
 def team() -> Column:
@@ -27,21 +28,41 @@ def team_baskets(days: DataFrame) -> DataFrame:
 
 
 def frequent_sets(baskets: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
-    """Every set of two or more teams that lies in enough baskets, by parallel FP-growth.
+    """Every set of two or more teams that lies in enough baskets, grown one team at a time.
 
-    A basket's subsets are never listed, which matters when a busy day makes baskets large.
+    Each frequent set keeps the ``rest`` of the baskets that hold it: their later teams, without those
+    that cannot extend it. Equal rests are folded into one row with a weight, so the subsets of a large
+    basket are never listed for each basket. All steps are joins and sums, which spread and spill.
     """
-    baskets = materialize(baskets.select("teams"), "baskets")
-    is_mixed = F.size("teams") > 1
-    total, mixed = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
-    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
-    # Baskets of one team hold no set, so they are not mined. FP-growth takes its threshold as a
-    # fraction and raises it to a whole count; half a basket less keeps that step exact.
-    miner = FPGrowth(itemsCol="teams", minSupport=min(1.0, (needed - 0.5) / max(mixed, 1)))
-    found = miner.fit(baskets.where(is_mixed & F.lit(mixed >= needed))).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), ",").alias("teams"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+    weight = F.sum("baskets").alias("baskets")
+    start = F.array().cast("array<string>").alias("teams")
+    rests = baskets.groupBy(F.sort_array("teams").alias("rest")).agg(F.count("*").alias("baskets"))
+    rests, total = materialize_measuring(rests.select(start, "*"), "baskets", F.sum("baskets"))
+    needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * (total or 0)), 1)
+
+    levels = []
+    while True:
+        counted = rests.select("*", F.explode("rest").alias("next")).groupBy("teams", "next")
+        frequent = counted.agg(weight).where(F.col("baskets") >= needed)
+        frequent, found = materialize_measuring(frequent, "team-sets", F.count("*"))
+        levels.append(frequent.select(F.array_append("teams", F.col("next")).alias("teams"), "baskets"))
+        if found < 2:
+            break
+        followers = frequent.groupBy("teams").agg(F.collect_list("next").alias("followers"))
+        later = F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
+        rests = (
+            join_summary(rests, followers, ["teams"])
+            .withColumn("rest", F.sort_array(F.array_intersect("rest", "followers")))
+            .select("*", F.posexplode("rest").alias("place", "next"))
+            .where(F.col("place") + 1 < F.size("rest"))
+            .groupBy(F.array_append("teams", F.col("next")).alias("teams"), later)
+            .agg(weight)
+        )
+        rests = materialize(rests, "baskets")
+
+    return reduce(DataFrame.union, levels).where(F.size("teams") > 1).select(
+        F.array_join("teams", ",").alias("teams"),
+        F.size("teams").alias("set_size"),
+        "baskets",
+        F.try_divide("baskets", F.lit(total or 0)).alias("support"),
     )
