@@ -12,13 +12,17 @@ from patronage.operators import audits
 from patronage.operators.campaigns import MATCH_KEYS
 from patronage.operators.scope import ITEM_KEYS, RECEIPT_KEYS
 from patronage.operators.snapshots import SNAPSHOT_KEYS
+from patronage.sources.csv_files import read_csv
+from patronage.sources.schemas import RFM_EXTRACT
 from patronage.sources.warehouse import Source, Warehouse
 
 
 def column_profile(
-    spark: SparkSession, source: Source, *, table: str = "purchase_line"
+    spark: SparkSession, source: Source, *, table: str = "purchase_line", extract: str | None = None
 ) -> DataFrame:
-    """The name, type and number of values of each column of a table."""
+    """The name, type and number of values of each column of a table, or of an RFM ``extract``."""
+    if extract is not None:
+        return audits.column_profile(read_csv(spark, extract, RFM_EXTRACT))
     return audits.column_profile(Warehouse(spark, source).table(table))
 
 

@@ -1,4 +1,8 @@
-"""RFM jobs: score customers on recency, frequency and spend over the last few months."""
+"""RFM jobs: score customers on recency, frequency and spend over the last few months.
+
+A job that takes an ``extract`` can start from that CSV file of ``cust_id, r, f, m`` instead of the
+purchases. The file has a header and one line per customer.
+"""
 
 from __future__ import annotations
 
@@ -39,9 +43,10 @@ def rfm_rank_cutpoints(
     *,
     as_of: date = REPORT_DATE,
     store: str | None = FLAGSHIP_STORE,
+    extract: str | None = None,
 ) -> DataFrame:
     """Quartile marks over the distinct recency and frequency values, for setting thresholds."""
-    return rfm.rank_cutpoints(rfm_features(spark, source, as_of=as_of, store=store))
+    return rfm.rank_cutpoints(_features(spark, source, as_of, store, extract))
 
 
 def rfm_fixed_scale_cutpoints(
@@ -52,9 +57,10 @@ def rfm_fixed_scale_cutpoints(
     store: str | None = FLAGSHIP_STORE,
     recency_scale: int = rfm.RECENCY_SCALE,
     frequency_scale: int = rfm.FREQUENCY_SCALE,
+    extract: str | None = None,
 ) -> DataFrame:
     """Recency and frequency marks at fixed ranks, which stay comparable from run to run."""
-    features = rfm_features(spark, source, as_of=as_of, store=store)
+    features = _features(spark, source, as_of, store, extract)
     return rfm.fixed_scale_cutpoints(features, {"r": recency_scale, "f": frequency_scale})
 
 
@@ -65,9 +71,10 @@ def rfm_monetary_quartiles(
     as_of: date = REPORT_DATE,
     store: str | None = FLAGSHIP_STORE,
     tiles: int = 4,
+    extract: str | None = None,
 ) -> DataFrame:
     """The greatest spend in each exact quarter of the customers, for setting thresholds."""
-    return rfm.monetary_quartiles(rfm_features(spark, source, as_of=as_of, store=store), tiles)
+    return rfm.monetary_quartiles(_features(spark, source, as_of, store, extract), tiles)
 
 
 def rfm_csv_scoring(
@@ -85,11 +92,12 @@ def rfm_csv_scoring(
 
     The extract is first exported to ``folder``, unless ``extract`` names one that already exists.
     """
+    features = _features(spark, source, as_of, store, extract)
     if extract is None:
-        extract = folder or scratch_folder(spark, "rfm-extract")
-        features = rfm_features(spark, source, as_of=as_of, store=store)
-        write_csv(features.select("cust_id", *MEASURES), extract)
-    scores = rfm.rfm_scores(read_csv(spark, extract, RFM_EXTRACT), thresholds, weights)
+        folder = folder or scratch_folder(spark, "rfm-extract")
+        multi_line = write_csv(features.select("cust_id", *MEASURES), folder)
+        features = read_csv(spark, folder, RFM_EXTRACT, multi_line)
+    scores = rfm.rfm_scores(features, thresholds, weights)
     return publish_view(scores.drop(*MEASURES), "rfm_scores")
 
 
@@ -100,9 +108,11 @@ def rfm_distribution(
     as_of: date = REPORT_DATE,
     store: str | None = FLAGSHIP_STORE,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
+    extract: str | None = None,
 ) -> DataFrame:
     """The number of customers with each RFM code, best code first."""
-    return rfm.rfm_distribution(_scores(spark, source, as_of, store, thresholds))
+    features = _features(spark, source, as_of, store, extract)
+    return rfm.rfm_distribution(rfm.rfm_scores(features, thresholds))
 
 
 def rfm_segments(
@@ -112,9 +122,11 @@ def rfm_segments(
     as_of: date = REPORT_DATE,
     store: str | None = FLAGSHIP_STORE,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
+    extract: str | None = None,
 ) -> DataFrame:
     """Each customer's marketing segment: best, new, at risk or regular."""
-    return rfm.rfm_segments(_scores(spark, source, as_of, store, thresholds))
+    features = _features(spark, source, as_of, store, extract)
+    return rfm.rfm_segments(rfm.rfm_scores(features, thresholds))
 
 
 def rfm_code_members(
@@ -125,9 +137,11 @@ def rfm_code_members(
     as_of: date = REPORT_DATE,
     store: str | None = FLAGSHIP_STORE,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
+    extract: str | None = None,
 ) -> DataFrame:
     """The target list of customers with one RFM code, published as a view and counted."""
-    members = rfm.rfm_members(_scores(spark, source, as_of, store, thresholds), code)
+    features = _features(spark, source, as_of, store, extract)
+    members = rfm.rfm_members(rfm.rfm_scores(features, thresholds), code)
     return publish_customer_list(members, "rfm_code_members")
 
 
@@ -174,10 +188,12 @@ def _store_days(
     return days_in(Warehouse(spark, source), scope)
 
 
-def _scores(
-    spark: SparkSession, source: Source, as_of: date, store: str | None, thresholds: Thresholds
+def _features(
+    spark: SparkSession, source: Source, as_of: date, store: str | None, extract: str | None
 ) -> DataFrame:
-    return rfm.rfm_scores(rfm_features(spark, source, as_of=as_of, store=store), thresholds)
+    if extract is None:
+        return rfm_features(spark, source, as_of=as_of, store=store)
+    return read_csv(spark, extract, RFM_EXTRACT)
 
 
 def _chain_features(spark: SparkSession, source: Source, as_of: date) -> DataFrame:

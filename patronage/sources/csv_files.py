@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.sources.files import INCOMING, REPLACED, Folder
@@ -23,7 +24,6 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 _READING = {
-    "multiLine": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
     # Left unset, this is the NUL character, which the parser would then drop from quoted text.
@@ -32,11 +32,12 @@ _READING = {
 _EXPORT_FILE = re.compile(r"_SUCCESS|_temporary|part-.*\.csv")
 
 
-def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> bool:
     """Export ``frame`` to a folder. An earlier export there is replaced once the new one is whole.
 
     A folder that holds other data is refused, since readers would take that for part of the export.
     ``single_file`` sends all rows through one writing task; it is meant for hand-sized extracts.
+    Returns whether any text holds a line break, so that the export must be read as ``multi_line``.
     """
     folder = Folder(frame.sparkSession, path)
     earlier = [name for name in folder.names() if name not in (INCOMING, REPLACED)]
@@ -44,30 +45,38 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
         if not _EXPORT_FILE.fullmatch(name):
             raise FileExistsError(f"{path} holds {name}, which is not part of a CSV export")
     rows = frame.repartition(1) if single_file else frame
+    texts = F.concat_ws("", *(rows[i] for i, (_, kind) in enumerate(rows.dtypes) if kind == "string"))
+    written = Observation()
+    rows = rows.observe(written, F.count_if(texts.rlike("[\r\n]")).alias("broken_rows"))
     writer = rows.write.options(**_DIALECT, lineSep="\n")
-    if not earlier:
+    if earlier:
+        staged = folder.staging()
+        writer.csv(staged.path)
+        # _SUCCESS sorts before the part files, so it is the first to leave and the last to arrive.
+        folder.set_aside(earlier)
+        for name in reversed(staged.names()):
+            staged.move(name, folder)
+    else:
         writer.csv(folder.path, mode="append")
-        return
-    staged = folder.staging()
-    writer.csv(staged.path)
-    # _SUCCESS sorts before the part files, so it is the first to leave and the last to arrive.
-    folder.set_aside(earlier)
-    for name in reversed(staged.names()):
-        staged.move(name, folder)
+    return written.get["broken_rows"] > 0
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files with a header. A header or a value that does not fit ``schema`` is an error.
 
     Without a schema every column is text, since guessing types would strip leading zeros.
+    Text with line breaks needs ``multi_line``. A file is then read by one task, and else by many.
     """
     # The parser puts this token into unquoted empty fields and Spark turns the token into null.
     # Any fixed token, the default "" included, would also swallow text that happens to equal it.
     null_token = uuid.uuid4().hex
-    return spark.read.options(**_DIALECT, **_READING, nullValue=null_token).csv(path, schema=schema)
+    reader = spark.read.options(**_DIALECT, **_READING, nullValue=null_token, multiLine=multi_line)
+    return reader.csv(path, schema=schema)
 
 
 def export_csv(frame: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Export ``frame`` and return what a reader of the export gets."""
-    write_csv(frame, path, single_file)
-    return read_csv(frame.sparkSession, path, frame.schema)
+    multi_line = write_csv(frame, path, single_file)
+    return read_csv(frame.sparkSession, path, frame.schema, multi_line)

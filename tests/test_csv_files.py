@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.sources.csv_files import export_csv, read_csv, write_csv
 from tests.support import bag, frame, rows
+from tests.support import settings as session_settings
 
 TEXTS = "first string, number bigint, last string"
 AWKWARD = [
@@ -23,6 +24,15 @@ def test_awkward_text_comes_back_unchanged(spark, tmp_path):
     assert bag(export_csv(table, str(tmp_path))) == bag(table)
 
 
+def test_a_file_without_line_breaks_in_its_text_is_read_by_several_tasks(spark, tmp_path):
+    plain = [text for text in AWKWARD if not {"\r", "\n"}.intersection(text or "")]
+    table = frame(spark, TEXTS, *[(text, 1, text) for text in plain] * 5, (None, None, None))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        exported = export_csv(table, str(tmp_path), single_file=True)
+        assert len(bag(exported, F.spark_partition_id())) > 3
+        assert bag(exported) == bag(table)
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.none() | st.text('ab,"\\\r\n\t #\x00é') | st.text(), min_size=40, max_size=80))
 def test_any_text_comes_back_unchanged(spark, tmp_path_factory, texts):

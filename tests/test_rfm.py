@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import rfm
 from patronage.operators.rfm import Thresholds
+from patronage.plans import audits
 from patronage.plans import rfm as jobs
 from tests.support import bag, frame, line, rows, sorted_rows, warehouse
 
@@ -115,3 +116,15 @@ def test_quartile_scores_count_the_customers_who_are_strictly_better(spark, coun
     ]
     scores = rfm.rfm_scores(customers, rfm.quartile_thresholds(customers))
     assert rows(scores.orderBy("cust_id"), *rfm.SCORES) == expected
+
+
+def test_the_whole_flow_runs_from_an_extract_alone(spark, tmp_path):
+    (tmp_path / "rfm.csv").write_text("cust_id,r,f,m\n007,1,20,500000\n008,90,1,\n009,2,19,475240\n")
+    given = {"source": {}, "extract": str(tmp_path)}
+    assert len(rows(audits.column_profile(spark, **given))) == 4
+    assert rows(jobs.rfm_distribution(spark, **given)) == [("424", 2), ("111", 1)]
+    assert sorted_rows(jobs.rfm_code_members(spark, **given), "cust_id") == [("007",), ("009",)]
+    assert bag(jobs.rfm_segments(spark, **given), "segment") == {("new",): 2, ("regular",): 1}
+    same = features(spark, (1, 20, 500000), (90, 1, None), (2, 19, 475240))
+    assert bag(jobs.rfm_rank_cutpoints(spark, **given)) == bag(rfm.rank_cutpoints(same))
+    assert bag(jobs.rfm_monetary_quartiles(spark, **given)) == bag(rfm.monetary_quartiles(same, 4))
