@@ -33,7 +33,7 @@ GIFT_BENEFITS = f"""
 
 LOUNGE_BENEFITS = f"""
     SELECT visit.cust_id, tier, visit.benefit_date, visit.ym,
-           if(tier LIKE 'VIP%', 'bar_service', 'lounge_service') AS category,
+           if(tier IN ('VIP+', 'VIP'), 'bar_service', 'lounge_service') AS category,
            sum(5000)::BIGINT AS cost, max(menu.entry_name) AS note
     FROM {_log("lounge_visit")} visit {_WITH_TIER}
     JOIN {_log("lounge_order")} served USING (serial_no, log_date)
@@ -53,7 +53,8 @@ TIER_GIFT_BENEFITS = f"""
 
 POINT_BENEFITS = f"""
     SELECT {_WHO_AND_WHEN},
-           CASE WHEN regexp_full_match(class_cd, '000[1-69]') THEN 'premium_service'
+           CASE WHEN class_cd IN ('0001', '0002', '0003', '0004', '0005', '0006', '0009')
+                THEN 'premium_service'
                 WHEN class_cd = '0007' THEN 'point_discount' END AS category,
            points AS cost, entry_name AS note, serial_no
     FROM {_log("point")} {_WITH_TIER}

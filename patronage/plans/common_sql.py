@@ -3,15 +3,24 @@
 HAS_SNAPSHOT = "purchase_line SEMI JOIN customer_month USING (cust_id, ym)"
 HAS_SNAPSHOT_AND_ITEM = f"{HAS_SNAPSHOT} JOIN store_item USING (store_cd, item_cd)"
 
-# Tier names, best first, and the place of each grade prefix among them.
-_TIER_NAMES = "['AVE', 'MVG_L', 'MVG_P', 'MVG_C', 'MVG_A', 'VIP+', 'VIP', 'NON_EXCLL']"
-_TIER_PLACES = """MAP {'1111': 1, '1112': 1, '1113': 1, '1119': 1, '1221': 2, '1222': 3,
-                       '1223': 4, '1224': 5, '1551': 6, '1552': 7}"""
+# The tiers, best first, each with the first four characters of its grade codes.
+_TIERS = {
+    "AVE": ["1111", "1112", "1113", "1119"],
+    "MVG_L": ["1221"],
+    "MVG_P": ["1222"],
+    "MVG_C": ["1223"],
+    "MVG_A": ["1224"],
+    "VIP+": ["1551"],
+    "VIP": ["1552"],
+    "NON_EXCLL": [],
+}
+_TIER_NAMES = list(_TIERS)
+_TIER_PLACES = {code: place for place, codes in enumerate(_TIERS.values(), 1) for code in codes}
 
 
 def tier_place(grade: str) -> str:
     """1 for the best tier, to 8 for no tier."""
-    return f"coalesce(map_extract_value({_TIER_PLACES}, left({grade}, 4)), 8)"
+    return f"coalesce(map_extract_value(MAP {_TIER_PLACES}, left({grade}, 4)), 8)"
 
 
 def tier(grade: str) -> str:
