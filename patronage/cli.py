@@ -74,7 +74,9 @@ def _scope(text: str) -> Scope:
             scope = replace(scope, window=None) if name == "months" else scope
             scope = replace(scope, **{name: None if value == "none" else _SCOPE_PARTS[name](value)})
         else:
-            raise ValueError(f"presets are {', '.join(SCOPES)}; parts are {', '.join(_SCOPE_PARTS)}")
+            raise ValueError(
+                f"presets are {', '.join(SCOPES)}; parts are {', '.join(_SCOPE_PARTS)}"
+            )
     return scope
 
 

@@ -20,7 +20,7 @@ _MONTH_PATTERN = "[0-9]{4}(0[1-9]|1[0-2])"
 
 
 def add_months(day: date, months: int) -> date:
-    """The same day of another month, or that month's last day if it is shorter; not before year 1."""
+    """The same day of another month, or its last day if it is shorter; never before year 1."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
     if year < date.min.year:
         return date.min

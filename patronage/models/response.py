@@ -4,8 +4,8 @@ Both models learn from all months before ``month`` and score that month's detect
 is described by what was known at the end of the month before it: who the customer is, how they
 shop, and how earlier contacts of that customer and of that campaign turned out.
 
-``training_months`` limits the labelled rows that a model is fitted on to those of the last few months.
-The records of customers and campaigns always cover every earlier contact.
+``training_months`` limits the labelled rows that a model is fitted on to those of the last few
+months. The records of customers and campaigns always cover every earlier contact.
 """
 
 from __future__ import annotations

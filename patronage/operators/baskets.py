@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.skew import join_summary
-from patronage.sources.scratch import materialize, materialize_measuring
+from patronage.sources.scratch import discard, materialize, materialize_measuring
 
 
 def team() -> Column:
@@ -30,9 +30,10 @@ def team_baskets(days: DataFrame) -> DataFrame:
 def frequent_sets(baskets: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
     """Every set of two or more teams that lies in enough baskets, grown one team at a time.
 
-    Each frequent set keeps the ``rest`` of the baskets that hold it: their later teams, without those
-    that cannot extend it. Equal rests are folded into one row with a weight, so the subsets of a large
-    basket are never listed for each basket. All steps are joins and sums, which spread and spill.
+    Each frequent set keeps the ``rest`` of the baskets that hold it: their later teams, without
+    those that cannot extend it. Equal rests are folded into one row with a weight, so the subsets
+    of a large basket are never listed for each basket. All steps are joins and sums, which spread
+    and spill.
     """
     weight = F.sum("baskets").alias("baskets")
     start = F.array().cast("array<string>").alias("teams")
@@ -40,27 +41,29 @@ def frequent_sets(baskets: DataFrame, min_support: float, min_baskets: int) -> D
     rests, total = materialize_measuring(rests.select(start, "*"), "baskets", F.sum("baskets"))
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * (total or 0)), 1)
 
-    levels = []
+    levels, extended = [], F.array_append("teams", F.col("next")).alias("teams")
     while True:
         counted = rests.select("*", F.explode("rest").alias("next")).groupBy("teams", "next")
         frequent = counted.agg(weight).where(F.col("baskets") >= needed)
         frequent, found = materialize_measuring(frequent, "team-sets", F.count("*"))
-        levels.append(frequent.select(F.array_append("teams", F.col("next")).alias("teams"), "baskets"))
+        levels.append(frequent.select(extended, "baskets"))
         if found < 2:
             break
         followers = frequent.groupBy("teams").agg(F.collect_list("next").alias("followers"))
         later = F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
-        rests = (
+        grown = (
             join_summary(rests, followers, ["teams"])
             .withColumn("rest", F.sort_array(F.array_intersect("rest", "followers")))
             .select("*", F.posexplode("rest").alias("place", "next"))
             .where(F.col("place") + 1 < F.size("rest"))
-            .groupBy(F.array_append("teams", F.col("next")).alias("teams"), later)
+            .groupBy(extended, later)
             .agg(weight)
         )
-        rests = materialize(rests, "baskets")
+        earlier, rests = rests, materialize(grown, "baskets")
+        discard(earlier)
 
-    return reduce(DataFrame.union, levels).where(F.size("teams") > 1).select(
+    sets = reduce(DataFrame.union, levels).where(F.size("teams") > 1)
+    return sets.select(
         F.array_join("teams", ",").alias("teams"),
         F.size("teams").alias("set_size"),
         "baskets",

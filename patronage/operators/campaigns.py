@@ -307,10 +307,10 @@ def hourly_reach(targets: DataFrame) -> DataFrame:
 def _timeline(targets: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each customer-day's ticks, and the instants inside ticks, with what came before each.
 
-    A tick is a whole second or the time between two. Instants are sorted only within their tick, and
-    a day has 172,800 ticks, so no task sorts more of a card however fine and many its times are.
-    ``sent`` is null without a detection and ``amount`` without a purchase. A tick's ``revenue`` is
-    that of the pairs inside it.
+    A tick is a whole second or the time between two. Instants are sorted only within their tick,
+    and a day has 172,800 ticks, so no task sorts more of a card however fine and many its times
+    are. ``sent`` is null without a detection and ``amount`` without a purchase. A tick's
+    ``revenue`` is that of the pairs inside it.
     """
     seen = detections(targets).select(
         *_DAY_KEYS,

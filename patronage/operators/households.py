@@ -14,7 +14,7 @@ from patronage.operators.receipts import near_shared_receipts
 from patronage.operators.scope import RECEIPT_KEYS
 from patronage.operators.skew import join_summary
 from patronage.operators.snapshots import SNAPSHOT_KEYS, attach_snapshot
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import discard, materialize
 
 
 def receipt_links(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def card_groups(links: DataFrame) -> DataFrame:
     """
     links = materialize(links, "card-links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "card-links")
+        earlier, links = links, materialize(_small_star(_large_star(links)), "card-links")
+        discard(earlier)
     sizes = links.groupBy("anchor").agg((F.count("*") + 1).alias("group_size"))
     return (
         join_summary(links, sizes, ["anchor"])

@@ -27,8 +27,8 @@ def with_their_months(
 ) -> tuple[DataFrame, DataFrame]:
     """Store some reduced ``facts``, and cut ``snapshots`` down to their months and ``also``.
 
-    Facts chosen by date may be booked in any month. Noting which while they are stored is far cheaper
-    than shuffling every month of the snapshot, and takes no second pass over their source.
+    Facts chosen by date may be booked in any month. Noting which while they are stored is far
+    cheaper than shuffling every month of the snapshot, and takes no second pass over their source.
     """
     stored, months = materialize_measuring(facts, "facts", F.to_json(F.collect_set("ym")))
     return stored, snapshots.where(F.col("ym").isin(sorted({*json.loads(months), *also})))

@@ -130,7 +130,8 @@ def benefit_cost_rollup(
     rules: BenefitRules = STANDARD_RULES,
 ) -> DataFrame:
     """What the programme costs by tier and category, with subtotals and the total."""
-    return benefits.cost_rollup(benefit_ledger(spark, source, period=period, rules=rules, publish=False))
+    ledger = benefit_ledger(spark, source, period=period, rules=rules, publish=False)
+    return benefits.cost_rollup(ledger)
 
 
 def benefit_cost_to_spend(

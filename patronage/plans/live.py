@@ -1,9 +1,9 @@
 """Streaming jobs: bring a live table up to date with the files that have landed, and return it.
 
 Run again on the same ``folder`` with the same arguments, a job reads only new files.
-``files_per_batch`` sets the size of its micro-batches, and may change from run to run. Tables with a
-row per customer are stored in ``buckets`` partitions, and a batch rewrites only those it touches. To
-keep a table current without stopping, use :mod:`patronage.streaming`.
+``files_per_batch`` sets the size of its micro-batches, and may change from run to run. Tables with
+a row per customer are stored in ``buckets`` partitions, and a batch rewrites only those it touches.
+To keep a table current without stopping, use :mod:`patronage.streaming`.
 """
 
 from __future__ import annotations

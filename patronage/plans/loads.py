@@ -41,8 +41,8 @@ def purchase_month_load(
     """Check raw purchase lines, load them into a monthly catalog table, and count what is stored.
 
     Rejected lines go to a quarantine, with their ``status``. The load replaces, in both places, all
-    ``months`` that are named, or else all that have lines. In a scratch folder, the table's name gets
-    a unique suffix.
+    ``months`` that are named, or else all that have lines. In a scratch folder, the table's name
+    gets a unique suffix.
     """
     warehouse = Warehouse(spark, source)
     lines = in_months(warehouse.table("purchase_line", verify=True), months)
@@ -105,8 +105,9 @@ def tier_history_merge(
     """Fold monthly snapshots into each customer's runs of months in one tier, as they come.
 
     A checkpoint remembers the files that have been merged. The others are merged one calendar year
-    at a time, and may add to any month. Runs are stored by their last month, so those that ended too
-    early to be extended are not read. A plain DataFrame has no files, and replaces the table whole.
+    at a time, and may add to any month. Runs are stored by their last month, so those that ended
+    too early to be extended are not read. A plain DataFrame has no files, and replaces the table
+    whole.
     """
     months = tiers.monthly_tiers(Warehouse(spark, source).stream("customer_month"))
     folder = state_folder(spark, folder, "tier-history", files=months.isStreaming)
@@ -115,7 +116,8 @@ def tier_history_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with reused(batch):
-            for year, first in sorted(batch.groupBy(F.floor(month / 12)).agg(F.min(month)).collect()):
+            years = batch.groupBy(F.floor(month / 12)).agg(F.min(month))
+            for year, first in sorted(years.collect()):
                 near = [p for p in history.partitions() if int(p[0]) >= first - 1]
                 runs = batch.where(F.floor(month / 12) == year).unionByName(history.read(near))
                 history.replace(tiers.merge_tier_runs(runs), f"{batch_id}-{year}", clearing=near)
@@ -150,7 +152,9 @@ def benefit_ledger_backfill(
     table = PartitionedTable(spark, folder, _LEDGER, {"ym": ym})
     finished = [name.removeprefix(_RUN) for name in table.batches() if name.startswith(_RUN)]
     done = max(finished, default=None)
-    ends = [end for end in _run_ends(period.months, months_per_run, stop_after) if end > (done or "")]
+    ends = [
+        end for end in _run_ends(period.months, months_per_run, stop_after) if end > (done or "")
+    ]
     if ends or rewrite:
         ledger = benefit_ledger(spark, source, period=period, rules=rules, publish=False)
         ledger = materialize(ledger, "ledger")

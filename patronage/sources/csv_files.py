@@ -45,7 +45,9 @@ def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> bool:
         if not _EXPORT_FILE.fullmatch(name):
             raise FileExistsError(f"{path} holds {name}, which is not part of a CSV export")
     rows = frame.repartition(1) if single_file else frame
-    texts = F.concat_ws("", *(rows[i] for i, (_, kind) in enumerate(rows.dtypes) if kind == "string"))
+    texts = F.concat_ws(
+        "", *(rows[i] for i, (_, kind) in enumerate(rows.dtypes) if kind == "string")
+    )
     written = Observation()
     rows = rows.observe(written, F.count_if(texts.rlike("[\r\n]")).alias("broken_rows"))
     writer = rows.write.options(**_DIALECT, lineSep="\n")

@@ -61,6 +61,11 @@ class Folder:
         self._files.deleteOnExit(temporary._at())
         return temporary
 
+    def drop_temporary(self) -> None:
+        """Drop a folder from :meth:`new_temporary` now. Any other path is left alone."""
+        if self._files.cancelDeleteOnExit(self._at()):
+            self._files.delete(self._at(), True)
+
     def staging(self) -> Folder:
         """A place to write a result before it is moved into this folder."""
         return (self / INCOMING).new_temporary("run") / "rows"

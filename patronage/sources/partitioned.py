@@ -1,9 +1,10 @@
 """Plain partitioned Parquet tables whose partitions are replaced whole.
 
-This is Spark's dynamic partition overwrite with two differences: replaced files are kept, and a stop
-at any point is made good. Spark's writer commits the new partitions beside the table. One rename
-then marks them as pending, and they move in one at a time. Whoever uses the table next finishes a
-move that was cut short. The layout is the usual ``ym=202101``, so any tool can read the table.
+This is Spark's dynamic partition overwrite with two differences: replaced files are kept, and a
+stop at any point is made good. Spark's writer commits the new partitions beside the table. One
+rename then marks them as pending, and they move in one at a time. Whoever uses the table next
+finishes a move that was cut short. The layout is the usual ``ym=202101``, so any tool can read the
+table.
 
 One writer at a time may work on a table.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +63,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
 
 
 class PartitionedTable:
-    """The table of ``schema`` at ``path``. ``by`` says how each partition column comes from a row."""
+    """The table of ``schema`` at ``path``. ``by`` derives the partition columns from a row."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, by: Mapping[str, Column]

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, is_dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +16,7 @@ from patronage.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _CLAIM = "_job.json"
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,13 +59,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and tells the optimiser the true size.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    frame.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for frame in stored:
+        Folder(frame.sparkSession, _FOLDER_OF.pop(frame)).drop_temporary()
 
 
 def materialize_measuring(frame: DataFrame, label: str, figure: Column) -> tuple[DataFrame, object]:
-    """:func:`materialize`, and the value of an aggregate that is taken while the rows are written."""
+    """:func:`materialize`, and the value of an aggregate taken while the rows are written."""
     observation = Observation()
     stored = materialize(frame.observe(observation, figure.alias("figure")), label)
     return stored, observation.get["figure"]

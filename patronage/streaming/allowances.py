@@ -28,7 +28,9 @@ def live_balances(
 
     def use_in(rows: DataFrame) -> DataFrame:
         used = allowances.yearly_use(allowances.allowance_ledger(rows, coupon))
-        return used.withColumns(dict.fromkeys(["total_amt", "remaining_amt"], F.lit(0).cast("long")))
+        return used.withColumns(
+            dict.fromkeys(["total_amt", "remaining_amt"], F.lit(0).cast("long"))
+        )
 
     def combine(pieces: DataFrame) -> DataFrame:
         return allowances.balances(allowances.merge_yearly_use(pieces), granted)
@@ -36,7 +38,9 @@ def live_balances(
     by = {"limit_year": F.col("limit_year"), "bucket": bucket_of("cust_id", buckets)}
     table = PartitionedTable(log.sparkSession, f"{folder}/table", use_in(log).schema, by)
     if table.partitions():
-        checked = allowances.balances(table.read().withColumnRenamed("total_amt", "stored"), granted)
+        checked = allowances.balances(
+            table.read().withColumnRenamed("total_amt", "stored"), granted
+        )
         if stale := table.partitions_of(checked.where(~F.equal_null("stored", "total_amt"))):
             table.replace(combine(table.read(stale)))
 

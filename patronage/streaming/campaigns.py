@@ -56,7 +56,9 @@ def live_attribution(
             pairs.replace(from_batch(new_pairs, batch_id), batch_id)
             seen.replace(new, batch_id)
 
-    return LiveTable(start_merging(events, merge, folder, every), lambda: pairs.read().drop("batch"))
+    return LiveTable(
+        start_merging(events, merge, folder, every), lambda: pairs.read().drop("batch")
+    )
 
 
 def live_reach(targets: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -80,8 +82,8 @@ def live_visits(
 ) -> LiveTable:
     """Store visits made of detections. A late detection can extend a visit or join two into one.
 
-    Visits are stored by the month in which they end. Those that ended too early for a batch to reach
-    them, or belong to other buckets of customers, are not read.
+    Visits are stored by the month in which they end. Those that ended too early for a batch to
+    reach them, or belong to other buckets of customers, are not read.
     """
     by = {"bucket": bucket_of("cust_id", buckets), "month": _month(F.col("last_at"))}
     schema = visit_pieces(targets).schema

@@ -205,7 +205,9 @@ def _by_customer(lines: DataFrame, path: str, schema: str, buckets: int) -> Part
     return PartitionedTable(lines.sparkSession, path, schema, by)
 
 
-def _feed(lines: DataFrame, scope: Scope, items: DataFrame | None, *more: Column | str) -> DataFrame:
+def _feed(
+    lines: DataFrame, scope: Scope, items: DataFrame | None, *more: Column | str
+) -> DataFrame:
     """Filters and columns reach the scan only if they are applied before the micro-batch is cut."""
     return select_lines(lines, scope, items).select("cust_id", "ym", "sale_date", *more)
 

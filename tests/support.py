@@ -122,10 +122,8 @@ def sorted_rows(result, *columns) -> list[tuple]:
 def database(folder) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees a folder's tables under their names."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -163,5 +163,6 @@ def test_a_live_balance_ignores_redeliveries_and_follows_a_top_up_without_a_move
 
     moves = [move(100), move(100), move(30, kind="cancel"), move(None, day="2022-01-01")]
     unlimited = (2022, 1, 0, None, None)
-    assert balances(allowance=[limit()], allowance_log=moves) == [unlimited, (2023, 2, 70, 1000, 930)]
+    before = balances(allowance=[limit()], allowance_log=moves)
+    assert before == [unlimited, (2023, 2, 70, 1000, 930)]
     assert balances(allowance=[limit(None, 500)]) == [unlimited, (2023, 2, 70, 1500, 1430)]

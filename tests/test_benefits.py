@@ -185,6 +185,10 @@ def test_the_ledger_follows_the_callers_categories_and_unit_cost(spark):
     catalog = [listed("service", benefit_cd=code) for code in ("pram", "locker")]
     log.append(logged("point", class_cd="0008", points=3, **PROGRAMME))
     catalog.append(listed("point", class_cd="0008", **PROGRAMME))
-    rules = operators.BenefitRules(points={"spa": ["0008"]}, services={"kids": ["pram"]}, unit_cost=7)
+    rules = operators.BenefitRules(
+        points={"spa": ["0008"]}, services={"kids": ["pram"]}, unit_cost=7
+    )
     ledger = benefits.benefit_ledger(spark, desks(spark, log, catalog), rules=rules, publish=False)
-    assert sorted_rows(ledger, "category", "cost") == [("kids", 7), ("rental_storage", 7), ("spa", 3)]
+    assert sorted_rows(ledger, "category", "cost") == [
+        ("kids", 7), ("rental_storage", 7), ("spa", 3)
+    ]

@@ -112,7 +112,9 @@ def test_fatigue_looks_back_beyond_the_start_of_the_period(spark):
 
 def test_times_within_a_second_are_ordered_exactly_but_apart_from_other_seconds(spark):
     chance = random.Random(1)
-    times = [f"10:00:0{second}.{part:06d}" for second in range(3) for part in (0, 1, 500_000, 999_999)]
+    times = [
+        f"10:00:0{second}.{part:06d}" for second in range(3) for part in (0, 1, 500_000, 999_999)
+    ]
     detected, sold = chance.choices(times, k=9), times * 2
     source = logs(spark, map(detection, detected), [response(time, 1) for time in sold])
     metrics = campaigns.campaign_daily_metrics(spark, source)

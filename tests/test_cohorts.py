@@ -99,7 +99,9 @@ def test_cohort_sizes_add_up_to_the_customers_of_each_scope(spark, small, name):
 def test_a_member_list_is_as_long_as_its_cell_in_each_scope(spark, small, name):
     counts = jobs.cohort_counts(spark, small, scope=SCOPES[name]).where("period_index != 0")
     cohort, period, customers = counts.orderBy("period_index", F.desc("customers")).first()
-    members = drilldowns.cohort_members(spark, small, scope=SCOPES[name], cohort=cohort, period=period)
+    members = drilldowns.cohort_members(
+        spark, small, scope=SCOPES[name], cohort=cohort, period=period
+    )
     assert members.count() == spark.table("cohort_members_count").first().customers == customers
 
 

@@ -44,8 +44,8 @@ STREAMED_TABLES = {
     live.stream_rfm_scores: ["purchase_line"],
     live.stream_cohort_counts: ["purchase_line"],
 }
-# Jobs with several tables are stopped after each. A write that is done is not repeated, save for the
-# cohort counts of the touched buckets.
+# Jobs with several tables are stopped after each. A write that is done is not repeated, save for
+# the cohort counts of the touched buckets.
 WRITES_BEFORE_EACH_CRASH = {
     live.stream_campaign_attribution: [1, 1],
     live.stream_cohort_counts: [1, 1, 2],
@@ -113,7 +113,10 @@ def deliver_detections(inbox, *targets) -> None:
         (
             live.stream_tier_daily_spend,
             [(date(2022, 8, 1), "0001", "VIP", 2, None)],
-            [(date(2022, 5, 20), "0001", "AVE", 2, 139_000), (date(2022, 8, 1), "0001", "VIP", 2, None)],
+            [
+                (date(2022, 5, 20), "0001", "AVE", 2, 139_000),
+                (date(2022, 8, 1), "0001", "VIP", 2, None),
+            ],
         ),
         (live.stream_rfm_scores, [("a", 14, 1, None, "411")], [("a", 14, 2, 139_000, "413")]),
         (
@@ -130,7 +133,9 @@ def test_lines_wait_for_their_month_of_the_snapshot(spark, tmp_path, job, withou
         assert "Exchange" not in physical_plan(result)
         return sorted_rows(result)
 
-    sold = [line("a", "2022-08-01", None), line("a", "2022-05-20", 69_500), line("who", "2022-08-01")]
+    sold = [
+        line("a", "2022-08-01", None), line("a", "2022-05-20", 69_500), line("who", "2022-08-01")
+    ]
     table(purchase_line=sold, customer_month=[snapshot("a", "202208", "1552")], store_item=[])
     assert table(purchase_line=sold) == without_may
     assert table(customer_month=[snapshot("a", "202205", "1111")]) == table() == with_may

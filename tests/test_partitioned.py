@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from patronage.sources.files import Folder
 from patronage.sources.partitioned import PartitionedTable, bucket_of
+from patronage.sources.scratch import discard, materialize
 from patronage.streaming.live_table import adding_up
 from tests.support import bag, frame, physical_plan, rows, sorted_rows
 
@@ -49,7 +50,9 @@ def test_a_stop_in_mid_merge_leaves_the_previous_state(open_table, counts):
     assert rows(table.read()) == [("a", 6)]
 
 
-def test_a_batch_of_one_key_reads_and_writes_only_its_partition(spark, open_table, counts, tmp_path):
+def test_a_batch_of_one_key_reads_and_writes_only_its_partition(
+    spark, open_table, counts, tmp_path
+):
     table, opened = open_table(), []
     table.accumulate(counts(*[(str(n), 1) for n in range(40)]), 0, ADD_UP)
     before = set(table.read().inputFiles())
@@ -95,3 +98,12 @@ def test_text_that_is_no_month_is_kept_as_it_is(spark, tmp_path):
     table.replace(booked)
     assert bag(table.read()) == bag(table.read(table.partitions_of(booked))) == bag(booked)
     assert sorted(ym for (ym,) in table.partitions()) == months
+
+
+def test_only_scratch_tables_of_this_run_can_be_dropped(spark, tmp_path, counts):
+    stored = materialize(counts(("a", 1)), "spent")
+    file = Path(stored.inputFiles()[0].removeprefix("file://"))
+    assert file.exists()
+    discard(stored)
+    Folder(spark, tmp_path).drop_temporary()
+    assert tmp_path.exists() and not file.exists()

@@ -145,7 +145,9 @@ def test_campaign_models_learn_from_all_earlier_months_unless_told_otherwise(spa
     sales = [response("2021-01-05 11:00", cust_id=card) for card in cards[:36]]
     source = warehouse(spark, campaign_target=targets, campaign_response=sales, purchase_line=[])
     [(from_all,)] = rows(predictions.campaign_response_model(spark, source), "p_buy")
-    limited = predictions.campaign_response_model(spark, source, training_months=2, history_months=6)
+    limited = predictions.campaign_response_model(
+        spark, source, training_months=2, history_months=6
+    )
     assert from_all > 0.8 > limited.first().p_buy
 
 

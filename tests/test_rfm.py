@@ -119,7 +119,9 @@ def test_quartile_scores_count_the_customers_who_are_strictly_better(spark, coun
 
 
 def test_the_whole_flow_runs_from_an_extract_alone(spark, tmp_path):
-    (tmp_path / "rfm.csv").write_text("cust_id,r,f,m\n007,1,20,500000\n008,90,1,\n009,2,19,475240\n")
+    (tmp_path / "rfm.csv").write_text(
+        "cust_id,r,f,m\n007,1,20,500000\n008,90,1,\n009,2,19,475240\n"
+    )
     given = {"source": {}, "extract": str(tmp_path)}
     assert len(rows(audits.column_profile(spark, **given))) == 4
     assert rows(jobs.rfm_distribution(spark, **given)) == [("424", 2), ("111", 1)]
