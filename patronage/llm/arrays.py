@@ -11,9 +11,9 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the ``len(values) + 1`` offsets that part them."""
     if not len(values):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
-    wide = values.type in (pa.large_string(), pa.large_binary())
+    width = np.int64 if values.type in (pa.large_string(), pa.large_binary()) else np.int32
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64 if wide else np.int32, values.offset + len(values) + 1)
+    offsets = np.frombuffer(offsets, width, values.offset + len(values) + 1)
     offsets = offsets[values.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -3,7 +3,8 @@
 A rolling hash cuts texts into chunks by their content, so a shared passage gives the same chunks
 wherever it stands. The texts are scanned three times and never shuffled:
 
-1. Chunk fingerprints are counted over the corpus, and each repeated chunk is given to one partition.
+1. Chunk fingerprints are counted over the corpus, and each repeated chunk is given to one
+   partition.
 2. Each partition encodes the chunks given to it. A join passes the tokens on to all that need them.
 3. Each text is put together from stored and fresh tokens. A cut may fall inside a word, so the
    stretch around every join is encoded again, and widened until it agrees with both sides.
@@ -99,7 +100,8 @@ class ByteBPE:
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of the ``ids`` between consecutive ``bounds``. Unknown ids stand for none."""
         unknown = len(self._bytes) - 1
-        data, ends = flat_bytes(self._bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, ends = flat_bytes(self._bytes.take(ids))
         return binary_array(data, ends[bounds])
 
     def _encode_words(self, words: np.ndarray) -> np.ndarray:
@@ -187,7 +189,7 @@ class ChunkEncoder:
         return [*columns, self._bpe.decode(ids, bounds)] if read_back else columns
 
     def draft(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of the stored chunks and of the stretches between them, and where they join."""
+        """The tokens of the stored chunks and the stretches between them, and their joins."""
         cuts = chunk_cuts(data, offsets, self._chunk_bytes)
         chunks = binary_array(data, cuts)
         entry = self._fingerprints.get_indexer(fingerprints(chunks).view(np.int64))
@@ -239,7 +241,9 @@ class _PartitionTable:
 
     def own_rows(self) -> pa.Table:
         store, path = open_store(self._uri)
-        folder = FileSelector(f"{path}/part={TaskContext.get().partitionId()}", allow_not_found=True)
+        folder = FileSelector(
+            f"{path}/part={TaskContext.get().partitionId()}", allow_not_found=True
+        )
         files = [file.path for file in store.get_file_info(folder) if file.extension == "parquet"]
         tables = [pq.ParquetFile(file, filesystem=store).read(use_threads=False) for file in files]
         return pa.concat_tables(tables) if tables else self._schema.empty_table()

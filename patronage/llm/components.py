@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.tasks import Columns, map_groups
 from patronage.operators.skew import join_summary
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import discard, materialize
 
 LINKS = "node long, other long"
 
@@ -37,11 +37,13 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     Links are dealt out by their larger end, so the centre of a huge star is no hot key. Each pass
     is stored, and none is repeated when an executor is lost.
     """
-    links, dealt_by = materialize(links.select("node", "other"), "links"), ["node", "other"]
+    links = stored = materialize(links.select("node", "other"), "links")
+    dealer = F.xxhash64("node", "other")
     while True:
         shares = max(1, math.ceil(links.count() / links_per_task))
-        dealt = links.withColumn("share", F.pmod(F.xxhash64(*dealt_by), F.lit(shares)))
+        dealt = links.withColumn("share", F.pmod(dealer, F.lit(shares)))
         contracted = materialize(map_groups(dealt, ["share"], _contract, LINKS), "stars")
+        discard(stored)
         if shares == 1:
             return contracted.toDF("node", "component")
 
@@ -49,11 +51,13 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         above = links.groupBy(F.col("node").alias("other")).agg(
             F.min("other").alias("lowest"), F.max("other").alias("highest")
         )
-        moved = materialize(join_summary(links, above, ["other"], "left"), "links")
+        stored = materialize(join_summary(links, above, ["other"], "left"), "links")
         forks = above.where(F.col("lowest") != F.col("highest"))
-        if moved.where(F.col("lowest").isNotNull()).isEmpty() and forks.isEmpty():
+        if stored.where(F.col("lowest").isNotNull()).isEmpty() and forks.isEmpty():
             return contracted.distinct().toDF("node", "component")
-        links, dealt_by = moved.select("node", F.coalesce("lowest", "other").alias("other")), ["node"]
+        discard(contracted)
+        links = stored.select("node", F.coalesce("lowest", "other").alias("other"))
+        dealer = F.xxhash64("node")
 
 
 def _contract(links: pa.Table) -> Columns:

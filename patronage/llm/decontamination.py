@@ -1,8 +1,8 @@
 """Find and remove passages of a benchmark in training documents.
 
 Words are runs of anything but ASCII punctuation and white space, with A-Z in lower case. A *window*
-is ``window`` consecutive words of a benchmark item, or all words of a shorter item. Each document is
-streamed once through a generalised suffix automaton of the items, which knows at every word the
+is ``window`` consecutive words of a benchmark item, or all words of a shorter item. Each document
+is streamed once through a generalised suffix automaton of the items, which knows at every word the
 longest stretch ending there that some item contains.
 """
 
@@ -45,7 +45,7 @@ class SuffixAutomaton:
             reduce(self._extend, sequence, 0)
 
     def walk(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """For each symbol, the state and the length of the longest known stretch that ends there."""
+        """For each symbol, the state and length of the longest known stretch ending there."""
         moves, link, length = self.moves, self.link, self.length
         state = matched = 0
         for symbol in symbols:
@@ -158,7 +158,8 @@ class BenchmarkIndex:
         return words.counts, hits, remains
 
     def _find(self, words: Words) -> dict[int, _Hits]:
-        symbols = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[words.ids]
+        known = pc.index_in(words.vocabulary, self._vocabulary)
+        symbols = known.fill_null(-1).to_numpy()[words.ids]
         # A word that no item has resets the automaton, so runs shorter than any window are skipped.
         run_owners = np.where(symbols >= 0, words.owners(), -1)
         runs = run_bounds(run_owners)
@@ -182,8 +183,8 @@ class Limits:
     """What counts as contamination, and how much of the benchmark a task may hold at once.
 
     ``window`` words in a row are a hit, and a document is contaminated when hits cover at least
-    ``coverage`` of its words. The automaton takes about 200 times ``shard_bytes`` of memory. A larger
-    benchmark is taken shard by shard, each in a scan of its own, with the same result.
+    ``coverage`` of its words. The automaton takes about 200 times ``shard_bytes`` of memory. A
+    larger benchmark is taken shard by shard, each in a scan of its own, with the same result.
     """
 
     window: int = 13
@@ -191,7 +192,9 @@ class Limits:
     shard_bytes: int = 2**20
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """Add to every row of ``docs`` what its ``text`` shares with ``benchmark (item_id, text)``.
 
     - ``n_words``, and ``n_hit``: the words inside any occurrence of a window;

@@ -174,7 +174,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     alphabetical order. Columns of those two names are replaced; all others and all rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, [text_of()], lambda: shared.value.predict, "lang_pred string, score double")
+    return annotate(
+        docs, [text_of()], lambda: shared.value.predict, "lang_pred string, score double"
+    )
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
@@ -218,5 +220,6 @@ def _normal_equations(
 ) -> Iterator[Columns]:
     for batch in batches:
         kernel = basis.kernel(batch["text"])
-        targets = batch["lang"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
+        labels = batch["lang"].to_numpy(zero_copy_only=False)
+        targets = labels[:, None] == np.array(languages, object)
         yield [[(kernel.T @ np.hstack([kernel, targets])).tobytes()]]

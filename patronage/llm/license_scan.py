@@ -5,8 +5,8 @@ own size over a document. The MinHash bands of a window retrieve templates. A re
 matches if the window contains enough of its shingles, which is checked on the words themselves.
 
 A passage as long as a template always lies within one window, and its similarity to that window has
-a known lower bound. Each scale takes as many bands as that bound needs for a match to be missed with
-no more than the stated probability.
+a known lower bound. Each scale takes as many bands as that bound needs for a match to be missed
+with no more than the stated probability.
 """
 
 from __future__ import annotations
@@ -47,9 +47,9 @@ class Match(NamedTuple):
 class Scale:
     """The band index of the templates that are at most two ``stride`` long.
 
-    ``sets`` holds the shingle hashes of each template by its number, and ``needed`` how many of them
-    make a match. A window is hashed without the shingles that none of these templates has. That can
-    only raise its similarity to them, and spares nearly all windows of ordinary prose.
+    ``sets`` holds the shingle hashes of each template by its number, and ``needed`` how many of
+    them make a match. A window is hashed without the shingles that none of these templates has.
+    That can only raise its similarity to them, and spares nearly all windows of ordinary prose.
     """
 
     def __init__(
@@ -73,7 +73,8 @@ class Scale:
         The shingles ``hashes`` stand at ``places``, in texts that begin at ``origins``.
         """
         own = np.flatnonzero(self._known.get_indexer(hashes) >= 0)
-        steps = (places[own] - origins[own]) // self.stride - np.arange(_STRIDES_PER_WINDOW)[:, None]
+        latest = (places[own] - origins[own]) // self.stride
+        steps = latest - np.arange(_STRIDES_PER_WINDOW)[:, None]
         windows = (origins[own] + steps * self.stride)[steps >= 0]
         order = np.argsort(windows)
         windows, hashes = windows[order], hashes[own][np.nonzero(steps >= 0)[1][order]]
@@ -127,7 +128,8 @@ class TemplateIndex:
             by_stride[stride][number] = np.unique(hashes[first:end])
         self._known = pd.Index(np.unique(hashes))
         self.scales = [
-            Scale(stride, sets, self._needed, miss_probability) for stride, sets in by_stride.items()
+            Scale(stride, sets, self._needed, miss_probability)
+            for stride, sets in by_stride.items()
         ]
 
     def matches(self, texts: pa.Array) -> list[list[Match]]:
@@ -144,9 +146,9 @@ class TemplateIndex:
                 origin, end = shingles.bounds[text : text + 2].tolist()
                 window = self._spell(words, shingles, start, min(start + scale.width, end))
                 if (found := len(wanted.intersection(window))) >= self._needed[template]:
-                    at = (i for i, shingle in enumerate(window, start - origin) if shingle in wanted)
+                    at = (i for i, seen in enumerate(window, start - origin) if seen in wanted)
                     verified[text].add((template, found, tuple(at)))
-        return [self._best(verified[text]) if text in verified else [] for text in range(len(texts))]
+        return [self._best(verified[text]) for text in range(len(texts))]
 
     def _spell(self, words: Words, shingles: Shingles, first: int, end: int) -> list[tuple]:
         """Some consecutive shingles of one text, as tuples of words."""
@@ -171,7 +173,7 @@ class TemplateIndex:
 
 
 def scan_licenses(docs: DataFrame, index: TemplateIndex | None = None) -> DataFrame:
-    """Add to every row the ``license_matches`` in its whole ``text``, and their sorted ``licenses``.
+    """Add to every row the ``license_matches`` in its ``text``, and their sorted ``licenses``.
 
     Case, punctuation and line breaks do not matter. Where templates overlap, as two versions of one
     licence do, the better fit is reported, and in a tie the first by name. A null or empty text has

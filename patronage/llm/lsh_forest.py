@@ -9,7 +9,8 @@
    blocks by a matrix product and emit one link per text.
 
 Two texts of similarity ``s`` share no tree with probability ``(1 - s ** root_depth) ** trees``:
-6e-5 at 0.8, and 3e-7 at 0.85. No link below the threshold is ever made.
+6e-5 at 0.8, and 3e-7 at 0.85. A pair right at the threshold fails step 3 with about 1e-4. No link
+below the threshold is ever made.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ class Forest:
     """What counts as a near copy, and the shape of the index that finds it.
 
     Texts are linked when the Jaccard similarity of their sets of ``shingle_words``-word shingles is
-    at least ``threshold``. A region is the shortest prefix, of ``root_depth`` values or more, that at
-    most ``region_size`` texts share. A block of about ``block_shingles`` is compared in one step.
+    at least ``threshold``. A region is the shortest prefix, of ``root_depth`` values or more, that
+    at most ``region_size`` texts share. A block of about ``block_shingles`` is compared in one
+    step.
     """
 
     shingle_words: int = 5
@@ -112,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     Of rows that share the kept id, one with the greatest text stays. Rows without an id all stay.
     """
     gone, place = unused_name(docs, "gone"), unused_name(docs, "place")
-    dropped = near_duplicates(docs, forest).where(~F.col("kept")).select(F.col("doc_id").alias(gone))
+    dropped = near_duplicates(docs, forest).where("NOT kept").select(F.col("doc_id").alias(gone))
     order = Window.partitionBy("doc_id").orderBy(F.col("text").desc())
     return (
         docs.where(F.col("doc_id").isNotNull())
@@ -183,8 +185,8 @@ def _scan_order(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         tail = [rows[-forest.region_size :]]
         keys = flat_bytes(rows["key"])[0].reshape(len(rows), forest.width)
         nodes, chained = rows["node"].to_numpy(), []
-        pairs = prefix_neighbours(rows["root"].to_numpy(), keys, rows["centrality"].to_numpy(), forest)
-        for left, right in pairs:
+        roots, centrality = rows["root"].to_numpy(), rows["centrality"].to_numpy()
+        for left, right in prefix_neighbours(roots, keys, centrality, forest):
             agreement = np.count_nonzero(keys[left] == keys[right], axis=1) / forest.width
             close = agreement >= forest.least_agreement
             chained.append((nodes[left[close]], nodes[right[close]]))

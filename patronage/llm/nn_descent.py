@@ -5,8 +5,8 @@
    A list that holds nothing but links is saturated, and doubles.
 3. A list still saturated at its greatest length marks a dense component. Its links are counted
    exactly, without listing them, so no list length limits a result.
-4. A sample of vectors is compared with all others. If recall falls short, more trees are planted and
-   the descent goes on.
+4. A sample of vectors is compared with all others. If recall falls short, more trees are planted
+   and the descent goes on.
 
 Every link is a cosine computed in double precision; none is estimated.
 """
@@ -28,7 +28,7 @@ from patronage.llm.arrays import ranges, run_bounds
 from patronage.llm.components import connected_components, stars
 from patronage.llm.tasks import Columns, map_batches, map_groups
 from patronage.operators.skew import join_summary
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import discard, materialize
 
 _OFFERS = "node long, other long, cosine double"
 _CODE_BITS = 48
@@ -71,8 +71,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     """``vec_id, n_links, component_id, kept`` for every row of ``embeddings (vec_id, embedding)``.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id that
-    links reach, and that vector is ``kept``. ``audit_recall`` is the share of its true links that an
-    audited vector was found to have, on average; 1 if none of them has any.
+    links reach, and that vector is ``kept``. ``audit_recall`` is the share of its true links that
+    an audited vector was found to have, on average; 1 if none of them has any.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and so does a row with a null id, which is kept. Vectors of different lengths never link. Rows
@@ -82,7 +82,9 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = ids.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     usable = materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = usable.groupBy("vector").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("copies")
+    )
     nodes = materialize(nodes, "distinct-vectors")
 
     found, recall = _search(nodes, descent)
@@ -120,7 +122,7 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
         joined = seeds.where(F.col("cosine").isNull()).select("node", "other")
         bridges = joined if bridges is None else bridges.union(joined)
         graph = _merge(graph, seeds.where(F.col("cosine").isNotNull()), descent)
-        graph = descend(graph, nodes, descent)
+        graph = _descend(graph, nodes, descent)
         found = materialize(_count_links(graph, bridges, nodes, descent), "vector-links")
         share = F.least(F.col("degree") / F.col("true_degree"), F.lit(1.0))
         recall = truth.join(found, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
@@ -161,7 +163,7 @@ def _seed(nodes: DataFrame, trees: range, descent: Descent) -> DataFrame:
     return map_batches(ordered, compare, _OFFERS)
 
 
-def descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
     """Introduce each vector's neighbours, in both directions, to each other while links turn up."""
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -177,9 +179,11 @@ def descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
         around = ends.union(ends.select("other", "node", "fresh")).toDF("group", "node", "fresh")
         floors = graph.where(F.col("rank") == 1).select("node", "floor")
         vectors = nodes.join(floors, "node", "left").fillna(-math.inf, ["floor"]).drop("copies")
-        gathered = around.join(materialize(vectors, "list-floors"), "node")
-        gathered = gathered.repartition("group").sortWithinPartitions("group", "node")
-        graph = _merge(graph, map_batches(gathered, introduce, _OFFERS), descent)
+        vectors = materialize(vectors, "list-floors")
+        gathered = around.join(vectors, "node").repartition("group")
+        offers = map_batches(gathered.sortWithinPartitions("group", "node"), introduce, _OFFERS)
+        earlier, graph = graph, _merge(graph, offers, descent)
+        discard(earlier, vectors)
         if graph.where(F.col("fresh") & (F.col("cosine") >= descent.threshold)).isEmpty():
             return graph
 

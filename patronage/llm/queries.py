@@ -1,8 +1,9 @@
 """Each operator applied to a whole table of a corpus, with a compact report as the result.
 
-A corpus is a folder of Parquet tables: ``documents (doc_id, text, lang, ...)``, ``benchmark (item_id,
-text)``, ``pages (page_id, url, html)``, ``embeddings (vec_id, embedding)`` and ``conversations
-(conv_id, turn, role, text)``. Long outputs are reported by their SHA-256, so runs are easy to compare.
+A corpus is a folder of Parquet tables: ``documents (doc_id, text, lang, ...)``,
+``benchmark (item_id, text)``, ``pages (page_id, url, html)``, ``embeddings (vec_id, embedding)``
+and ``conversations (conv_id, turn, role, text)``. Long outputs are reported by their SHA-256, so
+runs are easy to compare.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    """The path of a vocabulary in ``folder``, or else in ``TOKENIZER_DIR``."""
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
         raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
     return os.path.join(folder, name)
@@ -58,7 +59,9 @@ def document_likelihoods(
     """Each document's log10 probability over all subword segmentations; a fifth is held out."""
     vocabulary = tokenizer_file(SUBWORD_VOCABULARY, tokenizers)
     model = subword_lm.SubwordModel.from_sentencepiece(vocabulary)
-    return subword_lm.score_documents(corpus_table(spark, corpus, "documents"), model, _in_fold(1, 5))
+    return subword_lm.score_documents(
+        corpus_table(spark, corpus, "documents"), model, _in_fold(1, 5)
+    )
 
 
 def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
@@ -112,8 +115,10 @@ def near_duplicate_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
     return nn_descent.near_duplicate_vectors(corpus_table(spark, corpus, "embeddings"))
 
 
-def url_verdicts(spark: SparkSession, corpus: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
-    """Allow or block each page. The URLs that a rule decides are the labels for judging the rest."""
+def url_verdicts(
+    spark: SparkSession, corpus: str, rules: Mapping[str, str] = URL_RULES
+) -> DataFrame:
+    """Allow or block each page. URLs that a rule decides are the labels for the rest."""
     pages = corpus_table(spark, corpus, "pages").select("page_id", "url")
     model = url_filter.fit_url_model(url_filter.apply_rules(pages, rules))
     judged = url_filter.judge_urls(pages, rules, model)
@@ -121,7 +126,7 @@ def url_verdicts(spark: SparkSession, corpus: str, rules: Mapping[str, str] = UR
 
 
 def transcript_report(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report their turns and trained text as read back from the output."""
+    """Format conversations, and report the turns and trained text that read back from them."""
     paths = reply_trees.best_paths(reply_trees.as_reply_trees(turns))
     read_back = reply_trees.format_paths(paths).select(
         F.col("tree_id").alias("conv_id"),

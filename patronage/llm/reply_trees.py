@@ -1,8 +1,8 @@
 """Turn reply trees into chat transcripts for training, with built-in Spark operators alone.
 
-A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and texts, ``&`` and ``<|``
-are replaced by entities, as are line breaks in roles, so no content can pass for a marker and every
-transcript can be read back exactly.
+A turn is written as ``<|im_start|>role\\ntext<|im_end|>\\n``. Inside roles and texts, ``&`` and
+``<|`` are replaced by entities, as are line breaks in roles, so no content can pass for a marker
+and every transcript can be read back exactly.
 """
 
 from __future__ import annotations
@@ -41,20 +41,24 @@ def as_reply_trees(turns: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best root-to-leaf paths of each tree, a row for each path and message.
 
-    ``messages`` has ``tree_id, message_id, parent_id, role, text, score``; a root has no parent. The
-    paths of a tree are ranked as ``branch`` 1, 2, ... by their mean ``score``, then by greater length
-    and smaller ``leaf_id``, and the first ``branches`` are kept. ``position`` counts from the root.
+    ``messages`` has ``tree_id, message_id, parent_id, role, text, score``; a root has no parent.
+    The paths of a tree are ranked as ``branch`` 1, 2, ... by their mean ``score``, then by greater
+    length and smaller ``leaf_id``, and the first ``branches`` are kept. ``position`` counts from
+    the root.
 
     A null role or text is empty, and a null or NaN score is 0. Null tree ids form one tree. Of
-    messages that share an id, the first by parent, score, role and text counts. Messages that lead to
-    no root, for a missing parent or in a cycle, are on no path. Other columns are ignored.
+    messages that share an id, the first by parent, score, role and text counts. Messages that lead
+    to no root, for a missing parent or in a cycle, are on no path. Other columns are ignored.
 
-    Every self-join doubles the distance covered, so a depth of ``d`` takes ``log2(d)`` joins to rank
-    the leaves and as many to list the chosen paths. Paths that are not chosen are never listed.
+    Every self-join doubles the distance covered, so a depth of ``d`` takes ``log2(d)`` joins to
+    rank the leaves and as many to list the chosen paths. Paths that are not chosen are never
+    listed.
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     parent = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-    content = F.struct(parent.alias("parent"), score.alias("score"), _filled("role"), _filled("text"))
+    content = F.struct(
+        parent.alias("parent"), score.alias("score"), _filled("role"), _filled("text")
+    )
     nodes = messages.groupBy("tree_id", "message_id").agg(F.min(content).alias("content"))
     above = F.when(F.col("content.parent").isNotNull(), _key("content.parent")).alias("above")
     nodes = nodes.select(_key("message_id").alias("node"), above, "content.*").drop("parent")
@@ -76,16 +80,18 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         steps = steps.join(jumps[level], "node", "left")
         steps = steps.select("leaf_id", "score", "branch", F.inline(F.array(here, there)))
         steps = steps.where(F.col("node").isNotNull())
-    return steps.join(nodes.select("node", "role", "text"), "node").select(
-        F.col("node.tree").alias("tree_id"), "branch", "leaf_id", "score", "position", "role", "text"
+    return steps.join(nodes.select("node", "role", "text"), "node").selectExpr(
+        "node.tree AS tree_id", "branch", "leaf_id", "score", "position", "role", "text"
     )
 
 
 def format_paths(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """One transcript for each path of :func:`best_paths`.
 
-    The result has ``tree_id, branch, leaf_id, score``, the ``formatted`` text and its ``loss_mask``:
-    the ``start`` (from 0) and ``length``, in code points, of each text of the ``trained_roles``.
+    The result has ``tree_id, branch, leaf_id, score``, the ``formatted`` text and its
+    ``loss_mask``: the ``start`` (from 0) and ``length``, in code points, of each text of the
+    ``trained_roles``. A tree may be of any size, but one path becomes one row and must fit in a
+    task.
     """
     path = ("tree_id", "branch", "leaf_id", "score")
     opening = F.concat(F.lit(TURN_START), _escape(F.col("role"), _ROLE_ENTITIES), F.lit("\n"))

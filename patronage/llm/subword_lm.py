@@ -152,8 +152,8 @@ def score_documents(
 ) -> DataFrame:
     """Score every whole text of ``docs (doc_id, text)``, one result row per input row.
 
-    The model's probabilities are first adapted, in ``em_steps`` steps, to all documents that are not
-    ``held_out`` (null: not held out); with no steps they are used as given. The result has
+    The model's probabilities are first adapted, in ``em_steps`` steps, to all documents that are
+    not ``held_out`` (null: not held out); with no steps they are used as given. The result has
 
     - ``doc_id``, ``held_out``, and ``score``: log10 of the text's probability;
     - ``n_tokens``: its words and the end mark, of which ``n_known`` occur in training;
@@ -163,8 +163,8 @@ def score_documents(
     A null or empty text is the end mark alone. Null and repeated ids are scored like any other, and
     other columns are ignored. Without training documents no token is known and ``base_score`` is 0.
 
-    At most ``common_words`` words of up to 32 bytes are broadcast. They cover the frequent keys, and
-    all other words are looked up by a join, so the bound never changes a result.
+    At most ``common_words`` words of up to 32 bytes are broadcast. They cover the frequent keys,
+    and all other words are looked up by a join, so the bound never changes a result.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", held_out.alias("held_out"), text_of().alias("text"))
@@ -258,7 +258,7 @@ def _lexicon(counts: DataFrame, model: SubwordModel, base_total: float) -> DataF
 
 
 def _most_common(lexicon: DataFrame, limit: int) -> pa.Table:
-    """Up to ``limit`` of the most frequent words, found from the counts of counts without a sort."""
+    """Up to ``limit`` of the most frequent words, found from the counts of counts."""
     short = lexicon.where(F.length("word") <= _LONGEST_COMMON_WORD)
     spectrum = short.groupBy("seen").count().toArrow().sort_by([("seen", "descending")])
     too_rare = spectrum["seen"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > limit]
@@ -288,7 +288,8 @@ def _sum_over_words(texts: DataFrame, lexicon: DataFrame, common_words: int) ->
         _TEXT_SLICE_BYTES,
     )
     # Storing the rows fixes their numbers, which tell repeated documents apart.
-    begun = materialize(begun.drop("text").withColumn("row", F.monotonically_increasing_id()), "sums")
+    begun = begun.drop("text").withColumn("row", F.monotonically_increasing_id())
+    begun = materialize(begun, "sums")
     rest = (
         begun.select("row", F.explode("rare").alias("word"))
         .join(lexicon, "word")

@@ -94,7 +94,7 @@ def map_batches(
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each group as a whole. The caller sees to it that groups are bounded."""
+    """Apply ``function`` to each group as a whole. The caller keeps the groups bounded."""
     declared, arrow = _enter(rows, schema)
     return rows.groupBy(*keys).applyInArrow(
         lambda group: pa.Table.from_batches([_batch(function(group), arrow)]), declared

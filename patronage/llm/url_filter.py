@@ -1,4 +1,4 @@
-"""Allow or block URLs: by rules where one fits, and by boosted trees on how the others are spelt."""
+"""Allow or block URLs: by a rule where one fits, and else by boosted trees on their spelling."""
 
 from __future__ import annotations
 
@@ -35,9 +35,9 @@ def split_urls(rows: DataFrame) -> DataFrame:
 def apply_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """:func:`split_urls`, with the longest fitting ``rule`` and its ``verdict``; null if none fits.
 
-    ``rules`` maps a host and path such as ``example.com/en/`` to ``allow`` or ``block``. A rule fits
-    its host and all subdomains if the URL's path starts with the rule's. Of equally long rules, the
-    one with the longer host wins.
+    ``rules`` maps a host and path such as ``example.com/en/`` to ``allow`` or ``block``. A rule
+    fits its host and all subdomains if the URL's path starts with the rule's. Of equally long
+    rules, the one with the longer host wins.
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"rules either allow or block, not {sorted(unknown)}")

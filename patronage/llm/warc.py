@@ -7,9 +7,9 @@ A record is one row per chunk of its payload, or a single row if that is empty:
 ``http_head``            the HTTP status line and headers before the payload, if there are any
 ``data``                 the chunk's bytes
 
-The reader adds ``bytes_so_far`` and ``digest_so_far``, the length and the base32 SHA-1 of the payload
-up to the end of the chunk, and ``is_last``. Neither reader nor writer ever holds more than a few
-chunks, so a record may be larger than a task's memory.
+The reader adds ``bytes_so_far`` and ``digest_so_far``, the length and the base32 SHA-1 of the
+payload up to the end of the chunk, and ``is_last``. Neither reader nor writer ever holds more than
+a few chunks, so a record may be larger than a task's memory.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from functools import partial
 from itertools import chain, count, groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -74,8 +73,9 @@ def page_records(
     The payload is the html in UTF-8; null is empty. Of rows with equal payloads of at least
     ``min_revisit_bytes``, the one with the smallest id is a ``response`` and the others, repeats of
     that row included, are ``revisit`` records that refer to it. Null ids come last, and the URL
-    breaks ties. The id is kept in the field ``Page-ID``. A missing URL is written as ``about:blank``,
-    and line breaks in one are percent-encoded. ``captured_at`` is in UTC. Other columns are ignored.
+    breaks ties. The id is kept in the field ``Page-ID``. A missing URL is written as
+    ``about:blank``, and line breaks in one are percent-encoded. ``captured_at`` is in UTC. Other
+    columns are ignored.
     """
     url = F.coalesce(F.nullif(text_of("url"), F.lit("")), F.lit("about:blank"))
     url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
@@ -120,7 +120,8 @@ def write_archives(chunks: DataFrame, folder: str | os.PathLike, level: int = 3)
 
     Each record is a gzip member of its own, compressed at ``level``. Rows may come in any order and
     may repeat; a missing chunk raises :class:`WarcError`. Tasks write to a staging folder, and only
-    files of successful attempts are moved in, so a lost executor leaves no partial or double record.
+    files of successful attempts are moved in, so a lost executor leaves no partial or double
+    record.
     """
     target = Folder(chunks.sparkSession, folder)
     staging = target.staging()
@@ -149,9 +150,9 @@ def read_archives(
 def page_index(chunks: DataFrame) -> DataFrame:
     """What the archives hold for each page, from a chunk table that was read back.
 
-    ``payload_bytes`` and ``payload_digest`` are measured on the stored bytes, for a revisit on those
-    of its response, whose page is ``refers_to``. ``intact`` says that the record declares the same
-    digest. They are null for a revisit whose response is in none of the archives.
+    ``payload_bytes`` and ``payload_digest`` are measured on the stored bytes, for a revisit on
+    those of its response, whose page is ``refers_to``. ``intact`` says that the record declares the
+    same digest. They are null for a revisit whose response is in none of the archives.
     """
     records = chunks.where("is_last").select(
         "record_id",
@@ -163,7 +164,9 @@ def page_index(chunks: DataFrame) -> DataFrame:
         F.col("digest_so_far").alias("payload_digest"),
         (F.col("chunk_no") + 1).alias("n_chunks"),
     )
-    records = materialize(records.where(F.col("record_type").isin("response", "revisit")), "records")
+    records = materialize(
+        records.where(F.col("record_type").isin("response", "revisit")), "records"
+    )
     measures = ("payload_bytes", "payload_digest", "n_chunks")
     responses = records.where(F.col("record_type") == "response").select(
         F.col("record_id").alias("holder"), F.col("page_id").alias("held_by"), *measures
@@ -286,7 +289,7 @@ def _record_parts(rows: Iterator[tuple]) -> Iterator[bytes]:
 def _read_archives(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows, held = [], 0
     for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        store, path = open_store(unquote(uri))
+        store, path = open_store(uri)
         with io.BufferedReader(store.open_input_stream(path), 2**18) as archive:
             for row in read_chunks(archive, chunk_bytes):
                 rows.append(row)

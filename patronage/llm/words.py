@@ -23,7 +23,8 @@ class Words:
     """The words between ASCII ``separators``, with A-Z in lower case.
 
     ``ids`` lists the words of all texts as indexes into ``vocabulary``, and ``starts`` and ``ends``
-    give their places in ``data``. Text ``i`` owns the words from ``bounds[i]`` to ``bounds[i + 1]``.
+    give their places in ``data``. Text ``i`` owns the words from ``bounds[i]`` to
+    ``bounds[i + 1]``.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITESPACE) -> None:
@@ -49,7 +50,7 @@ class Words:
 
 
 class Shingles:
-    """Every run of ``size`` words, in order. A text of fewer words, but not none, is one shingle."""
+    """Every run of ``size`` words, in order. A shorter text with words is one shingle."""
 
     def __init__(self, words: Words, size: int) -> None:
         self._words, self._size = words, size
@@ -90,7 +91,7 @@ class Shingles:
 
 
 def min_hashes(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-    """``count`` 32-bit MinHash values for each non-empty run of ``hashes`` that ``starts`` begin."""
+    """``count`` 32-bit MinHash values for the non-empty runs of ``hashes`` at ``starts``."""
     values = (hashes >> 32).astype(np.uint32) | 1
     multipliers = np.random.PCG64(0).random_raw(count).astype(np.uint32)[:, None] | 1
     minima = np.empty((count, len(starts)), np.uint32)

@@ -6,7 +6,8 @@ import string
 
 import duckdb
 
-ODD_TEXTS = [None, "", " \t\n", "7", "!!!", "É\u00a0É İ ß", "한국어 😀 e\u0301", "\0a\0", "A\x0bb\x0cC\rd"]
+ODD_TEXTS = [None, "", " \t\n", "7", "!!!"]
+ODD_TEXTS += ["É\u00a0É İ ß", "한국어 😀 e\u0301", "\0a\0", "A\x0bb\x0cC\rd"]
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

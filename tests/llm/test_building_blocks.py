@@ -75,6 +75,8 @@ def test_stars_lead_to_the_smallest_id(links):
 
 def test_components_are_the_same_when_no_task_sees_all_links(spark):
     path = random.Random(1).sample(range(60), 60)
-    links = [*pairwise(path), *((999, i) for i in range(100, 160)), (500, 500), (-3, 700), (700, -3)]
+    links = [
+        *pairwise(path), *((999, i) for i in range(100, 160)), (500, 500), (-3, 700), (700, -3)
+    ]
     found = connected_components(spark.createDataFrame(links, LINKS), links_per_task=25).collect()
     assert sorted(map(tuple, found)) == sorted(components_of(links).items())

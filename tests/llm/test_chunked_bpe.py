@@ -23,9 +23,13 @@ from patronage.llm.chunked_bpe import (
 from patronage.sources.scratch import shared_folder
 from tests.llm.support import ODD_TEXTS, by_id, documents, plan_of, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\0", "\x7f"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\0", "\x7f"
+]
 FRAGMENTS += ["the", "ing", "'s", "'", "ll", "é", "😀", "漢字", "123", "...", "<", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=30, max_size=150).map("".join), max_size=4)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), min_size=30, max_size=150).map("".join), max_size=4
+)
 
 
 @pytest.fixture(scope="module")
@@ -104,7 +108,9 @@ def test_odd_and_shared_texts_with_clashing_columns(spark, path, library):
 def test_decoding_cut_and_unknown_ids(spark, path, library):
     lists = [library.encode("é😀").ids[:-1], [50256, 999_999, 64], [], list(range(300))]
     rows = [*enumerate(lists), (8, None), (9, [None, -5, 64])]
-    found = by_id(decode_documents(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), path))
+    found = by_id(
+        decode_documents(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"), path)
+    )
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", "a"]
     assert [found[doc]["decoded_text"] for doc, _ in rows] == expected
 
@@ -119,6 +125,8 @@ def test_the_report_equals_the_library(spark, small, library):
     found = by_id(queries.document_tokens(spark, small))
     for doc in queries.corpus_table(spark, small, "documents").collect():
         ids = library.encode(doc.text).ids
-        digests = [hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), doc.text)]
+        digests = [
+            hashlib.sha256(s.encode()).hexdigest() for s in (",".join(map(str, ids)), doc.text)
+        ]
         assert list(found.pop(doc.doc_id).values()) == [doc.doc_id, len(ids), *digests]
     assert not found

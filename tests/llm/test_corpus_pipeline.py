@@ -48,7 +48,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, small, corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     assert found[1000]["token_ids"] == tokenizer.encode(clean).ids
     assert tokenizer.decode(found[1004]["token_ids"]) == f"{long} ."
-    assert all(row["round_trip"] and row["score"] == row["hits"] == "mine" for row in found.values())
+    assert all(
+        row["round_trip"] and row["score"] == row["hits"] == "mine" for row in found.values()
+    )
 
 
 def test_an_empty_corpus_keeps_its_columns_through_the_stages(spark, corpus):

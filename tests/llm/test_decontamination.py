@@ -17,7 +17,9 @@ from patronage.llm.decontamination import (
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_words, plan_of, prose, sql_by_id
 
 ITEMS = "item_id long, text string"
-PHRASES = st.lists(st.lists(st.sampled_from("aabcd"), max_size=12).map(" ".join), min_size=1, max_size=5)
+PHRASES = st.lists(
+    st.lists(st.sampled_from("aabcd"), max_size=12).map(" ".join), min_size=1, max_size=5
+)
 QUESTION = " ".join(f"q{i}" for i in range(20))
 
 
@@ -49,16 +51,20 @@ def test_hits_equal_brute_force(items, texts, window):
 
 @pytest.mark.parametrize("shard_bytes", [2**20, 90])
 def test_odd_rows_give_the_same_in_one_shard_and_in_several(spark, shard_bytes):
-    items = [(10, QUESTION), (10, QUESTION), (9, "Élan, VITAL"), (None, "lone"), (3, None), (4, "?")]
+    items = [
+        (10, QUESTION), (10, QUESTION), (9, "Élan, VITAL"), (None, "lone"), (3, None), (4, "?")
+    ]
     texts = [f"é ({QUESTION.upper()}) Élan vital!", "élan vital", "a lone word", *ODD_TEXTS]
     docs = documents(spark, texts).withColumns({c: F.lit("x") for c in ("hits", "digest", "n_hit")})
     limits = Limits(shard_bytes=shard_bytes)
-    rows = find_contamination(docs.union(docs), spark.createDataFrame(items, ITEMS), limits).collect()
+    benchmark = spark.createDataFrame(items, ITEMS)
+    rows = find_contamination(docs.union(docs), benchmark, limits).collect()
     rows.sort(key=lambda row: row.doc_id)
     assert rows[::2] == rows[1::2]
     first, second, third, *odd = rows[::2]
-    assert (first.n_words, first.n_hit, first.item_ids, first.longest_match) == (23, 22, ["10", "9"], 20)
-    assert (first.clean_text, first.hits, first.digest, first.contaminated) == ("é (!", "x", "x", True)
+    assert (first.n_words, first.n_hit, first.longest_match) == (23, 22, 20)
+    assert (first.item_ids, first.clean_text, first.contaminated) == (["10", "9"], "é (!", True)
+    assert first.hits == first.digest == "x"
     assert (second.n_hit, third.item_ids, third.clean_text) == (0, [""], "a  word")
     assert [(r.n_words, r.clean_text, r.contaminated) for r in odd] == [
         (len(plain_words(text)), text, False) for text in ODD_TEXTS
@@ -67,7 +73,9 @@ def test_odd_rows_give_the_same_in_one_shard_and_in_several(spark, shard_bytes):
 
 def test_a_twentieth_drops_the_document_and_less_only_the_span(spark):
     long = prose(2, 300_000)
-    texts = [f"{prose(1, 380)} {QUESTION}", f"{prose(1, 381)} {QUESTION}", f"{long} {QUESTION}.", None]
+    texts = [
+        f"{prose(1, 380)} {QUESTION}", f"{prose(1, 381)} {QUESTION}", f"{long} {QUESTION}.", None
+    ]
     docs = documents(spark, texts).withColumn("n_chars", F.lit(-1).cast("long"))
     kept = decontaminate(docs, spark.createDataFrame([(1, QUESTION)], ITEMS))
     assert kept.dtypes == docs.dtypes and "Exchange" not in plan_of(kept)

@@ -68,7 +68,9 @@ def test_odd_texts_and_clashing_columns(spark, small, model):
     german = queries.corpus_table(spark, small, "documents").where("lang = 'de' AND n_chars > 900")
     german = german.first().text
     texts = [None, "", "12 + 3 😀", "全然違う文字の文章です", german, german, german * 1500]
-    docs = documents(spark, texts).withColumns({c: F.lit("x") for c in ("score", "found", "accepted")})
+    docs = documents(spark, texts).withColumns(
+        {c: F.lit("x") for c in ("score", "found", "accepted")}
+    )
     identified = identify_languages(docs, model)
     rows = by_id(identified)
     assert [(rows[i]["lang_pred"], rows[i]["score"]) for i in range(3)] == [("und", 0)] * 3

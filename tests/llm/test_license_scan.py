@@ -35,7 +35,8 @@ def test_every_template_is_found_wherever_it_starts_and_beats_its_relatives():
 
 @pytest.mark.parametrize("length", [12, 35, 130])
 def test_bands_retrieve_exactly_the_damaged_copies_that_still_match(length):
-    draw, template, texts = random.Random(length), prose(length, length).replace("w", "t").split(), []
+    draw, texts = random.Random(length), []
+    template = prose(length, length).replace("w", "t").split()
     for seed in range(300):
         copy = [word if draw.random() > 0.07 else "other" for word in template]
         texts.append(f"{prose(seed, seed)} {' '.join(copy)} {prose(seed, 9)}")
@@ -48,7 +49,9 @@ def test_bands_retrieve_exactly_the_damaged_copies_that_still_match(length):
 
 def test_scattered_pieces_and_neighbouring_texts_make_no_match():
     words = plain_words(dict(reversed(TEMPLATES))["MIT"])
-    scattered = " ".join(f"{' '.join(words[i : i + 30])} {prose(i, 200)}" for i in range(0, 170, 28))
+    scattered = " ".join(
+        f"{' '.join(words[i : i + 30])} {prose(i, 200)}" for i in range(0, 170, 28)
+    )
     assert TemplateIndex().matches(pa.array([scattered, "all rights", "reserved"])) == [[], [], []]
 
 

@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import queries, queries_sql
-from patronage.llm.lsh_forest import Forest, drop_near_duplicates, near_duplicates, prefix_neighbours
+from patronage.llm.lsh_forest import (
+    Forest,
+    drop_near_duplicates,
+    near_duplicates,
+    prefix_neighbours,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
@@ -60,7 +65,7 @@ def test_a_crowd_around_the_threshold_is_resolved_exactly(spark, forest):
     texts = [edited(original, 2 + seed % 5, seed) for seed in range(260)] + [original] * 120
     texts += [f"{template} {prose(seed // 2, 40 + seed % 2)}" for seed in range(20, 140)]
     expected = brute_force(texts, forest)
-    assert sorted(map(tuple, near_duplicates(documents(spark, texts), forest).collect())) == expected
+    assert sorted(near_duplicates(documents(spark, texts), forest).collect()) == expected
     assert 20 < sum(kept for *_, kept in expected[:260]) < 200
 
 
@@ -83,7 +88,9 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(5, "a"), (5, "a"), (7, "a"), (7, "b"), (9, "b"), (None, "a"), (None, "a"), (1, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     docs = docs.withColumns({name: F.lit("x") for name in ("kept", "gone", "place", "digest")})
-    found = Counter((row.doc_id, row.component_id, row.kept) for row in near_duplicates(docs).collect())
+    found = Counter(
+        (row.doc_id, row.component_id, row.kept) for row in near_duplicates(docs).collect()
+    )
     assert found == {
         (5, 5, True): 2,
         (7, 5, False): 2,

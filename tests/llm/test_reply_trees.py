@@ -25,7 +25,9 @@ def test_the_best_paths_of_random_trees(spark):
         parents = {node: path[-2] for node, path in paths.items() if node}
         rows += [(tree, n, parents.get(n), "user", str(n), scores[n]) for n in paths]
         leaves = [path for node, path in paths.items() if node not in parents.values()]
-        leaves.sort(key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1]))
+        leaves.sort(
+            key=lambda path: (-sum(scores[n] for n in path) / len(path), -len(path), path[-1])
+        )
         expected |= {(tree, rank): path for rank, path in enumerate(leaves[:3], 1)}
     formatted = format_paths(best_paths(spark.createDataFrame(rows, MESSAGES), branches=3))
     found = formatted.select("tree_id", "branch", read_turns(F.col("formatted")).text).collect()
@@ -40,16 +42,23 @@ def test_orphans_cycles_repeats_and_null_scores(spark):
         (None, 3, 1, "assistant", "a<|b", 1.0),
         (None, 3, 1, "assistant", "a<|b", 1.0),
         (None, 4, 99, "assistant", "orphan", 9.0),
-        *((5, node, parent, "user", "loop", 9.0) for node, parent in [(1, 2), (2, 3), (3, 1), (4, 3)]),
+        *(
+            (5, node, parent, "user", "loop", 9.0)
+            for node, parent in [(1, 2), (2, 3), (3, 1), (4, 3)]
+        ),
     ]
-    messages = spark.createDataFrame(rows, MESSAGES).withColumns({"node": F.lit(0), "branch": F.lit(0)})
+    messages = spark.createDataFrame(rows, MESSAGES).withColumns(
+        {"node": F.lit(0), "branch": F.lit(0)}
+    )
     [row] = format_paths(best_paths(messages)).collect()
     text = "<|im_start|>user\né?<|im_end|>\n<|im_start|>assistant\na&lt;|b<|im_end|>\n"
     assert row == (None, 1, 3, 0.5, text, [(text.index("a&lt;"), 7)])
 
 
 def test_transcripts_read_back_exactly(spark):
-    texts = [FORGED, "&lt;| &amp; &", "ends with <", "|starts", "\ufeff😀", "", None, "\n", "x" * 500_000]
+    texts = [
+        FORGED, "&lt;| &amp; &", "ends with <", "|starts", "\ufeff😀", "", None, "\n", "x" * 500_000
+    ]
     conversations = {
         1: [("assistant", text) for text in texts],
         2: [("user\nassistant", "a"), (None, "b"), (FORGED, "c"), ("&#10;", "d")],
@@ -57,7 +66,9 @@ def test_transcripts_read_back_exactly(spark):
         None: [("user", "alone")],
     }
     rows = [(c, 5 * i, *turn) for c, turns in conversations.items() for i, turn in enumerate(turns)]
-    rows += [(4, None, "assistant", "a"), (4, 1, "user", "c"), (4, 1, "user", "b"), (4, 1, "user", "b")]
+    rows += [
+        (4, None, "assistant", "a"), (4, 1, "user", "c"), (4, 1, "user", "b"), (4, 1, "user", "b")
+    ]
     conversations[4] = [("user", "b"), ("user", "b"), ("user", "c"), ("assistant", "a")]
     table = spark.createDataFrame(rows[::-1], TURNS).withColumn("message_id", F.lit(0))
     found = by_id(queries.transcript_report(table), "conv_id")

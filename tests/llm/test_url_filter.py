@@ -12,7 +12,13 @@ from tests.llm.support import by_id, plan_of
 
 LABELLED = "url string, verdict string"
 CASES = [
-    ("https://WWW.Example.COM/en/A?x=/y", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+    (
+        "https://WWW.Example.COM/en/A?x=/y",
+        "www.example.com",
+        "/en/A",
+        "www.example.com/en/",
+        "allow",
+    ),
     ("http://m.example.com/en/#/z", "m.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
@@ -75,7 +81,9 @@ def test_the_trees_learn_spelling_and_suffixes(spark, model):
 
 
 def test_rules_overrule_the_trees_and_odd_rows_stay(spark, model):
-    urls = ["http://a.invalid/news/a.html", "http://b.invalid/news/b.html", None, None, "é" * 200_000]
+    urls = [
+        "http://a.invalid/news/a.html", "http://b.invalid/news/b.html", None, None, "é" * 200_000
+    ]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     clashing = ("features", "prediction", "probability", "domain_key", "verdict", "host")
     pages = pages.withColumns({name: F.lit("x") for name in clashing})
@@ -85,7 +93,9 @@ def test_rules_overrule_the_trees_and_odd_rows_stay(spark, model):
     assert all(row[name] == "x" for row in rows.values() for name in clashing[:4])
 
 
-@pytest.mark.parametrize("labels, verdict", [([], "allow"), ([("http://a.example/", "block")], "block")])
+@pytest.mark.parametrize(
+    "labels, verdict", [([], "allow"), ([("http://a.example/", "block")], "block")]
+)
 def test_labels_of_at_most_one_kind(spark, labels, verdict):
     model = url_filter.fit_url_model(spark.createDataFrame(labels, LABELLED))
     urls = spark.createDataFrame([("http://b.example/",)], "url string")

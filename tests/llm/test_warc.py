@@ -33,7 +33,7 @@ def digest(payload: bytes) -> str:
 
 @pytest.fixture(scope="module")
 def archives(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("archives") / "odd name"
+    folder = tmp_path_factory.mktemp("archives") / "odd %20name"
     pages = spark.createDataFrame(ROWS, PAGES)
     pages = pages.withColumns({name: F.lit("x") for name in ("record_id", "size", "payload")})
     warc.write_archives(warc.page_records(pages, chunk_bytes=64), folder)
@@ -122,5 +122,7 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_report_covers_every_page(spark, small):
     pages = queries.corpus_table(spark, small, "pages").collect()
-    found = {row.page_id: row.payload_digest for row in queries.archived_pages(spark, small).collect()}
+    found = {
+        row.page_id: row.payload_digest for row in queries.archived_pages(spark, small).collect()
+    }
     assert found == {page.page_id: digest(page.html.encode()) for page in pages}
