@@ -4,9 +4,8 @@
 2. Each tree sorts the signatures, read from a starting point of its own. Candidates are neighbours
    in that order whose common prefix is long enough for their region: the more crowded, the deeper.
 3. Candidates whose whole signatures agree closely enough are chained into *families*.
-4. Within each family all links are decided exactly, on the full shingle sets. So the depth of a
-   crowded region loses no link inside the crowd, and pairs are never listed: tasks compare bounded
-   blocks by a matrix product and emit one link per text.
+4. Within each family all links are decided on the full shingle sets, by
+   :mod:`patronage.llm.families`. So the depth of a crowded region loses no link inside the crowd.
 
 Two texts of similarity ``s`` share no tree with probability ``(1 - s ** root_depth) ** trees``:
 6e-5 at 0.8, and 3e-7 at 0.85. A pair right at the threshold fails step 3 with about 1e-4. No link
@@ -18,43 +17,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import binary_array, flat_bytes, ranges, run_bounds, without_repeats
+from patronage.llm.arrays import binary_array, flat_bytes, run_bounds, without_repeats
 from patronage.llm.components import LINKS, connected_components, stars
-from patronage.llm.tasks import Columns, annotate, map_batches, map_groups, text_of, unused_name
+from patronage.llm.families import Likeness, link_families
+from patronage.llm.tasks import Columns, annotate, map_batches, text_of, unused_name
 from patronage.llm.words import GOLDEN, Shingles, Words, min_hashes
-from patronage.operators.skew import join_summary
 from patronage.sources.scratch import materialize
 
-_BLOCK_TEXTS = 1000
-_BLOCK_COLUMNS = 2048
 # The texts under one root stay in one task unless there are more of them than this.
 _UNSPLIT_ROOT = 1000
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(Likeness):
     """What counts as a near copy, and the shape of the index that finds it.
 
-    Texts are linked when the Jaccard similarity of their sets of ``shingle_words``-word shingles is
-    at least ``threshold``. A region is the shortest prefix, of ``root_depth`` values or more, that
-    at most ``region_size`` texts share. A block of about ``block_shingles`` is compared in one
-    step.
+    A region is the shortest prefix, of ``root_depth`` values or more, that at most ``region_size``
+    texts share.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
     trees: int = 32
     root_depth: int = 6
     region_size: int = 16
-    block_shingles: int = 400_000
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.trees <= 64):
@@ -97,10 +88,10 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     planted = _plant(distinct, forest)
     families = connected_components(_neighbours(planted, forest)).toDF("node", "family")
-    members = _members(planted.join(families, "node"), texts, forest)
-    components = _link_families(members, copies, forest).toDF("doc_id", "component_id")
+    members = planted.join(families, "node").drop("signature", "shared", "huge")
+    components = link_families(members, texts.withColumnRenamed("doc_id", "node"), copies, forest)
     component = F.coalesce("component_id", "doc_id")
-    return signed.join(components, "doc_id", "left").select(
+    return signed.join(components.toDF("doc_id", "component_id"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -220,92 +211,3 @@ def prefix_neighbours(
     centres = np.repeat(np.lexsort((-centrality, roots))[bounds[:-1]], np.diff(bounds))
     crowded = np.flatnonzero(depth > forest.root_depth)
     yield crowded, centres[crowded]
-
-
-def _block_count(forest: Forest) -> Column:
-    """Into how many blocks a group of texts must be dealt."""
-    weight = F.greatest(F.col("n_shingles") / forest.block_shingles, F.lit(1 / _BLOCK_TEXTS))
-    return F.least(F.ceil(F.sum(weight.cast("decimal(20, 6)"))), F.count("*")).cast("int")
-
-
-def _own(count: str) -> Column:
-    return F.pmod(F.xxhash64("digest"), F.col(count)).cast("int")
-
-
-def _every(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
-def _members(planted: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The texts of each family, with its number of ``blocks`` and its most central text."""
-    members = planted.select("family", "node", "digest", "n_shingles", "centrality")
-    centre = F.max(F.struct("centrality", "node", "digest"))
-    families = members.groupBy("family").agg(
-        _block_count(forest).alias("blocks"), centre.alias("centre")
-    )
-    members = join_summary(members, families, ["family"]).withColumns(
-        {"is_centre": F.col("centre.digest") == F.col("digest"), "centre": F.col("centre.node")}
-    )
-    with_text = texts.withColumnRenamed("doc_id", "node").join(members, ["node", "digest"])
-    return materialize(with_text.dropDuplicates(["node", "digest"]), "families")
-
-
-def _link_families(members: DataFrame, copies: DataFrame, forest: Forest) -> DataFrame:
-    """The exact components within families, joined with the links between exact ``copies``.
-
-    Each block is compared with itself and with the family's centre, which settles a group of true
-    near copies in linear time. Only members that this does not connect to the centre still have to
-    meet the other blocks.
-    """
-
-    def compare(rows: DataFrame, *keys: str) -> DataFrame:
-        tiles = rows.select("family", *keys, "node", "text", "probe")
-        return map_groups(tiles, ["family", *keys], partial(_exact_links, forest), LINKS)
-
-    blocks = F.when(F.col("is_centre"), _every("blocks")).otherwise(F.array(_own("blocks")))
-    dealt = members.select("*", F.explode(blocks).alias("block"), F.lit(True).alias("probe"))
-    components = connected_components(compare(dealt, "block").union(copies))
-
-    large = members.where(F.col("blocks") > 1)
-    if large.isEmpty():
-        return components
-    outsiders = (
-        large.join(components, "node", "left")
-        .join(components.toDF("centre", "main"), "centre", "left")
-        .where(F.coalesce("component", "node") != F.coalesce("main", "centre"))
-    )
-    outsiders = materialize(outsiders.select(*members.columns), "outsiders")
-    if outsiders.isEmpty():
-        return components
-    lots = outsiders.groupBy("family").agg(_block_count(forest).alias("lots"))
-    both = outsiders.withColumn("probe", F.lit(True)).union(large.withColumn("probe", F.lit(False)))
-    block = F.when(F.col("probe"), _every("blocks")).otherwise(F.array(_own("blocks")))
-    lot = F.when(F.col("probe"), F.array(_own("lots"))).otherwise(_every("lots"))
-    dealt = join_summary(both, lots, ["family"])
-    dealt = dealt.withColumn("block", F.explode(block)).withColumn("lot", F.explode(lot))
-    return connected_components(compare(dealt, "block", "lot").union(components))
-
-
-def _exact_links(forest: Forest, tile: pa.Table) -> Columns:
-    """Stars that connect the tile's probes with every text of it that is similar enough."""
-    shingles = Shingles(Words(tile["text"].combine_chunks()), forest.shingle_words)
-    shingle, owner = np.divmod(without_repeats(shingles.sorted_pairs()), len(tile))
-    sizes = np.bincount(owner, minlength=len(tile))
-    probes = np.flatnonzero(tile["probe"].to_numpy())
-
-    bounds = run_bounds(shingle)
-    holders = np.diff(bounds)
-    shared = np.flatnonzero(holders > 1)
-    common = np.zeros((len(probes), len(tile)))
-    for first in range(0, len(shared), _BLOCK_COLUMNS):
-        block = shared[first : first + _BLOCK_COLUMNS]
-        presence = np.zeros((len(tile), len(block)), np.float32)
-        columns = np.repeat(np.arange(len(block)), holders[block])
-        presence[owner[ranges(bounds[block], holders[block])], columns] = 1
-        common += presence[probes] @ presence.T
-
-    least = Fraction(str(forest.threshold))
-    union = sizes[probes, None] + sizes - common
-    left, right = np.nonzero(common * least.denominator >= union * least.numerator)
-    nodes = tile["node"].to_numpy()
-    return stars(nodes[probes[left]], nodes[right])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.llm import queries, queries_sql
+from patronage.llm import families, queries, queries_sql
 from patronage.llm.lsh_forest import (
     Forest,
     drop_near_duplicates,
@@ -69,6 +69,23 @@ def test_a_crowd_around_the_threshold_is_resolved_exactly(spark, forest):
     assert 20 < sum(kept for *_, kept in expected[:260]) < 200
 
 
+def test_pages_that_share_only_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template, forest, seated = prose(5, 200), Forest(3, 0.85, block_shingles=5000), []
+    texts = [f"{template} {prose(seed, 25)}" for seed in range(10, 310)]
+    texts += [f"{text} again" for text in texts[:20]]
+    open_comparisons = families.open_comparisons
+
+    def counted(*arguments):
+        seats = open_comparisons(*arguments)
+        seated.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(families, "open_comparisons", counted)
+    found = sorted(near_duplicates(documents(spark, texts), forest).collect())
+    assert found == brute_force(texts, forest) and sum(row.kept for row in found) == 300
+    assert 0 < seated[0] <= 2 * 20 + 2 * len(texts)
+
+
 def test_a_root_that_spans_tasks_stays_one_component(spark):
     texts = [f"{prose(4, 200)} end{i}" for i in range(2500)]
     found = near_duplicates(documents(spark, texts)).groupBy("component_id").count().collect()
