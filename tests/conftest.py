@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronage.session import build_session
 
@@ -41,6 +42,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    """After every Parquet write, all shuffle output and all cached blocks are gone."""
+    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
+
+    def write_then_lose_all_that_executors_hold(writer, path):
+        write(writer, path)
+        services = context.sc().env()
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached in context.getPersistentRDDs().keySet():
+            services.blockManager().master().removeRdd(cached, True)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_all_that_executors_hold)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if not (folder := os.environ.get("TEST_DATA_DIR")):

@@ -130,3 +130,15 @@ def test_the_whole_flow_runs_from_an_extract_alone(spark, tmp_path):
     same = features(spark, (1, 20, 500000), (90, 1, None), (2, 19, 475240))
     assert bag(jobs.rfm_rank_cutpoints(spark, **given)) == bag(rfm.rank_cutpoints(same))
     assert bag(jobs.rfm_monetary_quartiles(spark, **given)) == bag(rfm.monetary_quartiles(same, 4))
+
+
+def test_the_day_between_two_quarters_counts_in_both_and_absence_is_inactive(spark):
+    bought = {"border": ["05-15"], "joins": ["08-01"], "leaves": ["04-01"], "too early": ["02-14"]}
+    bought |= dict.fromkeys(["cools", "also cools"], ["05-01", "07-01"])
+    sold = [line(card, f"2022-{day}", None) for card, days in bought.items() for day in days]
+    assert sorted_rows(jobs.rfm_segment_migration(spark, warehouse(spark, purchase_line=sold))) == [
+        ("at_risk", "inactive", 1),
+        ("inactive", "new", 1),
+        ("new", "at_risk", 2),
+        ("new", "regular", 1),
+    ]

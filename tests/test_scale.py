@@ -173,15 +173,5 @@ def test_attribution_splits_the_purchases_of_a_hot_card(spark):
 @pytest.mark.parametrize(
     "job", [customers.linked_cards, customers.frequent_team_sets, rfm.rfm_quartile_scores]
 )
-def test_a_job_of_several_steps_survives_losing_the_executors(spark, small, monkeypatch, job):
-    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
-
-    def write_then_lose_all_that_executors_hold(writer, path):
-        write(writer, path)
-        services = context.sc().env()
-        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-        for cached in context.getPersistentRDDs().keySet():
-            services.blockManager().master().removeRdd(cached, True)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose_all_that_executors_hold)
+def test_a_job_of_several_steps_survives_losing_the_executors(spark, small, losing_executors, job):
     assert_matches_sql(job(spark, small).toArrow(), sql_definition(job), small)
