@@ -40,7 +40,7 @@ from patronage.sources.scratch import materialize, scratch_folder
 # Tokens travel as binary values of this type's bytes, which are cheap to cache, cut and join.
 _ID = np.dtype("<i4")
 _HASH_WINDOW = 32
-_CACHED_WORDS = 500_000
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 500_000, 32
 _WORDS_PER_CALL = 500
 # The first bytes of all white space beyond ASCII in UTF-8.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -93,7 +93,8 @@ class ByteBPE:
         for first in range(0, len(new), _WORDS_PER_CALL):
             some = new[first : first + _WORDS_PER_CALL]
             tokens[some] = self._encode_words(distinct[some])
-        self._known.update(zip(distinct[new], tokens[new]))
+        short = new[pc.binary_length(words.dictionary).to_numpy()[new] <= _LONGEST_CACHED_WORD]
+        self._known.update(zip(distinct[short], tokens[short]))
         packed, ends = flat_bytes(pa.array(tokens, pa.large_binary()).take(words.indices))
         return binary_array(packed, ends[np.searchsorted(cuts, offsets)])
 

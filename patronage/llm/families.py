@@ -153,9 +153,7 @@ def _block_count(likeness: Likeness, counted: Column | bool = True) -> Column:
 def _places(count: str, everywhere: Column) -> Column:
     """A row for a member's own one of ``count`` places, or for each of them."""
     own = F.array(F.pmod(F.xxhash64("member"), F.col(count)).cast("int"))
-    return F.explode_outer(
-        F.when(everywhere, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own)
-    )
+    return F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
 
 
 def _rare_holdings(dealt: DataFrame, likeness: Likeness) -> DataFrame:

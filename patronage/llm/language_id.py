@@ -25,7 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import flat_bytes, without_repeats
-from patronage.llm.tasks import Columns, annotate, map_batches, slices, text_of, unused_name
+from patronage.llm.tasks import (
+    Columns,
+    annotate,
+    draw_of,
+    map_batches,
+    slices,
+    text_of,
+    unused_name,
+)
 from patronage.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -202,7 +210,7 @@ def _balanced_sample(labelled: DataFrame, per_language: int, max_languages: int)
     """At most ``per_language`` distinct texts of each language, with their ``rank`` in the draw."""
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("lang", "text") / 2.0**64 + 0.5)
+    rows = rows.withColumn("draw", draw_of("lang", "text"))
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).head(max_languages + 1)
     if len(sizes) > max_languages:
         raise ValueError(f"{max_languages} landmarks cannot span more languages than that")

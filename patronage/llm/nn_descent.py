@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import ranges, run_bounds
 from patronage.llm.components import connected_components, stars
-from patronage.llm.tasks import Columns, map_batches, map_groups
+from patronage.llm.tasks import Columns, draw_of, map_batches, map_groups
 from patronage.operators.skew import join_summary
 from patronage.sources.scratch import discard, materialize
 
@@ -114,11 +114,12 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 
 def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """Each distinct vector's component and numbers of links, and the audited recall."""
-    truth = _true_degrees(nodes, descent)
+    size = nodes.count()
+    truth = _true_degrees(nodes, size, descent)
     graph = bridges = None
-    trees, recall = range(descent.trees_for(nodes.count())), 0.0
+    trees, recall = range(descent.trees_for(size)), 0.0
     for _ in range(descent.attempts):
-        seeds = materialize(_seed(nodes, trees, descent), "seeds")
+        seeds = materialize(_seed(nodes, size, trees, descent), "seeds")
         joined = seeds.where(F.col("cosine").isNull()).select("node", "other")
         bridges = joined if bridges is None else bridges.union(joined)
         graph = _merge(graph, seeds.where(F.col("cosine").isNotNull()), descent)
@@ -132,7 +133,7 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     raise RecallError(f"recall is {recall:.3f} after {descent.attempts} attempts")
 
 
-def _seed(nodes: DataFrame, trees: range, descent: Descent) -> DataFrame:
+def _seed(nodes: DataFrame, size: int, trees: range, descent: Descent) -> DataFrame:
     """Offers from leaves: stretches of the vectors sorted by their sides of random hyperplanes.
 
     Rows without a cosine connect all that a leaf links, which no list of bounded length could.
@@ -154,7 +155,7 @@ def _seed(nodes: DataFrame, trees: range, descent: Descent) -> DataFrame:
             node, root = stars(ids[leaf, left], ids[leaf, right])
             yield node, root, pa.nulls(len(node))
 
-    tasks = max(1, math.ceil(nodes.count() * len(trees) / _SEEDS_PER_TASK))
+    tasks = max(1, math.ceil(size * len(trees) / _SEEDS_PER_TASK))
     kind = nodes.schema["vector"].dataType.simpleString()
     coded = map_batches(nodes, code, f"tree long, code long, node long, vector {kind}")
     coded = coded.withColumn("group", F.shiftleft("tree", 32) + F.size("vector")).drop("tree")
@@ -328,9 +329,10 @@ def _count_tile(threshold: float, tile: pa.Table) -> Columns:
     return np.append(ids[probe], ids[core]), counts[:, 0], counts[:, 1]
 
 
-def _true_degrees(nodes: DataFrame, descent: Descent) -> DataFrame:
+def _true_degrees(nodes: DataFrame, size: int, descent: Descent) -> DataFrame:
     """By brute force, the number of links of those sampled vectors that have any."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(descent.audit_rows).toArrow()
+    thinned = nodes.where(draw_of("node") * size <= 1.5 * descent.audit_rows + 30)
+    sample = thinned.orderBy(draw_of("node")).limit(descent.audit_rows).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

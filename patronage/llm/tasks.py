@@ -8,8 +8,8 @@ import threading
 import typing
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 SLICE_BYTES = 2**20
 
 _SHIPPING = threading.Lock()
+_SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
 def text_of(column: str = "text") -> Column:
@@ -37,6 +38,11 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def draw_of(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random, yet is the same in every attempt at a task."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 2**14
 ) -> Iterator[slice]:
@@ -118,8 +124,11 @@ def open_store(uri: str) -> tuple[FileSystem, str]:
 
 
 def _enter(rows: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
+    spark = rows.sparkSession
     with _SHIPPING:
-        _ship_library(rows.sparkSession.sparkContext)
+        if spark.sparkContext not in _SHIPPED:
+            _ship_library(spark)
+            _SHIPPED.add(spark.sparkContext)
     declared = StructType.fromDDL(schema)
     return declared, to_arrow_schema(declared)
 
@@ -132,8 +141,7 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's sources to the executors, so that it need not be installed on them."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -142,7 +150,6 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
-    spark = SparkSession.getActiveSession() or SparkSession(context)
     folder = Folder(spark, scratch_folder(spark, "sources"))
     folder.publish("patronage-sources.zip", content.getvalue())
-    context.addPyFile((folder / "patronage-sources.zip").uri())
+    spark.sparkContext.addPyFile((folder / "patronage-sources.zip").uri())

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.tasks import text_of, unused_name
+from patronage.llm.tasks import draw_of, text_of, unused_name
 from patronage.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -101,7 +101,7 @@ def fit_url_model(
     if block_rate in (0.0, 1.0):
         return model
 
-    draw = F.xxhash64("url", "label") / 2.0**64 + 0.5
+    draw = draw_of("url", "label")
     sample = rows.where(draw <= (1.2 * max_training_rows + 30) / size).orderBy(draw)
     tasks = math.ceil(min(size, max_training_rows) / _TRAINING_ROWS_PER_TASK)
     sample = _with_features(sample.limit(max_training_rows).repartition(tasks), model, "features")

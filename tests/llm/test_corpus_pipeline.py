@@ -25,7 +25,7 @@ def corpus(small, tmp_path):
     return store
 
 
-def test_planted_cases_go_and_clean_documents_stay(spark, small, corpus):
+def test_planted_cases_go_and_clean_documents_stay(spark, small, corpus, losing_executors):
     rows = pq.read_table(f"{small}/documents.parquet").to_pylist()
     item = pq.read_table(f"{small}/benchmark.parquet")["text"][0].as_py()
     words = " ".join(row["text"] for row in rows if row["lang"] == "en").split()[::-1]
