@@ -9,7 +9,7 @@ A record is one row per chunk of its payload, or a single row if that is empty:
 
 The reader adds ``bytes_so_far`` and ``digest_so_far``, the length and the base32 SHA-1 of the
 payload up to the end of the chunk, and ``is_last``. Neither reader nor writer ever holds more than
-a few chunks, so a record may be larger than a task's memory.
+a batch of chunks, so a record may be larger than a task's memory.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from patronage.operators.skew import join_summary
 from patronage.sources.files import Folder
 from patronage.sources.scratch import materialize
 
-CHUNK_BYTES = 2**20
+# Small enough that a stored chunk table can be read back in batches of thousands of rows.
+CHUNK_BYTES = 2**16
 
 _WRITTEN = ("record_id", "chunk_no", "header", "http_head", "data")
 _READ = (
