@@ -64,7 +64,7 @@ _VISIT_KEYS = ["log_date", "serial_no"]
 
 @dataclass(frozen=True)
 class BenefitRules:
-    """The ledger categories of each desk's codes, and the cost of a lounge order or desk service.
+    """The ledger categories of each desk's codes, and the cost of a lounge order and a service.
 
     Services are mapped by their own code; those left out count as ``rental_storage``.
     """
@@ -73,7 +73,8 @@ class BenefitRules:
     tier_gifts: CodeTable = field(default_factory=TIER_GIFT_CATEGORIES.copy)
     points: CodeTable = field(default_factory=POINT_CATEGORIES.copy)
     services: CodeTable = field(default_factory=dict)
-    unit_cost: int = SERVICE_COST
+    lounge_cost: int = SERVICE_COST
+    service_cost: int = SERVICE_COST
 
 
 STANDARD_RULES = BenefitRules()
@@ -274,6 +275,19 @@ def cost_rollup(ledger: DataFrame) -> DataFrame:
     )
 
 
+def cost_restatement(standard: DataFrame, revised: DataFrame) -> DataFrame:
+    """The entries and cost of two ledgers side by side, per tier and category on either."""
+    both = standard.withColumn("side", F.lit("standard")).unionByName(
+        revised.withColumn("side", F.lit("revised"))
+    )
+    sides = {side: F.col("side") == side for side in ("standard", "revised")}
+    totals = both.groupBy("tier", _named_category()).agg(
+        *(F.count_if(on).alias(f"{side}_entries") for side, on in sides.items()),
+        *(sum_or_zero(F.when(on, both.cost)).alias(f"{side}_cost") for side, on in sides.items()),
+    )
+    return totals.withColumn("cost_change", F.col("revised_cost") - F.col("standard_cost"))
+
+
 def cost_to_spend(ledger: DataFrame, sales: DataFrame) -> DataFrame:
     """Each customer's benefits and their cost next to their spend, for customers in either."""
     received = ledger.select("cust_id", F.lit(1).alias("benefit"), "cost")

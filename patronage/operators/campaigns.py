@@ -56,12 +56,17 @@ def in_experiment(targets: DataFrame) -> DataFrame:
     return targets.where(F.col("arm").isin(TREATMENT, CONTROL) & (F.col("store_cd") != HEAD_OFFICE))
 
 
+def detected_in(targets: DataFrame, months: Sequence[str], period: DateRange) -> DataFrame:
+    """The detections of the experiment that were booked in ``months`` and made in ``period``."""
+    detected = F.col("ym").isin(as_codes(months)) & period.contains_time("detected_at")
+    return in_experiment(targets).where(detected)
+
+
 def in_campaign_period(
     targets: DataFrame, responses: DataFrame, months: Sequence[str], period: DateRange
 ) -> tuple[DataFrame, DataFrame]:
-    """The detections booked in ``months`` and made in ``period``, and that period's purchases."""
-    detected = F.col("ym").isin(as_codes(months)) & period.contains_time("detected_at")
-    return in_experiment(targets).where(detected), responses.where(period.contains_time("sold_at"))
+    """The detections of :func:`detected_in`, and that period's purchases."""
+    return detected_in(targets, months, period), responses.where(period.contains_time("sold_at"))
 
 
 def detections(targets: DataFrame) -> DataFrame:
@@ -238,6 +243,40 @@ def uplift(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def spend_effect(targets: DataFrame, lines: DataFrame, days: int) -> DataFrame:
+    """Per campaign: each arm's mean change in spend, and the ``effect`` between them.
+
+    A customer's change is their spend in the ``days`` from their first detection on, less that in
+    as many days before. Customers who are in both arms of a campaign are left out of it.
+    """
+    customers = (
+        targets.dropna(subset=["cust_id", "campaign_id"])
+        .groupBy("campaign_id", "cust_id")
+        .agg(
+            F.when(F.min("arm") == F.max("arm"), F.min("arm")).alias("arm"),
+            F.to_date(F.min("detected_at")).alias("first_day"),
+        )
+        .dropna(subset="arm")
+    )
+    daily = lines.groupBy("cust_id", "sale_date").agg(F.sum("amount").alias("amount"))
+    day, amount = F.datediff("sale_date", "first_day"), F.col("amount")
+    signed = F.when(day.between(0, days - 1), amount).when(day.between(-days, -1), -amount)
+    changes = (
+        customers.join(daily, "cust_id", "left")
+        .groupBy("campaign_id", "cust_id", "arm")
+        .agg(sum_or_zero(signed).alias("change"))
+    )
+    arms = [F.when(in_arm, F.col("change")) for in_arm in (is_treated(), is_control())]
+    t_change, c_change = (F.try_divide(F.sum(arm), F.count(arm)) for arm in arms)
+    return changes.groupBy("campaign_id").agg(
+        *(F.count(arm).alias(f"{name}_customers") for name, arm in zip("tc", arms)),
+        t_change.alias("t_change"),
+        c_change.alias("c_change"),
+        (t_change - c_change).alias("effect"),
+        F.sqrt(sum(F.try_divide(F.var_samp(arm), F.count(arm)) for arm in arms)).alias("std_error"),
+    )
+
+
 def fatigue(outcomes: DataFrame, period: DateRange, lookback_days: int) -> DataFrame:
     """Each arm's same-day conversion in ``period`` by the ``recent_contacts`` before the day.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numbers import sum_or_zero
-from patronage.functions.periods import DateRange, date_literal, month_of
+from patronage.functions.periods import DateRange, count_dates, date_literal, month_of
 
 PERIOD_DAYS = 30
 CELL = ["cohort", "period_index"]
@@ -149,6 +149,23 @@ def cohort_members(
     return active_cells(purchase_dates(days, entry), period_days).where(in_cell).select("cust_id")
 
 
+def member_periods(
+    days: DataFrame, entry: Column | None = None, period_days: int = PERIOD_DAYS
+) -> DataFrame:
+    """A row for each customer in each cell of their cohort: days, spend and entry spend."""
+    entry_amount = "amount" if entry is None else F.when(entry, F.col("amount"))
+    return (
+        with_cohort(days, entry, period_days)
+        .dropna(subset="first_date")
+        .groupBy("cust_id", F.col("first_date").alias("entry_date"), *CELL)
+        .agg(
+            count_dates("sale_date").alias("purchase_days"),
+            sum_or_zero("amount").alias("spend"),
+            sum_or_zero(entry_amount).alias("entry_spend"),
+        )
+    )
+
+
 def cumulative_spend(days: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
     """Each cohort's value curve: spend per period and so far, with quiet periods filled in."""
     entrant = F.when(F.col("sale_date") == F.col("first_date"), F.col("cust_id"))

@@ -43,16 +43,20 @@ _CUTPOINT = ["measure", "mark", "value_rank", "cut_value", "rank_pct"]
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What scores 4, 3 and 2 need: ``r`` at most, and ``f`` and ``m`` at least, these values."""
+    """What scores 4, 3 and 2 need: ``r`` at most, and ``f`` and ``m`` at least, these values.
 
-    r: Sequence[int] = (24, 47, 68)
-    f: Sequence[int] = (56, 37, 19)
-    m: Sequence[int] = (475240, 139000, 38200)
+    A threshold of None is never met.
+    """
+
+    r: Sequence[int | None] = (24, 47, 68)
+    f: Sequence[int | None] = (56, 37, 19)
+    m: Sequence[int | None] = (475240, 139000, 38200)
 
     def __post_init__(self) -> None:
         for name in MEASURES:
             limits = list(getattr(self, name))
-            if len(limits) != 3 or limits != sorted(limits, reverse=name != "r"):
+            given = [limit for limit in limits if limit is not None]
+            if len(limits) != 3 or given != sorted(given, reverse=name != "r"):
                 raise ValueError(f"{name} needs three thresholds, the strictest first: {limits}")
 
     def score(self, measure: str, value: Column) -> Column:
@@ -139,6 +143,19 @@ def quartile_thresholds(features: DataFrame) -> Thresholds:
     return Thresholds(**limits)
 
 
+def cutpoint_thresholds(recency: DataFrame, frequency: DataFrame, spend: DataFrame) -> Thresholds:
+    """Thresholds at the inner cut points, and at the tops of the lower spend quartiles.
+
+    This runs jobs that return a few rows. A threshold that is missing is never met.
+    """
+    r, f = (dict(cuts.select("mark", "cut_value").collect()) for cuts in (recency, frequency))
+    m = dict(spend.collect())
+    inner = MARKS[1:-1]
+    return Thresholds(
+        tuple(map(r.get, inner)), tuple(map(f.get, inner)), tuple(map(m.get, (2, 3, 4)))
+    )
+
+
 def rfm_scores(
     features: DataFrame,
     thresholds: Thresholds = STANDARD_THRESHOLDS,
@@ -168,8 +185,19 @@ def rfm_distribution(scores: DataFrame) -> DataFrame:
 
 def rfm_segments(scores: DataFrame, segments: CodeTable = SEGMENTS) -> DataFrame:
     """Each customer's code and marketing segment. Spend never changes the segment."""
-    segment = decode(F.substring("rfm_code", 1, 2), segments, OTHER_SEGMENT)
-    return scores.select("cust_id", "rfm_code", segment.alias("segment"))
+    return scores.select("cust_id", "rfm_code", _segment(segments))
+
+
+def rfm_study(scores: DataFrame) -> DataFrame:
+    """Each customer's figures, code and segment, and how many customers share that code.
+
+    There are 64 codes, so their counts travel as one value and the customers are not shuffled.
+    """
+    counts = F.map_from_entries(F.collect_list(F.struct("rfm_code", "customers")))
+    of_code = rfm_distribution(scores).agg(counts).scalar()[F.col("rfm_code")]
+    return scores.select(
+        "cust_id", *MEASURES, "rfm_code", _segment(SEGMENTS), of_code.alias("code_customers")
+    )
 
 
 def rfm_members(scores: DataFrame, code: int | str) -> DataFrame:
@@ -201,6 +229,10 @@ def segment_migration(
     )
 
 
+def _segment(segments: CodeTable) -> Column:
+    return decode(F.substring("rfm_code", 1, 2), segments, OTHER_SEGMENT).alias("segment")
+
+
 def _cutpoints_of(features: DataFrame, measure: str, scale: int | None) -> DataFrame:
     if scale is None:
         return rank_cutpoints(features, [measure])

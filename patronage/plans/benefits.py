@@ -19,6 +19,22 @@ from patronage.sources.warehouse import Source, Warehouse
 
 BENEFIT_YEAR = DateRange.year(2021)
 
+# A fuller costing: more classes of tier gifts and rewards, services by kind, and other unit costs.
+REVISED_RULES = BenefitRules(
+    tier_gifts={
+        **benefits.TIER_GIFT_CATEGORIES,
+        "selection_gift": ("20",),
+        "new_year_gift": ("40",),
+        "harvest_gift": ("50",),
+        "airport_lounge": ("70",),
+        "other_gift": ("99",),
+    },
+    points={**benefits.POINT_CATEGORIES, "free_parking": ("0008",)},
+    services={"rental": ("DS01", "DS02", "DS03"), "storage": ("DS04", "DS05")},
+    lounge_cost=7000,
+    service_cost=3000,
+)
+
 
 def gift_benefits(
     spark: SparkSession,
@@ -106,14 +122,7 @@ def benefit_ledger(
     """
     desks = _Desks(spark, source, period, rules)
     discounts, snapshots = desks.discounts_and_snapshots()
-    parts = {
-        "gift_benefits": desks.gifts(),
-        "lounge_benefits": desks.lounge(),
-        "tier_gift_benefits": desks.tier_gifts(),
-        "point_benefits": desks.points(),
-        "discount_benefits": discounts,
-        "service_benefits": desks.services(),
-    }
+    parts = desks.all_six(discounts)
     ledger = benefits.benefit_ledger(*parts.values(), snapshots)
     if publish:
         for view, part in parts.items():
@@ -134,6 +143,25 @@ def benefit_cost_rollup(
     return benefits.cost_rollup(ledger)
 
 
+def benefit_cost_restatement(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: DateRange = BENEFIT_YEAR,
+    rules: BenefitRules = REVISED_RULES,
+) -> DataFrame:
+    """How the cost of each tier and category changes under other categories and unit costs.
+
+    The ledger under ``rules`` is published as the view ``revised_benefit_ledger``.
+    """
+    sides = [_Desks(spark, source, period, side) for side in (STANDARD_RULES, rules)]
+    discounts, snapshots = sides[0].discounts_and_snapshots()
+    standard, revised = (
+        benefits.benefit_ledger(*desks.all_six(discounts).values(), snapshots) for desks in sides
+    )
+    return benefits.cost_restatement(standard, publish_view(revised, "revised_benefit_ledger"))
+
+
 def benefit_cost_to_spend(
     spark: SparkSession,
     source: Source,
@@ -188,13 +216,24 @@ class _Desks:
         """The period's months of the snapshot."""
         return in_months(self._table("customer_month"), self._period.months)
 
+    def all_six(self, discounts: DataFrame) -> dict[str, DataFrame]:
+        """The ledger's sources in its order, by the names of their jobs."""
+        return {
+            "gift_benefits": self.gifts(),
+            "lounge_benefits": self.lounge(),
+            "tier_gift_benefits": self.tier_gifts(),
+            "point_benefits": self.points(),
+            "discount_benefits": discounts,
+            "service_benefits": self.services(),
+        }
+
     def gifts(self) -> DataFrame:
         lookups = map(self._catalog, ("gift", "gift_class", "gift_event"))
         return benefits.gift_benefits(self._log("gift"), *lookups, self._period, self._rules.gifts)
 
     def lounge(self) -> DataFrame:
         logs = self._log("lounge_visit"), self._log("lounge_order"), self._catalog("lounge_menu")
-        return benefits.lounge_benefits(*logs, self._period, self._rules.unit_cost)
+        return benefits.lounge_benefits(*logs, self._period, self._rules.lounge_cost)
 
     def tier_gifts(self) -> DataFrame:
         grants, gifts = self._log_and_catalog("tier_gift")
@@ -212,7 +251,7 @@ class _Desks:
 
     def services(self) -> DataFrame:
         uses, services = self._log_and_catalog("service")
-        cost, categories = self._rules.unit_cost, self._rules.services
+        cost, categories = self._rules.service_cost, self._rules.services
         return benefits.service_benefits(uses, services, self._period, cost, categories)
 
     def _log(self, kind: str) -> DataFrame:

@@ -126,3 +126,44 @@ BENEFIT_TIER_RETENTION = f"""
            recipients_kept / recipients - others_kept / nullif(others, 0) AS kept_gap
     FROM members JOIN received USING (cust_id) JOIN totals USING (tier)
     GROUP BY tier, category, everyone, all_kept"""
+
+_REVISED_LEDGER = f"""
+    SELECT tier, category, cost FROM (
+        ({GIFT_BENEFITS})
+        UNION ALL BY NAME ({DISCOUNT_BENEFITS})
+        UNION ALL BY NAME (SELECT * REPLACE (cost // 5000 * 7000 AS cost) FROM ({LOUNGE_BENEFITS}))
+        UNION ALL BY NAME (SELECT DISTINCT {_COLUMNS} FROM ({TIER_GIFT_BENEFITS}))
+        UNION ALL BY NAME (
+            SELECT DISTINCT {_WHO_AND_WHEN}, category, coalesce(unit_cost, 0) AS cost, entry_name
+            FROM {_log("tier_gift")} {_WITH_TIER} JOIN {_catalog("tier_gift")}
+            USING (program_cd, select_year, select_round, grade_cd, class_cd, benefit_cd)
+            JOIN (VALUES ('20', 'selection_gift'), ('40', 'new_year_gift'), ('50', 'harvest_gift'),
+                         ('70', 'airport_lounge'), ('99', 'other_gift'))
+                 named (class_cd, category) USING (class_cd)
+            WHERE withdrawn_yn <> 'Y')
+        UNION ALL BY NAME (
+            SELECT tier, points AS cost,
+                   CASE WHEN class_cd IN ('0001', '0002', '0003', '0004', '0005', '0006', '0009')
+                        THEN 'premium_service'
+                        WHEN class_cd = '0007' THEN 'point_discount'
+                        WHEN class_cd = '0008' THEN 'free_parking' END AS category
+            FROM {_log("point")} {_WITH_TIER} JOIN {_catalog("point")}
+            USING (program_cd, select_year, select_round, class_cd, benefit_cd))
+        UNION ALL BY NAME (
+            SELECT DISTINCT {_WHO_AND_WHEN}, 3000 AS cost, entry_name, serial_no, used.store_cd,
+                   CASE WHEN benefit_cd IN ('DS01', 'DS02', 'DS03') THEN 'rental'
+                        WHEN benefit_cd IN ('DS04', 'DS05') THEN 'storage'
+                        ELSE 'rental_storage' END AS category
+            FROM {_log("service")} used {_WITH_TIER} JOIN {_catalog("service")} USING (benefit_cd)
+            WHERE member_yn = 'Y'))"""
+
+BENEFIT_COST_RESTATEMENT = f"""
+    SELECT tier, coalesce(category, 'unmapped') AS category,
+           count(*) FILTER (NOT revised) AS standard_entries,
+           count(*) FILTER (revised) AS revised_entries,
+           coalesce(sum(cost) FILTER (NOT revised), 0)::BIGINT AS standard_cost,
+           coalesce(sum(cost) FILTER (revised), 0)::BIGINT AS revised_cost,
+           revised_cost - standard_cost AS cost_change
+    FROM (SELECT tier, category, cost, false AS revised FROM ({BENEFIT_LEDGER})
+          UNION ALL SELECT *, true FROM ({_REVISED_LEDGER}))
+    GROUP BY 1, 2"""

@@ -91,6 +91,21 @@ def campaign_uplift(
     return campaigns.uplift(_outcomes(Warehouse(spark, source), months, period))
 
 
+def campaign_spend_effect(
+    spark: SparkSession,
+    source: Source,
+    *,
+    months: Sequence[str] = CAMPAIGN_MONTHS,
+    period: DateRange = CAMPAIGN_PERIOD,
+    days: int = 30,
+) -> DataFrame:
+    """Whether each campaign raised till spend, against the days before and the control arm."""
+    table, reach = Warehouse(spark, source).table, timedelta(days=days)
+    targets = campaigns.detected_in(table("campaign_target"), months, period)
+    compared = DateRange(period.start - reach, period.end + reach).contains("sale_date")
+    return campaigns.spend_effect(targets, table("purchase_line").where(compared), days)
+
+
 def campaign_fatigue(
     spark: SparkSession,
     source: Source,

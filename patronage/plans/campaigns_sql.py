@@ -97,3 +97,22 @@ CAMPAIGN_ARM_AUDIT = f"""
            t_customers + c_customers - {_customers("arm IN ('T', 'C')")} AS both_arms,
            {_customers("arm = 'C' AND sent_yn = 'Y'")} AS messaged_controls
     FROM campaign_target WHERE campaign_id IS NOT NULL GROUP BY campaign_id"""
+
+CAMPAIGN_SPEND_EFFECT = f"""
+    WITH customers AS (
+        SELECT campaign_id, cust_id, any_value(arm) AS own_arm, min(detected_at)::DATE AS day
+        FROM {_TARGETS} WHERE cust_id IS NOT NULL AND campaign_id IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT arm) = 1),
+    arms AS (
+        SELECT campaign_id, own_arm, count(*) AS n, sum(change) / n AS mean,
+               var_samp(change) / n AS spread
+        FROM (SELECT *, (SELECT coalesce(sum(if(sale_date < day, -amount, amount)), 0)
+                         FROM purchase_line p
+                         WHERE p.cust_id = c.cust_id AND sale_date - day BETWEEN -30 AND 29) change
+              FROM customers c)
+        GROUP BY campaign_id, own_arm)
+    SELECT campaign_id, coalesce(t.n, 0) AS t_customers, coalesce(c.n, 0) AS c_customers,
+           t.mean AS t_change, c.mean AS c_change, t.mean - c.mean AS effect,
+           sqrt(t.spread + c.spread) AS std_error
+    FROM (FROM arms WHERE own_arm = 'T') t FULL JOIN (FROM arms WHERE own_arm = 'C') c
+    USING (campaign_id)"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.codes import HOUSE_CARD
 from patronage.functions.periods import MonthRange
-from patronage.operators import baskets, customers, households
+from patronage.operators import baskets, customers, households, net_sales
 from patronage.operators import scope as scopes
 from patronage.operators.scope import ANY_LISTED_ITEM, EVERYTHING, Scope
 from patronage.plans.common import CROSS_CATEGORY, REPORT_DATE, TIERED_FASHION, days_in
@@ -33,6 +33,12 @@ def scoped_sales(
     return sales.select(lines.columns)
 
 
+def net_sales_by_field(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly sales of each store and buying field, net of their share of receipt discounts."""
+    names = ("purchase_line", "discount_line", "store_item")
+    return net_sales.net_sales_by_field(*map(Warehouse(spark, source).table, names))
+
+
 def customer_year_summary(spark: SparkSession, source: Source, *, year: int = 2021) -> DataFrame:
     """One row per customer with a year's tier, purchases, lounge use and campaign contacts."""
     table = Warehouse(spark, source).table

@@ -99,3 +99,30 @@ LINKED_CARDS = f"""
         UNION
         SELECT cust_id, there FROM reached JOIN links USING (here))
     SELECT cust_id, min(here) AS group_id, count(*) AS group_size FROM reached GROUP BY cust_id"""
+
+NET_SALES_BY_FIELD = """
+    WITH parts AS (
+        SELECT sale_date, store_cd, pos_no, receipt_no, ym, field_cd,
+               sum(coalesce(amount, 0)) AS gross, sum(abs(coalesce(amount, 0))) AS weight
+        FROM purchase_line LEFT JOIN store_item USING (store_cd, item_cd) GROUP BY ALL),
+    granted AS (
+        SELECT txn_date AS sale_date, store_cd, pos_no, receipt_no,
+               sum(coalesce(discount_amt, 0)) AS total
+        FROM discount_line GROUP BY ALL),
+    shared AS (
+        SELECT *, coalesce(total * weight // nullif(sum(weight) OVER receipt, 0), 0) AS part_share,
+               row_number() OVER (receipt ORDER BY weight DESC, ym, field_cd NULLS LAST) AS place
+        FROM parts LEFT JOIN granted USING (sale_date, store_cd, pos_no, receipt_no)
+        WINDOW receipt AS (PARTITION BY sale_date, store_cd, pos_no, receipt_no)),
+    entries AS (
+        SELECT ym, store_cd, field_cd, gross, 0 AS unmatched,
+               part_share + if(place = 1, coalesce(total, 0) - sum(part_share) OVER receipt, 0)
+                   AS discount
+        FROM shared WINDOW receipt AS (PARTITION BY sale_date, store_cd, pos_no, receipt_no)
+        UNION ALL
+        SELECT strftime(sale_date, '%Y%m'), store_cd, NULL, 0, total, 0
+        FROM granted ANTI JOIN parts USING (sale_date, store_cd, pos_no, receipt_no))
+    SELECT ym, store_cd, field_cd, sum(gross)::BIGINT AS gross_amt,
+           sum(discount)::BIGINT AS discount_amt, gross_amt - discount_amt AS net_amt,
+           sum(unmatched)::BIGINT AS unmatched_amt
+    FROM entries GROUP BY ym, store_cd, field_cd"""

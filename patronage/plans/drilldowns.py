@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.periods import date_literal, month_end, shift_month
 from patronage.operators import cohorts, profiles
-from patronage.operators.scope import Scope
+from patronage.operators.scope import Category, Scope
 from patronage.plans.common import (
+    CROSS_CATEGORY,
     LUXURY,
     REPORT_DATE,
     TIERED_FASHION,
@@ -19,7 +21,7 @@ from patronage.plans.common import (
     entry_mark,
 )
 from patronage.sources.csv_files import export_csv
-from patronage.sources.scratch import scratch_folder
+from patronage.sources.scratch import materialize, scratch_folder
 from patronage.sources.views import publish_customer_list, publish_view
 from patronage.sources.warehouse import Source, Warehouse
 
@@ -45,6 +47,31 @@ def cohort_members(
     return publish_customer_list(cohorts.cohort_members(days, cohort, period, entry), view)
 
 
+def entry_cohort_drilldown(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = REPORT_DATE,
+    scope: Scope = CROSS_CATEGORY,
+    entry: Category | None = None,
+    cohort: str | None = None,
+    period: int = 0,
+) -> DataFrame:
+    """The customers behind every cell of a retention matrix, with days and spend, as a view.
+
+    ``entry`` takes the place of the scope's own. With a ``cohort``, its members in ``period`` are
+    also published as ``entry_cohort_members`` and counted.
+    """
+    scope = replace(scope, entry=entry or scope.entry).on(as_of)
+    by, enters = entry_mark(scope)
+    periods = cohorts.member_periods(days_in(Warehouse(spark, source), scope, by), enters)
+    if cohort is not None:
+        periods = materialize(periods, "member-periods")
+        cell = periods.where((F.col("cohort") == cohort) & (F.col("period_index") == period))
+        publish_customer_list(cell.select("cust_id"), "entry_cohort_members")
+    return publish_view(periods, "entry_cohort_drilldown")
+
+
 def repeat_buyer_profile(
     spark: SparkSession,
     source: Source,

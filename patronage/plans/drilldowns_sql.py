@@ -57,3 +57,10 @@ LUXURY_COHORT_EXPORT = f"""
     {_DAILY_PROFILE}
     FROM {sql.placed_in_cohorts(sql.LUXURY_LINES)} WHERE cohort = '202108'
     GROUP BY cust_id, sale_date"""
+
+ENTRY_COHORT_DRILLDOWN = f"""
+    SELECT cust_id, first_date AS entry_date, cohort, period_index,
+           count(DISTINCT sale_date) AS purchase_days, coalesce(sum(amount), 0)::BIGINT AS spend,
+           coalesce(sum(amount) FILTER ({sql.IS_LUXURY}), 0)::BIGINT AS entry_spend
+    FROM {sql.placed_in_cohorts(sql.CROSS_CATEGORY_LINES, sql.IS_LUXURY)}
+    WHERE first_date IS NOT NULL GROUP BY ALL"""

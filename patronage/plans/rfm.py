@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.functions.periods import DateRange
 from patronage.models.segments import cluster_customers
 from patronage.operators import rfm
+from patronage.operators.audits import column_profile
 from patronage.operators.rfm import MEASURES, SCORES, STANDARD_THRESHOLDS, WINDOW_MONTHS, Thresholds
 from patronage.operators.scope import IN_STORE, Scope
 from patronage.plans.common import FLAGSHIP_STORE, REPORT_DATE, days_in
-from patronage.sources.csv_files import read_csv, write_csv
+from patronage.sources.csv_files import export_csv, read_csv
 from patronage.sources.schemas import RFM_EXTRACT
 from patronage.sources.scratch import materialize, scratch_folder
 from patronage.sources.views import publish_customer_list, publish_view
@@ -92,15 +93,41 @@ def rfm_csv_scoring(
 
     The extract is first exported to ``folder``, unless ``extract`` names one that already exists.
     """
-    features = _features(spark, source, as_of, store, extract)
-    if extract is None:
-        folder = folder or scratch_folder(spark, "rfm-extract")
-        multi_line = write_csv(features.select("cust_id", *MEASURES), folder)
-        features = read_csv(spark, folder, RFM_EXTRACT, multi_line)
+    features = _from_extract(spark, source, as_of, store, extract, folder)
     scores = rfm.rfm_scores(features, thresholds, weights)
     return publish_view(scores.drop(*MEASURES), "rfm_scores")
 
 
+def rfm_extract_study(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = REPORT_DATE,
+    store: str | None = FLAGSHIP_STORE,
+    thresholds: Thresholds | None = None,
+    code: str = "424",
+    folder: str | None = None,
+    extract: str | None = None,
+) -> DataFrame:
+    """Score and segment a CSV extract by thresholds derived from it, unless some are given.
+
+    Each step is published as a view: ``rfm_profile``, ``rfm_recency_cutpoints``,
+    ``rfm_frequency_cutpoints``, ``rfm_spend_cutpoints``, ``rfm_study``, ``rfm_distribution``, and
+    the counted ``rfm_code_members`` of one ``code``. Without an ``extract``, one is exported first.
+    """
+    features = _from_extract(spark, source, as_of, store, extract, folder)
+    publish_view(column_profile(features), "rfm_profile")
+    cutpoints = (
+        publish_view(rfm.recency_cutpoints(features), "rfm_recency_cutpoints"),
+        publish_view(rfm.frequency_cutpoints(features), "rfm_frequency_cutpoints"),
+        publish_view(rfm.monetary_quartiles(features), "rfm_spend_cutpoints"),
+    )
+    scores = rfm.rfm_scores(features, thresholds or rfm.cutpoint_thresholds(*cutpoints))
+    publish_view(rfm.rfm_distribution(scores), "rfm_distribution")
+    publish_customer_list(rfm.rfm_members(scores, code), "rfm_code_members")
+    return publish_view(rfm.rfm_study(scores), "rfm_study")
+
+
 def rfm_distribution(
     spark: SparkSession,
     source: Source,
@@ -196,6 +223,22 @@ def _features(
     return read_csv(spark, extract, RFM_EXTRACT)
 
 
+def _from_extract(
+    spark: SparkSession,
+    source: Source,
+    as_of: date,
+    store: str | None,
+    extract: str | None,
+    folder: str | None,
+) -> DataFrame:
+    """The features in ``extract``, or else in a new export to ``folder``."""
+    features = _features(spark, source, as_of, store, extract)
+    if extract is not None:
+        return features
+    folder = folder or scratch_folder(spark, "rfm-extract")
+    return export_csv(features.select("cust_id", *MEASURES), folder)
+
+
 def _chain_features(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     features = rfm_features(spark, source, as_of=as_of, store=None)
     return features.select("cust_id", *MEASURES).fillna(0, "m")

@@ -2,6 +2,11 @@
 
 from patronage.plans import common_sql as sql
 
+_SEGMENT = """
+    CASE WHEN left(rfm_code, 2) IN ('44', '43', '34') THEN 'best'
+         WHEN left(rfm_code, 2) IN ('41', '42') THEN 'new'
+         WHEN left(rfm_code, 2) IN ('31', '32') THEN 'at_risk' ELSE 'regular' END"""
+
 
 def _features(until: str = "2022-08-15", stores: str = "store_cd = '0001'") -> str:
     return f"""
@@ -21,10 +26,7 @@ def _scored(features: str) -> str:
                1 + len([x FOR x IN [56, 37, 19] IF f >= x])::INTEGER AS f_score,
                1 + len([x FOR x IN [475240, 139000, 38200] IF m >= x])::INTEGER AS m_score,
                (100 * r_score + 10 * f_score + m_score)::VARCHAR AS rfm_code,
-               CASE WHEN left(rfm_code, 2) IN ('44', '43', '34') THEN 'best'
-                    WHEN left(rfm_code, 2) IN ('41', '42') THEN 'new'
-                    WHEN left(rfm_code, 2) IN ('31', '32') THEN 'at_risk'
-                    ELSE 'regular' END AS segment
+               {_SEGMENT} AS segment
         FROM ({features}))"""
 
 
@@ -90,3 +92,15 @@ RFM_QUARTILE_SCORES = f"""
     FROM (SELECT *, {_quartile_score("r")} AS r_score, {_quartile_score("f DESC")} AS f_score,
                  {_quartile_score("m DESC")} AS m_score
           FROM (SELECT cust_id, r, f, coalesce(m, 0) AS m FROM ({_features(stores="true")})))"""
+
+RFM_EXTRACT_STUDY = f"""
+    WITH cuts AS (FROM ({RFM_RANK_CUTPOINTS}) WHERE mark IN (25, 50, 75)),
+    tops AS (FROM ({RFM_MONETARY_QUARTILES}) WHERE tile > 1),
+    coded AS (
+        SELECT cust_id, r, f, m, concat(
+            (SELECT 1 + count(*) FROM cuts WHERE measure = 'r' AND r <= cut_value),
+            (SELECT 1 + count(*) FROM cuts WHERE measure = 'f' AND f >= cut_value),
+            (SELECT 1 + count(*) FROM tops WHERE m >= upper_bound)) AS rfm_code
+        FROM ({RFM_FEATURES}))
+    SELECT *, {_SEGMENT} AS segment, count(*) OVER (PARTITION BY rfm_code) AS code_customers
+    FROM coded"""

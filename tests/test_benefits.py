@@ -186,9 +186,21 @@ def test_the_ledger_follows_the_callers_categories_and_unit_cost(spark):
     log.append(logged("point", class_cd="0008", points=3, **PROGRAMME))
     catalog.append(listed("point", class_cd="0008", **PROGRAMME))
     rules = operators.BenefitRules(
-        points={"spa": ["0008"]}, services={"kids": ["pram"]}, unit_cost=7
+        points={"spa": ["0008"]}, services={"kids": ["pram"]}, service_cost=7
     )
     ledger = benefits.benefit_ledger(spark, desks(spark, log, catalog), rules=rules, publish=False)
     assert sorted_rows(ledger, "category", "cost") == [
         ("kids", 7), ("rental_storage", 7), ("spa", 3)
     ]
+
+
+def test_a_restatement_moves_cost_between_categories_and_none_without_changes(spark):
+    rules = operators.BenefitRules(points={"spa": ["0001"]})
+    restated = benefits.benefit_cost_restatement(spark, point_desk(spark), rules=rules)
+    assert sorted_rows(restated.where("tier = 'VIP'").drop("tier")) == [
+        ("premium_service", 2, 0, 60, 0, -60),
+        ("spa", 0, 2, 0, 60, 60),
+        ("unmapped", 1, 1, 0, 0, 0),
+    ]
+    revised = spark.table("revised_benefit_ledger")
+    assert set(rows(operators.cost_restatement(revised, revised), "cost_change")) == {(0,)}

@@ -13,6 +13,7 @@ from tests.support import (
     bag,
     detection,
     frame,
+    line,
     physical_plan,
     response,
     rows,
@@ -97,6 +98,19 @@ def test_uplift_is_the_pooled_two_proportion_test(spark):
     ]
 
 
+def test_the_spend_effect_compares_equal_spans_around_the_first_detection(spark):
+    arms = {"T": "abx", "C": "cdx"}
+    targets = [detection("10:00", cust_id=c, arm=arm) for arm, cards in arms.items() for c in cards]
+    targets += [detection("2021-06-20 10:00"), detection("10:00", campaign_id="c2")]
+    spent = {"05-29": 999, "05-30": 10, "06-01": 30, "06-02": 40, "06-03": 999}
+    sold = [line("a", f"2021-{day}", amount) for day, amount in spent.items()]
+    source = logs(spark, targets, [], purchase_line=[*sold, line("c", "2021-05-31", 80)])
+    assert sorted_rows(campaigns.campaign_spend_effect(spark, source, days=2)) == [
+        ("c1", 2, 2, 30.0, -40.0, 70.0, 50.0),
+        ("c2", 1, 0, 60.0, None, None, None),
+    ]
+
+
 def test_fatigue_counts_the_days_with_a_message_in_the_two_weeks_before(spark):
     targets = [detection(f"2021-06-{day} 10:00") for day in ("01", "01", "15", "16", "17")]
     targets.append(detection("2021-06-14 10:00", sent_yn="N"))

@@ -33,7 +33,7 @@ from tests.support import bag
             "window=-5..0 tiered_only=yes entry=16//13:B",
             Scope(window=(-5, 0), tiered_only=True, entry=Category(("16",), (), (("13", "B"),))),
         ),
-        ("benefit_ledger", "rules", '{"unit_cost": 7}', BenefitRules(unit_cost=7)),
+        ("benefit_ledger", "rules", '{"lounge_cost": 7}', BenefitRules(lounge_cost=7)),
         ("cross_category_counts", "entry", "13,14/41", Category(("13", "14"), ("41",))),
         ("rfm_segments", "thresholds", "1,2,3/9,8,7", Thresholds((1, 2, 3), (9, 8, 7))),
     ],

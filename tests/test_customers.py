@@ -107,3 +107,22 @@ def test_large_baskets_are_mined_without_listing_their_subsets(spark):
     teams = F.array_append(common, F.col("id").cast("string")).alias("teams")
     found = baskets.frequent_sets(spark.range(100_000).select(teams), 0.001, 5)
     assert rows(found.groupBy("baskets").count()) == [(100_000, 2**14 - 14 - 1)]
+
+
+def test_discounts_are_spread_by_weight_and_the_rest_goes_to_the_heaviest_part(spark):
+    day = "2022-01-05"
+    bought = [("1", "x", 30), ("1", "y", -10), ("1", "y", 20), ("1", "?", 30), ("2", "y", None)]
+    sold = [line("a", day, amount, receipt_no=no, item_cd=item) for no, item, amount in bought]
+    sold.append(line("a", day, 1, receipt_no=None, item_cd="x"))
+    granted = [("1", -4), ("1", -7), ("2", 5), ("3", 100), (None, 1000)]
+    source = warehouse(
+        spark,
+        purchase_line=sold,
+        discount_line=[(day, "0001", "1", no, 1, amount, None) for no, amount in granted],
+        store_item=[("0001", "x", "12", None, None), ("0001", "y", "13", None, None)],
+    )
+    assert sorted_rows(customers.net_sales_by_field(spark, source).drop("ym", "store_cd")) == [
+        (None, 30, -3, 33, 1100),
+        ("12", 31, -5, 36, 0),
+        ("13", 10, 2, 8, 0),
+    ]

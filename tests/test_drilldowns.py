@@ -2,6 +2,7 @@ import logging
 from datetime import date
 
 from patronage.operators import profiles
+from patronage.operators.scope import Category, Scope
 from patronage.plans import cohorts, drilldowns
 from patronage.plans.common import TIERED_FASHION
 from tests.support import bag, frame, line, rows, snapshot, sorted_rows
@@ -108,3 +109,13 @@ def test_a_second_export_replaces_the_first_and_can_be_one_file(spark, medium, t
     second = drilldowns.luxury_cohort_export(spark, medium, folder=str(tmp_path), single_file=True)
     assert bag(second) == bag(drilldowns.luxury_cohort_export(spark, medium))
     assert len(list(tmp_path.glob("*.csv"))) == 1
+
+
+def test_the_drill_down_by_entry_has_a_row_for_each_customer_of_each_cell(spark, small):
+    own = {"scope": Scope(stores=["0001", "0002"]), "entry": Category(fields=["22"])}
+    periods = drilldowns.entry_cohort_drilldown(spark, small, cohort="202006", period=1, **own)
+    counts = {row[:2]: row[2] for row in rows(cohorts.cross_category_counts(spark, small, **own))}
+    counts.pop((None, None))
+    assert bag(spark.table("entry_cohort_drilldown"), "cohort", "period_index") == counts
+    assert rows(spark.table("entry_cohort_members_count")) == [(counts["202006", 1],)]
+    assert set(rows(periods.where("period_index < 0"), "entry_spend")) == {(0,)}

@@ -142,3 +142,16 @@ def test_the_day_between_two_quarters_counts_in_both_and_absence_is_inactive(spa
         ("new", "at_risk", 2),
         ("new", "regular", 1),
     ]
+
+
+def test_a_study_derives_its_thresholds_and_never_meets_a_missing_one(spark, tmp_path):
+    (tmp_path / "rfm.csv").write_text("cust_id,r,f,m\n01,1,9,70\n02,5,9,-3\n03,9,2,\n")
+    assert sorted_rows(jobs.rfm_extract_study(spark, {}, extract=str(tmp_path), code="344")) == [
+        ("01", 1, 9, 70, "444", "best", 1),
+        ("02", 5, 9, -3, "344", "best", 1),
+        ("03", 9, 2, None, "121", "regular", 1),
+    ]
+    assert rows(spark.table("rfm_code_members")) == [("02",)]
+    assert rows(spark.table("rfm_profile"), "non_null") == [(3,), (3,), (3,), (2,)]
+    typed_in = jobs.rfm_extract_study(spark, {}, extract=str(tmp_path), thresholds=Thresholds())
+    assert bag(typed_in, "rfm_code", "code_customers") == {("411", 3): 3}
