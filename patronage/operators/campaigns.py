@@ -127,21 +127,21 @@ def last_touch(targets: DataFrame, responses: DataFrame) -> DataFrame:
     ticks, instants = _timeline(targets.where(can_match()), responses)
     has_purchase = F.col("amount").isNotNull()
     before_tick = ticks.where(has_purchase).select(
-        *_DAY_KEYS,
+        *MATCH_KEYS,
         "tick",
         F.col("earlier_touches").alias("carried_touches"),
         F.col("earlier_at").alias("carried_at"),
     )
     within_tick = instants.where(has_purchase).select(
-        *MATCH_KEYS, F.col("moment").alias("sold_at"), "earlier_touches", "earlier_at"
+        *MATCH_KEYS, F.col("moment").alias("sold_at"), "tick", "earlier_touches", "earlier_at"
     )
     touches = or_zero("carried_touches") + or_zero("earlier_touches")
     wait = (F.col("sold_at") - F.col("detected_at")).cast("long").alias("wait_seconds")
     return (
         purchases(responses)
-        .withColumn("tick", _tick("sold_at"))
-        .join(before_tick, [*_DAY_KEYS, "tick"])
         .join(within_tick, [*MATCH_KEYS, "sold_at"], "left")
+        .withColumn("tick", F.coalesce("tick", "sold_at"))
+        .join(before_tick, [*MATCH_KEYS, "tick"])
         .withColumns({"detected_at": F.coalesce("earlier_at", "carried_at"), "touches": touches})
         .where(F.col("touches") > 0)
         .select(*MATCH_KEYS, "sold_at", "amount", "detected_at", "touches", wait)
@@ -346,10 +346,10 @@ def hourly_reach(targets: DataFrame) -> DataFrame:
 def _timeline(targets: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each customer-day's ticks, and the instants inside ticks, with what came before each.
 
-    A tick is a whole second or the time between two. Instants are sorted only within their tick,
-    and a day has 172,800 ticks, so no task sorts more of a card however fine and many its times
-    are. ``sent`` is null without a detection and ``amount`` without a purchase. A tick's
-    ``revenue`` is that of the pairs inside it.
+    A tick is a whole second or the time between two, named by its first instant. Instants are
+    sorted only within their tick, and a day has 172,800 ticks, so no task sorts more of a card
+    however fine and many its times are. ``sent`` is null without a detection and ``amount`` without
+    a purchase. A tick's ``revenue`` is that of the pairs inside it.
     """
     seen = detections(targets).select(
         *_DAY_KEYS,
@@ -369,27 +369,25 @@ def _timeline(targets: DataFrame, responses: DataFrame) -> tuple[DataFrame, Data
         seen.unionByName(sold, allowMissingColumns=True)
         .groupBy(*_DAY_KEYS, "moment")
         .agg(*sums)
-        .withColumns({"tick": _tick("moment"), **touch})
+        .withColumns(touch)
     )
-    is_between = F.col("tick") % 2 == 1
-    inside = _with_earlier(instants.where(is_between), [*_DAY_KEYS, "tick"], "moment")
-    between = inside.groupBy(*_DAY_KEYS, "tick").agg(
+    is_between = ~F.equal_null(F.extract(F.lit("second"), "moment"), F.second("moment"))
+    second = (F.hour("moment") * 60 + F.minute("moment")) * 60 + F.second("moment")
+    in_second = [*_DAY_KEYS, "second"]
+    inside = instants.where(is_between).withColumn("second", second)
+    first = F.min("moment").over(Window.partitionBy(in_second).orderBy("moment"))
+    inside = _with_earlier(inside.withColumn("tick", first), in_second, "moment")
+    between = inside.groupBy(*in_second, "tick").agg(
         *sums,
         F.sum("touches").alias("touches"),
         F.max("at").alias("at"),
         F.sum(_credited()).alias("revenue"),
     )
-    ticks = instants.where(~is_between).unionByName(between, allowMissingColumns=True)
+    whole = instants.where(~is_between).withColumn("tick", F.col("moment"))
+    ticks = whole.unionByName(between, allowMissingColumns=True)
     return _with_earlier(ticks, _DAY_KEYS, "tick"), inside
 
 
-def _tick(moment: str) -> Column:
-    """Twice the whole seconds since midnight, and one more if a fraction is left; 0 for null."""
-    since = F.col(moment) - F.col("detect_date").cast("timestamp_ntz")
-    seconds = since.cast("long")
-    return or_zero(2 * seconds + (since > seconds.cast("interval second")).cast("long"))
-
-
 def _with_earlier(steps: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return steps.withColumns(

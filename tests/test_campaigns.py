@@ -139,7 +139,7 @@ def test_times_within_a_second_are_ordered_exactly_but_apart_from_other_seconds(
         (at(time), at(max(touches)), len(touches)) for time, touches in earlier if touches
     ]
     sorted_by_moment = re.findall(r"windowspecdefinition\([^()]*moment#", physical_plan(metrics))
-    assert sorted_by_moment and all("tick#" in window for window in sorted_by_moment)
+    assert sorted_by_moment and all("second#" in window for window in sorted_by_moment)
 
 
 def test_response_by_tier_takes_the_tier_of_the_month_of_detection(spark):
