@@ -20,6 +20,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression slows down building wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their stages, so let them share the compiled code too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Without the web page, nobody reads the long plan text that is made at every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

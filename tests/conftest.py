@@ -16,11 +16,8 @@ QUICK_START = {
     "spark.driver.extraJavaOptions": JVM_OPTIONS,
     "spark.buffer.pageSize": "1m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.leafNodeDefaultParallelism": "2",
-    "spark.sql.ui.explainMode": "simple",
 }
 
 
