@@ -30,7 +30,7 @@ from patronage.llm.words import Shingles, Words
 from patronage.operators.skew import join_summary
 from patronage.sources.scratch import discard, materialize
 
-_BLOCK_TEXTS = 1000
+_BLOCK_TEXTS = 250
 _BLOCK_COLUMNS = 2048
 _RARE_HOLDERS = 32
 # Bounds are computed in floating point, and must err toward comparing.
