@@ -150,6 +150,9 @@ def _seed(nodes: DataFrame, size: int, trees: range, descent: Descent) -> DataFr
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, members, cosines in _groups(batches, descent.leaf_size):
             ids = rows["node"].to_numpy()[members]
+            # Links apart, the nearest vector of each leaf is plenty to fill a list.
+            nearest = cosines.max(axis=2, keepdims=True)
+            cosines[cosines < np.minimum(nearest, descent.threshold)] = -np.inf
             yield _best(ids, cosines, descent.neighbours)
             leaf, left, right = np.nonzero(cosines >= descent.threshold)
             node, root = stars(ids[leaf, left], ids[leaf, right])
@@ -165,7 +168,10 @@ def _seed(nodes: DataFrame, size: int, trees: range, descent: Descent) -> DataFr
 
 
 def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
-    """Introduce each vector's neighbours, in both directions, to each other while links turn up."""
+    """Introduce each vector's neighbours, in both directions, to each other while links turn up.
+
+    The first pass covers all vectors, and each later one those that have just gained a link.
+    """
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, members, cosines in _groups(batches, _NEIGHBOURHOOD_ROWS):
@@ -175,9 +181,12 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
             cosines[met | (cosines <= floor[:, :, None])] = -np.inf
             yield _best(ids, cosines, descent.neighbours << descent.doublings)
 
+    gainers = None
     while True:
         ends = graph.select("node", "other", "fresh")
         around = ends.union(ends.select("other", "node", "fresh")).toDF("group", "node", "fresh")
+        if gainers is not None:
+            around = around.join(gainers, "group", "left_semi")
         floors = graph.where(F.col("rank") == 1).select("node", "floor")
         vectors = nodes.join(floors, "node", "left").fillna(-math.inf, ["floor"]).drop("copies")
         vectors = materialize(vectors, "list-floors")
@@ -185,8 +194,10 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
         offers = map_batches(gathered.sortWithinPartitions("group", "node"), introduce, _OFFERS)
         earlier, graph = graph, _merge(graph, offers, descent)
         discard(earlier, vectors)
-        if graph.where(F.col("fresh") & (F.col("cosine") >= descent.threshold)).isEmpty():
+        gained = graph.where(F.col("fresh") & (F.col("cosine") >= descent.threshold))
+        if gained.isEmpty():
             return graph
+        gainers = gained.select(F.explode(F.array("node", "other")).alias("group"))
 
 
 def _groups(
