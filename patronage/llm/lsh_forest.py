@@ -33,6 +33,7 @@ from patronage.sources.scratch import materialize
 
 # The texts under one root stay in one task unless there are more of them than this.
 _UNSPLIT_ROOT = 1000
+_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -77,14 +78,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     signed = annotate(texts, [F.col("text")], lambda: sign, "n_shingles long, signature binary")
     signed = materialize(signed.drop("text"), "signatures")
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    distinct = linkable.groupBy("digest", "n_shingles", "signature")
-    distinct = materialize(distinct.agg(F.min("doc_id").alias("node")), "distinct-texts")
-    copies = (
-        linkable.select("digest", F.col("doc_id").alias("other"))
-        .join(distinct.select("digest", "node"), "digest")
-        .where(F.col("node") != F.col("other"))
-        .select("node", "other")
-    )
+    distinct, copies = _fold_copies(linkable)
 
     planted = _plant(distinct, forest)
     families = connected_components(_neighbours(planted, forest)).toDF("node", "family")
@@ -126,6 +120,27 @@ def _sign(forest: Forest, texts: pa.Array) -> Columns:
     return sizes, binary_array(signatures, np.arange(len(texts) + 1) * forest.width)
 
 
+def _fold_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct text under its smallest id as ``node``, and the links from it to its copies.
+
+    Copies look that id up under a salt, and it is repeated only for the salts that they have.
+    """
+    salted = signed.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
+    distinct = salted.groupBy("digest", "n_shingles", "signature").agg(
+        F.min("doc_id").alias("node"),
+        F.when(F.count("*") > 1, F.bit_or(F.expr("shiftleft(1L, salt)"))).alias("salts"),
+    )
+    distinct = materialize(distinct, "distinct-texts")
+    originals = (
+        distinct.where(F.col("salts").isNotNull())
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("salts", "salt") == 1)
+    )
+    copies = salted.select("digest", "salt", F.col("doc_id").alias("other"))
+    links = copies.join(originals, ["digest", "salt"]).select("node", "other")
+    return distinct.drop("salts"), links.where(F.col("node") != F.col("other"))
+
+
 def _in_every_tree(texts: DataFrame, forest: Forest) -> DataFrame:
     """A row for each text and tree, with the text's ``root`` there: its shortest prefix."""
     rows = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
