@@ -183,8 +183,10 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
 
     gainers = None
     while True:
-        ends = graph.select("node", "other", "fresh")
-        around = ends.union(ends.select("other", "node", "fresh")).toDF("group", "node", "fresh")
+        # A dense group's lists all name its few central vectors, and are counted exactly anyway.
+        backward = graph.where(~F.col("dense")).select("other", "node", "fresh")
+        around = graph.select("node", "other", "fresh").union(backward)
+        around = around.toDF("group", "node", "fresh")
         if gainers is not None:
             around = around.join(gainers, "group", "left_semi")
         floors = graph.where(F.col("rank") == 1).select("node", "floor")
@@ -197,7 +199,7 @@ def _descend(graph: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
         gained = graph.where(F.col("fresh") & (F.col("cosine") >= descent.threshold))
         if gained.isEmpty():
             return graph
-        gainers = gained.select(F.explode(F.array("node", "other")).alias("group"))
+        gainers = gained.select(F.explode(F.array("node", "other")).alias("group")).distinct()
 
 
 def _groups(
