@@ -213,6 +213,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     """Drop contaminated documents, and cut the hit spans out of the ``text`` of the others.
 
     A column ``n_chars``, if there is one, follows the text. Rows without hits stay as they are.
+    Hits are those of the text as given: words that a cut brings together are not scanned again.
     """
     scanned, added, working = _scan(docs, benchmark, limits)
     changes = {"text": added["clean_text"]}

@@ -7,15 +7,44 @@ _NAMES = (
     ("Apache-2.0", "Apache 2.0 License"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("GFDL-1.2", "GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3"),
+    ("GPL-1.0", "GNU General Public License, version 1"),
     ("GPL-2.0", "GNU General Public License, version 2"),
     ("GPL-3.0", "GNU General Public License, version 3"),
     ("ISC", "ISC License"),
+    ("LGPL-2.0", "GNU Library General Public License, version 2"),
     ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
     ("MIT", "MIT License"),
     ("MPL-2.0", "Mozilla Public License, v. 2.0"),
 )
 
+# A notice that names no version would otherwise pass for a slightly damaged one that does.
+_UNVERSIONED = (
+    ("LicenseRef-AGPL", "GNU Affero General Public License"),
+    ("LicenseRef-GFDL", "GNU Free Documentation License"),
+    ("LicenseRef-GPL", "GNU General Public License"),
+    ("LicenseRef-LGPL", "GNU Lesser General Public License"),
+    ("LicenseRef-LGPL", "GNU Library General Public License"),
+)
+
+# The headings of licences whose full texts are too long to keep here.
+_HEADINGS = (
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
+    ("GFDL-1.2", "GNU Free Documentation License, Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License, Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License, Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+)
+
 # The conditions of the Creative Commons licences, abbreviated and in full.
 _COMMONS = (
     ("BY", "Attribution"),
@@ -36,6 +65,12 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 
+_ARTISTIC = """
+The intent of this document is to state the conditions under which a Package may be copied, such
+that the Copyright Holder maintains some semblance of artistic control over the development of the
+package
+"""
+
 _BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -62,13 +97,29 @@ or promote products derived from this software without specific prior written pe
 
 _GNU = """
 This program is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version {version} of the License, or (at
-your option) any later version.
+{name} {grant}.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for
 more details.
 """
 
+# The licences that use that notice, and the customary ways in which it names their version.
+_GNU_LICENSES = (
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-1.0", "GNU General Public License", "1"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+)
+_GNU_GRANTS = (
+    "as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version",
+    "as published by the Free Software Foundation, version {} of the License",
+    "version {} as published by the Free Software Foundation",
+)
+
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
@@ -108,23 +159,39 @@ source code form or as a compiled binary, for any purpose, commercial or non-com
 means.
 """
 
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("AGPL-3.0", _GNU.format(name="GNU Affero General Public License", version="3")),
     ("Apache-2.0", _APACHE),
+    ("Artistic-1.0", _ARTISTIC),
     ("BSD-2-Clause", _BSD.format(third_clause="")),
     ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", _GNU.format(name="GNU General Public License", version="2")),
-    ("GPL-3.0", _GNU.format(name="GNU General Public License", version="3")),
     ("ISC", _ISC),
-    ("LGPL-2.1", _GNU.format(name="GNU Lesser General Public License", version="2.1")),
-    ("LGPL-3.0", _GNU.format(name="GNU Lesser General Public License", version="3")),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", _MIT),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
-    *((spdx, f"under the {name}") for spdx, name in _NAMES),
-    *((spdx, f"under the terms of the {name}") for spdx, name in _NAMES),
+    ("Zlib", _ZLIB),
+    *_HEADINGS,
+    *(
+        (spdx, _GNU.format(name=name, grant=grant.format(version)))
+        for spdx, name, version in _GNU_LICENSES
+        for grant in _GNU_GRANTS
+    ),
+    *((spdx, f"under the {name}") for spdx, name in _NAMES + _UNVERSIONED),
+    *((spdx, f"under the terms of the {name}") for spdx, name in _NAMES + _UNVERSIONED),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
     *((f"CC-{short}-4.0", f"CC {short} 4.0") for short, _ in _COMMONS),
     *((f"CC-{short}-4.0", f"Creative Commons {full} 4.0") for short, full in _COMMONS),

@@ -24,6 +24,14 @@ def shingles(words):
     return list(zip(words, words[1:], words[2:]))
 
 
+def gnu_notice(kind, version, grant):
+    return f"""This library is free software; you can redistribute it and/or modify it under the
+    terms of the GNU {kind} General Public License {version} as published by the Free Software
+    Foundation; {grant}. This library is distributed in the hope that it will be useful, but WITHOUT
+    ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+    PURPOSE. See the GNU {kind} General Public License for more details."""
+
+
 def test_every_template_is_found_wherever_it_starts_and_beats_its_relatives():
     index = TemplateIndex()
     for name, template in TEMPLATES:
@@ -33,6 +41,26 @@ def test_every_template_is_found_wherever_it_starts_and_beats_its_relatives():
         assert index.matches(pa.array(texts)) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "LGPL-3.0"),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "LGPL-2.0"),
+        ("This file is subject to the Mozilla Public License Version 1.1", "MPL-1.1"),
+        ("Copy it under the terms of the GNU Free Documentation License, Version 1.3", "GFDL-1.3"),
+        ("Available under the terms of the GNU Lesser General Public License.", "LicenseRef-LGPL"),
+        (gnu_notice("Library", "", "either version 2 of the License, or any later"), "LGPL-2.0"),
+        (gnu_notice("", "", "either version 1, or (at your option) any later version"), "GPL-1.0"),
+        (gnu_notice("", "", "either version 2, or (at your option) any later version"), "GPL-2.0"),
+        (gnu_notice("", "", "version 3"), "GPL-3.0"),
+        (gnu_notice("", "version 2", ""), "GPL-2.0"),
+    ],
+)
+def test_versions_and_relatives_are_told_apart(text, name):
+    [matches] = TemplateIndex().matches(pa.array([f"{prose(1, 40)} {text} {prose(2, 40)}"]))
+    assert {match.license for match in matches} == {name}
+
+
 @pytest.mark.parametrize("length", [12, 35, 130])
 def test_bands_retrieve_exactly_the_damaged_copies_that_still_match(length):
     draw, texts = random.Random(length), []

@@ -1,6 +1,7 @@
 """The lattice against listing all segmentations, and the counts against plain Python."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -32,6 +33,21 @@ def test_the_model_is_a_distribution_over_pieces_within_words():
     assert b"a b" not in MODEL.pieces
 
 
+def test_the_scores_of_a_unigram_vocabulary_are_log_probabilities(tmp_path):
+    def entry(piece, score, kind=1):
+        text = piece.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    # A made-up SentencePiece file: the unknown mark, then each piece with its score.
+    chances = {"▁": 0.1, "▁a": 0.2, "▁ab": 0.05, "a": 0.3, "b": 0.2, "ab": 0.15}
+    entries = [entry(piece, math.log(chance)) for piece, chance in chances.items()]
+    (path := tmp_path / "unigram.model").write_bytes(b"".join([entry("<unk>", 0, 2), *entries]))
+    model = SubwordModel.from_sentencepiece(path)
+    found = [model.log_probs[model.pieces.index(p.replace("▁", " ").encode())] for p in chances]
+    assert np.exp(found) / np.exp(found).sum() == pytest.approx(list(chances.values()), rel=1e-5)
+
+
 def test_the_forward_recursion_sums_all_segmentations():
     expected = [math.log(sum(p for _, p in segmentations(MODEL, b" " + word))) for word in WORDS]
     assert Lattice(MODEL, pa.array(WORDS)).log_likelihoods() == pytest.approx(expected)
