@@ -41,7 +41,6 @@ from patronage.sources.scratch import materialize
 # Small enough that a stored chunk table can be read back in batches of thousands of rows.
 CHUNK_BYTES = 2**16
 
-_WRITTEN = ("record_id", "chunk_no", "header", "http_head", "data")
 _READ = (
     "record_id string, chunk_no long, header string, http_head binary, data binary, "
     "bytes_so_far long, digest_so_far string, is_last boolean"
@@ -123,12 +122,20 @@ def write_archives(chunks: DataFrame, folder: str | os.PathLike, level: int = 3)
     may repeat; a missing chunk raises :class:`WarcError`. Tasks write to a staging folder, and only
     files of successful attempts are moved in, so a lost executor leaves no partial or double
     record.
+
+    A null ``http_head`` or ``data`` is empty, and a null ``chunk_no`` is 0. Records without an id
+    are told apart by their headers. A null header states no length, and raises :class:`WarcError`.
     """
     target = Folder(chunks.sparkSession, folder)
     staging = target.staging()
     staging.make()
-    ordered = chunks.select(*_WRITTEN).repartition("record_id")
-    ordered = ordered.sortWithinPartitions("record_id", "chunk_no")
+    filled = chunks.select(
+        F.coalesce("record_id", F.sha2("header", 256)).alias("record_id"),
+        F.coalesce("chunk_no", F.lit(0)).alias("chunk_no"),
+        text_of("header").alias("header"),
+        *(F.coalesce(name, F.lit(b"")).alias(name) for name in ("http_head", "data")),
+    )
+    ordered = filled.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
     written = map_batches(ordered, partial(_write_archive, staging.uri(), level), "name string")
     names = sorted(row.name for row in written.collect())
     for name in names:
@@ -153,14 +160,15 @@ def page_index(chunks: DataFrame) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` are measured on the stored bytes, for a revisit on
     those of its response, whose page is ``refers_to``. ``intact`` says that the record declares the
-    same digest. They are null for a revisit whose response is in none of the archives.
+    same digest. They are null for a revisit whose response is in none of the archives. There is one
+    row for each stored record, however often its response was archived.
     """
     records = chunks.where("is_last").select(
         "record_id",
         field("Page-ID").try_cast("long").alias("page_id"),
         field("WARC-Type").alias("record_type"),
         field("WARC-Payload-Digest").alias("declared"),
-        F.coalesce(field("WARC-Refers-To"), "record_id").alias("holder"),
+        field("WARC-Refers-To").alias("holder"),
         F.col("bytes_so_far").alias("payload_bytes"),
         F.col("digest_so_far").alias("payload_digest"),
         (F.col("chunk_no") + 1).alias("n_chunks"),
@@ -169,21 +177,19 @@ def page_index(chunks: DataFrame) -> DataFrame:
         records.where(F.col("record_type").isin("response", "revisit")), "records"
     )
     measures = ("payload_bytes", "payload_digest", "n_chunks")
-    responses = records.where(F.col("record_type") == "response").select(
-        F.col("record_id").alias("holder"), F.col("page_id").alias("held_by"), *measures
-    )
-    return (
-        records.drop(*measures)
-        .join(responses, "holder", "left")
-        .select(
-            "page_id",
-            "payload_bytes",
-            "payload_digest",
-            "record_type",
-            F.when(F.col("record_type") == "revisit", F.col("held_by")).alias("refers_to"),
-            "n_chunks",
-            (F.col("declared") == F.concat(F.lit("sha1:"), "payload_digest")).alias("intact"),
-        )
+    is_response = F.col("record_type") == "response"
+    responses, revisits = records.where(is_response), records.where(~is_response).drop(*measures)
+    held = F.min(F.struct(F.col("page_id").alias("refers_to"), *measures)).alias("held")
+    holders = responses.groupBy(F.col("record_id").alias("holder")).agg(held)
+    revisits = join_summary(revisits, holders.select("holder", "held.*"), ["holder"], "left")
+    return responses.unionByName(revisits, allowMissingColumns=True).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "n_chunks",
+        (F.col("declared") == F.concat(F.lit("sha1:"), "payload_digest")).alias("intact"),
     )
 
 

@@ -126,3 +126,27 @@ def test_the_report_covers_every_page(spark, small):
         row.page_id: row.payload_digest for row in queries.archived_pages(spark, small).collect()
     }
     assert found == {page.page_id: digest(page.html.encode()) for page in pages}
+
+
+def test_pages_archived_twice_are_indexed_once_per_record(spark, tmp_path):
+    rows = [(1, "http://a.example/", "same"), (2, "http://b.example/", "same")]
+    chunks = warc.page_records(spark.createDataFrame(rows, PAGES))
+    for _ in range(2):
+        warc.write_archives(chunks, tmp_path)
+    index = warc.page_index(warc.read_archives(spark, tmp_path))
+    found = sorted(index.select("page_id", "record_type", "refers_to", "payload_bytes").collect())
+    assert found == [(1, "response", None, 4)] * 2 + [(2, "revisit", 1, 4)] * 2
+
+
+def test_nulls_in_a_chunk_table_lose_no_record(spark, tmp_path):
+    schema = "record_id string, chunk_no long, header string, http_head binary, data binary"
+    rows = [
+        (None, 0, "WARC-Target-URI: a\r\nContent-Length: 3", b"", b"one"),
+        (None, 0, "WARC-Target-URI: b\r\nContent-Length: 3", b"", b"two"),
+        ("c", None, "WARC-Target-URI: c\r\nContent-Length: 0", None, None),
+    ]
+    warc.write_archives(spark.createDataFrame(rows, schema), tmp_path)
+    found = warc.read_archives(spark, tmp_path).select(warc.field("WARC-Target-URI"), "data")
+    assert sorted(found.collect()) == [("a", b"one"), ("b", b"two"), ("c", b"")]
+    with pytest.raises(PythonException, match="WarcError"):
+        warc.write_archives(spark.createDataFrame([("d", 0, None, b"", b"")], schema), tmp_path)
