@@ -115,27 +115,34 @@ def page_records(
     )
 
 
+def in_record_order(chunks: DataFrame) -> DataFrame:
+    """A chunk table with each record's chunks one after the other in one partition.
+
+    A null ``header``, ``http_head`` or ``data`` is empty, and a null ``chunk_no`` is 0. Records
+    without an id are told apart by their headers.
+    """
+    filled = chunks.select(
+        F.coalesce("record_id", F.sha2("header", 256)).alias("record_id"),
+        F.coalesce("chunk_no", F.lit(0)).alias("chunk_no"),
+        text_of("header").alias("header"),
+        *(F.coalesce(name, F.lit(b"")).alias(name) for name in ("http_head", "data")),
+    )
+    return filled.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+
+
 def write_archives(chunks: DataFrame, folder: str | os.PathLike, level: int = 3) -> list[str]:
     """Add a chunk table to ``folder`` as ``.warc.gz`` files, and return their names.
 
     Each record is a gzip member of its own, compressed at ``level``. Rows may come in any order and
     may repeat; a missing chunk raises :class:`WarcError`. Tasks write to a staging folder, and only
     files of successful attempts are moved in, so a lost executor leaves no partial or double
-    record.
-
-    A null ``http_head`` or ``data`` is empty, and a null ``chunk_no`` is 0. Records without an id
-    are told apart by their headers. A null header states no length, and raises :class:`WarcError`.
+    record. Nulls are read as by :func:`in_record_order`; a record without a header states no
+    length, and raises :class:`WarcError` too.
     """
     target = Folder(chunks.sparkSession, folder)
     staging = target.staging()
     staging.make()
-    filled = chunks.select(
-        F.coalesce("record_id", F.sha2("header", 256)).alias("record_id"),
-        F.coalesce("chunk_no", F.lit(0)).alias("chunk_no"),
-        text_of("header").alias("header"),
-        *(F.coalesce(name, F.lit(b"")).alias(name) for name in ("http_head", "data")),
-    )
-    ordered = filled.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+    ordered = in_record_order(chunks)
     written = map_batches(ordered, partial(_write_archive, staging.uri(), level), "name string")
     names = sorted(row.name for row in written.collect())
     for name in names:
@@ -249,8 +256,10 @@ def _responses_and_revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFram
     later = (F.col("size") >= min_revisit_bytes) & (F.col("record_id") != F.col("first"))
     refers_to = F.when(later, F.col("first")).when(F.col("copy") > 1, F.col("record_id"))
     revisit_id = _urn(F.concat_ws(" ", "record_id", "copy"))
+    own_id = F.when(refers_to.isNull(), F.col("record_id")).otherwise(revisit_id)
+    # Knowing that no id is null, Spark lets the writer reuse the shuffle that adds the payloads.
     return copies.select(
-        F.when(refers_to.isNull(), F.col("record_id")).otherwise(revisit_id).alias("record_id"),
+        F.coalesce(own_id, F.lit("")).alias("record_id"),
         refers_to.alias("refers_to"),
         F.concat(F.lit("sha1:"), _base32("sha1")).alias("digest"),
         "page_id",

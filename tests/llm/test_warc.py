@@ -13,6 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from patronage.llm import queries, warc
+from tests.llm.support import plan_of
 
 PAGES = "page_id long, url string, html string"
 TRICKY = "é😀\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 9
@@ -150,3 +151,10 @@ def test_nulls_in_a_chunk_table_lose_no_record(spark, tmp_path):
     assert sorted(found.collect()) == [("a", b"one"), ("b", b"two"), ("c", b"")]
     with pytest.raises(PythonException, match="WarcError"):
         warc.write_archives(spark.createDataFrame([("d", 0, None, b"", b"")], schema), tmp_path)
+
+
+def test_the_writer_reuses_the_shuffle_that_adds_the_payloads(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(warc.in_record_order(warc.page_records(session.createDataFrame(ROWS, PAGES))))
+    assert "Join" in plan and "Exchange" not in plan.partition("Join")[0]
