@@ -3,7 +3,8 @@
 1. Random-hyperplane trees give every vector a first list of neighbours.
 2. Neighbours of neighbours are compared, and better ones replace worse, until no new link turns up.
    A list that holds nothing but links is saturated, and doubles.
-3. A list still saturated at its greatest length marks a dense component. Its links are counted
+3. A list still saturated at its greatest length marks a dense component, and so does a vector with
+   more links in one leaf than the leaf passes on. The links of such a component are counted
    exactly, without listing them, so no list length limits a result.
 4. A sample of vectors is compared with all others. If recall falls short, more trees are planted
    and the descent goes on.
@@ -137,6 +138,7 @@ def _seed(nodes: DataFrame, size: int, trees: range, descent: Descent) -> DataFr
     """Offers from leaves: stretches of the vectors sorted by their sides of random hyperplanes.
 
     Rows without a cosine connect all that a leaf links, which no list of bounded length could.
+    Those that lack ``other`` too name a saturated vector: one with more links than it is offered.
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -154,9 +156,12 @@ def _seed(nodes: DataFrame, size: int, trees: range, descent: Descent) -> DataFr
             nearest = cosines.max(axis=2, keepdims=True)
             cosines[cosines < np.minimum(nearest, descent.threshold)] = -np.inf
             yield _best(ids, cosines, descent.neighbours)
-            leaf, left, right = np.nonzero(cosines >= descent.threshold)
+            linked = cosines >= descent.threshold
+            leaf, left, right = np.nonzero(linked)
             node, root = stars(ids[leaf, left], ids[leaf, right])
             yield node, root, pa.nulls(len(node))
+            saturated = ids[linked.sum(axis=2) > descent.neighbours]
+            yield saturated, pa.nulls(len(saturated)), pa.nulls(len(saturated))
 
     tasks = max(1, math.ceil(size * len(trees) / _SEEDS_PER_TASK))
     kind = nodes.schema["vector"].dataType.simpleString()
@@ -265,8 +270,10 @@ def _count_links(
 ) -> DataFrame:
     """``node, component``, and its links to distinct vectors (``degree``) and to their rows."""
     links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
-    components = connected_components(links.union(bridges))
-    dense = graph.where(F.col("dense") & (F.col("rank") == 1)).join(components, "node")
+    saturated = graph.where(F.col("dense") & (F.col("rank") == 1)).select("node")
+    saturated = saturated.union(bridges.where(F.col("other").isNull()).select("node"))
+    components = connected_components(links.union(bridges.dropna()))
+    dense = components.join(saturated, "node", "left_semi").withColumn("dense", F.lit(True))
     dense = dense.groupBy("component").agg(F.max("dense").alias("dense"))
     linked = join_summary(nodes.join(components, "node"), dense, ["component"], "left")
     linked = materialize(linked, "linked-vectors")

@@ -59,6 +59,14 @@ def test_the_audit_plants_more_trees_or_gives_up(spark):
     assert sum(row.n_links for row in found) >= 0.75 * sum(row[1] for row in brute_force(vectors))
 
 
+@pytest.mark.parametrize("size", [7, 10])
+def test_tight_groups_that_link_with_each_other_count_every_link(spark, size):
+    centres = np.repeat([[1, 0] + [0] * 22, [1, 0.2] + [0] * 22], size, axis=0)
+    noise = 0.001 * np.random.default_rng(0).standard_normal(centres.shape)
+    found = search(spark, (centres + noise).astype(np.float32), Descent(attempts=1, min_recall=0))
+    assert {(row.n_links, row.component_id) for row in found} == {(2 * size - 1, 0)}
+
+
 def test_odd_vectors_ids_and_columns(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [*enumerate(broken), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0]), (31, [-1.0, 0.0])]
