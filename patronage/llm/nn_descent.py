@@ -5,7 +5,8 @@
    A list that holds nothing but links is saturated, and doubles.
 3. A list still saturated at its greatest length marks a dense component, and so does a vector with
    more links in one leaf than the leaf passes on. The links of such a component are counted
-   exactly, without listing them, so no list length limits a result.
+   exactly, without listing them, so no list length limits a result. Before that, the vectors
+   around it are compared with its members, and join it, until it grows no more.
 4. A sample of vectors is compared with all others. If recall falls short, more trees are planted
    and the descent goes on.
 
@@ -15,19 +16,19 @@ Every link is a cosine computed in double precision; none is estimated.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import ranges, run_bounds
-from patronage.llm.components import connected_components, stars
-from patronage.llm.tasks import Columns, draw_of, map_batches, map_groups
+from patronage.llm.components import LINKS, connected_components, stars
+from patronage.llm.tasks import Columns, annotate, draw_of, map_batches, map_groups
 from patronage.operators.skew import join_summary
 from patronage.sources.scratch import discard, materialize
 
@@ -36,6 +37,7 @@ _CODE_BITS = 48
 _SEEDS_PER_TASK = 50_000
 _NEIGHBOURHOOD_ROWS = 256
 _TILE_ROWS = 1024
+_ANGLE_ROUNDING = 1e-6
 
 
 class RecallError(RuntimeError):
@@ -272,11 +274,8 @@ def _count_links(
     links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
     saturated = graph.where(F.col("dense") & (F.col("rank") == 1)).select("node")
     saturated = saturated.union(bridges.where(F.col("other").isNull()).select("node"))
-    components = connected_components(links.union(bridges.dropna()))
-    dense = components.join(saturated, "node", "left_semi").withColumn("dense", F.lit(True))
-    dense = dense.groupBy("component").agg(F.max("dense").alias("dense"))
-    linked = join_summary(nodes.join(components, "node"), dense, ["component"], "left")
-    linked = materialize(linked, "linked-vectors")
+    linked = _connect(links.union(bridges.dropna()), saturated, graph, nodes, descent)
+    components = linked.select("node", "component")
 
     sparse = linked.where(F.col("dense").isNull()).select(F.col("node").alias("other"), "copies")
     listed = links.union(links.select("other", "node")).distinct().join(sparse, "other")
@@ -289,26 +288,157 @@ def _count_links(
     return found.fillna(0, measures).withColumn("component", F.coalesce("component", "node"))
 
 
-def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
-    """Partial counts ``node, degree, linked_rows`` of all links within dense components.
+def _connect(
+    links: DataFrame, saturated: DataFrame, graph: DataFrame, nodes: DataFrame, descent: Descent
+) -> DataFrame:
+    """The linked ``nodes`` with their ``component``, which is ``dense`` if one is saturated.
 
-    Vectors within half the threshold's angle of their component's mean, its core, are all linked
-    with each other. Only pairs with an end outside the core are compared, tile by tile.
+    A dense component crowds the leaves and takes no offers, so neither trees nor descent are likely
+    to find a vector that links with only a few of its members. Those links are sought here.
+    """
+    while True:
+        components = connected_components(links)
+        dense = components.join(saturated, "node", "left_semi").withColumn("dense", F.lit(True))
+        dense = dense.groupBy("component").agg(F.max("dense").alias("dense"))
+        linked = join_summary(nodes.join(components, "node"), dense, ["component"], "left")
+        linked = materialize(linked, "linked-vectors")
+        if (members := linked.where("dense").select("component", "node", "vector")).isEmpty():
+            return linked
+        if (reached := _outer_links(members, graph, nodes, descent)).isEmpty():
+            return linked
+        discard(linked)
+        links = components.toDF("node", "other").union(reached)
+
+
+def _outer_links(
+    members: DataFrame, graph: DataFrame, nodes: DataFrame, descent: Descent
+) -> DataFrame:
+    """Rows ``node, other`` that tie dense components to the outside vectors they link with.
+
+    Members lie in shells by their angle to the component's mean. Two vectors whose angles differ by
+    more than the threshold's cannot link, so an outsider meets only the shells within its reach.
     """
+    reach = math.acos(descent.threshold) + _ANGLE_ROUNDING
+    means = materialize(_means(members), "dense-means")
+
+    def with_angle(rows: DataFrame) -> DataFrame:
+        rows, inputs = join_summary(rows, means, ["component"]), [F.col("vector"), F.col("mean")]
+        return annotate(rows, inputs, lambda: _angles, "angle double").drop("mean")
+
+    keys, own = ["component", "shell"], members.select("node", "component")
+    members = with_angle(members).withColumn("shell", F.floor(2 * F.col("angle") / reach))
+    members = materialize(members, "dense-shells")
+    span = (F.min("angle") - reach).alias("nearest"), (F.max("angle") + reach).alias("farthest")
+    balls = members.groupBy("component").agg(*span, F.count("*").alias("size"))
+
+    # A component that overflows a leaf is tried against every vector in reach of it. Smaller ones
+    # can be too many for a pass over the table, and meet the vectors that share a list with them.
+    hot = balls.where(F.col("size") > descent.leaf_size).join(means, "component")
+    named = graph.select("node", "other").union(graph.select("other", "node"))
+    around = named.join(own.toDF("other", "component"), "other").select("node", "component")
+    if not hot.isEmpty():
+        around = around.union(_within_reach(nodes, hot))
+    around = around.distinct().join(own, ["node", "component"], "left_anti")
+    around = with_angle(around.join(nodes.drop("copies"), "node"))
+    around = join_summary(around, members.groupBy(*keys).agg(*span), ["component"])
+    around = around.where(F.col("angle").between(F.col("nearest"), F.col("farthest")))
+    around = materialize(around.select(members.columns), "outer-vectors")
+
+    reached = _all_pairs(around, members, keys, partial(_link_tile, descent.threshold), LINKS)
+    discard(means, members, around)
+    return reached
+
+
+def _within_reach(nodes: DataFrame, balls: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``component`` whose ``mean`` is within the ``farthest`` angle."""
+
+    def inside(tile: pa.Table) -> Columns:
+        probes, centres, cosines = _across(tile)
+        least = np.cos(np.minimum(centres["farthest"].to_numpy(), math.pi)) - _ANGLE_ROUNDING
+        probe, centre = np.nonzero(cosines >= least)
+        return probes["node"].to_numpy()[probe], centres["node"].to_numpy()[centre]
+
+    length = F.size("vector").alias("length")
+    centres = balls.select("component", "mean", "farthest").toDF("node", "vector", "farthest")
+    probes, schema = nodes.select("node", "vector", length), "node long, component long"
+    return _all_pairs(probes, centres.select("*", length), ["length"], inside, schema)
+
+
+def _all_pairs(
+    probes: DataFrame,
+    members: DataFrame,
+    keys: list[str],
+    compare: Callable[[pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Store what ``compare`` makes of tiles in which each probe meets each member of its keys."""
+    lots, blocks = (
+        rows.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
+        for rows, name in ((probes, "lots"), (members, "blocks"))
+    )
+    sizes = materialize(lots.join(blocks, keys), "tile-counts")
+    tiles = _deal(probes.join(sizes, keys), "lots", "blocks", True).unionByName(
+        _deal(members.join(sizes, keys), "blocks", "lots", False), allowMissingColumns=True
+    )
+    found = materialize(map_groups(tiles, [*keys, "lots", "blocks"], compare, schema), "tiles")
+    discard(sizes)
+    return found
+
+
+def _deal(rows: DataFrame, own: str, every: str, probe: bool) -> DataFrame:
+    """Put each row in one of ``own`` parts, and repeat it for ``every`` part of the other side."""
+    return rows.select(
+        *rows.drop(own, every).columns,
+        F.lit(probe).alias("probe"),
+        F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
+        F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
+    )
+
+
+def _across(tile: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's probes, its other rows, and the cosines between the two."""
+    units, probe = unit_rows(tile["vector"].combine_chunks()), tile["probe"].to_numpy()
+    return tile.filter(probe), tile.filter(~probe), units[probe] @ units[~probe].T
+
 
-    def dot(left: str, right: str):
-        products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def _link_tile(threshold: float, tile: pa.Table) -> Columns:
+    """The links between a lot of outsiders and a block of members, contracted to stars."""
+    probes, members, cosines = _across(tile)
+    probe, member = np.nonzero(cosines >= threshold)
+    return stars(probes["node"].to_numpy()[probe], members["node"].to_numpy()[member])
 
-    members = members.withColumn("norm", F.sqrt(dot("vector", "vector")))
+
+def _angles(left: pa.Array, right: pa.Array) -> Columns:
+    return [np.arccos(np.clip((unit_rows(left) * unit_rows(right)).sum(axis=1), -1, 1))]
+
+
+def _dot(left: str, right: str) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _means(members: DataFrame) -> DataFrame:
+    """Each component's ``mean`` direction. Where its members cancel out, any direction serves."""
     means = (
-        members.select("component", "norm", F.posexplode("vector").alias("axis", "value"))
+        members.withColumn("norm", F.sqrt(_dot("vector", "vector")))
+        .select("component", "norm", F.posexplode("vector").alias("axis", "value"))
         .groupBy("component", "axis")
         .agg(F.avg(F.try_divide("value", "norm")).alias("value"))
         .groupBy("component")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value"))).value.alias("mean"))
     )
-    to_mean = F.try_divide(dot("vector", "mean"), F.col("norm") * F.sqrt(dot("mean", "mean")))
+    mean = F.when(F.exists("mean", lambda x: x != 0), F.col("mean"))
+    return means.withColumn("mean", mean.otherwise(F.array_repeat(F.lit(1.0), F.size("mean"))))
+
+
+def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
+    """Partial counts ``node, degree, linked_rows`` of all links within dense components.
+
+    Vectors within half the threshold's angle of their component's mean, its core, are all linked
+    with each other. Only pairs with an end outside the core are compared, tile by tile.
+    """
+    means, members = _means(members), members.withColumn("norm", F.sqrt(_dot("vector", "vector")))
+    to_mean = F.try_divide(_dot("vector", "mean"), F.col("norm") * F.sqrt(_dot("mean", "mean")))
     in_core = F.coalesce(to_mean.between(math.sqrt((1 + threshold) / 2) + 1e-9, 2), F.lit(False))
     members = join_summary(members, means, ["component"]).withColumn("core", in_core)
     members = materialize(members.drop("mean", "norm"), "dense-vectors")
@@ -325,15 +455,9 @@ def _count_exactly(members: DataFrame, threshold: float) -> DataFrame:
         "node", F.col("core_nodes") - 1, F.col("core_rows") - F.col("copies")
     )
 
-    def deal(rows: DataFrame, own: str, every: str, probe: bool) -> DataFrame:
-        return rows.select(
-            *("component", "node", "vector", "copies", "core", F.lit(probe).alias("probe")),
-            F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every),
-        )
-
-    tiles = deal(members.where(~core), "lots", "blocks", True).unionByName(
-        deal(members.where(F.col("lots") > 0), "blocks", "lots", False)
+    members = members.drop("core_nodes", "core_rows")
+    tiles = _deal(members.where(~core), "lots", "blocks", True).unionByName(
+        _deal(members.where(F.col("lots") > 0), "blocks", "lots", False)
     )
     keys, schema = ["component", "lots", "blocks"], "node long, degree long, linked_rows long"
     return map_groups(tiles, keys, partial(_count_tile, threshold), schema).union(within_core)

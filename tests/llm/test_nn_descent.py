@@ -22,6 +22,21 @@ def clustered(sizes_and_spreads, dimensions=24):
     return draw.permutation(np.vstack(groups)).astype(np.float32)
 
 
+def at_the_edge(group, count):
+    """Vectors all around a tight group, each just close enough to link with its nearest member."""
+    units = group / np.linalg.norm(group.astype(float), axis=1, keepdims=True)
+    centre = units.mean(axis=0)
+    ways = np.random.default_rng(1).standard_normal((count, len(centre)))
+    inside, outside = np.zeros((count, 1)), np.ones((count, 1))
+    for _ in range(30):
+        step = (inside + outside) / 2
+        edge = centre + step * ways
+        edge /= np.linalg.norm(edge, axis=1, keepdims=True)
+        linked = (edge @ units.T).max(axis=1, keepdims=True) >= 0.95005
+        inside, outside = np.where(linked, step, inside), np.where(linked, outside, step)
+    return edge
+
+
 def brute_force(vectors):
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
@@ -67,6 +82,18 @@ def test_tight_groups_that_link_with_each_other_count_every_link(spark, size):
     assert {(row.n_links, row.component_id) for row in found} == {(2 * size - 1, 0)}
 
 
+@pytest.mark.parametrize(("size", "twins"), [(250, 1), (2000, 1), (2000, 26)])
+def test_vectors_at_the_edge_of_a_dense_group_keep_their_links(spark, size, twins):
+    group = clustered([(size, 0.05)], dimensions=64)
+    # Enough twins fill each other's lists, which then name no member of the group.
+    edge = np.repeat(at_the_edge(group, 300 // twins), twins, axis=0)
+    edge += 1e-6 * np.random.default_rng(2).standard_normal(edge.shape)
+    vectors = np.vstack([group, edge]).astype(np.float32)
+    found = search(spark, vectors, Descent(trees=2, attempts=1, min_recall=0))
+    assert sum(row.component_id != 0 for row in found) == 0
+    assert [row[:4] for row in found] == brute_force(vectors)
+
+
 def test_odd_vectors_ids_and_columns(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [*enumerate(broken), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0]), (31, [-1.0, 0.0])]
