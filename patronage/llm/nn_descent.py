@@ -7,8 +7,8 @@
    more links in one leaf than the leaf passes on. The links of such a component are counted
    exactly, without listing them, so no list length limits a result. Before that, the vectors
    around it are compared with its members, and join it, until it grows no more.
-4. A sample of vectors is compared with all others. If recall falls short, more trees are planted
-   and the descent goes on.
+4. A sample of vectors is compared with all others, and so is a sample of those outside dense
+   components. If recall falls short in either, more trees are planted and the descent goes on.
 
 Every link is a cosine computed in double precision; none is estimated.
 """
@@ -51,7 +51,8 @@ class Descent:
     Lists start at ``neighbours`` entries and double up to ``doublings`` times. The ``leaf_size``
     vectors of a tree's leaf are all compared. Left out, the number of ``trees`` grows with the
     table so that they alone bring together 99 in 100 pairs at the threshold. ``audit_rows`` vectors
-    are checked by brute force, and must reach ``min_recall`` within ``attempts``.
+    are checked by brute force, and as many outside dense components. Each of the two samples must
+    reach ``min_recall`` within ``attempts``.
     """
 
     threshold: float = 0.95
@@ -118,7 +119,7 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """Each distinct vector's component and numbers of links, and the audited recall."""
     size = nodes.count()
-    truth = _true_degrees(nodes, size, descent)
+    truth = _true_degrees(nodes, nodes, descent)
     graph = bridges = None
     trees, recall = range(descent.trees_for(size)), 0.0
     for _ in range(descent.attempts):
@@ -128,10 +129,14 @@ def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
         graph = _merge(graph, seeds.where(F.col("cosine").isNotNull()), descent)
         graph = _descend(graph, nodes, descent)
         found = materialize(_count_links(graph, bridges, nodes, descent), "vector-links")
-        share = F.least(F.col("degree") / F.col("true_degree"), F.lit(1.0))
-        recall = truth.join(found, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+        recall = overall = _recall(truth, found)
+        # Dense components are counted exactly, and would hide the losses of the rest in one mean.
+        if not found.where("dense").isEmpty():
+            rest = nodes.join(found.where("dense"), "node", "left_anti")
+            if not rest.isEmpty():
+                recall = min(overall, _recall(_true_degrees(rest, nodes, descent), found))
         if recall >= descent.min_recall:
-            return found, recall
+            return found, overall
         trees = range(trees.stop, 3 * trees.stop)
     raise RecallError(f"recall is {recall:.3f} after {descent.attempts} attempts")
 
@@ -270,12 +275,12 @@ def _merge(graph: DataFrame | None, offers: DataFrame, descent: Descent) -> Data
 def _count_links(
     graph: DataFrame, bridges: DataFrame, nodes: DataFrame, descent: Descent
 ) -> DataFrame:
-    """``node, component``, and its links to distinct vectors (``degree``) and to their rows."""
+    """``node, component, dense``, and its links to distinct vectors (``degree``) and their rows."""
     links = graph.where(F.col("cosine") >= descent.threshold).select("node", "other")
     saturated = graph.where(F.col("dense") & (F.col("rank") == 1)).select("node")
     saturated = saturated.union(bridges.where(F.col("other").isNull()).select("node"))
     linked = _connect(links.union(bridges.dropna()), saturated, graph, nodes, descent)
-    components = linked.select("node", "component")
+    components = linked.select("node", "component", "dense")
 
     sparse = linked.where(F.col("dense").isNull()).select(F.col("node").alias("other"), "copies")
     listed = links.union(links.select("other", "node")).distinct().join(sparse, "other")
@@ -473,9 +478,15 @@ def _count_tile(threshold: float, tile: pa.Table) -> Columns:
     return np.append(ids[probe], ids[core]), counts[:, 0], counts[:, 1]
 
 
-def _true_degrees(nodes: DataFrame, size: int, descent: Descent) -> DataFrame:
-    """By brute force, the number of links of those sampled vectors that have any."""
-    thinned = nodes.where(draw_of("node") * size <= 1.5 * descent.audit_rows + 30)
+def _recall(truth: DataFrame, found: DataFrame) -> float:
+    """The share of its true links that a sampled vector was found to have, on average."""
+    share = F.least(F.col("degree") / F.col("true_degree"), F.lit(1.0))
+    return truth.join(found, "node").agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0]
+
+
+def _true_degrees(audited: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """By brute force, the number of links to ``nodes``, if any, of a sample of ``audited``."""
+    thinned = audited.where(draw_of("node") * audited.count() <= 1.5 * descent.audit_rows + 30)
     sample = thinned.orderBy(draw_of("node")).limit(descent.audit_rows).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 

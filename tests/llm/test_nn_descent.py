@@ -94,6 +94,16 @@ def test_vectors_at_the_edge_of_a_dense_group_keep_their_links(spark, size, twin
     assert [row[:4] for row in found] == brute_force(vectors)
 
 
+def test_a_dense_group_does_not_hide_the_losses_of_the_other_vectors(spark):
+    vectors = clustered([(1500, 0.02)] + [(2, 0.21)] * 30 + [(1, 0)] * 1000, dimensions=64)
+    weak = {"trees": 2, "leaf_size": 16, "neighbours": 2}
+    with pytest.raises(RecallError):
+        search(spark, vectors, Descent(**weak, attempts=1))
+    found = search(spark, vectors, Descent(**weak))
+    paired = [found[i].n_links for i, links, *_ in brute_force(vectors) if links == 1]
+    assert np.mean(paired) >= 0.95
+
+
 def test_odd_vectors_ids_and_columns(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [*enumerate(broken), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0]), (31, [-1.0, 0.0])]
