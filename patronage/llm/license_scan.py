@@ -12,7 +12,7 @@ with no more than the stated probability.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -119,7 +119,8 @@ class TemplateIndex:
         self._licenses, self._size = [name for name, _ in templates], shingle_words
         shingles = Shingles(words, shingle_words)
         spans = list(zip(shingles.bounds[:-1], shingles.bounds[1:]))
-        self._sets = [set(self._spell(words, shingles, first, end)) for first, end in spans]
+        self._spelt = [self._spell(words, shingles, first, end) for first, end in spans]
+        self._sets = [set(spelt) for spelt in self._spelt]
         self._needed = [max(1, math.ceil(min_containment * len(s) - 1e-9)) for s in self._sets]
 
         hashes, by_stride = shingles.hashes(), defaultdict(dict)
@@ -146,7 +147,7 @@ class TemplateIndex:
                 origin, end = shingles.bounds[text : text + 2].tolist()
                 window = self._spell(words, shingles, start, min(start + scale.width, end))
                 if (found := len(wanted.intersection(window))) >= self._needed[template]:
-                    at = (i for i, seen in enumerate(window, start - origin) if seen in wanted)
+                    at = (start - origin + i for i in self._passage(template, window))
                     verified[text].add((template, found, tuple(at)))
         return [self._best(verified[text]) for text in range(len(texts))]
 
@@ -156,6 +157,21 @@ class TemplateIndex:
         spelt = words.vocabulary.take(ids).to_pylist()
         return list(zip(*(spelt[place:] for place in range(self._size))))
 
+    def _passage(self, template: int, window: list[tuple]) -> list[int]:
+        """The places of a template's shingles in a window, less repeats outside its best fit.
+
+        A long template's window has room for other licences, which share many of its phrases.
+        """
+        spelt, places = self._spelt[template], defaultdict(list)
+        for place, seen in enumerate(window):
+            if seen in self._sets[template]:
+                places[seen].append(place)
+        shifts = Counter(at - own for own, seen in enumerate(spelt) for at in places.get(seen, ()))
+        first = min(shifts, key=lambda shift: (-shifts[shift], shift))
+        fit = range(first, first + len(spelt))
+        kept = ([at for at in repeats if at in fit] or repeats for repeats in places.values())
+        return sorted(at for repeats in kept for at in repeats)
+
     def _best(self, verified: set[tuple[int, int, tuple[int, ...]]]) -> list[Match]:
         """Give each passage to the template with the most shingles found less those missing."""
 

@@ -1,5 +1,7 @@
 """Public licence texts and customary notices, each with its SPDX identifier where it has one."""
 
+from patronage.llm.license_bodies import BODIES
+
 # Names by which a notice of the form "... under the <name>" refers to a licence.
 _NAMES = (
     ("AGPL-3.0", "GNU Affero General Public License, version 3"),
@@ -29,7 +31,7 @@ _UNVERSIONED = (
     ("LicenseRef-LGPL", "GNU Library General Public License"),
 )
 
-# The headings of licences whose full texts are too long to keep here.
+# The headings of long licences, which name them even where their texts do not follow.
 _HEADINGS = (
     ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
     ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
@@ -45,6 +47,20 @@ _HEADINGS = (
     ("MPL-2.0", "Mozilla Public License, Version 2.0"),
 )
 
+# The words between which a licence's terms stand. Copies often lack preamble and appendix.
+_TERMS = (
+    ("Apache-2.0", "TERMS AND CONDITIONS", "END OF TERMS"),
+    ("GFDL-1.2", "1. APPLICABILITY", "ADDENDUM"),
+    ("GFDL-1.3", "1. APPLICABILITY", "ADDENDUM"),
+    ("GPL-1.0", "TERMS AND CONDITIONS", "END OF TERMS"),
+    ("GPL-2.0", "TERMS AND CONDITIONS", "END OF TERMS"),
+    ("GPL-3.0", "TERMS AND CONDITIONS", "END OF TERMS"),
+    ("LGPL-2.0", "TERMS AND CONDITIONS", "END OF TERMS"),
+    ("LGPL-2.1", "TERMS AND CONDITIONS", "END OF TERMS"),
+    ("MPL-1.1", "1. Definitions", "EXHIBIT A"),
+    ("MPL-2.0", "1. Definitions", "Exhibit A - Source"),
+)
+
 # The conditions of the Creative Commons licences, abbreviated and in full.
 _COMMONS = (
     ("BY", "Attribution"),
@@ -184,6 +200,11 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", _UNLICENSE),
     ("Zlib", _ZLIB),
+    *BODIES.items(),
+    *(
+        (spdx, BODIES[spdx][BODIES[spdx].index(start) : BODIES[spdx].index(end)])
+        for spdx, start, end in _TERMS
+    ),
     *_HEADINGS,
     *(
         (spdx, _GNU.format(name=name, grant=grant.format(version)))

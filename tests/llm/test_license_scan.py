@@ -1,12 +1,14 @@
 """Licences planted in made-up prose, and retrieval against checking every stretch."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import queries
+from patronage.llm.license_bodies import BODIES
 from patronage.llm.license_scan import TemplateIndex, scan_licenses
 from patronage.llm.license_texts import TEMPLATES
 from tests.llm.support import ODD_TEXTS, by_id, documents, plain_words, plan_of, prose
@@ -61,6 +63,24 @@ def test_versions_and_relatives_are_told_apart(text, name):
     assert {match.license for match in matches} == {name}
 
 
+def test_long_licences_are_found_by_their_terms_without_title_or_notice():
+    index, found = TemplateIndex(), {}
+    for name, body in BODIES.items():
+        terms = body.split("END OF TERMS")[0].split("ADDENDUM")[0].split("\nExhibit A")[0]
+        words = plain_words(terms.split("modification follow.")[-1])[60:]
+        [matches] = index.matches(pa.array([f"{prose(1, 40)} {' '.join(words)} {prose(2, 40)}"]))
+        found[name] = [m.license for m in matches if m.n_words > 0.9 * len(words)]
+    assert found == {name: [name] for name in BODIES}
+
+
+def test_a_long_licence_leaves_its_neighbours_their_own_matches():
+    index, notice = TemplateIndex(), "under the terms of the GNU General Public License, version 1"
+    for first, second in product(["GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1"], repeat=2):
+        text = f"{BODIES[first]} {BODIES[second]} {prose(1, 9)} {notice}"
+        [matches] = index.matches(pa.array([text]))
+        assert [match.license for match in matches] == [first, second, "GPL-1.0"]
+
+
 @pytest.mark.parametrize("length", [12, 35, 130])
 def test_bands_retrieve_exactly_the_damaged_copies_that_still_match(length):
     draw, texts = random.Random(length), []
