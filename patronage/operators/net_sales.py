net_sales_by_field: bring together only the receipts that have a discount

Symptom: The report shuffled 311 MB for 56 MB of input.
Evidence: All 5.25 million receipt parts went through two shuffles (147 and 162 MB) and a window sort, though only 15% of receipts have a discount to share.
Fix: Lines first meet the discounted receipts in a shuffle join that Spark can split on a huge receipt. All other lines add up per month, store and field inside the task. No new broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 786 -> 467 s, shuffle 3.54 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.28 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 806 -> 268 MB; at 6 GB of input CPU 3837 -> 1643 s, shuffle 21.31 -> 13.21 GB, spill 6.32 -> 0.00 GB, read 1.59 -> 1.66 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 974 -> 470 MB; with hot keys, at 1 GB of input CPU 689 -> 459 s, shuffle 3.58 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.29 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 806 -> 235 MB.

@@ -18,20 +18,23 @@ def net_sales_by_field(lines: DataFrame, discounts: DataFrame, items: DataFrame)
     left. Discounts that match no receipt are ``unmatched_amt`` of their own month and store, in no
     field.
 
-    Lines are summed to parts before a receipt is brought together, so its size does not matter.
+    Only receipts with a discount are brought together, and their lines are summed to parts first,
+    so a receipt's size does not matter.
     """
-    sold = lines.join(items, ITEM_KEYS, "left").withColumn("is_part", F.lit(True))
-    granted = discounts.withColumnRenamed("txn_date", "sale_date").withColumns(
-        {"ym": month_of("sale_date"), "is_part": F.lit(False)}
+    granted = (
+        discounts.withColumnRenamed("txn_date", "sale_date")
+        .groupBy(*RECEIPT_KEYS, month_of("sale_date").alias("ym"))
+        .agg(sum_or_zero("discount_amt").alias("granted"))
+        .withColumn("is_part", F.lit(False))
     )
-    parts = (
-        sold.unionByName(granted, allowMissingColumns=True)
-        .groupBy(*RECEIPT_KEYS, "ym", "field_cd", "is_part")
-        .agg(
-            sum_or_zero("amount").alias("gross"),
-            sum_or_zero(F.abs("amount")).alias("weight"),
-            sum_or_zero("discount_amt").alias("granted"),
-        )
+    sold = (
+        _pool_undiscounted(lines.join(items, ITEM_KEYS, "left"), granted)
+        .groupBy(*RECEIPT_KEYS, "ym", "field_cd")
+        .agg(sum_or_zero("amount").alias("gross"), sum_or_zero(F.abs("amount")).alias("weight"))
+        .withColumn("is_part", F.lit(True))
+    )
+    parts = sold.unionByName(granted, allowMissingColumns=True).fillna(
+        0, ["gross", "weight", "granted"]
     )
     heaviest_first = Window.partitionBy(RECEIPT_KEYS).orderBy(
         F.desc("is_part"), F.desc("weight"), "ym", F.asc_nulls_last("field_cd")
@@ -56,3 +59,18 @@ def net_sales_by_field(lines: DataFrame, discounts: DataFrame, items: DataFrame)
             sum_or_zero(F.when(~F.col("matched"), F.col("granted"))).alias("unmatched_amt"),
         )
     )
+
+
+def _pool_undiscounted(lines: DataFrame, granted: DataFrame) -> DataFrame:
+    """Blank the date, till and number of receipts that are not in ``granted``.
+
+    Their lines have nothing to share, and then add up per month, store and field inside each task.
+    """
+    # One row per receipt, so no hot key can swell a partition's hash table, and the lines need no
+    # sort. As ``granted`` is grouped by month too, it gets a shuffle of its own here, which lets
+    # Spark split the lines of a huge receipt over many tasks.
+    receipts = granted.select(*RECEIPT_KEYS, F.lit(True).alias("_discounted")).hint("shuffle_hash")
+    is_discounted = F.col("_discounted")
+    return lines.join(receipts, RECEIPT_KEYS, "left").withColumns(
+        {key: F.when(is_discounted, F.col(key)) for key in RECEIPT_KEYS if key != "store_cd"}
+    )

@@ -126,3 +126,29 @@ def test_discounts_are_spread_by_weight_and_the_rest_goes_to_the_heaviest_part(s
         ("12", 31, -5, 36, 0),
         ("13", 10, 2, 8, 0),
     ]
+
+
+def test_net_sales_keep_repeats_and_receipts_with_a_null_key_match_nothing(spark):
+    def net_sales(sold, granted):
+        items = [("0001", "item", "12", None, None)]
+        source = warehouse(spark, purchase_line=sold, discount_line=granted, store_item=items)
+        return sorted_rows(customers.net_sales_by_field(spark, source))
+
+    day = "2022-01-05"
+    receipt = {"txn_date": day, "store_cd": "0001", "pos_no": "1", "receipt_no": "1"}
+    keys = [{}, {}, {"store_cd": None}, {"pos_no": None}, {"receipt_no": None}]
+    sold = [line("a", day, 100, **key) for key in keys]
+    sold += [line("a", day, 200, ym="202202"), line("a", day, None, receipt_no="", item_cd=None)]
+    granted = [{**receipt, "discount_amt": 10, **key} for key in [*keys, {"txn_date": None}]]
+    granted.append({**receipt, "txn_date": "2022-03-01"})
+    assert net_sales(sold, granted) == [
+        (None, "0001", None, 0, 0, 0, 10),
+        ("202201", None, None, 100, 0, 100, 10),
+        ("202201", "0001", None, 0, 0, 0, 20),
+        ("202201", "0001", "12", 400, 10, 390, 0),
+        ("202202", "0001", "12", 200, 10, 190, 0),
+        ("202203", "0001", None, 0, 0, 0, 0),
+    ]
+    assert net_sales(sold[:2], []) == [("202201", "0001", "12", 200, 0, 200, 0)]
+    assert net_sales([], granted[:2]) == [("202201", "0001", None, 0, 0, 0, 20)]
+    assert net_sales([], []) == []

@@ -10,6 +10,7 @@ from patronage.operators import allowances, campaigns
 from patronage.operators.skew import join_summary
 from patronage.plans import benefits, cohorts, customers, rfm, tiers
 from patronage.sources.warehouse import Warehouse
+from patronage.sources.scratch import materialize
 from tests.support import (
     assert_matches_sql,
     detection,
@@ -46,6 +47,20 @@ def plan_that_ran(result) -> str:
     return physical_plan(result)
 
 
+def rows_per_shuffle(result) -> list[int]:
+    """Run ``result``, and count the rows that each of its shuffles wrote."""
+    result.toArrow()
+    written, steps = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            written.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        steps.extend(step.children().apply(n) for n in range(step.children().size()))
+    return written
+
+
 def cards(spark, hot: bool):
     """30,000 rows with a random amount each; if ``hot``, a third of them are on one card."""
     number = F.when(F.lit(hot) & (F.col("id") % 3 == 0), 0).otherwise(F.col("id"))
@@ -170,6 +185,41 @@ def test_attribution_splits_the_purchases_of_a_hot_card(spark):
     assert "skew=true" in plan_that_ran(campaigns.campaign_attribution(targets, responses))
 
 
+def receipts(spark, hot: bool) -> dict:
+    """A warehouse with a receipt for each of the :func:`cards`, and a discount on every tenth."""
+    day = F.lit("2022-01-05").cast("date")
+    codes = dict.fromkeys(["store_cd", "pos_no", "item_cd"], F.lit("1"))
+    sold = cards(spark, hot).withColumns(
+        {
+            **codes,
+            "sale_date": day,
+            "ym": F.lit("202201"),
+            "receipt_no": F.col("cust_id"),
+            "amount": F.col("amount") % 10**9,
+        }
+    )
+    granted = sold.where(F.col("receipt_no").endswith("0")).withColumns(
+        {"txn_date": day, "discount_amt": F.lit(1)}
+    )
+    return {
+        "purchase_line": materialize(sold.to(frame(spark, "purchase_line").schema), "sold"),
+        "discount_line": materialize(granted.to(frame(spark, "discount_line").schema), "granted"),
+        "store_item": F.broadcast(frame(spark, "store_item", ("1", "1", "12", None, None))),
+    }
+
+
+def test_lines_without_a_discount_are_shuffled_once(spark):
+    net_sales = customers.net_sales_by_field(spark, receipts(spark, hot=False))
+    *others, lines = sorted(rows_per_shuffle(net_sales))
+    # The discounted receipts' parts, their discounts, and one row for all other lines.
+    assert lines == 30_000 and max(others) == 3_000 + 3_000 + 1
+
+
+def test_net_sales_split_the_lines_of_a_huge_receipt(spark):
+    net_sales = customers.net_sales_by_field(spark, receipts(spark, hot=True))
+    assert re.search(r"skew=true\) \[sale_date", plan_that_ran(net_sales))
+
+
 @pytest.mark.parametrize(
     "job", [customers.linked_cards, customers.frequent_team_sets, rfm.rfm_quartile_scores]
 )
