first_purchase_upsert: match a backlog with the snapshot once

Symptom: A load of 5.8 million lines and 3.3 million snapshot rows read 14.8 million rows in 46 stages.
Evidence: The raw lines were cached (28% of task CPU) and passed over six times. The snapshot was scanned five times, and the sums and the join ran again for each load year.
Fix: Sum the lines per month before caching them, and join them once with a snapshot that is folded once and also tells which months it has. The years are still merged one by one, oldest first, and can be resumed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 798 -> 757 s, shuffle 2.25 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.37 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 224 -> 268 MB; at 6 GB of input CPU 3121 -> 2232 s, shuffle 13.62 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 28.70 -> 14.42 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 755 -> 336 MB; with hot keys, at 1 GB of input CPU 794 -> 789 s, shuffle 2.11 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.25 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 224 -> 235 MB.

@@ -125,16 +125,25 @@ def spend_concentration(days: DataFrame, tiles: int) -> DataFrame:
     )
 
 
-def store_history(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """First and last purchase, cohort, lines and spend per customer and store.
+def store_history(
+    lines: DataFrame, snapshots: DataFrame, by: Sequence[str] = (), summed: bool = False
+) -> DataFrame:
+    """First and last purchase, cohort, lines and spend per customer, store and ``by``.
 
-    Only lines with a store and a snapshot row count.
+    Only lines with a store and a snapshot row count. With ``summed``, they have been through
+    :func:`store_months` already.
     """
+    months = lines if summed else store_months(lines, by)
+    return merge_store_history(gather_known(months, snapshots), by)
+
+
+def store_months(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The figures of :func:`store_history` for each booking month, before the snapshot test."""
     day = F.col("sale_date")
     pieces = lines.dropna(subset="store_cd").withColumns(
         {"first_date": day, "last_date": day, "lines": F.lit(1), "spend": F.col("amount")}
     )
-    return merge_store_history(gather_known(merge_store_history(pieces, by=["ym"]), snapshots))
+    return merge_store_history(pieces, by=["ym", *by]).drop("cohort")
 
 
 def merge_store_history(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -7,14 +7,15 @@ The snapshot grows with the customers, so it is joined like a second fact table.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.codes import as_column
-from patronage.functions.periods import MonthRange, month_number
-from patronage.sources.scratch import materialize_measuring
+from patronage.functions.periods import MonthRange, month_from_number, month_number
+from patronage.sources.scratch import materialize_measuring, reused
 
 SNAPSHOT_KEYS = ["cust_id", "ym"]
 
@@ -61,21 +62,39 @@ def gather_known(summaries: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     The snapshot is folded to one bit per month, which leaves about one row per customer to join.
     """
-    listed = (
-        _with_month_bit(snapshots)
-        .groupBy("cust_id", F.col("_page").alias("_listed_page"))
-        .agg(F.bit_or("_bit").alias("_listed_bits"))
-    )
     # The page is tested here rather than as a join key, or Spark would partition by it too.
     listed_bits = F.when(F.col("_page") == F.col("_listed_page"), F.col("_listed_bits"))
     return (
         _with_month_bit(summaries.repartition("cust_id"))
-        .join(listed, "cust_id")
+        .join(_folded(snapshots), "cust_id")
         .where(listed_bits.bitwiseAND(F.col("_bit")) != 0)
         .select(summaries.columns)
     )
 
 
+@contextmanager
+def listed_months(snapshots: DataFrame) -> Iterator[DataFrame]:
+    """Each ``ym`` that ``snapshots`` has, from the one scan that :func:`gather_known` needs.
+
+    Within the block, that function finds the same ``snapshots`` already folded in Spark's cache.
+    """
+    page, place = F.col("_listed_page"), F.col("_place")
+    places = F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_PER_PAGE - 1)))
+    month = month_from_number(page.cast("int") * _MONTHS_PER_PAGE + place)
+    ym = F.when(page.startswith("?"), F.substr(page, F.lit(2))).otherwise(month).alias("ym")
+    with reused(_folded(snapshots)) as folded:
+        pages = folded.groupBy(page).agg(F.bit_or("_listed_bits").alias("_bits"))
+        yield pages.withColumn("_place", places).where(F.getbit("_bits", place) == 1).select(ym)
+
+
+def _folded(snapshots: DataFrame) -> DataFrame:
+    return (
+        _with_month_bit(snapshots)
+        .groupBy("cust_id", F.col("_page").alias("_listed_page"))
+        .agg(F.bit_or("_bit").alias("_listed_bits"))
+    )
+
+
 def _with_month_bit(frame: DataFrame) -> DataFrame:
     """Name each ``ym`` by a page and a bit on it. Text that is no month gets a page to itself."""
     month = F.col("_month")

@@ -81,10 +81,13 @@ class PartitionedTable:
         self._move_in()
         return list(self._folders(self._root, leading))
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` belong in. This runs a small job."""
+    def partitions_of(self, rows: DataFrame, *per: str) -> list[tuple]:
+        """The partitions that ``rows`` belong in. This runs a small job.
+
+        With ``per``, they are listed for each value of those columns, which stand in front.
+        """
         values = (F.coalesce(value.cast("string"), F.lit("")) for value in self._by.values())
-        return [tuple(row) for row in rows.select(*values).distinct().collect()]
+        return [tuple(row) for row in rows.select(*per, *values).distinct().collect()]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of some partitions, or of all. The frame lasts until one of them is replaced."""
@@ -119,19 +122,26 @@ class PartitionedTable:
             self.commit(self.stage(rows), batch, clearing)
 
     def accumulate(
-        self, rows: DataFrame, batch: int | str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        batch: int | str,
+        combine: Callable[[DataFrame], DataFrame],
+        touched: Collection[Partition] | None = None,
     ) -> None:
         """Fold ``rows`` into the table, once. Only their own partitions are read and written.
 
         ``combine`` reduces them and the stored rows of those partitions to the rows to keep.
+        Unless the caller names them as ``touched``, the rows are cached and read twice.
         """
         if self.has(batch):
             return
         if not self.partitions():
             self.replace(combine(rows), batch)
-            return
-        with reused(rows):
-            self.replace(combine(self.read(self.partitions_of(rows)).unionByName(rows)), batch)
+        elif touched is not None:
+            self.replace(combine(self.read(touched).unionByName(rows)), batch)
+        else:
+            with reused(rows):
+                self.replace(combine(self.read(self.partitions_of(rows)).unionByName(rows)), batch)
 
     def stage(self, rows: DataFrame, gather: bool = True) -> Folder:
         """Write ``rows`` beside the table. Unless they are gathered, each task writes its own."""

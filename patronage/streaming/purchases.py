@@ -9,7 +9,9 @@ stream is next started with that month in place, so load each month of the snaps
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from datetime import date
 
@@ -22,7 +24,7 @@ from patronage.operators import customers
 from patronage.operators.cohorts import CELL, PERIOD_DAYS, active_cells, purchase_dates
 from patronage.operators.rfm import STANDARD_THRESHOLDS, WINDOW_MONTHS, Thresholds, rfm_scores
 from patronage.operators.scope import Scope, purchase_days, select_lines
-from patronage.operators.snapshots import gather_known
+from patronage.operators.snapshots import gather_known, listed_months
 from patronage.operators.tiers import STORE_DAY_TIER, daily_tier_spend
 from patronage.sources.partitioned import BUCKETS, PartitionedTable, bucket_of
 from patronage.sources.scratch import reused
@@ -142,20 +144,29 @@ def live_store_history(
 ) -> LiveTable:
     """Each customer's first and last purchase per store.
 
-    A backlog is merged one calendar year of ``load_date`` at a time, oldest first.
+    A backlog is read and matched with the snapshot once. It is then merged one calendar year of
+    ``load_date`` at a time, oldest first.
     """
     table = store_history_table(lines, folder, buckets)
 
-    def merge(batch: DataFrame, known: DataFrame, name: str) -> None:
-        loads = batch.groupBy("load_year").agg(F.collect_set("ym")).orderBy("load_year")
-        for year, months in loads.collect():
-            loaded = batch.where(F.col("load_year").eqNullSafe(year))
-            arrived = customers.store_history(loaded, known.where(F.col("ym").isin(months)))
-            table.accumulate(arrived, f"{name}-{year}", customers.merge_store_history)
+    def summarise(batch: DataFrame) -> DataFrame:
+        return customers.store_months(batch, by=["load_year"])
+
+    def merge(sums: DataFrame, known: DataFrame, name: str) -> None:
+        with reused(customers.store_history(sums, known, by=["load_year"], summed=True)) as arrived:
+            touched = defaultdict(list)
+            for year, bucket in table.partitions_of(arrived, "load_year"):
+                touched[year].append((bucket,))
+            for year in sorted(touched, key=lambda year: (year is not None, year)):
+                loaded = arrived.where(F.col("load_year").eqNullSafe(year)).drop("load_year")
+                table.accumulate(
+                    loaded, f"{name}-{year}", customers.merge_store_history, touched[year]
+                )
 
     year = F.year("load_date").alias("load_year")
     feed = lines.select("cust_id", "ym", "sale_date", "store_cd", "amount", year)
-    return LiveTable(_start_holding_back(feed, snapshots, merge, folder, every), table.read)
+    query = _start_holding_back(feed, snapshots, merge, folder, every, summarise, listed_months)
+    return LiveTable(query, table.read)
 
 
 def _start_holding_back(
@@ -164,8 +175,15 @@ def _start_holding_back(
     merge: Callable[[DataFrame, DataFrame, str], None],
     folder: str,
     every: str | None,
+    summarise: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    list_months: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
 ) -> StreamingQuery:
-    """Hand ``merge`` each lot of lines with its months of the snapshot, and a name for the lot."""
+    """Hand ``merge`` each lot of lines with its months of the snapshot, and a name for the lot.
+
+    ``summarise`` may reduce the lines within each ``ym`` before they are cached and handed over.
+    Lines that must wait are stored as they came. ``list_months`` gives rows with each ``ym`` of the
+    snapshot, and stays open during ``merge`` so that the two can share a scan.
+    """
     ym = F.col("ym")
     schema = feed.withColumn("batch", F.lit("")).schema
     by = {"ym": ym, "batch": F.col("batch")}
@@ -183,19 +201,20 @@ def _start_holding_back(
     waiting = {month for month, _ in held.partitions() if not held.has(release_of(month))}
     for month in sorted(months_in(only(snapshots, waiting)) if waiting else ()):
         lines = held.read(held.partitions([month]))
-        merge(lines.drop("batch"), only(snapshots, [month]), release_of(month))
+        merge(summarise(lines.drop("batch")), only(snapshots, [month]), release_of(month))
         held.replace(lines.limit(0), release_of(month))
 
     def merge_or_hold(batch: DataFrame, batch_id: int) -> None:
         name = str(batch_id)
-        with reused(batch):
-            booked = months_in(batch)
-            early = booked - months_in(only(snapshots, booked))
-            if early:
-                held.replace(only(batch, early).withColumn("batch", F.lit(name)), name)
-            # What an earlier attempt at this batch held back is counted by its release instead.
-            due = booked - {month for month, lot in held.partitions(booked) if lot == name}
-            merge(only(batch, due), only(snapshots, due), name)
+        with reused(summarise(batch)) as arrived:
+            booked = months_in(arrived)
+            known = only(snapshots, booked)
+            with list_months(known) as listed:
+                if early := booked - months_in(listed):
+                    held.replace(only(batch, early).withColumn("batch", F.lit(name)), name)
+                # What an earlier attempt at this batch held back is counted by its release instead.
+                due = booked - {month for month, lot in held.partitions(booked) if lot == name}
+                merge(only(arrived, due), known, name)
 
     return start_merging(feed, merge_or_hold, folder, every)
 

@@ -3,9 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from patronage.functions.periods import MonthRange
 from patronage.plans import benefits, loads, rfm
+from patronage.sources.partitioned import PartitionedTable
 from patronage.sources.warehouse import SchemaError
 from tests.support import bag, deliver, frame, line, rows, snapshot, sorted_rows, warehouse
 
@@ -129,6 +132,61 @@ def test_a_second_delivery_for_a_merged_day_and_a_future_load_date_lose_nothing(
         assert rows(history, "first_date", "lines") == [(date(2022, 1, 20 - lines), lines)]
 
 
+def test_a_backlog_of_several_years_reads_each_snapshot_row_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def count_read(_):
+        reads.add(1)
+        return True
+
+    late = [line("a", "2020-12-30", load_date=f"{year}-12-31") for year in (2020, 2021, 2022)]
+    deliver(tmp_path, purchase_line=late)
+    snapshots = frame(spark, "customer_month", snapshot("a", "202012"), snapshot("a", "201901"))
+    source = {
+        "purchase_line": f"{tmp_path}/purchase_line.parquet",
+        "customer_month": snapshots.where(count_read("ym")),
+    }
+    assert rows(loads.first_purchase_upsert(spark, source), "lines") == [(3,)]
+    assert reads.value == 1
+
+
+def test_years_merge_in_order_through_a_stop_with_odd_and_waiting_lines(
+    spark, tmp_path, monkeypatch
+):
+    def history(**arrived):
+        deliver(tmp_path, **arrived)
+        table = loads.first_purchase_upsert(spark, tmp_path, folder=str(tmp_path / "history"))
+        return sorted_rows(table, "cust_id", "cohort", "lines", "spend")
+
+    commit, merged = PartitionedTable.commit, []
+
+    def commit_and_stop_after_2020(table, staged, batch, clearing):
+        commit(table, staged, batch, clearing)
+        merged.append(batch)
+        if batch == "1-2020":
+            raise RuntimeError("stopped between two years")
+
+    monkeypatch.setattr(PartitionedTable, "commit", commit_and_stop_after_2020)
+    listed = [("a", "202012"), ("a", "202101"), ("b", "202101"), ("", "no month")]
+    assert history(purchase_line=[], customer_month=[snapshot(*key) for key in listed]) == []
+
+    counted = [line("a", "2021-01-05", 1), line("a", "2021-01-05", 1), line("a", "2020-12-05", 10)]
+    counted.append(line("b", "2021-01-05", None, load_date=None))
+    counted.append(line("", "2021-01-05", ym="no month"))
+    dropped = [line(card, "2021-01-05") for card in (None, "unlisted")]
+    dropped += [line("a", "2021-01-05", store_cd=None), line("a", "2021-01-05", ym=None)]
+    waiting = [line("a", "2020-11-05", 100, load_date="2021-01-05")] * 2
+    with pytest.raises(StreamingQueryException, match="stopped between two years"):
+        history(purchase_line=counted + dropped + waiting)
+    assert history(customer_month=[snapshot("a", "202011")]) == [
+        ("", "202101", 1, 100),
+        ("a", "202011", 5, 212),
+        ("b", "202101", 1, None),
+    ]
+    assert [name for name in merged if name.startswith("1-")] == ["1-None", "1-2020", "1-2021"]
+
+
 def test_rows_added_to_merged_months_join_runs_even_after_a_future_month(spark, tmp_path):
     deliveries = [[("a", "202111"), ("b", "202112")], [("b", "209901"), ("a", "202201")]]
     for arrived in [*deliveries, [("a", "202112"), ("a", "202111")]]:

@@ -3,7 +3,12 @@ import random
 from pyspark.sql import functions as F
 
 from patronage.functions.periods import MonthRange, month_of
-from patronage.operators.snapshots import attach_snapshot, gather_known, with_their_months
+from patronage.operators.snapshots import (
+    attach_snapshot,
+    gather_known,
+    listed_months,
+    with_their_months,
+)
 from tests.support import bag, frame, rows, snapshot, sorted_rows
 
 
@@ -26,6 +31,14 @@ def test_gathering_keeps_what_a_plain_join_would_for_any_text_as_month(spark):
     assert sorted_rows(gather_known(facts, snapshots)) == sorted(listed * 2)
 
 
+def test_any_text_as_month_is_listed_once_even_without_a_customer(spark):
+    months = [*MonthRange("201912", "202502"), "000001", "999912", "", "404", "?", "202113"]
+    listed = [(card, ym) for card in "ab" for ym in months]
+    snapshots = frame(spark, "cust_id string, ym string", *listed, (None, "201001"), ("a", None))
+    with listed_months(snapshots) as found:
+        assert bag(found) == {(ym,): 1 for ym in [*months, "201001", None]}
+
+
 def test_the_snapshot_is_cut_to_the_months_of_the_facts(spark):
     def months(*values):
         return frame(spark, "ym string", *[(ym,) for ym in values])
