stream_allowance_balance: stop writing a file per task and partition

Symptom: Writing 74,324 balances and reading them back took 11 of 23 task seconds.
Evidence: Spark turns adaptive execution off for a stream with state, and then ignores the table's rebalance hint. Each of 12 tasks wrote its own file to the table's partitions, and reading them took 96 tasks.
Fix: Merge each batch under the session's own adaptive setting; the state's partitions stay fixed. A first batch is no longer summed twice, which keeps the join's memory down. stream_campaign_reach merges the same way.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 545 -> 319 s, shuffle 0.34 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 147 MB; at 6 GB of input CPU 1066 -> 762 s, shuffle 1.97 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.83 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 620 -> 322 s, shuffle 0.33 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 147 MB.

@@ -33,7 +33,9 @@ def live_balances(
         )
 
     def combine(pieces: DataFrame) -> DataFrame:
-        return allowances.balances(allowances.merge_yearly_use(pieces), granted)
+        # With nothing stored yet, the pieces are one batch's use, which is summed already.
+        used = allowances.merge_yearly_use(pieces) if table.partitions() else pieces
+        return allowances.balances(used.drop("total_amt", "remaining_amt"), granted)
 
     by = {"limit_year": F.col("limit_year"), "bucket": bucket_of("cust_id", buckets)}
     table = PartitionedTable(log.sparkSession, f"{folder}/table", use_in(log).schema, by)

@@ -26,6 +26,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -81,8 +82,9 @@ def start_merging_distinct(
     )
 
     def merge_new(batch: DataFrame, batch_id: int) -> None:
-        # The state advances only if the batch is computed, even when the table already has it.
-        with reused(batch.where("_is_new").drop("_is_new")) as new:
+        new = batch.where("_is_new").drop("_is_new")
+        with _as_adaptive_as(stream.sparkSession, batch.sparkSession), reused(new):
+            # The state advances only if the batch is computed, even when the table already has it.
             new.count()
             merge(new, batch_id)
 
@@ -90,6 +92,21 @@ def start_merging_distinct(
         return start_merging(deliveries, merge_new, folder, every)
 
 
+@contextmanager
+def _as_adaptive_as(owner: SparkSession, streaming: SparkSession) -> Iterator[None]:
+    """Give a stream's session its owner's adaptive execution while it merges a batch.
+
+    Spark turns it off to keep the state's partitions fixed, but a batch is planned before it is
+    handed over. Without it, every task writes a file to every partition of the table.
+    """
+    before = streaming.conf.get(_ADAPTIVE)
+    streaming.conf.set(_ADAPTIVE, owner.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        streaming.conf.set(_ADAPTIVE, before)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open. A query copies them as it starts."""

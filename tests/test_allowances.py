@@ -166,3 +166,25 @@ def test_a_live_balance_ignores_redeliveries_and_follows_a_top_up_without_a_move
     before = balances(allowance=[limit()], allowance_log=moves)
     assert before == [unlimited, (2023, 2, 70, 1000, 930)]
     assert balances(allowance=[limit(None, 500)]) == [unlimited, (2023, 2, 70, 1500, 1430)]
+
+
+def test_live_balances_skip_null_keys_and_tell_rows_apart_by_any_column(spark, tmp_path):
+    def balances():
+        folder = str(tmp_path / "live")
+        table = live.stream_allowance_balance(spark, tmp_path, folder=folder, files_per_batch=1)
+        return sorted_rows(table, "cust_id", "moves", "used_amt", "remaining_amt")
+
+    deliver(tmp_path, allowance=[limit(), limit(), limit(cust_id=None)], allowance_log=[])
+    assert balances() == []
+    counted = [move(1), move(1, net_amt=0), move(1, store=None), move(None, cust_id="")]
+    skipped = [move(9, cust_id=None), move(9, day=None), move(9, kind="?"), move(9, reason_cd=None)]
+    for arrived in (counted * 2, skipped, [*counted, move(1, kind="cancel")]):
+        deliver(tmp_path, allowance_log=arrived)
+    assert balances() == [("", 1, 0, None), ("a", 4, 2, 1998)]
+
+
+def test_a_small_partition_of_live_balances_is_written_as_one_file(spark, tmp_path):
+    moves = [move(1, cust_id=str(n)) for n in range(100)]
+    deliver(tmp_path, allowance=[limit()], allowance_log=moves)
+    table = live.stream_allowance_balance(spark, tmp_path, buckets=2)
+    assert (table.count(), len(table.inputFiles())) == (100, 2)
