stream_allowance_balance: cache only the columns that a balance needs

Symptom: The stage that drops redelivered rows took about 60% of the job's CPU.
Evidence: It also packed all 13 columns of 361,692 new rows into Spark's cache, though a balance needs only customer, date and signed amount.
Fix: Cut the new rows down to those three columns before caching them. Redeliveries are still recognised by all columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 545 -> 319 s, shuffle 0.34 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 147 MB; at 6 GB of input CPU 1066 -> 762 s, shuffle 1.97 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.83 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 620 -> 322 s, shuffle 0.33 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.31 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 147 MB.

@@ -26,9 +26,11 @@ def live_balances(
     """
     granted = allowances.yearly_limits(limits, coupon)
 
-    def use_in(rows: DataFrame) -> DataFrame:
-        used = allowances.yearly_use(allowances.allowance_ledger(rows, coupon))
-        return used.withColumns(
+    def moves_in(rows: DataFrame) -> DataFrame:
+        return allowances.allowance_ledger(rows, coupon).select("cust_id", "txn_date", "limit_amt")
+
+    def use_in(moves: DataFrame) -> DataFrame:
+        return allowances.yearly_use(moves).withColumns(
             dict.fromkeys(["total_amt", "remaining_amt"], F.lit(0).cast("long"))
         )
 
@@ -38,7 +40,7 @@ def live_balances(
         return allowances.balances(used.drop("total_amt", "remaining_amt"), granted)
 
     by = {"limit_year": F.col("limit_year"), "bucket": bucket_of("cust_id", buckets)}
-    table = PartitionedTable(log.sparkSession, f"{folder}/table", use_in(log).schema, by)
+    table = PartitionedTable(log.sparkSession, f"{folder}/table", use_in(moves_in(log)).schema, by)
     if table.partitions():
         checked = allowances.balances(
             table.read().withColumnRenamed("total_amt", "stored"), granted
@@ -46,8 +48,8 @@ def live_balances(
         if stale := table.partitions_of(checked.where(~F.equal_null("stored", "total_amt"))):
             table.replace(combine(table.read(stale)))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.accumulate(use_in(batch), batch_id, combine)
+    def merge(moves: DataFrame, batch_id: int) -> None:
+        table.accumulate(use_in(moves), batch_id, combine)
 
     ordinary = log.where((F.col("coupon_no") == coupon) & (F.col("reason_cd") == ORDINARY_SALE))
-    return LiveTable(start_merging_distinct(ordinary, merge, folder, every), table.read)
+    return LiveTable(start_merging_distinct(ordinary, merge, folder, every, moves_in), table.read)

@@ -68,12 +68,19 @@ def start_merging(
 
 
 def start_merging_distinct(
-    stream: DataFrame, merge: Merge, folder: str, every: str | None
+    stream: DataFrame,
+    merge: Merge,
+    folder: str,
+    every: str | None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Like :func:`start_merging`, but ``merge`` gets a row only once, however late it recurs.
 
     ``dropDuplicates`` would ship every copy of a row to one task. An aggregation folds the copies
     where they are read, and a row is new if the first batch that held it is also the last.
+
+    Rows are compared in all columns. ``narrow`` then cuts the new ones down to what ``merge``
+    needs, before they are cached.
     """
     deliveries = (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -82,7 +89,7 @@ def start_merging_distinct(
     )
 
     def merge_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where("_is_new").drop("_is_new")
+        new = narrow(batch.where("_is_new").drop("_is_new"))
         with _as_adaptive_as(stream.sparkSession, batch.sparkSession), reused(new):
             # The state advances only if the batch is computed, even when the table already has it.
             new.count()

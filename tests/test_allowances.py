@@ -188,3 +188,11 @@ def test_a_small_partition_of_live_balances_is_written_as_one_file(spark, tmp_pa
     deliver(tmp_path, allowance=[limit()], allowance_log=moves)
     table = live.stream_allowance_balance(spark, tmp_path, buckets=2)
     assert (table.count(), len(table.inputFiles())) == (100, 2)
+
+
+def test_live_balances_cache_only_the_columns_that_they_add_up(spark, tmp_path, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda moves: cached.append(moves.columns))
+    deliver(tmp_path, allowance=[limit()], allowance_log=[move(1), move(1, receipt_no="2")])
+    assert rows(live.stream_allowance_balance(spark, tmp_path), "used_amt") == [(2,)]
+    assert cached == [["cust_id", "txn_date", "limit_amt"]]
