@@ -15,6 +15,7 @@ from patronage.plans import live
 from patronage.sources.partitioned import PartitionedTable
 from patronage.sources.schemas import SCHEMAS
 from patronage.sources.warehouse import Warehouse
+from patronage.streaming.allowances import live_balances
 from patronage.streaming.campaigns import live_reach
 from tests.messy import write_messy_copy
 from tests.support import (
@@ -211,3 +212,15 @@ def test_a_table_can_be_read_while_its_stream_keeps_running(spark, tmp_path):
     finally:
         reach.query.stop()
     assert spark.conf.get(provider) == before
+
+
+@pytest.mark.parametrize("asked", [False, True])
+def test_the_rows_of_the_state_are_counted_only_if_the_session_asks(spark, tmp_path, asked):
+    use = {"kind": "use", "cust_id": "a", "txn_date": "2023-03-10", "reason_cd": "00"}
+    deliver(tmp_path, allowance_log=[{**use, "coupon_no": "1"}] * 2)
+    log, limits = Warehouse(spark, tmp_path).stream("allowance_log"), frame(spark, "allowance")
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with settings(spark, counting if asked else {}):
+        balances = live_balances(log, limits, "1", str(tmp_path / "live"))
+    assert rows(balances.settle(), "moves") == [(1,)]
+    assert balances.query.lastProgress.stateOperators[0].numRowsTotal == int(asked)
